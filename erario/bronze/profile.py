@@ -36,6 +36,7 @@ def month_spellings(raw: DataFrame) -> DataFrame:
 
 def amount_issues(raw: DataFrame) -> DataFrame:
     """The amount texts that cleaning turns into null, inflates by dropping a decimal point, or rounds."""
-    texts = raw.unpivot(ROW_ID, list(AMOUNTS), "column_name", "raw_text").where(~is_well_formed_amount("raw_text"))
+    cells = F.array(*(F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_text")) for name in AMOUNTS))
+    texts = raw.select(ROW_ID, F.inline(cells)).where(~is_well_formed_amount("raw_text"))
     judged = texts.withColumns({"parsed": parse_amount("raw_text"), "issue": amount_issue("raw_text")})
     return judged.where(F.col("issue").isNotNull())

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.functions.text import as_column
+from erario.functions.columns import as_column
 from erario.schemas import TOTAL_TYPE
 
 
@@ -25,6 +25,11 @@ def total_or_zero(amount: Column | str) -> Column:
     return as_total(F.zeroifnull(F.sum(amount)))
 
 
+def mean(amount: Column | str) -> Column:
+    """The mean of the non-null amounts to 10 decimals, so that rounding it to cents is as good as exact."""
+    return F.try_divide(total(amount), F.count(amount))
+
+
 def percentage(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; null if ``whole`` is zero or either is null.
 

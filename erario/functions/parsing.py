@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.functions.text import as_column, ascii_lower, without
+from erario.functions.columns import as_column
+from erario.functions.text import without
 from erario.schemas import AMOUNT_TYPE
 
 # Portuguese month abbreviations, January first.
 MONTH_NAMES = ("jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "out", "nov", "dez")
 
-_MONTH_SPELLINGS = ",".join([*MONTH_NAMES, *(f"{n}" for n in range(1, 13)), *(f"{n:02}" for n in range(1, 13))])
-_MONTH = r"^ *+([A-Za-z]{3}|\d{1,2})/(?:20)?\d\d *+\z"
-_STRICT_MONTH = r"^ *+(\d\d)/\d\d *+\z"
+_MONTH_SPELLINGS = ",".join([*MONTH_NAMES, *(f"{n:02}" for n in range(1, 13)), *(f"{n}" for n in range(1, 10))])
+_MONTH = rf"^ *+(?i:{'|'.join(MONTH_NAMES)}|0?[1-9]|1[0-2])/(?:20)?\d\d *+\z"
+_STRICT_MONTH = r"^ *+(?:0[1-9]|1[0-2])/\d\d *+\z"
 
-_MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
-# Spark's cast alone would also take tabs and non-ASCII digits, and would stall on a huge exponent.
-_NUMBER = rf"^ *+([+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})?) *+\z"
-_ZERO_BY_EXPONENT = rf"^ *+[+-]?(?:(?:0++\.?+0*+|\.0++)[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{4,}}+) *+\z"
-_WELL_FORMED_AMOUNT = r'^ *+"?-?[\d.]{1,18},\d\d"? *+\z'
+# Spark's cast knows the grammar of a number, but also takes tabs and non-ASCII digits and stalls on a huge exponent.
+_SAFE_TO_CAST = r'^[-+\d.," ]*+(?:[eE][-+."]*+[0."]*+(?:\d[."]*+){0,4}+[ ."]*+)?\z'
+_ZERO_BY_EXPONENT = r"^ *+[+-]?(?:(?:0++\.?+0*+|\.0++)[eE][+-]?\d++|(?:\d++\.?+\d*+|\.\d++)[eE]-0*+\d{5,}+) *+\z"
+_WELL_FORMED_AMOUNT = r'^ *+"?-?[\d.]{1,18}+,\d\d"? *+\z'
 
 
 def parse_month(text: Column | str, *, strict: bool = False) -> Column:
@@ -28,10 +28,14 @@ def parse_month(text: Column | str, *, strict: bool = False) -> Column:
     Accepts a Portuguese abbreviation in any case or a number from 1 to 12, a slash, then ``yy`` or
     ``20yy``. With ``strict``, only the numeric mask ``MM/yy`` is accepted.
     """
-    spelling = ascii_lower(F.regexp_extract(text, _STRICT_MONTH if strict else _MONTH, 1))
-    place = F.nullifzero(F.find_in_set(spelling, F.lit(_MONTH_SPELLINGS)))
+    place = F.find_in_set(F.lower(F.substring_index(F.ltrim(text), "/", 1)), F.lit(_MONTH_SPELLINGS))
     year = F.substring(F.rtrim(text), -2, 2).try_cast("int") + 2000
-    return F.make_date(year, (place - 1) % 12 + 1, F.lit(1))
+    return F.when(is_readable_month(text, strict=strict), F.make_date(year, F.pmod(place - 1, 12) + 1, F.lit(1)))
+
+
+def is_readable_month(text: Column | str, *, strict: bool = False) -> Column:
+    """Whether ``parse_month`` gives a date; null for a null text."""
+    return as_column(text).rlike(_STRICT_MONTH if strict else _MONTH)
 
 
 def parse_amount(text: Column | str) -> Column:
@@ -42,7 +46,7 @@ def parse_amount(text: Column | str) -> Column:
     """
     number = _in_decimal_point_notation(text)
     return F.coalesce(
-        F.regexp_extract(number, _NUMBER, 1).try_cast(AMOUNT_TYPE),
+        F.when(as_column(text).rlike(_SAFE_TO_CAST), number.try_cast(AMOUNT_TYPE)),
         F.when(number.rlike(_ZERO_BY_EXPONENT), F.lit(0).cast(AMOUNT_TYPE)),
     )
 
@@ -72,8 +76,7 @@ def _in_decimal_point_notation(text: Column | str) -> Column:
 
 def _significant_decimals(number: Column) -> Column:
     """The decimal place of the last digit that is not 0, counted on the text so that no precision is lost."""
-    digits = without(F.regexp_extract(number, r"[\d.]+", 0), ".")
-    significant = F.length(F.rtrim(digits, F.lit("0")))
-    whole_digits = F.length(F.regexp_extract(number, r"^[ +-]*(\d*)", 1))
-    exponent = F.zeroifnull(F.regexp_extract(number, r"[eE]([+-]?\d+)", 1).try_cast("double"))
+    significant = F.length(without(F.regexp_extract(number, r"^[ +-]*+([\d.]*[1-9])", 1), "."))
+    whole_digits = F.length(F.regexp_extract(number, r"^[ +-]*+(\d*+)", 1))
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?\d++)", 1).try_cast("double"), F.lit(0))
     return F.when(significant > 0, significant - whole_digits - exponent)

@@ -12,10 +12,6 @@ ACCENTED = "áàâãéêíóôõúüç"
 UNACCENTED = "aaaaeeiooouuc"
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def ascii_lower(text: Column | str) -> Column:
     """Turn A-Z into a-z and leave every other character alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.functions.text import as_column
+from erario.functions.columns import as_column
 
 
 def wall_clock(moment: datetime) -> Column:

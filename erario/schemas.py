@@ -43,7 +43,13 @@ ROW_ID = "linha_id"
 MONTH_TEXT = "mes_ano"
 MINISTRY_TEXT = "orgao_superior_descricao"
 BODY_TEXT = "orgao_subordinado_descricao"
+RECORD_ID = "registro_id"
+
 RAW_LOADED_AT = "dt_carga_bronze"
+SILVER_LOADED_AT = "dt_carga_silver"
+SILVER_UPDATED_AT = "dt_atualizacao_silver"
+GOLD_LOADED_AT = "dt_carga_gold"
+GOLD_UPDATED_AT = "dt_atualizacao_gold"
 
 LEGACY_MONTH = "data_referencia"
 LEGACY_BODY = "orgao_vinculado"
@@ -103,7 +109,7 @@ DELIVERIES = struct_of(
 BRONZE = struct_of(
     {ROW_ID: LongType(), **CURRENT_LAYOUT.types, SOURCE_FILE: StringType(), RAW_LOADED_AT: TimestampNTZType()}
 )
-BRONZE_JSON = struct_of({"registro_id": LongType(), "linha": StringType(), RAW_LOADED_AT: TimestampNTZType()})
+BRONZE_JSON = struct_of({RECORD_ID: LongType(), "linha": StringType(), RAW_LOADED_AT: TimestampNTZType()})
 BRONZE_LEGACY = struct_of(LEGACY_LAYOUT.types)
 
 # What one body states about one month, once typed.
@@ -119,8 +125,8 @@ STATEMENT = tuple(STATEMENT_TYPES)
 SILVER = struct_of(
     {
         **STATEMENT_TYPES,
-        "dt_carga_silver": TimestampNTZType(),
-        "dt_atualizacao_silver": TimestampNTZType(),
+        SILVER_LOADED_AT: TimestampNTZType(),
+        SILVER_UPDATED_AT: TimestampNTZType(),
         SOURCE_FILE: StringType(),
     }
 )
@@ -132,7 +138,7 @@ GOLD = struct_of(
         "taxa_execucao_pct": TOTAL_TYPE,
         "proporcao_restos_pct": TOTAL_TYPE,
         "qtd_orgaos_subordinados": LongType(),
-        "dt_carga_gold": TimestampNTZType(),
-        "dt_atualizacao_gold": TimestampNTZType(),
+        GOLD_LOADED_AT: TimestampNTZType(),
+        GOLD_UPDATED_AT: TimestampNTZType(),
     }
 )
