@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.columns import any_of
 from erario.functions.delimited import has_fields, has_sound_quotes, null_if_missing, read_fields
 from erario.schemas import CURRENT_LAYOUT, FileLayout
 from erario.sources.deliveries import decoded, numbered_lines
@@ -33,7 +31,7 @@ def read_lines(deliveries: DataFrame, layout: FileLayout = CURRENT_LAYOUT) -> Da
 
 def with_verdict(lines: DataFrame, layout: FileLayout, has_all_fields: Column, sound_quotes: Column) -> DataFrame:
     """Replace ``line`` by the first reason to reject it, and its text if there is one."""
-    too_long = reduce(or_, (F.length(name) > limit for name, limit in layout.max_lengths.items() if limit), F.lit(False))
+    too_long = any_of(F.length(name) > limit for name, limit in layout.max_lengths.items() if limit)
     reason = F.when(has_all_fields, F.when(too_long, TOO_LONG)).when(sound_quotes, FIELD_COUNT).otherwise(BAD_QUOTE)
     judged = lines.withColumn("reason", reason)
     return judged.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("line"))).drop("line")

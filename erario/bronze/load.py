@@ -13,11 +13,13 @@ from erario.bronze.lines import read_lines
 from erario.functions.times import wall_clock
 from erario.operators.ranking import with_running_totals
 from erario.schemas import RAW_LOADED_AT, ROW_ID, SOURCE_FILE
-from erario.session import broadcast_if_small, cached, concurrently
-from erario.sources.deliveries import first_copies
+from erario.session import broadcast_if_small, cached, concurrently, materialize
+from erario.sources.deliveries import fingerprints, first_copies
 from erario.sources.table import StoredTable
 from erario.warehouse import LOAD_NO, Warehouse
 
+_ARRIVAL = ["file_id", "arquivo", "recebido_em"]
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -34,21 +36,39 @@ def load_deliveries(
 ) -> LoadCounts:
     """Load each name and content not taken before: good lines to the raw table, bad ones to the quarantine.
 
-    A load has a number, under which it writes one partition of each table. It is entered among the
-    taken deliveries last, so a load that is stopped midway runs again under the same number and
-    replaces its own partitions. New rows get ids above all stored ones, in order of arrival and line.
+    A load has a number, under which it writes one partition of each table. Its deliveries are entered
+    as seen last, so a load that is stopped midway runs again under the same number and replaces its
+    own partitions. The bytes of what arrived before the first unseen delivery are not looked at again.
     """
-    taken = warehouse.taken_deliveries.snapshot()
-    load_no = taken.version + 1
-    known = warehouse.taken_deliveries.read(at=taken)
-    new_files = _with_id_ranges(first_copies(deliveries).join(known, ["arquivo", "checksum"], "left_anti"))
+    ledger = warehouse.seen_deliveries.snapshot()
+    load_no = ledger.version + 1
+    seen = warehouse.seen_deliveries.read(at=ledger)
+    if ledger.version:
+        (first_unseen,) = deliveries.join(seen, _ARRIVAL, "left_anti").agg(F.min("recebido_em")).first()
+        if first_unseen is None:
+            return LoadCounts()
+        deliveries = deliveries.where(F.col("recebido_em") >= wall_clock(first_unseen))
+
+    recent = materialize(fingerprints(deliveries))
+    new_files = _with_id_ranges(first_copies(recent, seen))
     files_taken = new_files.count()
-    if not files_taken:
-        return LoadCounts()
+    contents = deliveries.select("file_id", "arquivo", "conteudo").join(broadcast_if_small(new_files, files_taken), "file_id")
+    rows_inserted, rows_rejected = _store_lines(warehouse, reader(contents), load_no, run_time)
+
+    arrivals = recent.join(seen, _ARRIVAL, "left_anti").withColumn(LOAD_NO, F.lit(load_no))
+    warehouse.seen_deliveries.replace(arrivals, [str(load_no)], after=ledger)
+    return LoadCounts(files_taken, rows_inserted, rows_rejected)
+
+
+def _with_id_ranges(files: DataFrame) -> DataFrame:
+    """Reserve row ids for each file in order of arrival. A file has no more lines than bytes."""
+    reserved = with_running_totals(files, {"ids_through": F.col("size_bytes")}, {"recebido_em": F.asc, "file_id": F.asc})
+    return reserved.select("file_id", (F.col("ids_through") - F.col("size_bytes")).alias("ids_before"))
+
 
-    ranges = broadcast_if_small(new_files.select("file_id", "ids_before"), files_taken)
-    contents = deliveries.join(ranges, "file_id").select("file_id", "arquivo", "ids_before", "conteudo")
-    lines = reader(contents).withColumns(
+def _store_lines(warehouse: Warehouse, lines: DataFrame, load_no: int, run_time: datetime) -> tuple[int, int]:
+    """Write one load's good and bad lines and count both. Their ids follow all stored ones, by arrival and line."""
+    lines = lines.withColumns(
         {
             ROW_ID: F.col("ids_before") + F.col("line_no") + _last_row_id(warehouse.raw, load_no),
             SOURCE_FILE: F.col("arquivo"),
@@ -56,24 +76,17 @@ def load_deliveries(
             LOAD_NO: F.lit(load_no),
         }
     )
-    partition = [str(load_no)]
+    good, partition = F.col("reason").isNull(), [str(load_no)]
     with cached(lines):
-        line_count, rejected = lines.agg(F.count("*"), F.count("reason")).first()
+        counts = lines.agg(F.count_if(good), F.count_if(~good)).first()
         concurrently(
             warehouse.spark,
             [
-                lambda: warehouse.raw.replace(lines.where(F.col("reason").isNull()), partition),
-                lambda: warehouse.rejected_lines.replace(lines.where(F.col("reason").isNotNull()), partition),
+                lambda: warehouse.raw.replace(lines.where(good), partition),
+                lambda: warehouse.rejected_lines.replace(lines.where(~good), partition),
             ],
         )
-    warehouse.taken_deliveries.replace(new_files.withColumn(LOAD_NO, F.lit(load_no)), partition, after=taken)
-    return LoadCounts(files_taken, line_count - rejected, rejected)
-
-
-def _with_id_ranges(files: DataFrame) -> DataFrame:
-    """Reserve row ids for each file in order of arrival. A file has no more lines than bytes."""
-    reserved = with_running_totals(files, {"ids_through": F.col("size_bytes")}, {"recebido_em": F.asc, "file_id": F.asc})
-    return reserved.withColumn("ids_before", F.col("ids_through") - F.col("size_bytes"))
+    return tuple(counts)
 
 
 def _last_row_id(raw: StoredTable, load_no: int) -> int:

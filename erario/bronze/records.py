@@ -40,7 +40,7 @@ def records_of_lines(deliveries: DataFrame) -> DataFrame:
     lines = numbered_lines(named).where(F.col("line_no") > 1).withColumn("fields", split_fields(F.col("line")))
     record = F.to_variant_object(F.map_from_arrays(keys, F.transform(fields, null_if_missing)))
     # Exploding zero or one record, instead of filtering, keeps Spark from splitting each line twice.
-    records = F.when(F.size(fields) == F.size(keys), F.array(record))
+    records = F.when(F.array_size(fields) == F.array_size(keys), F.array(record))
     return lines.select("file_id", "line_no", F.explode(records).alias(RECORD))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from erario.functions.text import without
 from erario.schemas import FileLayout, struct_of
 
 TAB = "\t"
@@ -18,6 +19,7 @@ TAB = "\t"
 NULL_TEXTS = ("NULL", "")
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^<sep>]*+)'
+_PLAIN_FIELD = r'(?:"[^"<sep>]*+"|[^"<sep>]*+)'
 
 
 def _pattern(template: str, separator: Column | str) -> Column:
@@ -41,9 +43,14 @@ def read_fields(line: Column, layout: FileLayout) -> Column:
 
 
 def split_fields(line: Column, separator: Column | str = TAB) -> Column:
-    """The unquoted fields of a line whose layout is not known in advance; null if its quotes are unsound."""
+    """The unquoted fields of a line whose layout is not known in advance; null if its quotes are unsound.
+
+    In most lines the quotes enclose neither a separator nor a quote, and can simply be dropped.
+    """
+    is_plain = F.rlike(line, _pattern(rf"^{_PLAIN_FIELD}(?:[<sep>]{_PLAIN_FIELD})*+\z", separator))
+    plain = F.split(without(line, '"'), _pattern(r"\<sep>", separator))
     fields = F.regexp_extract_all(F.concat(F.lit(separator), line), _pattern(f"[<sep>]({_FIELD})", separator), 1)
-    return F.when(has_sound_quotes(line, separator), F.transform(fields, _unquote))
+    return F.when(is_plain, plain).when(has_sound_quotes(line, separator), F.transform(fields, _unquote))
 
 
 def null_if_missing(field: Column) -> Column:

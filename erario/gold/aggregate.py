@@ -8,24 +8,26 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.columns import present
 from erario.functions.measures import percentage_or_zero, total
 from erario.functions.times import wall_clock
+from erario.operators.lookup import join_lookup
 from erario.operators.merge import ACTION, INSERTED, UNCHANGED, UNMATCHED, UPDATED, MergeCounts, MergeRule, incoming, match, upsert
-from erario.schemas import CODE, GOLD_FIGURES, GOLD_KEY, TOTAL_OF
+from erario.schemas import BODY_COUNT, CODE, GOLD_FIGURES, GOLD_KEY, GOLD_LOADED_AT, GOLD_UPDATED_AT, PROPORTION, RATE, SILVER_UPDATED_AT, TOTAL_OF
 from erario.warehouse import Warehouse
 
+SOURCE_COLUMNS = (*GOLD_KEY, CODE, *TOTAL_OF)
+
 # A stored row is rewritten only if the paid or committed total changed; ``stale_rows`` shows what that misses.
 GOLD_RULE = MergeRule(
     keys=GOLD_KEY,
     updated=GOLD_FIGURES,
     compared=("total_pago", "total_empenhado"),
-    inserted_at="dt_carga_gold",
-    updated_at="dt_atualizacao_gold",
+    inserted_at=GOLD_LOADED_AT,
+    updated_at=GOLD_UPDATED_AT,
 )
 EXACT_GOLD_RULE = GOLD_RULE.noticing(GOLD_FIGURES)
 
-_SILVER_VERSION = "silver_version"
-
 
 def amount_totals() -> list[Column]:
     return [total(amount).alias(name) for amount, name in TOTAL_OF.items()]
@@ -35,22 +37,18 @@ def monthly_aggregate(silver: DataFrame, extra: Mapping[str, Column] | None = No
     """Per month and ministry: five totals, the execution rate, the carry-over proportion and the number of bodies.
 
     Both indicators are 0 unless their denominator is positive. ``extra`` adds further aggregates.
+    The bodies are counted apart: beside a distinct count, the sums would be shuffled once per row
+    instead of once per group. Spark drops that part from the plan of a view that does not use it.
     """
     extra = extra or {}
-    sums = (
-        silver.dropna(subset=GOLD_KEY)
-        .groupBy(*GOLD_KEY)
-        .agg(
-            *amount_totals(),
-            F.count_distinct(CODE).alias("qtd_orgaos_subordinados"),
-            *(aggregate.alias(name) for name, aggregate in extra.items()),
-        )
-    )
+    groups = silver.where(present(*GOLD_KEY)).groupBy(*GOLD_KEY)
+    sums = groups.agg(*amount_totals(), *(aggregate.alias(name) for name, aggregate in extra.items()))
+    bodies = groups.agg(F.count_distinct(CODE).alias(BODY_COUNT))
     indicators = {
-        "taxa_execucao_pct": percentage_or_zero("total_pago", "total_empenhado"),
-        "proporcao_restos_pct": percentage_or_zero("total_restos_inscritos", "total_pago"),
+        RATE: percentage_or_zero("total_pago", "total_empenhado"),
+        PROPORTION: percentage_or_zero("total_restos_inscritos", "total_pago"),
     }
-    return sums.withColumns(indicators).select(*GOLD_KEY, *GOLD_FIGURES, *extra)
+    return sums.withColumns(indicators).join(bodies, list(GOLD_KEY), "left").select(*GOLD_KEY, *GOLD_FIGURES, *extra)
 
 
 def merge_aggregate(warehouse: Warehouse, silver: DataFrame, run_time: datetime, rule: MergeRule = GOLD_RULE) -> MergeCounts:
@@ -60,17 +58,15 @@ def merge_aggregate(warehouse: Warehouse, silver: DataFrame, run_time: datetime,
 
 def refresh_gold(warehouse: Warehouse, run_time: datetime, rule: MergeRule = GOLD_RULE) -> MergeCounts:
     """Aggregate and upsert the months of the typed table that were rewritten since the last refresh."""
-    silver = warehouse.silver.snapshot()
-    months = warehouse.silver.changed_partitions(warehouse.gold.snapshot().marks.get(_SILVER_VERSION, 0), silver)
-    if not months:
+    unseen = warehouse.silver.changes_unseen_by(warehouse.gold)
+    if unseen is None:
         return MergeCounts()
-    source = monthly_aggregate(warehouse.silver.read(months, silver))
-    return upsert(warehouse.gold, source, rule, run_time, marks={_SILVER_VERSION: silver.version})
+    return upsert(warehouse.gold, monthly_aggregate(unseen.rows), rule, run_time, marks=unseen.marks)
 
 
 def changed_since(moment: datetime) -> Column:
     """Whether a typed row was inserted or updated at or after ``moment``; a row without a time may have been."""
-    updated_at = F.col("dt_atualizacao_silver")
+    updated_at = F.col(SILVER_UPDATED_AT)
     return updated_at.isNull() | (updated_at >= wall_clock(moment))
 
 
@@ -80,14 +76,14 @@ def changed_groups(silver: DataFrame, since: datetime) -> DataFrame:
     For a typed table that is kept elsewhere, so that only its update times tell what changed.
     """
     touched = silver.where(changed_since(since)).select(*GOLD_KEY).distinct()
-    rows = silver.join(touched, list(GOLD_KEY), "left_semi")
+    rows = join_lookup(silver, touched, GOLD_KEY, "left_semi")
     return monthly_aggregate(rows, {"changed_rows": F.count_if(changed_since(since))})
 
 
 def last_action(run_time: datetime) -> Column:
     """What the run at ``run_time`` did to a row of the aggregate table: 'inserted', 'updated' or 'kept'."""
     now = wall_clock(run_time)
-    return F.when(F.col("dt_carga_gold") == now, INSERTED).when(F.col("dt_atualizacao_gold") == now, UPDATED).otherwise("kept")
+    return F.when(F.col(GOLD_LOADED_AT) == now, INSERTED).when(F.col(GOLD_UPDATED_AT) == now, UPDATED).otherwise("kept")
 
 
 def stale_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -107,7 +103,7 @@ def stale_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             F.when(~orphan, differing).alias("stale_columns"),
             F.col("total_restos_inscritos").alias("stored_restos_inscritos"),
             F.col(incoming("total_restos_inscritos")).alias("fresh_restos_inscritos"),
-            F.col("proporcao_restos_pct").alias("stored_proporcao_pct"),
-            F.col(incoming("proporcao_restos_pct")).alias("fresh_proporcao_pct"),
+            F.col(PROPORTION).alias("stored_proporcao_pct"),
+            F.col(incoming(PROPORTION)).alias("fresh_proporcao_pct"),
         )
     )

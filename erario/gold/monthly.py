@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from erario.functions.measures import Ladder, as_total, total
 from erario.functions.times import value_months_earlier
 from erario.operators.ranking import with_rank
-from erario.schemas import GOLD_KEY, MINISTRY, MONTH
-
-RATE = "taxa_execucao_pct"
-PROPORTION = "proporcao_restos_pct"
+from erario.schemas import GOLD_KEY, MINISTRY, MONTH, PROPORTION, RATE
 
 # Limits in percent, and the labels of the monthly views.
 LOW_EXECUTION = 50
@@ -75,3 +72,11 @@ def top_recent_payers(gold: DataFrame, today: date, months: int = 3, count: int
     totals = recent.groupBy(MINISTRY).agg(total("total_pago").alias("total_pago"))
     order = [F.desc_nulls_first("total_pago"), F.asc(MINISTRY)]
     return totals.orderBy(order).limit(count).select(F.row_number().over(Window.orderBy(order)).alias("posicao"), "*")
+
+
+MONTHLY_VIEWS = {
+    "gold_monthly_ranking": monthly_ranking,
+    "gold_restos_flag": carry_over_flags,
+    "gold_efficiency_class": efficiency_classes,
+    "gold_cross_alert": cross_alerts,
+}

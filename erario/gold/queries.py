@@ -12,7 +12,8 @@ from erario.functions.times import wall_clock
 from erario.gold import aggregate, monthly
 from erario.operators.merge import upsert
 from erario.plans.steps import run_step
-from erario.session import materialize
+from erario.schemas import SILVER_LOADED_AT
+from erario.session import concurrently, materialize
 from erario.silver.upsert import silver_after_merge
 from erario.sources import inputs
 from erario.warehouse import Warehouse
@@ -32,7 +33,7 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the aggregate of the rows loaded by mid-2025, then that of all rows, and return the stored table."""
     warehouse = Warehouse.sandbox(spark)
     silver = inputs.SILVER.read(spark, data_dir)
-    by_mid_year = silver.where(F.col("dt_carga_silver") < wall_clock(MID_YEAR))
+    by_mid_year = silver.where(F.col(SILVER_LOADED_AT) < wall_clock(MID_YEAR))
     for rows, run_time in ((by_mid_year, MID_YEAR_RUN), (silver, LATEST_RUN)):
         run_step(warehouse, "aggregate", partial(aggregate.merge_aggregate, warehouse, rows, run_time))
     return warehouse.gold.read()
@@ -42,8 +43,13 @@ def gold_delta_refresh(spark: SparkSession, data_dir: str, last_refresh: datetim
     """Bring an aggregate table up to date with the rows changed since ``last_refresh``; return the refreshed groups."""
     warehouse = Warehouse.sandbox(spark)
     silver = inputs.SILVER.read(spark, data_dir)
-    aggregate.merge_aggregate(warehouse, silver.where(~aggregate.changed_since(last_refresh)), last_refresh)
-    refreshed = materialize(aggregate.changed_groups(silver, last_refresh))
+    _, refreshed = concurrently(
+        spark,
+        [
+            lambda: aggregate.merge_aggregate(warehouse, silver.where(~aggregate.changed_since(last_refresh)), last_refresh),
+            lambda: materialize(aggregate.changed_groups(silver, last_refresh)),
+        ],
+    )
     run_step(warehouse, "aggregate", partial(upsert, warehouse.gold, refreshed, aggregate.EXACT_GOLD_RULE, LATEST_RUN))
     return refreshed
 
@@ -52,7 +58,8 @@ def gold_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aggregate rows that would stay wrong after merging the raw rows and upserting the new aggregate."""
     silver = inputs.SILVER.read(spark, data_dir)
     merged = silver_after_merge(silver, inputs.BRONZE.read(spark, data_dir), datetime.now())
-    return aggregate.stale_rows(aggregate.monthly_aggregate(silver), aggregate.monthly_aggregate(merged))
+    fresh = aggregate.monthly_aggregate(materialize(merged.select(*aggregate.SOURCE_COLUMNS)))
+    return aggregate.stale_rows(aggregate.monthly_aggregate(silver), fresh)
 
 
 def gold_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

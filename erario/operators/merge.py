@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.times import wall_clock
+from erario.operators.lookup import join_lookup
 from erario.session import cached
 from erario.sources.table import StoredTable, partition_label
 
@@ -154,7 +155,7 @@ def _count_actions(matched: DataFrame, partition_by: str) -> MergeCounts:
 
 
 def _pair_with_only_offer(target: DataFrame, offered: DataFrame, rule: MergeRule) -> DataFrame:
-    paired = target.join(offered.withColumn(_RIVALS, F.lit(1)), list(rule.keys), "left")
+    paired = join_lookup(target, offered.withColumn(_RIVALS, F.lit(1)), rule.keys, "left")
     differs = rule.fingerprint() != rule.fingerprint(of_source=True)
     return paired.withColumn(_RIVALS, F.col(_RIVALS) * differs.cast("int"))
 
@@ -177,7 +178,7 @@ def _pair_with_competing_offers(target: DataFrame, offered: DataFrame, rule: Mer
     equal_offers = F.when(equals_low, F.col("_low.copies")).when(equals_high, F.col("_high.copies")).otherwise(0)
     rival = F.when(equals_low, F.col("_high.values")).otherwise(F.col("_low.values"))
     return (
-        target.join(offers, list(rule.keys), "left")
+        join_lookup(target, offers, rule.keys, "left")
         .withColumns({_RIVALS: F.col("_offers") - equal_offers, "_rival": rival})
         .select(*target.columns, "_rival.*", _RIVALS)
     )

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from erario.functions.columns import all_of, present
 from erario.session import materialize, small_frame
 
 # Column names, most significant first, each with its direction, such as ``F.desc``.
@@ -43,12 +44,12 @@ def with_rank(rows: DataFrame, name: str, by: Ordering, within: Sequence[str] =
             {name: F.rank().over(in_slice).cast("long"), "_row": F.row_number().over(in_slice)}
         )
     )
-    last_rows = ranked.groupBy(_SLICE).agg(F.max(F.struct(*within, "_row", name, *by))).collect()
+    last_rows = sorted(ranked.groupBy(_SLICE).agg(F.max(F.struct(*within, "_row", name, *by))).collect())
     if len(last_rows) <= 1:
         return ranked.drop(_SLICE, "_row")
 
     starts, reached = [], None
-    for slice_no, last in sorted(last_rows):
+    for slice_no, last in last_rows:
         if reached:
             starts.append((slice_no, *reached.group, *reached.key, reached.size, reached.rank))
         reached = _advance(reached, last, name, by, within)
@@ -57,10 +58,7 @@ def with_rank(rows: DataFrame, name: str, by: Ordering, within: Sequence[str] =
     before = small_frame(rows.sparkSession, starts, ranked.select(layout).schema)
 
     def continues(columns: Sequence[str]) -> Column:
-        same = F.col("_size_before").isNotNull()
-        for column in columns:
-            same &= F.col(column).eqNullSafe(F.col(f"_before_{column}"))
-        return same
+        return present("_size_before") & all_of(F.col(c).eqNullSafe(F.col(f"_before_{c}")) for c in columns)
 
     rank = (
         F.when(continues([*within, *by]), F.col("_rank_before"))

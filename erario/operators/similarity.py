@@ -47,6 +47,8 @@ def _entries(texts: DataFrame, side: str, known_length: Column) -> DataFrame:
     """``rest`` is what is left of a text, ``length`` how much is left of the known texts of its block."""
     return (
         texts.select("scope", "text")
+        # Each text becomes dozens of entries, so the partitions must not be merged by their present size.
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism, "scope", "text")
         .distinct()
         .select("*", known_length.alias("length"))
         .withColumns({"side": F.lit(side), "rest": F.col("text"), "block": F.xxhash64("scope", "length")})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import datetime, timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,13 @@ def nightly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _as_of_last_night(spark, data_dir, datetime.now())
     deliveries = inputs.DELIVERIES.read(spark, data_dir)
     table_of = dict(zip(STEPS, (warehouse.raw, warehouse.silver, warehouse.gold), strict=True))
+    size_of = cache(_size_of)
     records = []
     for attempt, target in enumerate((stopping_at(warehouse, "silver"), warehouse, warehouse), start=1):
         for step in nightly_steps(target, deliveries, datetime.now()):
             if step.error and not isinstance(step.error, PlannedStop):
                 raise step.error
-            table_rows = table_of[step.step].read().count()
+            table_rows = size_of(table_of[step.step], table_of[step.step].snapshot().version)
             records.append((attempt, step.step, step.status, step.rows_inserted, step.rows_updated, table_rows))
     schema = "attempt int, step string, status string, rows_inserted long, rows_updated long, table_rows long"
     return small_frame(spark, records, schema)
@@ -49,19 +51,26 @@ def bronze_load_incremental(spark: SparkSession, data_dir: str, cut_off: datetim
     """Load twice what arrived before ``cut_off``, then twice everything; the third run is stopped and restarted."""
     warehouse = Warehouse.sandbox(spark)
     everything = inputs.DELIVERIES.read(spark, data_dir)
-    early = everything.where(F.col("recebido_em") < wall_clock(cut_off))
+    in_time = F.col("recebido_em") < wall_clock(cut_off)
+    early_files, all_files = everything.agg(F.count_if(in_time), F.count("*")).first()
+    runs = [(everything.where(in_time), early_files)] * 2 + [(everything, all_files)] * 2
+    size_of = cache(_size_of)
     records = []
-    for run_no, deliveries in enumerate((early, early, everything, everything), start=1):
+    for run_no, (deliveries, files_seen) in enumerate(runs, start=1):
         if run_no == 3:
             with suppress(PlannedStop):
-                load_deliveries(stopping_at(warehouse, "taken_deliveries"), deliveries, datetime.now())
+                load_deliveries(stopping_at(warehouse, "seen_deliveries"), deliveries, datetime.now())
         load = load_deliveries(warehouse, deliveries, datetime.now())
-        table_rows = warehouse.raw.read().count()
-        records.append((run_no, deliveries.count(), load.files_taken, load.rows_inserted, load.rows_rejected, table_rows))
+        table_rows = size_of(warehouse.raw, warehouse.raw.snapshot().version)
+        records.append((run_no, files_seen, load.files_taken, load.rows_inserted, load.rows_rejected, table_rows))
     schema = "run_no int, files_seen long, files_taken long, rows_loaded long, rows_rejected long, table_rows long"
     return small_frame(spark, records, schema)
 
 
+def _size_of(table: StoredTable, version: int) -> int:
+    return table.read(at=table.snapshot(version)).count()
+
+
 def _as_of_last_night(spark: SparkSession, data_dir: str, now: datetime) -> Warehouse:
     """A sandbox with copies of the raw and typed tables, and the aggregate of the latter."""
     warehouse = Warehouse.sandbox(spark)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from erario.functions.crosscheck import ascii_lower, figures, money, total, trimmed
+from erario.functions.crosscheck import ascii_lower, figures, money, percentage, total, total_or_zero, trimmed
 from erario.gold.crosscheck import CARRY_OVER_FLAGS, CROSS_ALERTS, EFFICIENCY_CLASSES, MONTHLY_RANKING
-from erario.reports.crosscheck import BUDGET_EXECUTION, SILVER_FAILURES
+from erario.reports.crosscheck import ALERT_ACTIONS, ALERT_LEVELS, BUDGET_EXECUTION, CARRY_OVER_RISK, CRITICAL_ALERTS, PAYMENT_RANKING, SILVER_FAILURES
 
 _STATUS = "CASE WHEN failing_rows > 0 THEN 'fail' ELSE 'pass' END AS status"
 
@@ -23,49 +23,102 @@ FAILING_ROWS = " UNION ALL ".join(
 
 def _outcomes(model: str, filled: str, not_negative: str, *others: tuple[str, str, str]) -> str:
     tests = [
-        *((column, "not_null", "IS NULL") for column in f"orgao_superior mes_ano_dt {filled}".split()),
+        *((column, "not_null", "IS NULL") for column in filled.split()),
         *((column, "minimum", "< 0") for column in not_negative.split()),
         *others,
     ]
     return " UNION ALL ".join(
-        f"""SELECT '{model}' AS model, '{column}' AS column_name, '{rule}' AS rule, count(*) AS failing_rows, {_STATUS}
-        FROM {model} WHERE {column} {fails}"""
+        f"""SELECT '{model}' AS model, '{column}' AS column_name, '{rule}' AS rule, count(*) AS rows_checked,
+            count(*) FILTER ({column} {fails}) AS failing_rows, {_STATUS} FROM {model}"""
         for column, rule, fails in tests
     )
 
 
+def _labels(column: str, *labels: str) -> tuple[str, str, str]:
+    return column, "accepted_values", f"NOT IN {labels}"
+
+
+_UNKNOWN_MINISTRY = "NOT IN (SELECT orgao_superior FROM despesas_silver WHERE orgao_superior IS NOT NULL)"
+
 _VIEW_OUTCOMES = (
     _outcomes(
         "gold_monthly_ranking",
-        "total_pago taxa_execucao_pct posicao_ranking",
+        "orgao_superior mes_ano_dt total_pago taxa_execucao_pct posicao_ranking",
         "total_pago taxa_execucao_pct total_empenhado",
         ("posicao_ranking", "minimum", "< 1"),
-        ("orgao_superior", "relationship", "NOT IN (SELECT orgao_superior FROM despesas_silver WHERE orgao_superior IS NOT NULL)"),
+        ("orgao_superior", "relationship", _UNKNOWN_MINISTRY),
     ),
     _outcomes(
         "gold_restos_flag",
-        "total_restos_inscritos proporcao_restos_pct flag_alerta_restos",
+        "orgao_superior mes_ano_dt total_restos_inscritos proporcao_restos_pct flag_alerta_restos",
         "total_restos_inscritos total_restos_pagos proporcao_restos_pct",
-        ("flag_alerta_restos", "accepted_values", "NOT IN ('CRITICO', 'NORMAL', 'SEM_DADOS')"),
+        _labels("flag_alerta_restos", "CRITICO", "NORMAL", "SEM_DADOS"),
     ),
     _outcomes(
         "gold_efficiency_class",
-        "classificacao_eficiencia",
+        "orgao_superior mes_ano_dt classificacao_eficiencia",
         "total_empenhado total_liquidado total_pago",
-        ("classificacao_eficiencia", "accepted_values", "NOT IN ('ALTA', 'MEDIA', 'BAIXA', 'SEM_DADOS')"),
+        _labels("classificacao_eficiencia", "ALTA", "MEDIA", "BAIXA", "SEM_DADOS"),
     ),
     _outcomes(
         "gold_cross_alert",
-        "motivo_alerta nivel_criticidade",
+        "orgao_superior mes_ano_dt motivo_alerta nivel_criticidade",
         "taxa_execucao_pct proporcao_restos_pct",
-        ("nivel_criticidade", "accepted_values", "NOT IN ('CRITICO', 'ALTO', 'MEDIO')"),
+        _labels("nivel_criticidade", "CRITICO", "ALTO", "MEDIO"),
     ),
 )
 
 MONTHLY_VIEW_OUTCOMES = f"""
 WITH gold_monthly_ranking AS ({MONTHLY_RANKING}), gold_restos_flag AS ({CARRY_OVER_FLAGS}),
     gold_efficiency_class AS ({EFFICIENCY_CLASSES}), gold_cross_alert AS ({CROSS_ALERTS})
-{" UNION ALL ".join(_VIEW_OUTCOMES)}
+SELECT * EXCLUDE (rows_checked) FROM ({" UNION ALL ".join(_VIEW_OUTCOMES)})
+"""
+
+_REPORT_OUTCOMES = (
+    _outcomes(
+        "report_ranking",
+        "nome_ministerio total_pago taxa_execucao ranking_pago",
+        "total_pago total_empenhado taxa_execucao",
+        ("ranking_pago", "minimum", "< 1"),
+        ("nome_ministerio", "relationship", f"IS NOT NULL AND nome_ministerio {_UNKNOWN_MINISTRY}"),
+    ),
+    _outcomes(
+        "report_restos",
+        "nome_ministerio total_restos_acumulados percentual_empenhado_restos",
+        "total_restos_acumulados percentual_empenhado_restos",
+        _labels("nivel_risco", "Risco Extremo", "Risco Alto", "Risco Médio", "Risco Baixo"),
+    ),
+    _outcomes(
+        "report_execucao",
+        "nome_ministerio taxa_execucao_media",
+        "media_empenhado_mensal media_pago_mensal taxa_execucao_media",
+        ("meses_com_dados", "minimum", "< 6"),
+        _labels("classificacao_eficiencia", "Excelente", "Bom", "Regular", "Ruim", "Crítico"),
+    ),
+    _outcomes(
+        "report_alertas",
+        "nome_ministerio orgao_vinculado mes_critico",
+        "empenhado_mes",
+        ("percentual_restos", "minimum", "< 25"),
+        _labels("nivel_critico", *ALERT_LEVELS),
+        _labels("acao_recomendada", *ALERT_ACTIONS),
+    ),
+)
+
+REPORT_OUTCOMES = f"""
+WITH report_ranking AS ({PAYMENT_RANKING}), report_restos AS ({CARRY_OVER_RISK}),
+    report_execucao AS ({BUDGET_EXECUTION}), report_alertas AS ({CRITICAL_ALERTS})
+{" UNION ALL ".join(_REPORT_OUTCOMES)}
+"""
+
+UNAGGREGATED_PAYMENTS = f"""
+SELECT *, {money("pago_silver - pago_gold")} AS pago_sem_chave, {money("0")} AS pago_inexplicado,
+    {percentage("pago_gold", "pago_silver")} AS percentual_coberto
+FROM (
+    SELECT mes_ano_dt, {total_or_zero("valor_pago")} AS pago_silver,
+        {total_or_zero("if(mes_ano_dt IS NULL OR orgao_superior IS NULL, 0, valor_pago)")} AS pago_gold
+    FROM despesas_silver GROUP BY mes_ano_dt
+)
 """
 
 OFFENDING_GRADES = f"""

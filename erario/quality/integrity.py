@@ -1,4 +1,4 @@
-"""Faults that no single row shows: repeated keys, unknown values, missing months and split names."""
+"""Faults that no single row shows: repeated keys, unknown values, missing months, split names, lost payments."""
 
 from __future__ import annotations
 
@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.columns import present
-from erario.functions.measures import as_total, total
+from erario.functions.measures import as_total, percentage, total, total_or_zero
 from erario.functions.text import fold_name
 from erario.functions.times import month_index
 from erario.operators.lookup import join_lookup
 from erario.operators.merge import figures
 from erario.quality.rules import Relationship, missing_values
 from erario.quality.suites import SILVER
-from erario.schemas import AMOUNTS, BUSINESS_KEY, CODE, MINISTRY, MINISTRY_TEXT, MONTH, PAID, ROW_ID
+from erario.schemas import AMOUNTS, BUSINESS_KEY, CODE, GOLD_KEY, MINISTRY, MINISTRY_TEXT, MONTH, PAID, ROW_ID
 from erario.session import materialize
 
 RAW_RELATIONSHIPS = (
@@ -77,3 +77,21 @@ def name_variants(silver: DataFrame) -> DataFrame:
     families = spellings.groupBy("family").agg(most_used.alias("usual_name"), F.count("*").alias("n_spellings"))
     split = join_lookup(spellings, families.where(F.col("n_spellings") > 1), ["family"])
     return split.select(MINISTRY, "usual_name", "n_rows", "total_pago")
+
+
+def unaggregated_payments(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Reconcile each month's payments between the typed table and an aggregate of it.
+
+    ``pago_sem_chave`` is in rows without a ministry or month, which no aggregate holds. Any further
+    difference is ``pago_inexplicado``, and means that the aggregate is out of date.
+    """
+    typed = silver.select(MONTH, PAID, F.when(~present(*GOLD_KEY), F.col(PAID)).alias("keyless"))
+    both = typed.unionByName(gold.select(MONTH, "total_pago"), allowMissingColumns=True)
+    paid, aggregated, keyless = map(total_or_zero, (PAID, "total_pago", "keyless"))
+    return both.groupBy(MONTH).agg(
+        paid.alias("pago_silver"),
+        aggregated.alias("pago_gold"),
+        keyless.alias("pago_sem_chave"),
+        as_total(paid - aggregated - keyless).alias("pago_inexplicado"),
+        percentage(aggregated, paid).alias("percentual_coberto"),
+    )

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.gold.aggregate import monthly_aggregate
+from erario.gold.monthly import MONTHLY_VIEWS
 from erario.quality import integrity, suites
 from erario.quality.freshness import freshness, load_summary
 from erario.quality.rules import failing_rows, offending_values
+from erario.reports.definitions import REPORTS
 from erario.reports.ministries import budget_execution
-from erario.schemas import CODE, COMMITTED, MINISTRY, MONTH, PAID, RAW_LOADED_AT, SILVER_LOADED_AT, SOURCE_FILE
+from erario.schemas import BODY_COUNT, CODE, COMMITTED, MINISTRY, MONTH, PAID, RAW_LOADED_AT, SILVER_LOADED_AT, SOURCE_FILE
 from erario.session import materialize
 from erario.sources import inputs
 
@@ -37,18 +39,30 @@ def dq_silver_suite(spark: SparkSession, data_dir: str, *, strict: bool = False)
 
 
 def dq_report_suite(
-    spark: SparkSession, data_dir: str, models: Iterable[str] = suites.MONTHLY_VIEWS, *, strict: bool = False
+    spark: SparkSession, data_dir: str, models: Iterable[str] = MONTHLY_VIEWS, *, strict: bool = False
 ) -> DataFrame:
     """The outcome of each declared test of the monthly views.
 
     If any test fails, that is logged as an error or, with ``strict``, raised.
     """
     silver = inputs.SILVER.read(spark, data_dir)
-    report = suites.check_monthly_views(materialize(monthly_aggregate(silver)), silver, models)
+    report = suites.check_monthly_views(materialize(monthly_aggregate(silver).drop(BODY_COUNT)), silver, models)
     report.signal_failure(strict=strict)
     return report.to_frame(spark).drop("rows_checked")
 
 
+def dq_dashboard_suite(
+    spark: SparkSession, data_dir: str, reports: Iterable[str] = REPORTS, *, strict: bool = False
+) -> DataFrame:
+    """The outcome of each declared test of the four dashboard reports.
+
+    If any test fails, that is logged as an error or, with ``strict``, raised.
+    """
+    report = suites.check_reports(inputs.SILVER.read(spark, data_dir), reports)
+    report.signal_failure(strict=strict)
+    return report.to_frame(spark)
+
+
 def dq_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows that break each declared test, with the file they came from."""
     traceable = (CODE, MONTH, MINISTRY, COMMITTED, PAID, SILVER_LOADED_AT, SOURCE_FILE)
@@ -85,6 +99,12 @@ def ministry_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.name_variants(inputs.SILVER.read(spark, data_dir))
 
 
+def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's payments the aggregate leaves out, for want of a ministry or a month."""
+    silver = inputs.SILVER.read(spark, data_dir)
+    return integrity.unaggregated_payments(silver, monthly_aggregate(silver))
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the oldest and newest load time of each stored layer."""
     layers = ((inputs.BRONZE, RAW_LOADED_AT), (inputs.BRONZE_JSON, RAW_LOADED_AT), (inputs.SILVER, SILVER_LOADED_AT))

@@ -1,16 +1,19 @@
-"""The declared tests of the typed table and of the four monthly views on the aggregate."""
+"""The declared tests of the typed table, of the monthly views on the aggregate, and of the dashboard reports."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from erario.gold import monthly
-from erario.gold.monthly import NO_DATA, PROPORTION, RATE
+from erario.gold.monthly import CARRY_OVER_FLAG, CRITICALITY, EFFICIENCY_CLASS, MONTHLY_VIEWS, NO_DATA
 from erario.quality.rules import QualityReport, Relationship, Rule, accepted_values, minimum, not_null, run_suites
-from erario.schemas import CODE, COMMITTED, GOLD_KEY, MINISTRY, MONTH, PAID, SILVER_LOADED_AT
+from erario.reports.alerts import ALERT_LEVEL, ALERT_LIMIT, RECOMMENDED_ACTION
+from erario.reports.definitions import REPORTS
+from erario.reports.ministries import EXECUTION_GRADE, FISCAL_RISK, MIN_MONTHS, MINISTRY_NAME
+from erario.schemas import CODE, COMMITTED, GOLD_KEY, MINISTRY, MONTH, PAID, PROPORTION, RATE, SILVER_LOADED_AT
+from erario.session import concurrently
 
 SILVER = "silver"
 SILVER_RULES = (
@@ -18,48 +21,56 @@ SILVER_RULES = (
     *minimum(0, PAID, COMMITTED, name="non_negative"),
 )
 
-EFFICIENCY_LABELS = accepted_values("classificacao_eficiencia", (*monthly.EFFICIENCY_CLASS.labels, NO_DATA))
-
-
-@dataclass(frozen=True)
-class MonthlyView:
-    build: Callable[[DataFrame], DataFrame]
-    rules: Sequence[Rule]
+EFFICIENCY_LABELS = accepted_values("classificacao_eficiencia", (*EFFICIENCY_CLASS.labels, NO_DATA))
 
+MONTHLY_VIEW_RULES = {
+    "gold_monthly_ranking": (
+        *not_null(*GOLD_KEY, "total_pago", RATE, "posicao_ranking"),
+        *minimum(0, "total_pago", "total_empenhado", RATE),
+        *minimum(1, "posicao_ranking"),
+        Relationship(MINISTRY, parent=SILVER, parent_column=MINISTRY),
+    ),
+    "gold_restos_flag": (
+        *not_null(*GOLD_KEY, "total_restos_inscritos", PROPORTION, "flag_alerta_restos"),
+        *minimum(0, "total_restos_inscritos", "total_restos_pagos", PROPORTION),
+        accepted_values("flag_alerta_restos", (*CARRY_OVER_FLAG.labels, NO_DATA)),
+    ),
+    "gold_efficiency_class": (
+        *not_null(*GOLD_KEY, "classificacao_eficiencia"),
+        *minimum(0, "total_empenhado", "total_liquidado", "total_pago"),
+        EFFICIENCY_LABELS,
+    ),
+    "gold_cross_alert": (
+        *not_null(*GOLD_KEY, "motivo_alerta", "nivel_criticidade"),
+        *minimum(0, RATE, PROPORTION),
+        accepted_values("nivel_criticidade", CRITICALITY.labels),
+    ),
+}
 
-MONTHLY_VIEWS = {
-    "gold_monthly_ranking": MonthlyView(
-        monthly.monthly_ranking,
-        (
-            *not_null(*GOLD_KEY, "total_pago", RATE, "posicao_ranking"),
-            *minimum(0, "total_pago", "total_empenhado", RATE),
-            *minimum(1, "posicao_ranking"),
-            Relationship(MINISTRY, parent=SILVER, parent_column=MINISTRY),
-        ),
+REPORT_RULES = {
+    "report_ranking": (
+        *not_null(MINISTRY_NAME, "total_pago", "taxa_execucao", "ranking_pago"),
+        *minimum(0, "total_pago", "total_empenhado", "taxa_execucao"),
+        *minimum(1, "ranking_pago"),
+        Relationship(MINISTRY_NAME, parent=SILVER, parent_column=MINISTRY),
     ),
-    "gold_restos_flag": MonthlyView(
-        monthly.carry_over_flags,
-        (
-            *not_null(*GOLD_KEY, "total_restos_inscritos", PROPORTION, "flag_alerta_restos"),
-            *minimum(0, "total_restos_inscritos", "total_restos_pagos", PROPORTION),
-            accepted_values("flag_alerta_restos", (*monthly.CARRY_OVER_FLAG.labels, NO_DATA)),
-        ),
+    "report_restos": (
+        *not_null(MINISTRY_NAME, "total_restos_acumulados", "percentual_empenhado_restos"),
+        *minimum(0, "total_restos_acumulados", "percentual_empenhado_restos"),
+        accepted_values("nivel_risco", FISCAL_RISK.labels),
     ),
-    "gold_efficiency_class": MonthlyView(
-        monthly.efficiency_classes,
-        (
-            *not_null(*GOLD_KEY, "classificacao_eficiencia"),
-            *minimum(0, "total_empenhado", "total_liquidado", "total_pago"),
-            EFFICIENCY_LABELS,
-        ),
+    "report_execucao": (
+        *not_null(MINISTRY_NAME, "taxa_execucao_media"),
+        *minimum(0, "media_empenhado_mensal", "media_pago_mensal", "taxa_execucao_media"),
+        *minimum(MIN_MONTHS, "meses_com_dados"),
+        accepted_values("classificacao_eficiencia", EXECUTION_GRADE.labels),
     ),
-    "gold_cross_alert": MonthlyView(
-        monthly.cross_alerts,
-        (
-            *not_null(*GOLD_KEY, "motivo_alerta", "nivel_criticidade"),
-            *minimum(0, RATE, PROPORTION),
-            accepted_values("nivel_criticidade", monthly.CRITICALITY.labels),
-        ),
+    "report_alertas": (
+        *not_null(MINISTRY_NAME, "orgao_vinculado", "mes_critico"),
+        *minimum(0, "empenhado_mes"),
+        *minimum(ALERT_LIMIT, "percentual_restos"),
+        accepted_values("nivel_critico", ALERT_LEVEL.labels),
+        accepted_values("acao_recomendada", RECOMMENDED_ACTION.labels),
     ),
 }
 
@@ -71,8 +82,19 @@ def check_silver(silver: DataFrame) -> QualityReport:
 
 def check_monthly_views(gold: DataFrame, silver: DataFrame, names: Iterable[str] = MONTHLY_VIEWS) -> QualityReport:
     """Run the tests of the named views, by default of all four, on an aggregate that is stored or materialized."""
+    chosen = _chosen(MONTHLY_VIEW_RULES, names)
+    return run_suites({name: (MONTHLY_VIEWS[name](gold), rules) for name, rules in chosen.items()}, {SILVER: silver})
+
+
+def check_reports(silver: DataFrame, names: Iterable[str] = REPORTS) -> QualityReport:
+    """Build the named dashboard reports, by default all four, and run their tests."""
+    chosen = _chosen(REPORT_RULES, names)
+    built = concurrently(silver.sparkSession, [partial(REPORTS[name].build, silver) for name in chosen])
+    return run_suites({name: (rows, chosen[name]) for name, rows in zip(chosen, built, strict=True)}, {SILVER: silver})
+
+
+def _chosen(declared: Mapping[str, Sequence[Rule]], names: Iterable[str]) -> dict[str, Sequence[Rule]]:
     names = list(names)
-    if unknown := set(names) - set(MONTHLY_VIEWS):
-        raise ValueError(f"unknown models {sorted(unknown)}; choose from {list(MONTHLY_VIEWS)}")
-    suites = {name: (MONTHLY_VIEWS[name].build(gold), MONTHLY_VIEWS[name].rules) for name in names}
-    return run_suites(suites, parents={SILVER: silver})
+    if unknown := set(names) - set(declared):
+        raise ValueError(f"unknown models {sorted(unknown)}; choose from {list(declared)}")
+    return {name: declared[name] for name in names}

@@ -77,11 +77,16 @@ def _alerts(silver: str) -> str:
     ) WHERE percentual_restos > 25"""
 
 
+# What the alert report says at levels 1, 2 and 3.
+ALERT_LEVELS = ["🟠 ALERTA MODERADO", "🔴 ALERTA MÁXIMO", "🚨 CRÍTICO ABSOLUTO"]
+ALERT_ACTIONS = [
+    "Acompanhamento semanal obrigatório",
+    "Necessário plano de quitação imediato",
+    "Revisão urgente: restos maiores que empenhos",
+]
+
 CRITICAL_ALERTS = f"""
-SELECT * EXCLUDE (level),
-    CASE level WHEN 3 THEN '🚨 CRÍTICO ABSOLUTO' WHEN 2 THEN '🔴 ALERTA MÁXIMO' ELSE '🟠 ALERTA MODERADO' END AS nivel_critico,
-    CASE level WHEN 3 THEN 'Revisão urgente: restos maiores que empenhos' WHEN 2 THEN 'Necessário plano de quitação imediato'
-               ELSE 'Acompanhamento semanal obrigatório' END AS acao_recomendada,
+SELECT * EXCLUDE (level), {ALERT_LEVELS}[level] AS nivel_critico, {ALERT_ACTIONS}[level] AS acao_recomendada,
     rank() OVER (ORDER BY percentual_restos DESC) AS ranking_criticidade
 FROM ({_alerts("despesas_silver")})
 """

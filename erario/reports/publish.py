@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,29 +10,12 @@ from pyspark.sql import DataFrame
 
 from erario.quality.rules import QualityReport, fails_any
 from erario.quality.suites import SILVER_RULES, check_silver
-from erario.reports.alerts import critical_alerts
-from erario.reports.ministries import budget_execution, carry_over_risk, payment_ranking
+from erario.reports.definitions import REPORTS
 from erario.session import concurrently
 from erario.sources.catalog import publish_table
 from erario.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class Report:
-    """How a report is built from the typed table, and the column whose sum tells two builds apart."""
-
-    build: Callable[[DataFrame], DataFrame]
-    control_column: str
-
-
-REPORTS = {
-    "report_ranking": Report(payment_ranking, "total_pago"),
-    "report_restos": Report(carry_over_risk, "total_restos_acumulados"),
-    "report_execucao": Report(budget_execution, "media_pago_mensal"),
-    "report_alertas": Report(critical_alerts, "restos_mes"),
-}
-
-
 @dataclass(frozen=True)
 class Release:
     """The test results of a candidate, and the reports published from it: none if a test failed."""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from erario.functions.measures import total_or_zero
 from erario.reports.alerts import alert_changes
+from erario.reports.definitions import REPORTS
 from erario.reports.ministries import STAGE_RATIOS, monthly_stages
-from erario.reports.publish import REPORTS, publish, release, screen
+from erario.reports.publish import publish, release, screen
 from erario.reports.scorecard import scorecard
 from erario.schemas import MINISTRY, MONTH
 from erario.session import small_frame

@@ -65,7 +65,10 @@ TOTAL_OF = {
     CARRIED_PAID: "total_restos_pagos",
 }
 GOLD_KEY = (MONTH, MINISTRY)
-GOLD_FIGURES = (*TOTAL_OF.values(), "taxa_execucao_pct", "proporcao_restos_pct", "qtd_orgaos_subordinados")
+RATE = "taxa_execucao_pct"
+PROPORTION = "proporcao_restos_pct"
+BODY_COUNT = "qtd_orgaos_subordinados"
+GOLD_FIGURES = (*TOTAL_OF.values(), RATE, PROPORTION, BODY_COUNT)
 
 
 def struct_of(columns: Mapping[str, DataType]) -> StructType:
@@ -135,9 +138,9 @@ GOLD = struct_of(
         MONTH: DateType(),
         MINISTRY: StringType(),
         **dict.fromkeys(TOTAL_OF.values(), TOTAL_TYPE),
-        "taxa_execucao_pct": TOTAL_TYPE,
-        "proporcao_restos_pct": TOTAL_TYPE,
-        "qtd_orgaos_subordinados": LongType(),
+        RATE: TOTAL_TYPE,
+        PROPORTION: TOTAL_TYPE,
+        BODY_COUNT: LongType(),
         GOLD_LOADED_AT: TimestampNTZType(),
         GOLD_UPDATED_AT: TimestampNTZType(),
     }

@@ -23,6 +23,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The steps of a run and the batches of a stream repeat the same stages, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Ten years of monthly partitions are listed sooner than a job is started for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "120",
     # Recording the Python call site of every column expression dominates the planning of wide queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.functions.columns import any_of
 from erario.functions.measures import total, total_or_zero
 from erario.functions.parsing import parse_amount
 from erario.operators.latest import latest_per_key
@@ -58,7 +57,7 @@ def overlooked_corrections(silver: DataFrame, raw: DataFrame) -> DataFrame:
     """Stored rows that the merge leaves alone although a name changed, or an amount between null and zero."""
 
     def any_differs(columns: tuple[str, ...]) -> Column:
-        return reduce(or_, (~F.col(name).eqNullSafe(F.col(incoming(name))) for name in columns))
+        return any_of(~F.col(name).eqNullSafe(F.col(incoming(name))) for name in columns)
 
     rule = replace(SILVER_RULE, updated=(*SILVER_RULE.updated, ROW_ID))
     unchanged = match(silver, latest_rows(raw), rule).where(F.col(ACTION) == UNCHANGED)
@@ -75,19 +74,23 @@ def overlooked_corrections(silver: DataFrame, raw: DataFrame) -> DataFrame:
 
 def duplicate_keys(silver: DataFrame, raw: DataFrame) -> DataFrame:
     """Keys with several usable raw rows. One version means harmless repeats; more would make a plain merge ambiguous."""
-    deliveries = (
-        clean_rows(raw)
-        .groupBy(*BUSINESS_KEY, SOURCE_FILE, figures(AMOUNTS).alias("figures"))
-        .agg(F.count("*").alias("n_rows"), F.max(ROW_ID).alias(ROW_ID))
-    )
-    keys = deliveries.groupBy(*BUSINESS_KEY).agg(
-        F.sum("n_rows").alias("n_rows"),
+    keys = list(BUSINESS_KEY)
+    rows = clean_rows(raw).groupBy(keys)
+    files = rows.agg(
+        F.count("*").alias("n_rows"),
         F.count_distinct(SOURCE_FILE).alias("n_files"),
-        F.count_distinct("figures").alias("n_versions"),
         F.max(ROW_ID).alias("winning_linha_id"),
     )
-    stored = silver.groupBy(*BUSINESS_KEY).agg(F.count("*").alias("stored_rows"))
-    return keys.where(F.col("n_rows") > 1).join(stored, list(BUSINESS_KEY), "left").fillna(0, "stored_rows")
+    # Two distinct counts in one aggregation would shuffle every row twice at its full width.
+    versions = rows.agg(F.count_distinct(figures(AMOUNTS)).alias("n_versions"))
+    stored = silver.groupBy(keys).agg(F.count("*").alias("stored_rows"))
+    return (
+        files.where(F.col("n_rows") > 1)
+        .join(versions, keys)
+        .join(stored, keys, "left")
+        .select(*keys, "n_rows", "n_files", "n_versions", "winning_linha_id", "stored_rows")
+        .fillna(0, "stored_rows")
+    )
 
 
 def history(raw: DataFrame) -> DataFrame:

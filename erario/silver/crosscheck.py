@@ -159,6 +159,13 @@ SELECT {month("mes_ano")} AS data_referencia, {trimmed("orgao_superior")} AS org
 FROM despesas_bronze_legacy WHERE data_referencia IS NOT NULL
 """
 
+LEGACY_MONTHLY_TOTALS = f"""
+SELECT data_referencia, orgao_superior,
+    {total("valor_empenhado")} AS total_empenhado, {total("valor_liquidado")} AS total_liquidado,
+    {total("valor_pago")} AS total_pago, {total("valor_restos_pagar")} AS total_restos_pagar
+FROM ({CLEAN_LEGACY_ROWS}) WHERE orgao_superior IS NOT NULL GROUP BY ALL
+"""
+
 _LEGACY_NAMES = f"""
 SELECT {trimmed("orgao_superior")} AS orgao_superior, {trimmed("orgao_vinculado")} AS orgao_vinculado, count(*) AS n_rows
 FROM despesas_bronze_legacy WHERE orgao_superior IS NOT NULL AND orgao_vinculado IS NOT NULL GROUP BY 1, 2

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.functions.columns import present
 from erario.functions.measures import as_total, total
 from erario.functions.parsing import parse_amount, parse_month
 from erario.operators.similarity import near_pairs
@@ -26,6 +27,7 @@ from erario.schemas import (
     MONTH_TEXT,
     PAID,
     STATEMENT,
+    TOTAL_OF,
     VERIFIED,
 )
 from erario.session import materialize
@@ -49,6 +51,13 @@ def as_statements(typed_legacy: DataFrame) -> DataFrame:
     return renamed.withColumns(absent).select(*STATEMENT)
 
 
+def monthly_totals(typed_legacy: DataFrame) -> DataFrame:
+    """The older layout's own aggregate: its four amounts summed per month and ministry."""
+    names = {**TOTAL_OF, LEGACY_CARRIED: "total_restos_pagar"}
+    groups = typed_legacy.where(present(MINISTRY)).groupBy(LEGACY_MONTH, MINISTRY)
+    return groups.agg(*(total(amount).alias(names[amount]) for amount in LEGACY_AMOUNTS))
+
+
 def backfill_codes(legacy: DataFrame, silver: DataFrame) -> DataFrame:
     """For each legacy pair of names, the code first stored under exactly those names, and how many codes were."""
     earliest = F.min(F.struct(F.col(MONTH).isNull(), MONTH, CODE))
@@ -65,7 +74,7 @@ def match_names(legacy: DataFrame, silver: DataFrame, max_distance: int = 3) ->
 
     Ties go to the smallest name. Both result columns are null if no name lies within ``max_distance`` edits.
     """
-    stored = materialize(silver.select(MINISTRY, F.col(BODY).alias(LEGACY_BODY)).dropna().distinct())
+    stored = materialize(silver.where(present(MINISTRY, BODY)).select(MINISTRY, BODY).toDF(*_NAMES).distinct())
     unknown = materialize(_name_pairs(legacy).select(_NAMES).join(stored, _NAMES, "left_anti"))
     lowered = [F.col(MINISTRY).alias("scope"), F.lower(LEGACY_BODY).alias("text")]
     wanted = unknown.select(*_NAMES, *lowered)
@@ -95,5 +104,5 @@ def yearly_history(legacy: DataFrame, silver: DataFrame, switch: date) -> DataFr
 
 
 def _name_pairs(legacy: DataFrame) -> DataFrame:
-    names = legacy.select(*(F.trim(name).alias(name) for name in _NAMES)).dropna()
+    names = legacy.where(present(*_NAMES)).select(*(F.trim(name).alias(name) for name in _NAMES))
     return names.groupBy(_NAMES).agg(F.count("*").alias("n_rows"))

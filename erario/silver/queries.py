@@ -104,8 +104,15 @@ def file_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_bronze_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the rows of the older layout into a table with a load time, and return their typed values."""
     typed = legacy.clean_legacy(inputs.BRONZE_LEGACY.read(spark, data_dir))
-    stored = Warehouse.sandbox(spark).store("silver_legacy", typed.withColumn("data_carga", wall_clock(datetime.now())))
-    return stored.drop("data_carga")
+    stamped = typed.withColumn("data_carga", wall_clock(datetime.now()))
+    return Warehouse.sandbox(spark).store("silver_legacy", stamped).select(typed.columns)
+
+
+def legacy_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the totals per month and ministry of the older layout with an update time, and return them."""
+    totals = legacy.monthly_totals(legacy.clean_legacy(inputs.BRONZE_LEGACY.read(spark, data_dir)))
+    stamped = totals.withColumn("data_atualizacao", wall_clock(datetime.now()))
+    return Warehouse.sandbox(spark).store("gold_legacy", stamped).select(totals.columns)
 
 
 def legacy_code_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from erario.operators.merge import MergeCounts, MergeRule, match, rows_after, upsert
-from erario.schemas import AMOUNTS, BODY, BUSINESS_KEY, MINISTRY, SOURCE_FILE
+from erario.schemas import AMOUNTS, BODY, BUSINESS_KEY, MINISTRY, SILVER_LOADED_AT, SILVER_UPDATED_AT, SOURCE_FILE
 from erario.silver.clean import clean_rows, latest_rows
 from erario.warehouse import Warehouse
 
@@ -16,14 +16,12 @@ SILVER_RULE = MergeRule(
     keys=BUSINESS_KEY,
     updated=(MINISTRY, BODY, *AMOUNTS, SOURCE_FILE),
     compared=AMOUNTS,
-    inserted_at="dt_carga_silver",
-    updated_at="dt_atualizacao_silver",
+    inserted_at=SILVER_LOADED_AT,
+    updated_at=SILVER_UPDATED_AT,
 )
 # Also takes over corrected names, and tells null from zero.
 EXACT_SILVER_RULE = SILVER_RULE.noticing((MINISTRY, BODY, *AMOUNTS))
 
-_RAW_VERSION = "raw_version"
-
 
 def merge_raw_rows(
     warehouse: Warehouse, raw: DataFrame, run_time: datetime, *, latest_only: bool = True, rule: MergeRule = SILVER_RULE
@@ -42,12 +40,10 @@ def refresh_silver(warehouse: Warehouse, run_time: datetime, rule: MergeRule = S
 
     Later loads hold later rows, so this gives what merging the whole raw table again would give.
     """
-    raw = warehouse.raw.snapshot()
-    unseen = warehouse.raw.changed_partitions(warehouse.silver.snapshot().marks.get(_RAW_VERSION, 0), raw)
-    if not unseen:
+    unseen = warehouse.raw.changes_unseen_by(warehouse.silver)
+    if unseen is None:
         return MergeCounts()
-    source = latest_rows(warehouse.raw.read(unseen, raw))
-    return upsert(warehouse.silver, source, rule, run_time, marks={_RAW_VERSION: raw.version})
+    return upsert(warehouse.silver, latest_rows(unseen.rows), rule, run_time, marks=unseen.marks)
 
 
 def planned_merge(silver: DataFrame, raw: DataFrame) -> DataFrame:

@@ -29,10 +29,14 @@ def fingerprints(deliveries: DataFrame, *extra: Column) -> DataFrame:
     return deliveries.select("file_id", "arquivo", "recebido_em", size, F.sha2("conteudo", 256).alias("checksum"), *extra)
 
 
-def first_copies(deliveries: DataFrame) -> DataFrame:
-    """The ``fingerprints`` of the earliest delivery of each name and content."""
+def first_copies(files: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Of some ``fingerprints``, the earliest of each name and content that is not among the ``earlier`` ones."""
+    marked = files.withColumn("known", F.lit(False))
+    if earlier is not None:
+        marked = marked.unionByName(earlier.select(*files.columns, F.lit(True).alias("known")))
     earliest = F.min(F.struct("recebido_em", "file_id", "size_bytes")).alias("earliest")
-    return fingerprints(deliveries).groupBy("arquivo", "checksum").agg(earliest).select("arquivo", "checksum", "earliest.*")
+    contents = marked.groupBy("arquivo", "checksum").agg(earliest, F.max("known").alias("known"))
+    return contents.where(~F.col("known")).select("earliest.*")
 
 
 def has_bom() -> Column:

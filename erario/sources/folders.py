@@ -19,9 +19,12 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The visible entries of a subfolder, none if it does not exist."""
-        if not self._files.exists(self._child(subfolder)):
+        if not self.exists(subfolder):
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._child(subfolder)))
         return sorted(name for name in names if not name.startswith((".", "_")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
@@ -39,6 +40,15 @@ class Snapshot:
         return Snapshot(self.version + 1, dict(folders), {**self.marks, **marks})
 
 
+@dataclass(frozen=True)
+class Changes:
+    """Partitions that were written or emptied, their present rows, and the marks that a consumer commits with them."""
+
+    partitions: list[str]
+    rows: DataFrame
+    marks: Mapping[str, int]
+
+
 def partition_label(value: object) -> str:
     """The name Spark gives to the partition of a date or whole number."""
     return NULL_PARTITION if value is None else str(value)
@@ -57,10 +67,10 @@ class StoredTable:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the newest. Version 0 is the empty table."""
         if version is None:
-            version = max((int(name.removesuffix(".json")) for name in self._root.names("versions")), default=0)
+            version = self._newest_version()
         if version == 0:
             return Snapshot()
-        return Snapshot(**json.loads(self._root.read_text(f"versions/{version}.json")))
+        return Snapshot(**json.loads(self._root.read_text(_note(version))))
 
     def locations(self, partitions: Collection[str] | None = None, at: Snapshot | None = None) -> list[str]:
         folders = (at or self.snapshot()).folders
@@ -86,10 +96,14 @@ class StoredTable:
         label = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
         return label.isin(list(partitions))
 
-    def changed_partitions(self, since: int, at: Snapshot) -> list[str]:
-        """The partitions that were written or emptied after version ``since``."""
-        before = self.snapshot(since).folders
-        return sorted(label for label in {*before, *at.folders} if before.get(label) != at.folders.get(label))
+    def changes_unseen_by(self, consumer: StoredTable) -> Changes | None:
+        """What was written here since ``consumer`` last caught up with this table; None if nothing was."""
+        mark = f"{self.path.rsplit('/', 1)[-1]}_version"
+        seen, now = self.snapshot(consumer.snapshot().marks.get(mark, 0)), self.snapshot()
+        if seen.version == now.version:
+            return None
+        labels = sorted({label for label, _ in seen.folders.items() ^ now.folders.items()})
+        return Changes(labels, self.read(labels, now), {mark: now.version})
 
     def replace(
         self,
@@ -119,7 +133,7 @@ class StoredTable:
     def commit(self, snapshot: Snapshot) -> Snapshot:
         """The one step at which a write takes effect."""
         try:
-            self._root.create_text(f"versions/{snapshot.version}.json", json.dumps(vars(snapshot)))
+            self._root.create_text(_note(snapshot.version), json.dumps(vars(snapshot)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"version {snapshot.version} of {self.path} was written meanwhile") from error
         return snapshot
@@ -129,6 +143,13 @@ class StoredTable:
         in_use = {folder.split("/")[0] for folder in self.snapshot().folders.values()}
         return [f"{self.path}/data/{name}" for name in self._root.names("data") if name not in in_use]
 
+    def _newest_version(self) -> int:
+        """Versions count up without gaps, so a few probes find the newest, however many a stream has left."""
+        beyond = 1
+        while self._root.exists(_note(beyond)):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._root.exists(_note(n))) - 1
+
     def _write(self, rows: DataFrame, several_partitions: bool) -> dict[str, str]:
         folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
         target = f"{self.path}/data/{folder}"
@@ -141,3 +162,7 @@ class StoredTable:
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.partitionBy(self.partition_by).parquet(target)
         return {name.split("=", 1)[1]: f"{folder}/{name}" for name in self._root.names(f"data/{folder}")}
+
+
+def _note(version: int) -> str:
+    return f"versions/{version}.json"

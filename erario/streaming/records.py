@@ -29,8 +29,12 @@ def land_records(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         before = table.snapshot()
-        if not is_applied(batch_id, before):
-            new = batch.distinct().join(table.read(at=before), RECORD_ID, "left_anti")
-            table.replace(new.withColumn(LOAD_NO, F.lit(batch_id)), [str(batch_id)], after=before, marks={LAST_BATCH: batch_id})
+        if is_applied(batch_id, before):
+            return
+        arrived = batch.distinct()
+        # Narrowing the stored ids to the batch's first spares their shuffle whenever the batch is small.
+        copies = table.read(at=before).join(arrived, RECORD_ID, "left_semi")
+        new = arrived.join(copies, RECORD_ID, "left_anti").withColumn(LOAD_NO, F.lit(batch_id))
+        table.replace(new, [str(batch_id)], after=before, marks={LAST_BATCH: batch_id})
 
     return batch_writer(warehouse, "records", records, apply)

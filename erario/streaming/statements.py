@@ -13,7 +13,7 @@ from erario.bronze.load import load_deliveries
 from erario.functions.columns import present
 from erario.gold.aggregate import amount_totals
 from erario.operators.latest import latest_per_key
-from erario.schemas import BUSINESS_KEY, GOLD, GOLD_KEY, MINISTRY, MONTH, ROW_ID, SOURCE_FILE, STATEMENT_TYPES, TOTAL_OF, struct_of
+from erario.schemas import BODY_COUNT, BUSINESS_KEY, GOLD, GOLD_KEY, MINISTRY, MONTH, ROW_ID, SOURCE_FILE, STATEMENT_TYPES, TOTAL_OF, struct_of
 from erario.silver.clean import latest_rows
 from erario.silver.upsert import SILVER_RULE, refresh_silver
 from erario.sources.table import StoredTable
@@ -22,13 +22,11 @@ from erario.warehouse import Warehouse
 
 DELIVERY_COUNT = "n_deliveries"
 LIVE_STATEMENTS = struct_of({**STATEMENT_TYPES, ROW_ID: LongType(), SOURCE_FILE: StringType(), DELIVERY_COUNT: LongType()})
-LIVE_TOTALS = StructType([GOLD[name] for name in (*GOLD_KEY, *TOTAL_OF.values(), "qtd_orgaos_subordinados")])
+LIVE_TOTALS = StructType([GOLD[name] for name in (*GOLD_KEY, *TOTAL_OF.values(), BODY_COUNT)])
 
 # The last line of a key wins whatever it changes, be it only a name or the file it came from.
 LAST_LINE_RULE = SILVER_RULE.noticing(SILVER_RULE.updated)
 
-_STATEMENTS_VERSION = "statements_version"
-
 
 def live_statements(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("live_statements", LIVE_STATEMENTS, MONTH)
@@ -68,13 +66,11 @@ def keep_statements(warehouse: Warehouse, raw: DataFrame, *, with_totals: bool =
 
 def refresh_totals(warehouse: Warehouse) -> None:
     """Total again the months whose statements changed. A ministry that lost its last body there disappears."""
-    statements, totals = live_statements(warehouse), live_totals(warehouse)
-    source, before = statements.snapshot(), totals.snapshot()
-    months = statements.changed_partitions(before.marks.get(_STATEMENTS_VERSION, 0), source)
-    if months:
-        groups = statements.read(months, source).where(present(MINISTRY)).groupBy(*GOLD_KEY)
-        rows = groups.agg(*amount_totals(), F.count("*").alias("qtd_orgaos_subordinados"))
-        totals.replace(rows, months, after=before, marks={_STATEMENTS_VERSION: source.version})
+    totals = live_totals(warehouse)
+    if unseen := live_statements(warehouse).changes_unseen_by(totals):
+        groups = unseen.rows.where(present(MINISTRY)).groupBy(*GOLD_KEY)
+        rows = groups.agg(*amount_totals(), F.count("*").alias(BODY_COUNT))
+        totals.replace(rows, unseen.partitions, marks=unseen.marks)
 
 
 def _latest_of(statements: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ REJECTED_LINES = struct_of(
         LOAD_NO: LongType(),
     }
 )
-TAKEN_DELIVERIES = struct_of(
+SEEN_DELIVERIES = struct_of(
     {
         "file_id": LongType(),
         "arquivo": StringType(),
@@ -44,7 +44,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self.taken_deliveries = self.table("taken_deliveries", TAKEN_DELIVERIES, LOAD_NO)
+        self.seen_deliveries = self.table("seen_deliveries", SEEN_DELIVERIES, LOAD_NO)
         self.rejected_lines = self.table("rejected_lines", REJECTED_LINES, LOAD_NO)
         self.raw = self.table("raw", RAW, LOAD_NO)
         self.silver = self.table("silver", schemas.SILVER, MONTH)
