@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.times import wall_clock
-from erario.operators.merge import AmbiguousMergeError
+from erario.operators.merge import AmbiguousMergeError, upsert
 from erario.plans.steps import run_step
-from erario.session import concurrently, small_frame
+from erario.session import cached, concurrently, small_frame
 from erario.silver import changes, clean, legacy
-from erario.silver.upsert import merge_raw_rows
+from erario.silver.upsert import SILVER_RULE, merge_raw_rows
 from erario.sources import inputs
 from erario.warehouse import Warehouse
 
@@ -42,11 +42,12 @@ def merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw rows twice and count each run's actions per month; the second changes nothing."""
     warehouse = _with_silver(spark, data_dir)
 
-    def run(run_no: int) -> DataFrame:
-        counts = merge_raw_rows(warehouse, inputs.BRONZE.read(spark, data_dir), MERGE_TIME)
+    def run(run_no: int, source: DataFrame) -> DataFrame:
+        counts = upsert(warehouse.silver, source, SILVER_RULE, MERGE_TIME)
         return changes.actions_per_month(counts, warehouse.silver.read()).select(F.lit(run_no).alias("run_no"), "*")
 
-    return run(1).unionByName(run(2))
+    with cached(clean.latest_rows(inputs.BRONZE.read(spark, data_dir))) as winners:
+        return run(1, winners).unionByName(run(2, winners))
 
 
 def merge_error_capture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def _without_cr(line: Column) -> Column:
 def _as_deliveries(files: DataFrame) -> DataFrame:
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.col("_metadata.file_name").alias("arquivo"),
+        F.substring_index("path", "/", -1).alias("arquivo"),
         F.col("modificationTime").cast("timestamp_ntz").alias("recebido_em"),
         F.col("content").alias("conteudo"),
     )
