@@ -12,8 +12,30 @@ from erario.functions.columns import present
 from erario.functions.measures import percentage_or_zero, total
 from erario.functions.times import wall_clock
 from erario.operators.lookup import join_lookup
-from erario.operators.merge import ACTION, INSERTED, UNCHANGED, UNMATCHED, UPDATED, MergeCounts, MergeRule, incoming, match, upsert
-from erario.schemas import BODY_COUNT, CODE, GOLD_FIGURES, GOLD_KEY, GOLD_LOADED_AT, GOLD_UPDATED_AT, PROPORTION, RATE, SILVER_UPDATED_AT, TOTAL_OF
+from erario.operators.merge import (
+    ACTION,
+    INSERTED,
+    UNCHANGED,
+    UNMATCHED,
+    UPDATED,
+    MergeCounts,
+    MergeRule,
+    incoming,
+    match,
+    upsert,
+)
+from erario.schemas import (
+    BODY_COUNT,
+    CODE,
+    GOLD_FIGURES,
+    GOLD_KEY,
+    GOLD_LOADED_AT,
+    GOLD_UPDATED_AT,
+    PROPORTION,
+    RATE,
+    SILVER_UPDATED_AT,
+    TOTAL_OF,
+)
 from erario.warehouse import Warehouse
 
 SOURCE_COLUMNS = (*GOLD_KEY, CODE, *TOTAL_OF)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from erario.functions.times import wall_clock
 from erario.operators.lookup import join_lookup
 from erario.session import cached
-from erario.sources.table import StoredTable, partition_label
+from erario.sources.table import Partitioning, StoredTable, partition_label
 
 ACTION = "action"
 INSERTED = "inserted"
@@ -78,6 +78,11 @@ class MergeCounts:
     def rows_updated(self) -> int:
         return self.of(UPDATED)
 
+    @property
+    def changed_partitions(self) -> list[str]:
+        changed = (value for value, actions in self.by_partition.items() if actions[INSERTED] or actions[UPDATED])
+        return [partition_label(value) for value in changed]
+
 
 class AmbiguousMergeError(RuntimeError):
     def __init__(self, ambiguous_rows: int):
@@ -128,29 +133,27 @@ def upsert(
     reaches counts the actions; a second rewrites just the partitions with an insert or update. So
     repeating a merge writes no rows, and a refused or failed one leaves the table as it was.
     """
-    if table.partition_by not in rule.keys:
+    if table.partitioning is None or table.partitioning.column not in rule.keys:
         raise ValueError(f"the table must be partitioned by one of {rule.keys}")
     before = table.snapshot()
     with cached(source) as staged:
         target = table.read(table.partitions_of(staged) if before.folders else [], before)
         matched = match(target, staged, rule, unique_keys=unique_keys)
-        counts = _count_actions(matched, table.partition_by)
+        counts = _count_actions(matched, table.partitioning)
         if counts.of(AMBIGUOUS):
             raise AmbiguousMergeError(counts.of(AMBIGUOUS))
-        changed = [value for value, actions in counts.by_partition.items() if actions[INSERTED] or actions[UPDATED]]
-        labels = [partition_label(value) for value in changed]
-        if changed:
-            rewritten = rows_after(matched.where(table.in_partitions(labels)), rule, run_time)
-            table.replace(rewritten, labels, after=before, marks=marks)
+        if changed := counts.changed_partitions:
+            rewritten = rows_after(matched.where(table.partitioning.selects(changed)), rule, run_time)
+            table.replace(rewritten, changed, after=before, marks=marks)
         else:
             table.mark(before, marks or {})
     return counts
 
 
-def _count_actions(matched: DataFrame, partition_by: str) -> MergeCounts:
+def _count_actions(matched: DataFrame, partitioning: Partitioning) -> MergeCounts:
     counts: dict[object, Counter] = {}
-    for partition, action, rows in matched.groupBy(partition_by, ACTION).count().collect():
-        counts.setdefault(partition, Counter())[action] = rows
+    for value, action, rows in matched.groupBy(partitioning.value(), ACTION).count().collect():
+        counts.setdefault(value, Counter())[action] = rows
     return MergeCounts(counts)
 
 

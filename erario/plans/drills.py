@@ -23,5 +23,5 @@ def stopping_at(warehouse: Warehouse, table_name: str) -> Warehouse:
     """A handle on the same warehouse through which every change to one table fails."""
     table: StoredTable = getattr(warehouse, table_name)
     stopping = copy.copy(warehouse)
-    setattr(stopping, table_name, _StoppingTable(table.spark, table.path, table.schema, table.partition_by))
+    setattr(stopping, table_name, _StoppingTable(table.spark, table.path, table.schema, table.partitioning))
     return stopping

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from erario.functions.crosscheck import ascii_lower, figures, money, percentage, total, total_or_zero, trimmed
 from erario.gold.crosscheck import CARRY_OVER_FLAGS, CROSS_ALERTS, EFFICIENCY_CLASSES, MONTHLY_RANKING
-from erario.reports.crosscheck import ALERT_ACTIONS, ALERT_LEVELS, BUDGET_EXECUTION, CARRY_OVER_RISK, CRITICAL_ALERTS, PAYMENT_RANKING, SILVER_FAILURES
+from erario.reports.crosscheck import (
+    ALERT_ACTIONS,
+    ALERT_LEVELS,
+    BUDGET_EXECUTION,
+    CARRY_OVER_RISK,
+    CRITICAL_ALERTS,
+    PAYMENT_RANKING,
+    SILVER_FAILURES,
+)
 
 _STATUS = "CASE WHEN failing_rows > 0 THEN 'fail' ELSE 'pass' END AS status"
 

@@ -16,7 +16,17 @@ from erario.quality.freshness import freshness, load_summary
 from erario.quality.rules import failing_rows, offending_values
 from erario.reports.definitions import REPORTS
 from erario.reports.ministries import budget_execution
-from erario.schemas import BODY_COUNT, CODE, COMMITTED, MINISTRY, MONTH, PAID, RAW_LOADED_AT, SILVER_LOADED_AT, SOURCE_FILE
+from erario.schemas import (
+    BODY_COUNT,
+    CODE,
+    COMMITTED,
+    MINISTRY,
+    MONTH,
+    PAID,
+    RAW_LOADED_AT,
+    SILVER_LOADED_AT,
+    SOURCE_FILE,
+)
 from erario.session import materialize
 from erario.sources import inputs
 

@@ -23,7 +23,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The steps of a run and the batches of a stream repeat the same stages, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",

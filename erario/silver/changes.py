@@ -27,7 +27,7 @@ from erario.schemas import (
     STATEMENT,
 )
 from erario.session import small_frame
-from erario.silver.clean import clean_rows, has_key, latest_rows, usable_rows, with_keys, with_values
+from erario.silver.clean import clean_rows, has_key, latest_rows, usable_rows, with_values
 from erario.silver.upsert import SILVER_RULE, planned_merge
 
 
@@ -146,7 +146,7 @@ def file_reconciliation(raw: DataFrame) -> DataFrame:
     winners = latest_per_key(usable_rows(raw).select(*BUSINESS_KEY, ROW_ID, SOURCE_FILE, PAID), BUSINESS_KEY, ROW_ID)
     # Every usable row is booked as superseded; a winner is then taken off that account and booked as winning.
     usable = has_key().cast("int")
-    bookings = with_keys(raw).select(SOURCE_FILE, PAID, 1 - usable, usable, F.lit(0)).toDF(SOURCE_FILE, PAID, *fates)
+    bookings = raw.select(SOURCE_FILE, PAID, 1 - usable, usable, F.lit(0)).toDF(SOURCE_FILE, PAID, *fates)
     transfers = winners.select(SOURCE_FILE, PAID, F.lit(0), F.lit(-1), F.lit(1))
     return (
         bookings.union(transfers)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.parsing import parse_amount, parse_month
+from erario.functions.columns import present
+from erario.functions.parsing import is_readable_month, parse_amount, parse_month
 from erario.operators.latest import latest_per_key
 from erario.schemas import (
     AMOUNTS,
@@ -25,19 +26,14 @@ from erario.schemas import (
 CLEAN_COLUMNS = (ROW_ID, *STATEMENT, SOURCE_FILE)
 
 
-def with_keys(raw: DataFrame) -> DataFrame:
-    """Raw rows with their business key read: the trimmed code, and the month as a date."""
-    return raw.withColumns({CODE: F.trim(CODE), MONTH: parse_month(MONTH_TEXT)})
-
-
 def has_key() -> Column:
-    """Whether a row of ``with_keys`` is usable. A blank code is a code."""
-    return F.col(CODE).isNotNull() & F.col(MONTH).isNotNull()
+    """Whether a raw row is usable. A blank code is a code."""
+    return present(CODE, MONTH_TEXT) & is_readable_month(MONTH_TEXT)
 
 
 def usable_rows(raw: DataFrame) -> DataFrame:
-    """The rows that have a business key, with names and amounts still as text."""
-    return with_keys(raw).where(has_key())
+    """The rows that have a business key, with the code trimmed and the month as a date; all else is still text."""
+    return raw.where(has_key()).withColumns({CODE: F.trim(CODE), MONTH: parse_month(MONTH_TEXT)})
 
 
 def with_values(rows: DataFrame) -> DataFrame:
@@ -64,7 +60,6 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col(MONTH_TEXT).isNull(), "missing_month")
         .when(F.col(CODE).isNull(), "missing_code")
-        .when(parse_month(MONTH_TEXT).isNull(), "bad_month")
+        .otherwise("bad_month")
     )
-    judged = raw.select(ROW_ID, reason.alias("reason"), MONTH_TEXT, CODE, SOURCE_FILE)
-    return judged.where(F.col("reason").isNotNull())
+    return raw.where(~has_key()).select(ROW_ID, reason.alias("reason"), MONTH_TEXT, CODE, SOURCE_FILE)

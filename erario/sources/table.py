@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,30 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first; this write has no effect and can be run again."""
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """One folder per value of a date or whole-number column, or of a ``unit`` of it such as ``F.year``."""
+
+    column: str
+    unit: Callable[[str], Column] | None = None
+
+    @property
+    def name(self) -> str:
+        return f"{self.column}_{self.unit.__name__}" if self.unit else self.column
+
+    def value(self) -> Column:
+        return (self.unit or F.col)(self.column)
+
+    def selects(self, labels: Collection[str]) -> Column:
+        """A filter that keeps the rows of the given partitions."""
+        return F.coalesce(self.value().cast("string"), F.lit(NULL_PARTITION)).isin(list(labels))
+
+
+def partition_label(value: object) -> str:
+    """The name Spark gives to the partition of a date or whole number."""
+    return NULL_PARTITION if value is None else str(value)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table. ``marks`` record how far its writers got, together with the data."""
@@ -49,18 +73,13 @@ class Changes:
     marks: Mapping[str, int]
 
 
-def partition_label(value: object) -> str:
-    """The name Spark gives to the partition of a date or whole number."""
-    return NULL_PARTITION if value is None else str(value)
-
-
 class StoredTable:
-    """A table with a declared schema, optionally partitioned by one date or whole-number column."""
+    """A table with a declared schema. Its partitions, if it has any, are addressed by their labels."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning | None = None):
         self.spark = spark
         self.schema = schema
-        self.partition_by = partition_by
+        self.partitioning = partitioning
         self._root = Folder(spark, path)
         self.path = self._root.path
 
@@ -81,20 +100,15 @@ class StoredTable:
         """The table, or some of its partitions. Later writes do not affect the returned frame."""
         locations = self.locations(partitions, at)
         if not locations:
-            nothing = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(1).select(nothing).limit(0)
+            nothing = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)
+            return self.spark.sql(f"SELECT {', '.join(nothing)} LIMIT 0")
         schema = StructType([*self.schema, StructField(_WRITE_ID, StringType())])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*locations).select(self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into: months or load numbers, so the calendar bounds the list."""
-        return [partition_label(value) for (value,) in rows.select(self.partition_by).distinct().collect()]
-
-    def in_partitions(self, partitions: Collection[str]) -> Column:
-        """A filter that keeps the rows of the given partitions, and skips the files of all others."""
-        label = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
-        return label.isin(list(partitions))
+        """The partitions that ``rows`` fall into: months, years or load numbers, so the calendar bounds the list."""
+        return [partition_label(value) for (value,) in rows.select(self.partitioning.value()).distinct().collect()]
 
     def changes_unseen_by(self, consumer: StoredTable) -> Changes | None:
         """What was written here since ``consumer`` last caught up with this table; None if nothing was."""
@@ -153,14 +167,15 @@ class StoredTable:
     def _write(self, rows: DataFrame, several_partitions: bool) -> dict[str, str]:
         folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
         target = f"{self.path}/data/{folder}"
-        rows = rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
-        if self.partition_by is None:
+        rows = rows.select([F.col(column.name).cast(column.dataType.simpleString()) for column in self.schema])
+        if self.partitioning is None:
             rows.write.parquet(target)
             return {_WHOLE_TABLE: folder}
+        rows = rows.withColumn(self.partitioning.name, self.partitioning.value())
         if several_partitions:
             # Gathers each partition into full-sized files, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(target)
+            rows = rows.hint("rebalance", self.partitioning.name)
+        rows.write.partitionBy(self.partitioning.name).parquet(target)
         return {name.split("=", 1)[1]: f"{folder}/{name}" for name in self._root.names(f"data/{folder}")}
 
 

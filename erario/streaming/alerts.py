@@ -14,7 +14,7 @@ from erario.schemas import BUSINESS_KEY, CARRIED, CODE, COMMITTED, MONTH, ROW_ID
 from erario.silver.clean import clean_rows
 from erario.sources.table import StoredTable
 from erario.streaming.batches import batch_writer, fold_batch
-from erario.warehouse import Warehouse
+from erario.warehouse import BY_MONTH, Warehouse
 
 ALERT_STATES = struct_of(
     {
@@ -31,7 +31,7 @@ ALERT_STATES = struct_of(
 
 def alert_states(warehouse: Warehouse) -> StoredTable:
     """One row per key. A key that never alerted has no status; it is kept because an earlier row may still come."""
-    return warehouse.table("live_alerts", ALERT_STATES, MONTH)
+    return warehouse.table("live_alerts", ALERT_STATES, BY_MONTH)
 
 
 def raised_alerts(warehouse: Warehouse) -> DataFrame:

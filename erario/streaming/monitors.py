@@ -13,11 +13,11 @@ from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 
 from erario.functions.columns import any_of, present
 from erario.functions.measures import percentage
-from erario.functions.parsing import is_unreadable_amount
+from erario.functions.parsing import is_readable_month, is_unreadable_amount
 from erario.functions.times import seconds_between
 from erario.quality.freshness import ERROR_AFTER_SECONDS, WARN_AFTER_SECONDS
-from erario.schemas import AMOUNTS, CODE, MINISTRY, MINISTRY_TEXT, MONTH, RAW_LOADED_AT, TOTAL_TYPE, struct_of
-from erario.silver.clean import has_key, with_keys
+from erario.schemas import AMOUNTS, CODE, MINISTRY, MINISTRY_TEXT, MONTH_TEXT, RAW_LOADED_AT, TOTAL_TYPE, struct_of
+from erario.silver.clean import has_key
 from erario.sources.table import StoredTable
 from erario.streaming.batches import batch_writer
 from erario.warehouse import Warehouse
@@ -52,12 +52,11 @@ def delivery_stretches(warehouse: Warehouse) -> StoredTable:
 def watch_load_quality(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     """Keep ``load_quality`` current: per load day, the rows with a missing code or an unreadable month or amount."""
     days = (
-        with_keys(raw)
-        .groupBy(F.col(RAW_LOADED_AT).cast("date").alias("load_day"))
+        raw.groupBy(F.col(RAW_LOADED_AT).cast("date").alias("load_day"))
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col(CODE).isNull()).alias("n_missing_code"),
-            F.count_if(F.col(MONTH).isNull()).alias("n_bad_month"),
+            F.count_if(F.col(MONTH_TEXT).isNull() | ~is_readable_month(MONTH_TEXT)).alias("n_bad_month"),
             F.count_if(any_of(map(is_unreadable_amount, AMOUNTS))).alias("n_bad_amount"),
             F.count_if(has_key()).alias("n_usable"),
         )

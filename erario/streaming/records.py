@@ -10,13 +10,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 from erario.schemas import BRONZE_JSON, RECORD_ID
 from erario.sources.table import StoredTable
 from erario.streaming.batches import LAST_BATCH, batch_writer, is_applied
-from erario.warehouse import LOAD_NO, Warehouse
+from erario.warehouse import BY_LOAD, LOAD_NO, Warehouse
 
 LANDED_RECORDS = StructType([*BRONZE_JSON, StructField(LOAD_NO, LongType())])
 
 
 def landed_records(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("landed_records", LANDED_RECORDS, LOAD_NO)
+    return warehouse.table("landed_records", LANDED_RECORDS, BY_LOAD)
 
 
 def land_records(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:

@@ -13,12 +13,23 @@ from erario.bronze.load import load_deliveries
 from erario.functions.columns import present
 from erario.gold.aggregate import amount_totals
 from erario.operators.latest import latest_per_key
-from erario.schemas import BODY_COUNT, BUSINESS_KEY, GOLD, GOLD_KEY, MINISTRY, MONTH, ROW_ID, SOURCE_FILE, STATEMENT_TYPES, TOTAL_OF, struct_of
+from erario.schemas import (
+    BODY_COUNT,
+    BUSINESS_KEY,
+    GOLD,
+    GOLD_KEY,
+    MINISTRY,
+    ROW_ID,
+    SOURCE_FILE,
+    STATEMENT_TYPES,
+    TOTAL_OF,
+    struct_of,
+)
 from erario.silver.clean import latest_rows
 from erario.silver.upsert import SILVER_RULE, refresh_silver
 from erario.sources.table import StoredTable
 from erario.streaming.batches import batch_writer, fold_batch
-from erario.warehouse import Warehouse
+from erario.warehouse import BY_MONTH, Warehouse
 
 DELIVERY_COUNT = "n_deliveries"
 LIVE_STATEMENTS = struct_of({**STATEMENT_TYPES, ROW_ID: LongType(), SOURCE_FILE: StringType(), DELIVERY_COUNT: LongType()})
@@ -29,11 +40,11 @@ LAST_LINE_RULE = SILVER_RULE.noticing(SILVER_RULE.updated)
 
 
 def live_statements(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("live_statements", LIVE_STATEMENTS, MONTH)
+    return warehouse.table("live_statements", LIVE_STATEMENTS, BY_MONTH)
 
 
 def live_totals(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("live_totals", LIVE_TOTALS, MONTH)
+    return warehouse.table("live_totals", LIVE_TOTALS, BY_MONTH)
 
 
 def ingest_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataStreamWriter:

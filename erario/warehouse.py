@@ -9,11 +9,15 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from erario import schemas
 from erario.schemas import MONTH, struct_of
 from erario.session import scratch_folder
-from erario.sources.table import StoredTable
+from erario.sources.table import Partitioning, StoredTable
 
 LOAD_NO = "load_no"
 SANDBOX_DATABASE = "erario_sandbox"
 
+BY_LOAD = Partitioning(LOAD_NO)
+BY_MONTH = Partitioning(MONTH)
+BY_YEAR = Partitioning(MONTH, F.year)
+
 RAW = StructType([*schemas.BRONZE, StructField("file_id", LongType()), StructField(LOAD_NO, LongType())])
 REJECTED_LINES = struct_of(
     {
@@ -44,19 +48,19 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self.seen_deliveries = self.table("seen_deliveries", SEEN_DELIVERIES, LOAD_NO)
-        self.rejected_lines = self.table("rejected_lines", REJECTED_LINES, LOAD_NO)
-        self.raw = self.table("raw", RAW, LOAD_NO)
-        self.silver = self.table("silver", schemas.SILVER, MONTH)
-        self.gold = self.table("gold", schemas.GOLD, MONTH)
+        self.seen_deliveries = self.table("seen_deliveries", SEEN_DELIVERIES, BY_LOAD)
+        self.rejected_lines = self.table("rejected_lines", REJECTED_LINES, BY_LOAD)
+        self.raw = self.table("raw", RAW, BY_LOAD)
+        self.silver = self.table("silver", schemas.SILVER, BY_MONTH)
+        self.gold = self.table("gold", schemas.GOLD, BY_YEAR)
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared folder, for runs that must not touch real tables."""
         return cls(spark, scratch_folder(spark), SANDBOX_DATABASE)
 
-    def table(self, name: str, schema: StructType, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", schema, partition_by)
+    def table(self, name: str, schema: StructType, partitioning: Partitioning | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/{name}", schema, partitioning)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return them as stored."""

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.session import small_frame
-from erario.sources.table import ConcurrentWriteError, partition_label
+from erario.sources.table import ConcurrentWriteError, Partitioning, partition_label
 from tests.support.compare import assert_same_rows
 from tests.support.rows import FEBRUARY, JANUARY
 
@@ -19,7 +19,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(warehouse, rows):
-    stored = warehouse.table("numbers", StructType.fromDDL(SCHEMA), "month")
+    stored = warehouse.table("numbers", StructType.fromDDL(SCHEMA), Partitioning("month"))
     stored.replace(rows(*START))
     return stored
 
