@@ -49,4 +49,5 @@ def audit_sample(silver: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     )
     place_in_lot = F.row_number().over(Window.partitionBy(MINISTRY, "in_earlier_lots").orderBy("ticket"))
     placed = units.withColumn("smaller_tickets", F.col("in_earlier_lots") + place_in_lot - 1)
-    return placed.where(F.col("smaller_tickets") * one_in < F.col("n_units")).select(*_UNIT, "ticket", "n_units", "total_pago")
+    chosen = placed.where(F.col("smaller_tickets") * one_in < F.col("n_units"))
+    return chosen.select(*_UNIT, "ticket", "n_units", "total_pago")

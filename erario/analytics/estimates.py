@@ -33,7 +33,7 @@ def distinct_bodies(silver: DataFrame) -> DataFrame:
         .groupBy(_GROUP)
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64(CODE), LOG_REGISTERS).alias("codes"))
     )
-    level = F.when(F.col(MINISTRY).isNull(), "total").when(F.col("ano").isNull(), "ministerio").otherwise("ministerio_ano")
+    level = F.when(present("ano"), "ministerio_ano").when(present(MINISTRY), "ministerio").otherwise("total")
     return (
         yearly.rollup(*_GROUP)
         .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("codes")).alias("approx_bodies"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.analytics.series import by_calendar_month
+from erario.functions.columns import present
 from erario.functions.measures import clamp, total_or_zero
 from erario.functions.times import month_index
 from erario.schemas import CODE, MONTH, PAID
@@ -27,40 +28,50 @@ def forecast_payments(silver: DataFrame, first_month: date, horizon: int = 6) ->
     seasonal factors are shared by all bodies, whose own histories are too short to show them. A body
     that never paid anything is forecast to pay nothing.
     """
+    months = _with_offsets(by_calendar_month(silver).agg(total_or_zero(PAID).alias(PAID)), first_month)
+    season = _seasonal_offset(months)
+
+    age = month_index("last_paid") - month_index(MONTH)
+    weighted = months.withColumns(
+        {"weight": F.when(present("offset"), F.pow(MONTHLY_DECAY, age)), "adjusted": F.col("offset") - season}
+    )
+    level = F.max("typical") + _steady_sum(F.col("weight") * F.col("adjusted")) / _steady_sum(F.col("weight"))
+    coming = [_real_payment(F.add_months(F.lit(first_month), step)) for step in range(horizon)]
+    return (
+        weighted.groupBy(CODE)
+        .agg(level.alias("level"), F.array(*coming).alias("coming"))
+        .select(CODE, "level", F.inline("coming"))
+        .withColumn("pago_previsto", F.zeroifnull(F.exp(F.col("level") + season)))
+        .drop("level")
+    )
+
+
+def _with_offsets(months: DataFrame, first_month: date) -> DataFrame:
+    """The months of the bodies with enough history, with how far each past payment lies from the typical one."""
     past = F.col(MONTH) < first_month
     logarithm = F.when(past & (F.col(PAID) > 0), F.log(PAID))
     body = Window.partitionBy(CODE)
-    months = (
-        by_calendar_month(silver)
-        .agg(total_or_zero(PAID).alias(PAID))
-        .withColumns(
-            {
-                "history": F.count_if(past).over(body),
-                "typical": F.median(logarithm).over(body),
-                "last_paid": F.max(F.when(logarithm.isNotNull(), F.col(MONTH))).over(body),
-            }
-        )
-        .where(F.col("history") >= MIN_HISTORY_MONTHS)
-        .withColumn("offset", clamp(logarithm - F.col("typical"), -MAX_LOG_OFFSET, MAX_LOG_OFFSET))
+    described = months.withColumns(
+        {
+            "history": F.count_if(past).over(body),
+            "typical": F.median(logarithm).over(body),
+            "last_paid": F.max(F.when(logarithm.isNotNull(), F.col(MONTH))).over(body),
+        }
     )
-    offset = F.col("offset")
-    seasons = months.groupBy(F.month(MONTH).alias("month")).agg((_steady_sum(offset) / F.count(offset)).alias("season"))
+    offset = clamp(logarithm - F.col("typical"), -MAX_LOG_OFFSET, MAX_LOG_OFFSET)
+    return described.where(F.col("history") >= MIN_HISTORY_MONTHS).withColumn("offset", offset)
+
+
+def _seasonal_offset(months: DataFrame) -> Column:
+    """The mean offset of all bodies in a row's month of the year, looked up among twelve values."""
+    mean_offset = _steady_sum(F.col("offset")) / F.count("offset")
+    seasons = months.groupBy(F.month(MONTH).alias("month")).agg(mean_offset.alias("season"))
     season_of = seasons.agg(F.map_from_entries(F.collect_list(F.struct("month", "season")))).scalar()
-    season = F.zeroifnull(F.try_element_at(season_of, F.month(MONTH)))
-
-    weight = F.when(offset.isNotNull(), F.pow(MONTHLY_DECAY, month_index("last_paid") - month_index(MONTH)))
-    coming = [F.add_months(F.lit(first_month), step) for step in range(horizon)]
-    real = [F.struct(m.alias(MONTH), F.max(F.when(F.col(MONTH) == m, F.col(PAID))).alias("pago_real")) for m in coming]
-    levels = (
-        months.withColumns({"weight": weight, "adjusted": offset - season})
-        .groupBy(CODE)
-        .agg(
-            (F.max("typical") + _steady_sum(F.col("weight") * F.col("adjusted")) / _steady_sum(F.col("weight"))).alias("level"),
-            F.array(*real).alias("coming"),
-        )
-    )
-    forecasts = levels.select(CODE, "level", F.inline("coming"))
-    return forecasts.withColumn("pago_previsto", F.zeroifnull(F.exp(F.col("level") + season))).drop("level")
+    return F.zeroifnull(F.try_element_at(season_of, F.month(MONTH)))
+
+
+def _real_payment(month: Column) -> Column:
+    return F.struct(month.alias(MONTH), F.max(F.when(F.col(MONTH) == month, F.col(PAID))).alias("pago_real"))
 
 
 def _steady_sum(value: Column) -> Column:

@@ -53,7 +53,8 @@ def efficiency_scores(silver: DataFrame, execution_weight: Decimal = EXECUTION_W
         )
     )
     executed, settled = clamp(F.col("taxa_execucao"), 0, 100), 100 - clamp(F.col("percentual_restos"), 0, 100)
-    scores = rates.withColumn("score_eficiencia", as_total(executed * execution_weight + settled * (1 - execution_weight)))
+    score = executed * execution_weight + settled * (1 - execution_weight)
+    scores = rates.withColumn("score_eficiencia", as_total(score))
     scored = present("score_eficiencia")
     return with_rank(scores, "posicao", {"score_eficiencia": F.desc_nulls_last}).select(
         *scores.columns,

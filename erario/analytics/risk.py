@@ -22,7 +22,7 @@ MAX_RATIO = 0.6
 
 
 def alert_probabilities(silver: DataFrame, year: int) -> DataFrame:
-    """For each body and month of ``year`` that follows a reported month: whether it is in alert, and how likely that was.
+    """For each body and month of ``year`` after a reported month: whether it is in alert, and how likely that was.
 
     A logistic regression is trained on the years before, so the months of ``year`` test it.
     """

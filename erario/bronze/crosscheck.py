@@ -61,7 +61,8 @@ HEADER_DRIFT = f"""
 WITH headers AS (
     SELECT file_id, {list(_FIELDS)} AS expected,
         CASE WHEN line = '' THEN []
-             ELSE [{ascii_lower(trimmed("replace(name, chr(34), '')"))} FOR name IN string_split(line, chr(9))] END AS names
+             ELSE [{ascii_lower(trimmed("replace(name, chr(34), '')"))} FOR name IN string_split(line, chr(9))] END
+                 AS names
     FROM ({_lines("stage_files", _TEXT_AFTER_BOM)}) WHERE line_no = 1
 )
 SELECT file_id, hex(conteudo) LIKE 'EFBBBF%' AS has_bom, len(names)::INT AS n_columns,
@@ -75,7 +76,8 @@ FROM headers JOIN stage_files USING (file_id)
 RECORDS_OF_LINES = f"""
 WITH lines AS ({_lines("stage_files", _TEXT_AFTER_BOM)}),
 headers AS (
-    SELECT file_id, [{ascii_lower("name")} FOR name IN fields] AS keys FROM lines WHERE line_no = 1 AND line <> '' AND sound
+    SELECT file_id, [{ascii_lower("name")} FOR name IN fields] AS keys FROM lines
+    WHERE line_no = 1 AND line <> '' AND sound
 ),
 records AS (
     SELECT file_id, line_no, keys, [nullif(nullif(field, ''), 'NULL') FOR field IN fields] AS texts
@@ -93,7 +95,8 @@ WITH records AS (
     SELECT DISTINCT *, CASE WHEN json_valid(linha) THEN linha END AS valid FROM despesas_bronze_json
 ),
 repeating AS (
-    SELECT registro_id FROM records, json_tree(valid) node GROUP BY registro_id, node.parent, node.key HAVING count(*) > 1
+    SELECT registro_id FROM records, json_tree(valid) node
+    GROUP BY registro_id, node.parent, node.key HAVING count(*) > 1
 )
 SELECT registro_id, dt_carga_bronze,
     CASE WHEN json_type(valid) = 'OBJECT' AND registro_id NOT IN (FROM repeating) THEN valid END AS record
@@ -108,7 +111,8 @@ def _json_text(key: str) -> str:
 
 def _json_amount(key: str) -> str:
     at_face_value = f"try_cast(json_extract_string(record, {key}) AS DECIMAL(20,2))"
-    return f"CASE WHEN json_type(record, {key}) IN {_JSON_NUMBERS} THEN {at_face_value} ELSE {amount(_json_text(key))} END"
+    is_number = f"json_type(record, {key}) IN {_JSON_NUMBERS}"
+    return f"CASE WHEN {is_number} THEN {at_face_value} ELSE {amount(_json_text(key))} END"
 
 
 def _either(key: str, older_key: str) -> str:

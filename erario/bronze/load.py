@@ -52,7 +52,8 @@ def load_deliveries(
     recent = materialize(fingerprints(deliveries))
     new_files = _with_id_ranges(first_copies(recent, seen))
     files_taken = new_files.count()
-    contents = deliveries.select("file_id", "arquivo", "conteudo").join(broadcast_if_small(new_files, files_taken), "file_id")
+    id_ranges = broadcast_if_small(new_files, files_taken)
+    contents = deliveries.select("file_id", "arquivo", "conteudo").join(id_ranges, "file_id")
     rows_inserted, rows_rejected = _store_lines(warehouse, reader(contents), load_no, run_time)
 
     arrivals = recent.join(seen, _ARRIVAL, "left_anti").withColumn(LOAD_NO, F.lit(load_no))
@@ -62,7 +63,8 @@ def load_deliveries(
 
 def _with_id_ranges(files: DataFrame) -> DataFrame:
     """Reserve row ids for each file in order of arrival. A file has no more lines than bytes."""
-    reserved = with_running_totals(files, {"ids_through": F.col("size_bytes")}, {"recebido_em": F.asc, "file_id": F.asc})
+    by_arrival = {"recebido_em": F.asc, "file_id": F.asc}
+    reserved = with_running_totals(files, {"ids_through": F.col("size_bytes")}, by_arrival)
     return reserved.select("file_id", (F.col("ids_through") - F.col("size_bytes")).alias("ids_before"))
 
 

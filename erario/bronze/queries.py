@@ -42,12 +42,14 @@ def stage_format_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = deliveries.join(first_copies(fingerprints(deliveries)), "file_id", "left_semi")
     lines = read_repaired_lines(distinct.select("file_id", F.col("arquivo").alias(SOURCE_FILE), "conteudo"))
     stored = Warehouse.sandbox(spark).store("repaired_lines", lines)
-    return stored.where(F.col("reason").isNull()).select("file_id", "line_no", SOURCE_FILE, *CURRENT_LAYOUT.fields, "repairs")
+    good = stored.where(F.col("reason").isNull())
+    return good.select("file_id", "line_no", SOURCE_FILE, *CURRENT_LAYOUT.fields, "repairs")
 
 
 def bronze_variant_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each line as one semi-structured record, and read its month, code and payment back."""
-    landed = Warehouse.sandbox(spark).store("raw_records", records.records_of_lines(inputs.DELIVERIES.read(spark, data_dir)))
+    deliveries = inputs.DELIVERIES.read(spark, data_dir)
+    landed = Warehouse.sandbox(spark).store("raw_records", records.records_of_lines(deliveries))
     return records.record_texts(landed, [MONTH_TEXT, CODE, PAID])
 
 

@@ -34,7 +34,7 @@ def records_of_lines(deliveries: DataFrame) -> DataFrame:
     unsound quotes or repeats a name gives no records.
     """
     header, keys, fields = F.col("header"), F.col("keys"), F.col("fields")
-    texts = deliveries.select("file_id", decoded(content_after_bom()).alias("text")).withColumn("header", first_line("text"))
+    texts = deliveries.withColumn("text", decoded(content_after_bom())).withColumn("header", first_line("text"))
     named = texts.select("file_id", "text", F.when(header != "", split_fields(ascii_lower(header))).alias("keys"))
     named = named.withColumn("keys", F.when(F.size(F.array_distinct(keys)) == F.size(keys), keys))
     lines = numbered_lines(named).where(F.col("line_no") > 1).withColumn("fields", split_fields(F.col("line")))
@@ -101,7 +101,8 @@ def typed_records(landed: DataFrame) -> DataFrame:
 
 def key_profile(landed: DataFrame) -> DataFrame:
     """How many readable records carry each top-level key with each JSON type, and from when to when."""
-    entries = _distinct_records(landed).select(RAW_LOADED_AT, F.explode(json_object("linha")).alias("json_key", "value"))
+    entry = F.explode(json_object("linha")).alias("json_key", "value")
+    entries = _distinct_records(landed).select(RAW_LOADED_AT, entry)
     return entries.groupBy("json_key", json_type("value").alias("json_type")).agg(
         F.count("*").alias("n_records"),
         F.min(RAW_LOADED_AT).alias("first_seen"),

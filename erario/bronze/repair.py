@@ -42,10 +42,11 @@ def _with_format(deliveries: DataFrame) -> DataFrame:
     """Each file's text with its separator, number of fields and the place of each usual field among them."""
     carried = [column for column in deliveries.columns if column != "conteudo"]
     text, latin, names = F.col("text"), F.col("latin"), F.col("names")
+    has_utf8_letters = F.is_valid_utf8(F.col("content").cast("string")) & (F.col("utf8") != latin)
     texts = (
         deliveries.withColumn("content", content_after_bom())
         .withColumns({"latin": decoded("content"), "utf8": F.make_valid_utf8(F.col("content").cast("string"))})
-        .withColumn("is_utf8", has_bom() | (F.is_valid_utf8(F.col("content").cast("string")) & (F.col("utf8") != latin)))
+        .withColumn("is_utf8", has_bom() | has_utf8_letters)
         .withColumn("text", F.when(F.col("is_utf8"), F.col("utf8")).otherwise(latin))
         .withColumn("cr_only", ~text.contains("\n") & text.contains("\r"))
         .withColumn("text", F.when(F.col("cr_only"), F.replace(text, F.lit("\r"), F.lit("\n"))).otherwise(text))

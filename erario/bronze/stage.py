@@ -52,7 +52,7 @@ def header_drift(deliveries: DataFrame, layout: FileLayout = CURRENT_LAYOUT) ->
         .otherwise("changed")
     )
     return (
-        deliveries.select("file_id", has_bom().alias("has_bom"), first_line(decoded(content_after_bom())).alias("header"))
+        deliveries.withColumns({"has_bom": has_bom(), "header": first_line(decoded(content_after_bom()))})
         .withColumn("names", F.when(header == "", F.array()).otherwise(tidy_names))
         .select(
             "file_id",

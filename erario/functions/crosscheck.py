@@ -56,7 +56,8 @@ def cents(value: str) -> str:
 
 def rounded_quotient(dividend: str, divisor: str) -> str:
     """Whole numbers divided with halves away from zero. DuckDB would divide decimals as doubles."""
-    return f"(sign({dividend}) * sign({divisor}) * ((2 * abs({dividend}) + abs({divisor})) // nullif(2 * abs({divisor}), 0)))"
+    magnitude = f"(2 * abs({dividend}) + abs({divisor})) // nullif(2 * abs({divisor}), 0)"
+    return f"(sign({dividend}) * sign({divisor}) * ({magnitude}))"
 
 
 def from_cents(whole_cents: str) -> str:

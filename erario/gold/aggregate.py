@@ -20,6 +20,7 @@ from erario.operators.merge import (
     UPDATED,
     MergeCounts,
     MergeRule,
+    differs,
     incoming,
     match,
     upsert,
@@ -73,7 +74,9 @@ def monthly_aggregate(silver: DataFrame, extra: Mapping[str, Column] | None = No
     return sums.withColumns(indicators).join(bodies, list(GOLD_KEY), "left").select(*GOLD_KEY, *GOLD_FIGURES, *extra)
 
 
-def merge_aggregate(warehouse: Warehouse, silver: DataFrame, run_time: datetime, rule: MergeRule = GOLD_RULE) -> MergeCounts:
+def merge_aggregate(
+    warehouse: Warehouse, silver: DataFrame, run_time: datetime, rule: MergeRule = GOLD_RULE
+) -> MergeCounts:
     """Aggregate ``silver`` and upsert the result into the aggregate table."""
     return upsert(warehouse.gold, monthly_aggregate(silver), rule, run_time)
 
@@ -113,7 +116,7 @@ def stale_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
     An 'orphan' has no typed rows any more. A 'stale' row is skipped although the figures in ``stale_columns`` differ.
     """
-    differing = F.concat_ws(",", *(F.when(~F.col(name).eqNullSafe(F.col(incoming(name))), name) for name in GOLD_FIGURES))
+    differing = F.concat_ws(",", *(F.when(differs(name), name) for name in GOLD_FIGURES))
     orphan = F.col(ACTION) == UNMATCHED
     stale = (F.col(ACTION) == UNCHANGED) & (differing != "")
     return (

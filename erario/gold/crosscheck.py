@@ -16,8 +16,10 @@ _NOTICED = """(coalesce(stored.total_pago, 0) <> coalesce(fresh.total_pago, 0)
 def aggregate(silver: str = "despesas_silver") -> str:
     return f"""
     SELECT * EXCLUDE (qtd_orgaos_subordinados),
-        CASE WHEN total_empenhado > 0 THEN {percentage("total_pago", "total_empenhado")} ELSE 0 END AS taxa_execucao_pct,
-        CASE WHEN total_pago > 0 THEN {percentage("total_restos_inscritos", "total_pago")} ELSE 0 END AS proporcao_restos_pct,
+        CASE WHEN total_empenhado > 0 THEN {percentage("total_pago", "total_empenhado")}
+            ELSE 0 END AS taxa_execucao_pct,
+        CASE WHEN total_pago > 0 THEN {percentage("total_restos_inscritos", "total_pago")}
+            ELSE 0 END AS proporcao_restos_pct,
         qtd_orgaos_subordinados
     FROM (
         SELECT {KEY}, {TOTALS}, count(DISTINCT orgao_subordinado_cod) AS qtd_orgaos_subordinados
@@ -41,8 +43,10 @@ MONTHLY_AGGREGATE = aggregate()
 
 AGGREGATE_AFTER_TWO_RUNS = f"""
 SELECT * EXCLUDE (action),
-    CASE WHEN action = 'inserted' THEN TIMESTAMP '2026-02-01 02:00:00' ELSE TIMESTAMP '2025-07-01 02:00:00' END AS dt_carga_gold,
-    CASE WHEN action = 'kept' THEN TIMESTAMP '2025-07-01 02:00:00' ELSE TIMESTAMP '2026-02-01 02:00:00' END AS dt_atualizacao_gold
+    CASE WHEN action = 'inserted' THEN TIMESTAMP '2026-02-01 02:00:00'
+        ELSE TIMESTAMP '2025-07-01 02:00:00' END AS dt_carga_gold,
+    CASE WHEN action = 'kept' THEN TIMESTAMP '2025-07-01 02:00:00'
+        ELSE TIMESTAMP '2026-02-01 02:00:00' END AS dt_atualizacao_gold
 FROM ({upserted(aggregate("(FROM despesas_silver WHERE dt_carga_silver < '2025-07-01')"), MONTHLY_AGGREGATE)})
 """
 
@@ -53,7 +57,7 @@ FROM ({MONTHLY_AGGREGATE}) JOIN (
 ) USING ({KEY})
 """
 
-_DIFFERING = ", ".join(f"CASE WHEN stored.{name} IS DISTINCT FROM fresh.{name} THEN '{name}' END" for name in GOLD_FIGURES)
+_DIFFERING = ", ".join(f"if(stored.{name} IS DISTINCT FROM fresh.{name}, '{name}', NULL)" for name in GOLD_FIGURES)
 STALE_ROWS = f"""
 SELECT {KEY}, CASE WHEN fresh.mes_ano_dt IS NULL THEN 'orphan' ELSE 'stale' END AS problem,
     CASE WHEN fresh.mes_ano_dt IS NOT NULL THEN concat_ws(',', {_DIFFERING}) END AS stale_columns,
@@ -88,7 +92,8 @@ CROSS_ALERTS = f"""
 SELECT {KEY}, taxa_execucao_pct, proporcao_restos_pct,
     CASE WHEN proporcao_restos_pct > 100 THEN 'CRITICO' WHEN proporcao_restos_pct > 50 THEN 'ALTO'
          ELSE 'MEDIO' END AS nivel_criticidade,
-    'Execução de ' || taxa_execucao_pct || '% com restos a pagar de ' || proporcao_restos_pct || '% do valor pago' AS motivo_alerta
+    'Execução de ' || taxa_execucao_pct || '% com restos a pagar de ' || proporcao_restos_pct || '% do valor pago'
+        AS motivo_alerta
 FROM ({MONTHLY_AGGREGATE}) WHERE taxa_execucao_pct < 50 AND proporcao_restos_pct > 30
 """
 

@@ -31,7 +31,8 @@ def carry_over_flags(gold: DataFrame) -> DataFrame:
     """Flag the months whose registered carry-over exceeds 30 percent of the amount paid."""
     has_data = (F.col("total_pago") > 0) & F.col("total_restos_inscritos").isNotNull()
     flag = F.when(has_data, CARRY_OVER_FLAG.grade(PROPORTION)).otherwise(NO_DATA)
-    return gold.select(*GOLD_KEY, "total_restos_inscritos", "total_restos_pagos", PROPORTION, flag.alias("flag_alerta_restos"))
+    totals = ("total_restos_inscritos", "total_restos_pagos")
+    return gold.select(*GOLD_KEY, *totals, PROPORTION, flag.alias("flag_alerta_restos"))
 
 
 def efficiency_classes(gold: DataFrame) -> DataFrame:
@@ -45,10 +46,16 @@ def efficiency_classes(gold: DataFrame) -> DataFrame:
 def cross_alerts(gold: DataFrame, criticality: Ladder = CRITICALITY) -> DataFrame:
     """The months that combine an execution rate below 50 with a carry-over proportion above 30."""
     cause = F.format_string(
-        "Execução de %s%% com restos a pagar de %s%% do valor pago", F.col(RATE).cast("string"), F.col(PROPORTION).cast("string")
+        "Execução de %s%% com restos a pagar de %s%% do valor pago",
+        F.col(RATE).cast("string"),
+        F.col(PROPORTION).cast("string"),
     )
     return gold.where((F.col(RATE) < LOW_EXECUTION) & (F.col(PROPORTION) > HIGH_CARRY_OVER)).select(
-        *GOLD_KEY, RATE, PROPORTION, criticality.grade(PROPORTION).alias("nivel_criticidade"), cause.alias("motivo_alerta")
+        *GOLD_KEY,
+        RATE,
+        PROPORTION,
+        criticality.grade(PROPORTION).alias("nivel_criticidade"),
+        cause.alias("motivo_alerta"),
     )
 
 

@@ -43,10 +43,11 @@ def gold_delta_refresh(spark: SparkSession, data_dir: str, last_refresh: datetim
     """Bring an aggregate table up to date with the rows changed since ``last_refresh``; return the refreshed groups."""
     warehouse = Warehouse.sandbox(spark)
     silver = inputs.SILVER.read(spark, data_dir)
+    unchanged = silver.where(~aggregate.changed_since(last_refresh))
     _, refreshed = concurrently(
         spark,
         [
-            lambda: aggregate.merge_aggregate(warehouse, silver.where(~aggregate.changed_since(last_refresh)), last_refresh),
+            lambda: aggregate.merge_aggregate(warehouse, unchanged, last_refresh),
             lambda: materialize(aggregate.changed_groups(silver, last_refresh)),
         ],
     )

@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     for move in reversed(moves):
         later = labels.toDF("component", "final")
-        labels = move.join(later, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        followed = move.join(later, "component", "left")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
@@ -40,6 +41,7 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 def _best_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the smallest hash among itself and its neighbours."""
-    better_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in "ab"))
+    hashed_ends = (F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in ("a", "b"))
+    better_end = F.least(*hashed_ends)
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("choice"))
     return ends.groupBy("node").agg(F.min("choice")["id"].alias("component"))

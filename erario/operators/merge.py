@@ -30,6 +30,11 @@ def incoming(column: str) -> str:
     return f"new_{column}"
 
 
+def differs(column: str) -> Column:
+    """Whether a row of ``match`` has another value stored than the source offers; null equals only null."""
+    return ~F.col(column).eqNullSafe(F.col(incoming(column)))
+
+
 def figures(columns: Sequence[str]) -> Column:
     """Numeric columns as one comparable value, null counting as zero."""
     return F.struct(*(F.zeroifnull(column).alias(f"figure_{n}") for n, column in enumerate(columns)))
@@ -159,8 +164,8 @@ def _count_actions(matched: DataFrame, partitioning: Partitioning) -> MergeCount
 
 def _pair_with_only_offer(target: DataFrame, offered: DataFrame, rule: MergeRule) -> DataFrame:
     paired = join_lookup(target, offered.withColumn(_RIVALS, F.lit(1)), rule.keys, "left")
-    differs = rule.fingerprint() != rule.fingerprint(of_source=True)
-    return paired.withColumn(_RIVALS, F.col(_RIVALS) * differs.cast("int"))
+    would_update = rule.fingerprint() != rule.fingerprint(of_source=True)
+    return paired.withColumn(_RIVALS, F.col(_RIVALS) * would_update.cast("int"))
 
 
 def _pair_with_competing_offers(target: DataFrame, offered: DataFrame, rule: MergeRule) -> DataFrame:

@@ -18,7 +18,8 @@ _TABLES_AFTER_ONE_NIGHT = f"""
 WITH delivered AS {DELIVERED_ROWS},
 raw AS (
     FROM despesas_bronze UNION ALL
-    SELECT * REPLACE (linha_id + (SELECT coalesce(max(linha_id), 0)::HUGEINT FROM despesas_bronze) AS linha_id) FROM delivered
+    SELECT * REPLACE (linha_id + (SELECT coalesce(max(linha_id), 0)::HUGEINT FROM despesas_bronze) AS linha_id)
+    FROM delivered
 ),
 silver AS ({merged("raw")}),
 gold AS ({upserted(MONTHLY_AGGREGATE, aggregate("silver"))})
@@ -32,10 +33,12 @@ steps (step, does_its_work_in, inserted, updated, size) AS (
     SELECT 'load', 1, (SELECT count(*) FROM delivered), 0, (SELECT count(*) FROM raw)
     UNION ALL
     SELECT 'clean', 2, (SELECT count(*) FROM offered ANTI JOIN despesas_silver USING ({KEY})),
-        (SELECT count(*) FROM despesas_silver stored JOIN offered USING ({KEY}) WHERE {figures("stored")} <> {figures("offered")}),
+        (SELECT count(*) FROM despesas_silver stored JOIN offered USING ({KEY})
+            WHERE {figures("stored")} <> {figures("offered")}),
         (SELECT count(*) FROM silver)
     UNION ALL
-    SELECT 'aggregate', 2, count(*) FILTER (action = 'inserted'), count(*) FILTER (action = 'updated'), count(*) FROM gold
+    SELECT 'aggregate', 2, count(*) FILTER (action = 'inserted'), count(*) FILTER (action = 'updated'), count(*)
+    FROM gold
 )
 SELECT attempt::INT AS attempt, step, 'SUCCESS' AS status,
     CASE WHEN attempt = does_its_work_in THEN inserted ELSE 0 END AS rows_inserted,

@@ -58,7 +58,8 @@ def run_step(warehouse: Warehouse, step: str, job: Callable[[], object], *, rais
         result = job()
     except Exception as error:
         code = (isinstance(error, PySparkException) and error.getCondition()) or type(error).__name__
-        status = StepStatus(step, ERROR, started_at, datetime.now(), error_code=code, message=str(error) or code, error=error)
+        message = str(error) or code
+        status = StepStatus(step, ERROR, started_at, datetime.now(), error_code=code, message=message, error=error)
     else:
         status = StepStatus(step, SUCCESS, started_at, datetime.now(), *(getattr(result, name, 0) for name in _COUNTS))
 

@@ -138,15 +138,17 @@ FRESHNESS = """
 SELECT checked_at, newest_load, (epoch_us(checked_at) - epoch_us(newest_load)) // 1000000 AS age_seconds,
     CASE WHEN age_seconds <= 90000 THEN 'pass' WHEN age_seconds <= 176400 THEN 'warn' ELSE 'error' END AS status
 FROM (
-    SELECT unnest(['2026-02-01 03:00:00', '2026-02-01 03:00:01', '2026-02-02 03:00:00', '2026-02-02 03:00:01'])::TIMESTAMP
-        AS checked_at, (SELECT max(dt_carga_silver) FROM despesas_silver) AS newest_load
+    SELECT moment::TIMESTAMP AS checked_at, (SELECT max(dt_carga_silver) FROM despesas_silver) AS newest_load
+    FROM unnest(['2026-02-01 03:00:00', '2026-02-01 03:00:01', '2026-02-02 03:00:00', '2026-02-02 03:00:01']) t(moment)
 )
 """
 
 UNKNOWN_VALUES = " UNION ALL ".join(
-    f"""SELECT '{relation}' AS relation, {trimmed(delivered)} AS missing_value, count(*) AS n_rows, min(linha_id) AS first_linha_id
+    f"""SELECT '{relation}' AS relation, {trimmed(delivered)} AS missing_value, count(*) AS n_rows,
+        min(linha_id) AS first_linha_id
     FROM despesas_bronze
-    WHERE missing_value IS NOT NULL AND missing_value NOT IN (SELECT {stored} FROM despesas_silver WHERE {stored} IS NOT NULL)
+    WHERE missing_value IS NOT NULL
+        AND missing_value NOT IN (SELECT {stored} FROM despesas_silver WHERE {stored} IS NOT NULL)
     GROUP BY missing_value"""
     for relation, delivered, stored in (
         ("ministry", "orgao_superior_descricao", "orgao_superior"),
@@ -156,7 +158,8 @@ UNKNOWN_VALUES = " UNION ALL ".join(
 
 REPEATED_KEYS = f"""
 SELECT orgao_subordinado_cod, mes_ano_dt, count(*) AS n_rows, count(DISTINCT {figures("stored")}) AS n_versions,
-    {total("valor_pago")} AS total_pago, max(valor_pago) AS max_pago, {money("sum(valor_pago) - max(valor_pago)")} AS excess_pago
+    {total("valor_pago")} AS total_pago, max(valor_pago) AS max_pago,
+    {money("sum(valor_pago) - max(valor_pago)")} AS excess_pago
 FROM despesas_silver stored WHERE orgao_subordinado_cod IS NOT NULL AND mes_ano_dt IS NOT NULL
 GROUP BY ALL HAVING n_rows > 1
 """
@@ -171,7 +174,8 @@ calendar AS (
     FROM reported GROUP BY orgao_subordinado_cod
 ),
 missing AS (
-    SELECT *, year(month) * 12 + month(month) - row_number() OVER (PARTITION BY orgao_subordinado_cod ORDER BY month) AS run
+    SELECT *,
+        year(month) * 12 + month(month) - row_number() OVER (PARTITION BY orgao_subordinado_cod ORDER BY month) AS run
     FROM (FROM calendar EXCEPT FROM reported)
 )
 SELECT orgao_subordinado_cod, min(month) AS gap_start, max(month) AS gap_end, count(*)::INT AS months_missing
@@ -180,7 +184,8 @@ FROM missing GROUP BY orgao_subordinado_cod, run
 
 _UNACCENTED = f"translate({ascii_lower('orgao_superior')}, 'áàâãéêíóôõúüçÁÀÂÃÉÊÍÓÔÕÚÜÇ', 'aaaaeeiooouucaaaaeeiooouuc')"
 NAME_VARIANTS = f"""
-SELECT orgao_superior, first_value(orgao_superior) OVER (PARTITION BY family ORDER BY n_rows DESC, orgao_superior) AS usual_name,
+SELECT orgao_superior,
+    first_value(orgao_superior) OVER (PARTITION BY family ORDER BY n_rows DESC, orgao_superior) AS usual_name,
     n_rows, total_pago
 FROM (
     SELECT orgao_superior, {trimmed(f"regexp_replace({_UNACCENTED}, ' +', ' ', 'g')")} AS family,
@@ -191,7 +196,8 @@ QUALIFY count(*) OVER (PARTITION BY family) > 1
 """
 
 LOAD_SUMMARIES = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, count(*) AS row_count, min({loaded_at}) AS oldest_load, max({loaded_at}) AS newest_load,
+    f"""SELECT '{table}' AS table_name, count(*) AS row_count, min({loaded_at}) AS oldest_load,
+        max({loaded_at}) AS newest_load,
         count(*) FILTER ({loaded_at} = (SELECT max({loaded_at}) FROM {table})) AS rows_in_newest_load FROM {table}"""
     for table, loaded_at in (
         ("despesas_bronze", "dt_carga_bronze"),

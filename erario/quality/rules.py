@@ -88,7 +88,7 @@ class QualityReport:
         """If any test failed, raise ``QualityError`` or, unless ``strict``, log its message as an error."""
         if self.passed:
             return
-        failed = ", ".join(f"{test.model}.{test.column_name} {test.rule} ({test.failing_rows})" for test in self.failures)
+        failed = ", ".join(f"{model}.{column} {rule} ({rows})" for model, column, rule, _, rows in self.failures)
         message = f"{len(self.failures)} of {len(self.outcomes)} tests failed: {failed}"
         if strict:
             raise QualityError(message)

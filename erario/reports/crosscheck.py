@@ -25,13 +25,15 @@ WITH ministries AS (
     FROM despesas_silver GROUP BY orgao_superior
 )
 SELECT * EXCLUDE (all_payments), {percentage("total_pago", "all_payments")} AS percentual_do_total,
-    rank() OVER (ORDER BY total_pago DESC) AS ranking_pago, {percentage("total_pago", "total_empenhado")} AS taxa_execucao
+    rank() OVER (ORDER BY total_pago DESC) AS ranking_pago,
+    {percentage("total_pago", "total_empenhado")} AS taxa_execucao
 FROM ministries WHERE total_pago > 0
 """
 
 CARRY_OVER_RISK = f"""
 SELECT *,
-    CASE WHEN percentual_empenhado_restos > 50 THEN 'Risco Extremo' WHEN percentual_empenhado_restos > 30 THEN 'Risco Alto'
+    CASE WHEN percentual_empenhado_restos > 50 THEN 'Risco Extremo'
+         WHEN percentual_empenhado_restos > 30 THEN 'Risco Alto'
          WHEN percentual_empenhado_restos > 15 THEN 'Risco Médio' ELSE 'Risco Baixo' END AS nivel_risco,
     rank() OVER (ORDER BY total_restos_acumulados DESC) AS ranking_divida
 FROM (
@@ -111,7 +113,8 @@ def _release(candidate: str, condition: str) -> str:
             {" + ".join(f"(count(*) FILTER ({fails}) > 0)::INT" for fails in SILVER_FAILURES.values())} AS failed_tests
         FROM source
     )
-    SELECT '{candidate}' AS candidate, source_rows, (SELECT count(*) FROM despesas_silver) - source_rows AS quarantined_rows,
+    SELECT '{candidate}' AS candidate, source_rows,
+        (SELECT count(*) FROM despesas_silver) - source_rows AS quarantined_rows,
         failed_tests, CASE failed_tests WHEN 0 THEN 'published' ELSE 'blocked' END AS status,
         CASE failed_tests WHEN 0 THEN (SELECT count(*) FROM ranking) END AS published_ministries,
         CASE failed_tests WHEN 0 THEN (SELECT {total_or_zero("paid")} FROM ranking) END AS published_total_pago
@@ -124,11 +127,12 @@ RELEASES = f"""
 
 SCORECARD = f"""
 WITH alerts AS (
-    SELECT nome_ministerio, count(*) AS n, count(*) FILTER (percentual_restos > 100) AS n_critical, min(ranking_criticidade) AS best
+    SELECT nome_ministerio, count(*) AS n, count(*) FILTER (percentual_restos > 100) AS n_critical,
+        min(ranking_criticidade) AS best
     FROM ({CRITICAL_ALERTS}) GROUP BY ALL
 )
-SELECT orgao_superior AS nome_ministerio, total_pago, percentual_do_total, ranking_pago, total_restos_acumulados, nivel_risco,
-    ranking_divida, taxa_execucao_media, classificacao_eficiencia, coalesce(n, 0) AS qtd_alertas,
+SELECT orgao_superior AS nome_ministerio, total_pago, percentual_do_total, ranking_pago, total_restos_acumulados,
+    nivel_risco, ranking_divida, taxa_execucao_media, classificacao_eficiencia, coalesce(n, 0) AS qtd_alertas,
     coalesce(n_critical, 0) AS qtd_alertas_criticos, best AS melhor_ranking_criticidade
 FROM (SELECT DISTINCT orgao_superior FROM despesas_silver)
 LEFT JOIN ({PAYMENT_RANKING}) ranking ON ranking.nome_ministerio IS NOT DISTINCT FROM orgao_superior

@@ -55,7 +55,9 @@ def validated_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def attempt(candidate: str, rows: DataFrame, quarantined_rows: int) -> tuple:
         outcome = release(warehouse, rows, [report])
-        published = _control_totals(report, outcome.published[report]).first()[1:] if outcome.published else (None, None)
+        published = (None, None)
+        if outcome.published:
+            published = _control_totals(report, outcome.published[report]).drop("report").first()
         source_rows = outcome.quality.outcomes[0].rows_checked
         return candidate, source_rows, quarantined_rows, len(outcome.quality.failures), outcome.status, *published
 

@@ -11,7 +11,7 @@ from erario.functions.columns import any_of
 from erario.functions.measures import total, total_or_zero
 from erario.functions.parsing import parse_amount
 from erario.operators.latest import latest_per_key
-from erario.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED, MergeCounts, figures, incoming, match
+from erario.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED, MergeCounts, differs, figures, incoming, match
 from erario.schemas import (
     AMOUNTS,
     BODY,
@@ -36,7 +36,8 @@ def actions_per_month(counts: MergeCounts, silver_after: DataFrame) -> DataFrame
     actions = (INSERTED, UPDATED, UNCHANGED)
     records = [(month, *(found[action] for action in actions)) for month, found in counts.by_partition.items()]
     schema = ", ".join([f"{MONTH} date", *(f"{action} long" for action in actions)])
-    months = silver_after.groupBy(MONTH).count().join(small_frame(silver_after.sparkSession, records, schema), MONTH, "left")
+    reached = small_frame(silver_after.sparkSession, records, schema)
+    months = silver_after.groupBy(MONTH).count().join(reached, MONTH, "left")
     unmatched = F.col("count") - F.col(INSERTED) - F.col(UPDATED) - F.col(UNCHANGED)
     return months.fillna(0, actions).select(MONTH, *actions, unmatched.alias("unmatched"))
 
@@ -49,31 +50,28 @@ def change_feed(silver: DataFrame, raw: DataFrame) -> DataFrame:
         return F.struct(F.lit(change).alias("change"), *BUSINESS_KEY, *values)
 
     update = F.array(image("update_before", of_source=False), image("update_after", of_source=True))
-    images = F.when(F.col(ACTION) == INSERTED, F.array(image("insert", of_source=True))).when(F.col(ACTION) == UPDATED, update)
+    insert = F.array(image("insert", of_source=True))
+    images = F.when(F.col(ACTION) == INSERTED, insert).when(F.col(ACTION) == UPDATED, update)
     return planned_merge(silver, raw).select(F.inline(images))
 
 
 def overlooked_corrections(silver: DataFrame, raw: DataFrame) -> DataFrame:
     """Stored rows that the merge leaves alone although a name changed, or an amount between null and zero."""
-
-    def any_differs(columns: tuple[str, ...]) -> Column:
-        return any_of(~F.col(name).eqNullSafe(F.col(incoming(name))) for name in columns)
-
     rule = replace(SILVER_RULE, updated=(*SILVER_RULE.updated, ROW_ID))
     unchanged = match(silver, latest_rows(raw), rule).where(F.col(ACTION) == UNCHANGED)
-    return unchanged.where(any_differs((MINISTRY, BODY, *AMOUNTS))).select(
+    return unchanged.where(any_of(map(differs, (MINISTRY, BODY, *AMOUNTS)))).select(
         *BUSINESS_KEY,
         F.col(incoming(ROW_ID)).alias(ROW_ID),
         F.col(MINISTRY).alias("stored_superior"),
         F.col(incoming(MINISTRY)).alias("new_superior"),
         F.col(BODY).alias("stored_name"),
         F.col(incoming(BODY)).alias("new_name"),
-        any_differs(AMOUNTS).alias("null_zero_differs"),
+        any_of(map(differs, AMOUNTS)).alias("null_zero_differs"),
     )
 
 
 def duplicate_keys(silver: DataFrame, raw: DataFrame) -> DataFrame:
-    """Keys with several usable raw rows. One version means harmless repeats; more would make a plain merge ambiguous."""
+    """Keys with several usable raw rows. One version means harmless repeats; more make a plain merge ambiguous."""
     keys = list(BUSINESS_KEY)
     rows = clean_rows(raw).groupBy(keys)
     files = rows.agg(

@@ -65,7 +65,8 @@ decided AS (
              WHEN {_DIFFERS} THEN 'updated' ELSE 'unchanged' END AS action
     FROM stored FULL JOIN (SELECT unnest([1, 2]) AS run_no, * FROM offered) offered USING (run_no, {KEY})
 )
-SELECT run_no, mes_ano_dt, count(*) FILTER (action = 'inserted') AS inserted, count(*) FILTER (action = 'updated') AS updated,
+SELECT run_no, mes_ano_dt, count(*) FILTER (action = 'inserted') AS inserted,
+    count(*) FILTER (action = 'updated') AS updated,
     count(*) FILTER (action = 'unchanged') AS unchanged, count(*) FILTER (action = 'unmatched') AS unmatched
 FROM decided GROUP BY ALL
 """
@@ -77,7 +78,8 @@ def _merge_status(name: str, source: str) -> str:
     rivals AS (SELECT count(*) AS n FROM stored JOIN offered USING ({KEY}) WHERE {_DIFFERS} GROUP BY row_no),
     counts AS (
         SELECT count(*) FILTER (n > 1) AS ambiguous_rows, count(*) AS updates,
-            (SELECT count(*) FROM offered ANTI JOIN stored USING ({KEY})) AS inserts, (SELECT count(*) FROM stored) AS size
+            (SELECT count(*) FROM offered ANTI JOIN stored USING ({KEY})) AS inserts,
+            (SELECT count(*) FROM stored) AS size
         FROM rivals
     )
     SELECT '{name}' AS source, if(ambiguous_rows > 0, 'ERROR', 'SUCCESS') AS status, ambiguous_rows,
@@ -112,9 +114,11 @@ CHANGE_FEED = f"""
 WITH offered AS {winners()}, stored AS (FROM despesas_silver)
 SELECT 'insert' AS change, {STATEMENT}, arquivo_origem FROM offered ANTI JOIN stored USING ({KEY})
 UNION ALL
-SELECT 'update_before', {_values("stored")}, stored.arquivo_origem FROM stored JOIN offered USING ({KEY}) WHERE {_DIFFERS}
+SELECT 'update_before', {_values("stored")}, stored.arquivo_origem FROM stored JOIN offered USING ({KEY})
+WHERE {_DIFFERS}
 UNION ALL
-SELECT 'update_after', {_values("offered")}, offered.arquivo_origem FROM stored JOIN offered USING ({KEY}) WHERE {_DIFFERS}
+SELECT 'update_after', {_values("offered")}, offered.arquivo_origem FROM stored JOIN offered USING ({KEY})
+WHERE {_DIFFERS}
 """
 
 HISTORY = f"""
@@ -123,7 +127,8 @@ WITH loads AS (
 ),
 openers AS (
     FROM loads
-    QUALIFY {figures("loads")} IS DISTINCT FROM lag({figures("loads")}) OVER (PARTITION BY {KEY} ORDER BY dt_carga_bronze)
+    QUALIFY {figures("loads")}
+        IS DISTINCT FROM lag({figures("loads")}) OVER (PARTITION BY {KEY} ORDER BY dt_carga_bronze)
 )
 SELECT {KEY}, (row_number() OVER by_load)::INT AS version, orgao_superior, orgao_subordinado, {AMOUNT_LIST},
     dt_carga_bronze AS valid_from, lead(dt_carga_bronze) OVER by_load AS valid_to
@@ -134,7 +139,8 @@ RESTATEMENT_IMPACT = f"""
 WITH firsts AS (
     SELECT {KEY}, arg_min(coalesce(valor_pago, 0), linha_id) AS first_paid FROM ({CLEAN_ROWS}) GROUP BY ALL
 )
-SELECT mes_ano_dt, orgao_superior, count(*) AS n_keys, count(*) FILTER (first_paid <> coalesce(valor_pago, 0)) AS n_restated,
+SELECT mes_ano_dt, orgao_superior, count(*) AS n_keys,
+    count(*) FILTER (first_paid <> coalesce(valor_pago, 0)) AS n_restated,
     {total("first_paid")} AS pago_primeiro, {total_or_zero("valor_pago")} AS pago_ultimo,
     {total("abs(coalesce(valor_pago, 0) - first_paid)")} AS revisao_absoluta
 FROM {winners()} JOIN firsts USING ({KEY}) GROUP BY ALL
@@ -167,13 +173,15 @@ FROM ({CLEAN_LEGACY_ROWS}) WHERE orgao_superior IS NOT NULL GROUP BY ALL
 """
 
 _LEGACY_NAMES = f"""
-SELECT {trimmed("orgao_superior")} AS orgao_superior, {trimmed("orgao_vinculado")} AS orgao_vinculado, count(*) AS n_rows
+SELECT {trimmed("orgao_superior")} AS orgao_superior, {trimmed("orgao_vinculado")} AS orgao_vinculado,
+    count(*) AS n_rows
 FROM despesas_bronze_legacy WHERE orgao_superior IS NOT NULL AND orgao_vinculado IS NOT NULL GROUP BY 1, 2
 """
 
 BACKFILLED_CODES = f"""
 SELECT names.orgao_superior, orgao_vinculado, n_rows, count(DISTINCT known.orgao_subordinado_cod) AS n_codes,
-    first(known.orgao_subordinado_cod ORDER BY mes_ano_dt NULLS LAST, known.orgao_subordinado_cod) AS orgao_subordinado_cod
+    first(known.orgao_subordinado_cod ORDER BY mes_ano_dt NULLS LAST, known.orgao_subordinado_cod)
+        AS orgao_subordinado_cod
 FROM ({_LEGACY_NAMES}) names
 LEFT JOIN (FROM despesas_silver WHERE orgao_subordinado_cod <> '') known
     ON known.orgao_superior = names.orgao_superior AND known.orgao_subordinado = names.orgao_vinculado
@@ -193,7 +201,10 @@ letters AS (
         FROM (SELECT name FROM known UNION SELECT orgao_vinculado FROM unknown)
     )
 ),
-alphabet AS (SELECT string_agg(letter, '' ORDER BY letter) AS wide, string_agg(stand_in, '' ORDER BY letter) AS narrow FROM letters),
+alphabet AS (
+    SELECT string_agg(letter, '' ORDER BY letter) AS wide, string_agg(stand_in, '' ORDER BY letter) AS narrow
+    FROM letters
+),
 near AS (
     SELECT orgao_superior, orgao_vinculado, name AS matched_name,
         levenshtein(translate(lower(orgao_vinculado), (SELECT wide FROM alphabet), (SELECT narrow FROM alphabet)),
@@ -207,7 +218,8 @@ QUALIFY row_number() OVER (PARTITION BY orgao_superior, orgao_vinculado ORDER BY
 
 YEARLY_HISTORY = f"""
 WITH both_layouts AS (
-    SELECT data_referencia AS day, orgao_superior, valor_empenhado, valor_liquidado, valor_pago, valor_restos_pagar AS restos
+    SELECT data_referencia AS day, orgao_superior, valor_empenhado, valor_liquidado, valor_pago,
+        valor_restos_pagar AS restos
     FROM ({CLEAN_LEGACY_ROWS}) WHERE data_referencia < DATE '2022-01-01'
     UNION ALL
     SELECT mes_ano_dt, orgao_superior, valor_empenhado, valor_liquidado, valor_pago, restos_a_pagar_inscritos

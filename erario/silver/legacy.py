@@ -89,7 +89,7 @@ def match_names(legacy: DataFrame, silver: DataFrame, max_distance: int = 3) ->
 
 
 def yearly_history(legacy: DataFrame, silver: DataFrame, switch: date) -> DataFrame:
-    """One yearly series per ministry: months before ``switch`` from the legacy rows, later ones from the typed table."""
+    """One yearly series per ministry: months before ``switch`` from legacy rows, later ones from the typed table."""
     older = as_statements(clean_legacy(legacy)).where(F.col(MONTH) < switch)
     rows = older.unionByName(silver.where(F.col(MONTH) >= switch).select(*STATEMENT)).where(F.col(MINISTRY).isNotNull())
     years = rows.groupBy(F.year(MONTH).alias("ano"), MINISTRY).agg(

@@ -55,7 +55,8 @@ def merge_error_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def attempt(source: str, latest_only: bool) -> tuple:
         warehouse = _with_silver(spark, data_dir)
-        merge = partial(merge_raw_rows, warehouse, inputs.BRONZE.read(spark, data_dir), MERGE_TIME, latest_only=latest_only)
+        raw = inputs.BRONZE.read(spark, data_dir)
+        merge = partial(merge_raw_rows, warehouse, raw, MERGE_TIME, latest_only=latest_only)
         step = run_step(warehouse, "clean", merge, raise_errors=False)
         if step.error and not isinstance(step.error, AmbiguousMergeError):
             raise step.error
@@ -128,7 +129,8 @@ def legacy_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_history_totals(spark: SparkSession, data_dir: str, switch: date = FIRST_MONTH_WITH_CODES) -> DataFrame:
     """Yearly totals per ministry across both layouts."""
-    return legacy.yearly_history(inputs.BRONZE_LEGACY.read(spark, data_dir), inputs.SILVER.read(spark, data_dir), switch)
+    older, silver = inputs.BRONZE_LEGACY.read(spark, data_dir), inputs.SILVER.read(spark, data_dir)
+    return legacy.yearly_history(older, silver, switch)
 
 
 def _with_silver(spark: SparkSession, data_dir: str) -> Warehouse:

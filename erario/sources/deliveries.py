@@ -26,7 +26,8 @@ def stream_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataF
 def fingerprints(deliveries: DataFrame, *extra: Column) -> DataFrame:
     """Each delivery with its size and a checksum in place of its bytes."""
     size = F.length("conteudo").cast("long").alias("size_bytes")
-    return deliveries.select("file_id", "arquivo", "recebido_em", size, F.sha2("conteudo", 256).alias("checksum"), *extra)
+    checksum = F.sha2("conteudo", 256).alias("checksum")
+    return deliveries.select("file_id", "arquivo", "recebido_em", size, checksum, *extra)
 
 
 def first_copies(files: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

@@ -53,7 +53,8 @@ def _state_of_each_row(raw: DataFrame) -> DataFrame:
     return (
         clean_rows(raw)
         .select(*BUSINESS_KEY, ROW_ID, percentage(CARRIED, COMMITTED).alias("percentual_atual"))
-        .withColumns({"first_alert_id": F.when(is_alert(share), F.col(ROW_ID)), "pior_percentual": F.when(is_alert(share), share)})
+        .withColumn("first_alert_id", F.when(is_alert(share), F.col(ROW_ID)))
+        .withColumn("pior_percentual", F.when(is_alert(share), share))
     )
 
 
@@ -64,4 +65,5 @@ def _combined(states: DataFrame) -> DataFrame:
         F.max_by("percentual_atual", ROW_ID).alias("percentual_atual"),
         F.max(ROW_ID).alias(ROW_ID),
     )
-    return keys.withColumn("status", F.when(is_alert("percentual_atual"), "open").when(present("first_alert_id"), "cleared"))
+    status = F.when(is_alert("percentual_atual"), "open").when(present("first_alert_id"), "cleared")
+    return keys.withColumn("status", status)

@@ -34,7 +34,9 @@ def is_applied(batch_id: int, snapshot: Snapshot) -> bool:
     return batch_id <= snapshot.marks.get(LAST_BATCH, -1)
 
 
-def fold_batch(table: StoredTable, summary: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+def fold_batch(
+    table: StoredTable, summary: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+) -> None:
     """Fold a batch's ``summary``, which has one row per key, into a table of the same shape.
 
     ``combine`` reduces several rows of a key to one. The table is the stream's only state, so it can

@@ -22,7 +22,10 @@ FROM {winners()} WHERE orgao_superior IS NOT NULL GROUP BY ALL
 
 RAISED_ALERTS = f"""
 WITH shares AS (SELECT *, {percentage("restos_a_pagar_inscritos", "valor_empenhado")} AS share FROM ({CLEAN_ROWS})),
-raised AS (SELECT {KEY}, min(linha_id) AS first_alert_id, max(share) AS pior_percentual FROM shares WHERE share > 25 GROUP BY ALL)
+raised AS (
+    SELECT {KEY}, min(linha_id) AS first_alert_id, max(share) AS pior_percentual
+    FROM shares WHERE share > 25 GROUP BY ALL
+)
 SELECT raised.*, share AS percentual_atual, CASE WHEN share > 25 THEN 'open' ELSE 'cleared' END AS status
 FROM raised JOIN shares USING ({KEY}) QUALIFY linha_id = max(linha_id) OVER (PARTITION BY {KEY})
 """
@@ -32,7 +35,8 @@ SELECT *, {percentage("n_usable", "n_rows")} AS pct_usable FROM (
     SELECT dt_carga_bronze::DATE AS load_day, count(*) AS n_rows,
         count(*) FILTER (orgao_subordinado_cod IS NULL) AS n_missing_code,
         count(*) FILTER ({month("mes_ano")} IS NULL) AS n_bad_month,
-        count(*) FILTER ({" OR ".join(f"({name} IS NOT NULL AND {amount(name)} IS NULL)" for name in AMOUNTS)}) AS n_bad_amount,
+        count(*) FILTER ({" OR ".join(f"({name} IS NOT NULL AND {amount(name)} IS NULL)" for name in AMOUNTS)})
+            AS n_bad_amount,
         count(*) FILTER (orgao_subordinado_cod IS NOT NULL AND {month("mes_ano")} IS NOT NULL) AS n_usable
     FROM despesas_bronze GROUP BY ALL
 )
@@ -44,19 +48,17 @@ WITH loads AS (
     FROM despesas_bronze WHERE orgao_superior IS NOT NULL GROUP BY ALL
 ),
 gaps AS (
-    SELECT *, epoch_us(loaded) - epoch_us(lag(loaded) OVER (PARTITION BY orgao_superior ORDER BY loaded)) AS gap FROM loads
+    SELECT *, epoch_us(loaded) - epoch_us(lag(loaded) OVER (PARTITION BY orgao_superior ORDER BY loaded)) AS gap
+    FROM loads
 ),
-stretches AS (
-    SELECT orgao_superior, min(loaded) AS first_load, max(loaded) AS last_load, sum(n)::BIGINT AS n_rows
-    FROM (SELECT *, count(*) FILTER (gap > 90000000000) OVER (PARTITION BY orgao_superior ORDER BY loaded) AS stretch FROM gaps)
-    GROUP BY orgao_superior, stretch
-)
-SELECT *, CASE WHEN silence_seconds > 176400 THEN 'error' WHEN silence_seconds IS NOT NULL THEN 'warn' END AS silence_status
-FROM (
-    SELECT *, (epoch_us(first_load) - epoch_us(lag(last_load) OVER (PARTITION BY orgao_superior ORDER BY first_load))) // 1000000
-        AS silence_seconds
-    FROM stretches
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 90000000000) OVER (PARTITION BY orgao_superior ORDER BY loaded) AS stretch
+    FROM gaps
 )
+SELECT orgao_superior, min(loaded) AS first_load, max(loaded) AS last_load, sum(n)::BIGINT AS n_rows,
+    first(gap ORDER BY loaded) // 1000000 AS silence_seconds,
+    CASE WHEN silence_seconds > 176400 THEN 'error' WHEN silence_seconds IS NOT NULL THEN 'warn' END AS silence_status
+FROM numbered GROUP BY orgao_superior, stretch
 """
 
 DISTINCT_RECORDS = "SELECT DISTINCT registro_id, linha, dt_carga_bronze FROM despesas_bronze_json"

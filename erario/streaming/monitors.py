@@ -63,21 +63,26 @@ def watch_load_quality(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter
         .withColumn("pct_usable", percentage("n_usable", "n_rows"))
     )
     table = load_quality(warehouse)
-    return batch_writer(warehouse, "load_quality", days, lambda all_days, _: table.replace(all_days)).outputMode("complete")
+    writer = batch_writer(warehouse, "load_quality", days, lambda so_far, _: table.replace(so_far))
+    return writer.outputMode("complete")
 
 
 def watch_delivery_stretches(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
-    """Keep ``delivery_stretches`` current: each ministry's runs of loads at most 25 hours apart, and the silences between.
+    """Keep ``delivery_stretches`` current: each ministry's runs of loads at most 25 hours apart, and the silences.
 
     Two loads of one day always belong to the same stretch, so a day's first and last load stand for all of it.
     """
     days = (
         raw.where(present(MINISTRY_TEXT))
         .groupBy(F.trim(MINISTRY_TEXT).alias(MINISTRY), F.col(RAW_LOADED_AT).cast("date").alias("load_day"))
-        .agg(F.min(RAW_LOADED_AT).alias("first_load"), F.max(RAW_LOADED_AT).alias("last_load"), F.count("*").alias("n_rows"))
+        .agg(
+            F.min(RAW_LOADED_AT).alias("first_load"),
+            F.max(RAW_LOADED_AT).alias("last_load"),
+            F.count("*").alias("n_rows"),
+        )
     )
     table = delivery_stretches(warehouse)
-    writer = batch_writer(warehouse, "delivery_stretches", days, lambda all_days, _: table.replace(_stretches(all_days)))
+    writer = batch_writer(warehouse, "delivery_stretches", days, lambda so_far, _: table.replace(_stretches(so_far)))
     return writer.outputMode("complete")
 
 

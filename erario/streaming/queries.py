@@ -1,4 +1,4 @@
-"""The streaming jobs, fed with the tables of a data folder until all is processed. They write to a sandbox warehouse."""
+"""The streaming jobs, fed with the tables of a data folder to their end. They write to a sandbox warehouse."""
 
 from __future__ import annotations
 

@@ -32,7 +32,9 @@ from erario.streaming.batches import batch_writer, fold_batch
 from erario.warehouse import BY_MONTH, Warehouse
 
 DELIVERY_COUNT = "n_deliveries"
-LIVE_STATEMENTS = struct_of({**STATEMENT_TYPES, ROW_ID: LongType(), SOURCE_FILE: StringType(), DELIVERY_COUNT: LongType()})
+LIVE_STATEMENTS = struct_of(
+    {**STATEMENT_TYPES, ROW_ID: LongType(), SOURCE_FILE: StringType(), DELIVERY_COUNT: LongType()}
+)
 LIVE_TOTALS = StructType([GOLD[name] for name in (*GOLD_KEY, *TOTAL_OF.values(), BODY_COUNT)])
 
 # The last line of a key wins whatever it changes, be it only a name or the file it came from.

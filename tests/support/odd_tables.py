@@ -16,7 +16,8 @@ from erario.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT
 from erario.sources import inputs
 from erario.sources.inputs import InputTable
 
-MINISTRIES = ["Saúde"] * 6 + ["Educação"] * 3 + ["SAUDE", "saúde ", "Saúde  Rural", "saude rural", "ﬁsco", "😀", "", None]
+MINISTRIES = ["Saúde"] * 6 + ["Educação"] * 3
+MINISTRIES += ["SAUDE", "saúde ", "Saúde  Rural", "saude rural", "ﬁsco", "😀", "", None]
 BODIES = ["Fundo A", "Fundo B", "fundo a", "Fundação É", "Fundacao E", "Agência Ñ", "Ag", "", None]
 CODES = ["10001"] * 4 + ["010001", "2", "3", "4", "5", "ﬁ", "😀", "", None]
 MONTH_TEXTS = [
@@ -28,7 +29,8 @@ AMOUNT_TEXTS = [
     *("1,005", "-1,005", ",5", "1234.56", "1.234", "1,20E+05", "5e-3", "999.999.999.999.999.999,99"),
     *("1.000.000.000.000.000.000", "R$ 1,00", "(1,00)", "NaN", "1,0,0", "1 0", "\t1", "١", "-", "", " ", None),
 ]
-AMOUNTS = [*map(Decimal, "100 100 100 200 25 25.01 30 50 80 0.01 0 0 -50 -100 33.33 999999999999999999.99".split()), None]
+LARGEST_AMOUNT = Decimal("999999999999999999.99")
+AMOUNTS = [*map(Decimal, "100 100 100 200 25 25.01 30 50 80 0.01 0 0 -50 -100 33.33".split()), LARGEST_AMOUNT, None]
 
 _NIGHT = datetime(2026, 3, 6, 2)
 _LOAD_DELAYS = [
@@ -92,13 +94,16 @@ def _legacy_fields(random: Random) -> tuple:
 
 def _raw_rows(random: Random) -> list[tuple]:
     ids = random.sample(range(-1000, 1000), 600)
-    return [(n, *_fields(random), random.choice(["a.csv", " a.csv", "b.csv"]), _NIGHT + random.choice(_LOAD_DELAYS)) for n in ids]
+    files = ["a.csv", " a.csv", "b.csv"]
+    return [(n, *_fields(random), random.choice(files), _NIGHT + random.choice(_LOAD_DELAYS)) for n in ids]
 
 
 def _typed_rows(random: Random) -> list[tuple]:
     days = [date(year, month, 1) for year in (2024, 2025) for month in range(1, 13)] * 3
-    days += [date(2021, 12, 1), date(2024, 2, 29), date(2025, 2, 28), date(2025, 3, 31), date(2025, 1, 15), date(2026, 3, 1), None]
-    times = [datetime(2025, 6, 30, 23, 59, 59), datetime(2025, 7, 1), datetime(2026, 1, 1), datetime(2026, 1, 31, 2, 0, 0, 1), None]
+    days += [date(2021, 12, 1), date(2024, 2, 29), date(2025, 2, 28), date(2025, 3, 31), date(2025, 1, 15)]
+    days += [date(2026, 3, 1), None]
+    times = [datetime(2025, 6, 30, 23, 59, 59), datetime(2025, 7, 1), datetime(2026, 1, 1)]
+    times += [datetime(2026, 1, 31, 2, 0, 0, 1), None]
     rows = []
     for _ in range(700):
         usual = [Decimal(100), None, Decimal(50), Decimal(30), Decimal(0)]
@@ -109,7 +114,8 @@ def _typed_rows(random: Random) -> list[tuple]:
 
 
 def _json_records(random: Random) -> list[tuple]:
-    texts = [None, "", "null", "[]", "{}", '{"mes_ano": "jan', '{"a": 1} x', '{"a": 1, "a": 2}', '{"a": [{"b": 1, "b": 2}]}']
+    texts = [None, "", "null", "[]", "{}", '{"mes_ano": "jan', '{"a": 1} x']
+    texts += ['{"a": 1, "a": 2}', '{"a": [{"b": 1, "b": 2}]}']
     for _ in range(80):
         current = random.random() < 0.7
         layout, values = (CURRENT_LAYOUT, _fields(random)) if current else (LEGACY_LAYOUT, _legacy_fields(random))
@@ -123,15 +129,18 @@ def _json_records(random: Random) -> list[tuple]:
 def _line(random: Random) -> str:
     fields = [(text or random.choice(["", "NULL", '"NULL"', '""'])).replace("\n", "") for text in _fields(random)]
     if random.random() < 0.4:
-        quirks = ['"a\tb"', '"a""b"', '""""', 'a"b', '"open', '"a"b', ' "a" ', "a\rb", "a\\", '"\\"', "#", "\x85", "x" * 51, "a\tb"]
+        quirks = ['"a\tb"', '"a""b"', '""""', 'a"b', '"open', '"a"b', ' "a" ']
+        quirks += ["a\rb", "a\\", '"\\"', "#", "\x85", "x" * 51, "a\tb"]
         fields[random.randrange(len(fields))] = random.choice(quirks)
     return "\t".join(fields[: random.choice([9] * 12 + [8, 0])])
 
 
 def _deliveries(random: Random) -> list[tuple]:
     header = "\t".join(CURRENT_LAYOUT.fields)
-    headers = [header] * 4 + [header.upper(), f"{header}\textra", f"{header}\tmes_ano", f'"{header}', f"ï»¿{header}", ""]
-    headers += ["\t".join(reversed(CURRENT_LAYOUT.fields)), header.replace("\t", ";"), header.replace("mes_ano", '" mes_ano"')]
+    headers = [header] * 4
+    headers += [header.upper(), f"{header}\textra", f"{header}\tmes_ano", f'"{header}', f"ï»¿{header}", ""]
+    headers += ["\t".join(reversed(CURRENT_LAYOUT.fields)), header.replace("\t", ";")]
+    headers += [header.replace("mes_ano", '" mes_ano"')]
     contents = [b"", b"\n", b"\xef\xbb\xbf", header.encode()]
     for first_line in headers:
         end = random.choice(["\n", "\r\n"])
@@ -140,4 +149,5 @@ def _deliveries(random: Random) -> list[tuple]:
     arrivals = [datetime(2026, 4, 20), datetime(2026, 4, 30, 23, 59, 59), datetime(2026, 5, 1), datetime(2026, 5, 9)]
     contents += random.choices(contents, k=12)
     ids = random.sample(range(-50, 50), len(contents))
-    return [(n, random.choice(["a.csv", "b.csv", "A.csv"]), random.choice(arrivals), data) for n, data in zip(ids, contents, strict=True)]
+    names = ["a.csv", "b.csv", "A.csv"]
+    return [(n, random.choice(names), random.choice(arrivals), data) for n, data in zip(ids, contents, strict=True)]

@@ -21,14 +21,14 @@ def month_number(number: int, first_year: int = 2022) -> date:
 
 
 def typed_row(
-    code="1", month=JANUARY, *, ministry="M", body="B", committed=100, verified=None, paid=None, carried=None, carried_paid=None
+    code="1", month=JANUARY, *, ministry="M", body="B", committed=100, verified=None, paid=None, carried=None
 ) -> tuple:
-    amounts = [None if value is None else Decimal(value) for value in (committed, verified, paid, carried, carried_paid)]
+    amounts = [None if value is None else Decimal(value) for value in (committed, verified, paid, carried, None)]
     return code, month, ministry, body, *amounts, EARLIER, EARLIER, "old.csv"
 
 
-def raw_row(row_id: int, code="1", month="jan/25", *, ministry="M", body="B", paid=None, carried=None, loaded_at=EARLIER) -> tuple:
-    return row_id, month, ministry, code, body, "100,00", None, paid, carried, None, "new.csv", loaded_at
+def raw_row(row_id: int, code="1", month="jan/25", *, ministry="M", body="B", paid=None, carried=None) -> tuple:
+    return row_id, month, ministry, code, body, "100,00", None, paid, carried, None, "new.csv", EARLIER
 
 
 def line(code="1", month="jan/25", *, ministry="M", body="B", paid="50,00") -> str:

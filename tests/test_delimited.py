@@ -32,7 +32,8 @@ def test_reading_a_declared_layout_keeps_every_character(spark):
         found = brute_force.fields(text)
         return found if found and len(found) == 2 else None
 
-    assert [text for text, found in read.items() if (found and [field or "" for field in found]) != expected(text)] == []
+    read = {text: found and [field or "" for field in found] for text, found in read.items()}
+    assert [text for text in lines if read[text] != expected(text)] == []
 
 
 def test_very_long_lines_are_read_whole(spark):

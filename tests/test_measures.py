@@ -17,11 +17,13 @@ def test_percentages_round_twice_with_halves_away_from_zero(spark):
     random = Random(0)
     pairs = [(Decimal("5062499953"), Decimal("10000000000")), (Decimal(-1), Decimal(20000))]
     for _ in range(500):
-        pairs.append(tuple(Decimal(random.choice([-1, 1]) * random.randint(1, 10 ** random.randint(1, 22))) / 100 for _ in "ab"))
+        cents = (random.choice([-1, 1]) * random.randint(1, 10 ** random.randint(1, 22)) for _ in range(2))
+        pairs.append(tuple(Decimal(number) / 100 for number in cents))
     with localcontext(prec=60, rounding=ROUND_HALF_UP):
         expected = [round(round(part / whole, 8) * 100, 2) for part, whole in pairs]
     assert expected[:2] == [Decimal("50.63"), Decimal("-0.01")]
-    assert [row[0] for row in small_frame(spark, pairs, PAIRS).select(percentage("part", "whole")).collect()] == expected
+    results = small_frame(spark, pairs, PAIRS).select(percentage("part", "whole")).collect()
+    assert [result for (result,) in results] == expected
 
 
 def test_each_percentage_has_its_own_guard(spark):
@@ -34,9 +36,18 @@ def test_each_percentage_has_its_own_guard(spark):
 @pytest.mark.parametrize(
     ("ladder", "values_of"),
     [
-        (FISCAL_RISK, {"Risco Baixo": "15", "Risco Médio": "15.01 30", "Risco Alto": "30.01 50", "Risco Extremo": "50.01"}),
-        (EXECUTION_GRADE, {"Crítico": "19.99", "Ruim": "20 39.99", "Regular": "40 59.99", "Bom": "60 79.99", "Excelente": "80"}),
-        (ALERT_LEVEL, {"🟠 ALERTA MODERADO": "25.01 50", "🔴 ALERTA MÁXIMO": "50.01 100", "🚨 CRÍTICO ABSOLUTO": "100.01"}),
+        (
+            FISCAL_RISK,
+            {"Risco Baixo": "15", "Risco Médio": "15.01 30", "Risco Alto": "30.01 50", "Risco Extremo": "50.01"},
+        ),
+        (
+            EXECUTION_GRADE,
+            {"Crítico": "19.99", "Ruim": "20 39.99", "Regular": "40 59.99", "Bom": "60 79.99", "Excelente": "80"},
+        ),
+        (
+            ALERT_LEVEL,
+            {"🟠 ALERTA MODERADO": "25.01 50", "🔴 ALERTA MÁXIMO": "50.01 100", "🚨 CRÍTICO ABSOLUTO": "100.01"},
+        ),
         (EFFICIENCY_CLASS, {"BAIXA": "-1 49.99", "MEDIA": "50 79.99", "ALTA": "80"}),
         (CARRY_OVER_FLAG, {"NORMAL": "30", "CRITICO": "30.01"}),
         (CRITICALITY, {"MEDIO": "50", "ALTO": "50.01 100", "CRITICO": "100.01"}),

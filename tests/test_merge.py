@@ -69,8 +69,9 @@ def test_the_exact_rule_also_takes_names_and_zeros(merge):
 @pytest.mark.parametrize("payments", ["23", "22", "012", "0123"])
 def test_competing_updates_are_refused(warehouse, merge, payments):
     before = warehouse.silver.snapshot()
+    rivals = [raw_row(n, "changed", paid=paid) for n, paid in enumerate(payments)]
     with pytest.raises(AmbiguousMergeError) as refusal:
-        merge([raw_row(n, "changed", paid=paid) for n, paid in enumerate(payments)] + [raw_row(9, "new")], latest_only=False)
+        merge([*rivals, raw_row(9, "new")], latest_only=False)
     assert refusal.value.ambiguous_rows == 1
     assert warehouse.silver.snapshot() == before
 

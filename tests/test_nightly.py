@@ -9,7 +9,8 @@ from erario.schemas import GOLD_UPDATED_AT, MONTH
 from tests.support.compare import assert_same_rows
 from tests.support.rows import FEBRUARY, JANUARY, TOMORROW, TONIGHT, content, deliveries, delivery, line
 
-FIRST = delivery(1, content(line("a", paid="1"), line("a", paid="2"), line("b", paid="3"), line("a", "fev/25", paid="4")))
+LINES = (line("a", paid="1"), line("a", paid="2"), line("b", paid="3"), line("a", "fev/25", paid="4"))
+FIRST = delivery(1, content(*LINES))
 
 
 def totals(warehouse):

@@ -1,29 +1,30 @@
 """Months and amounts. The malformed texts are made up for these tests."""
 
 from datetime import date
-from decimal import Decimal
 from itertools import product
 
 from hypothesis import given, settings, strategies
 
 from erario.functions.parsing import amount_issue, is_unreadable_amount, parse_amount, parse_month
 from tests.support import brute_force
-from tests.support.odd_tables import AMOUNT_TEXTS, MONTH_TEXTS
+from tests.support.odd_tables import AMOUNT_TEXTS, LARGEST_AMOUNT, MONTH_TEXTS
 from tests.support.rows import evaluate
 
-LARGEST = Decimal("999999999999999999.99")
 SHORT_TEXTS = ["".join(letters) for length in range(6) for letters in product('05.,-e" ', repeat=length)]
 EXTREME_TEXTS = [
     *("999999999999999999,994", "999999999999999999,995", "1e17", "1e18", "0,001e20", "0e30", "0e999999", "1e999999"),
-    *("1e-999999", "1e00000002", "0" * 45 + "1", "0," + "0" * 45 + "1", "1" + "0" * 44 + "e-44", "0,00" + "4" + "9" * 44),
+    *("1e-999999", "1e00000002"),
+    *("0" * 45 + "1", "0," + "0" * 45 + "1", "1" + "0" * 44 + "e-44", "0,004" + "9" * 44),
     *("Infinity", "1d", "1f", "0x10", "1_0", "1\n", "１", "+-1", "1e+", "1 "),
 ]
 
 
 def test_months_in_every_spelling(spark):
-    names = ["jan", "FEV", "Dez", "set", "ſet", "feb", "março", "1", "01", "001", "0", "00", "12", "13", "٣", "jan,fev", ""]
+    names = ["jan", "FEV", "Dez", "set", "ſet", "feb", "março", "jan,fev", ""]
+    names += ["1", "01", "001", "0", "00", "12", "13", "٣"]
     years = ["25", "00", "99", "2025", "2000", "1925", "2125", "202", "5", "25 x", ""]
-    texts = [f"{pad}{name}{mark}{year}{pad}" for name, mark, year, pad in product(names, "/- ", years, ["", "  ", "\t"])]
+    parts = product(names, "/- ", years, ["", "  ", "\t"])
+    texts = [f"{pad}{name}{mark}{year}{pad}" for name, mark, year, pad in parts]
     texts += MONTH_TEXTS
     assert evaluate(spark, parse_month("value"), texts) == {text: brute_force.month(text) for text in texts}
 
@@ -41,11 +42,13 @@ def test_amounts_in_every_short_spelling(spark):
 
 def test_unreadable_amounts_are_those_that_parse_to_null(spark):
     flags = evaluate(spark, is_unreadable_amount("value"), SHORT_TEXTS + EXTREME_TEXTS + AMOUNT_TEXTS)
-    assert [text for text, flag in flags.items() if flag != (text is not None and brute_force.amount(text) is None)] == []
+    unreadable = {text for text in flags if text is not None and brute_force.amount(text) is None}
+    assert {text for text, flag in flags.items() if flag} == unreadable
+    assert None not in flags.values()
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(strategies.lists(strategies.decimals(-LARGEST, LARGEST, places=2), min_size=50, max_size=50))
+@given(strategies.lists(strategies.decimals(-LARGEST_AMOUNT, LARGEST_AMOUNT, places=2), min_size=50, max_size=50))
 def test_a_written_amount_reads_back(spark, amounts):
     written = {f"{amount:,f}".translate(str.maketrans(",.", ".,")): amount for amount in amounts}
     assert evaluate(spark, parse_amount("value"), written) == written

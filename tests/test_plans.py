@@ -45,7 +45,8 @@ def with_hot_key(one_row: DataFrame, key: str, varying: str) -> DataFrame:
     """30,000 variants of a row, a third of which share one key."""
     rows = one_row.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(30_000)))).repartition(8)
     n = F.col("n")
-    values = {key: F.when(n % 3 == 0, "hot").otherwise(n.cast("string")), varying: n.cast(rows.schema[varying].dataType)}
+    hot_or_own = F.when(n % 3 == 0, "hot").otherwise(n.cast("string"))
+    values = {key: hot_or_own, varying: n.cast(rows.schema[varying].dataType)}
     return materialize(rows.withColumns(values).drop("n"))
 
 

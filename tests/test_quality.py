@@ -17,7 +17,8 @@ def test_null_fails_only_the_rule_against_it(spark):
     parent = small_frame(spark, [("a",), ("a",), ("A",), (None,)], "name string")
     rules = [*not_null("n"), *minimum(0, "n"), accepted_values("label", ["a"]), Relationship("label", "parent", "name")]
     report = run_suites({"model": (rows, rules)}, {"parent": parent})
-    assert [(outcome.rows_checked, outcome.failing_rows) for outcome in report.outcomes] == [(5, 1), (5, 1), (5, 3), (5, 2)]
+    counts = [(outcome.rows_checked, outcome.failing_rows) for outcome in report.outcomes]
+    assert counts == [(5, 1), (5, 1), (5, 3), (5, 2)]
 
 
 def test_a_failing_suite_is_signalled(spark, odd_dir, empty_dir, caplog):
@@ -30,7 +31,8 @@ def test_a_failing_suite_is_signalled(spark, odd_dir, empty_dir, caplog):
 
 
 def test_the_tests_of_one_model_can_run_alone(spark, odd_dir):
-    assert_same_rows(queries.dq_report_suite(spark, odd_dir, ["gold_restos_flag"]).select("model"), [("gold_restos_flag",)] * 9)
+    outcomes = queries.dq_report_suite(spark, odd_dir, ["gold_restos_flag"])
+    assert_same_rows(outcomes.select("model"), [("gold_restos_flag",)] * 9)
     with pytest.raises(ValueError, match="unknown models"):
         queries.dq_report_suite(spark, odd_dir, ["restos"])
 

@@ -52,7 +52,8 @@ def test_every_changed_format_reads_back(spark, tmp_path):
 def test_the_older_layout_loads_without_its_missing_columns(spark):
     row = ("jan/20", "M", "B", "1", "2", "3", "4")
     files = deliveries(spark, delivery(1, written([LEGACY_LAYOUT.fields, row])), delivery(2, written([row])))
-    assert_same_rows(read_repaired_lines(files).select(*FIELDS), [("jan/20", "M", None, "B", "1", "2", "3", "4", None)] * 2)
+    in_usual_layout = ("jan/20", "M", None, "B", "1", "2", "3", "4", None)
+    assert_same_rows(read_repaired_lines(files).select(*FIELDS), [in_usual_layout] * 2)
 
 
 def test_lines_beyond_repair_are_still_rejected(spark):

@@ -20,7 +20,8 @@ def test_refunds_lower_a_ministry_but_not_the_sum_of_all_payments(spark):
 
 
 def test_risk_looks_only_at_rows_with_carry_over(spark):
-    risk = carry_over_risk(typed_table(spark, [typed_row(carried=40), typed_row(month=FEBRUARY, committed=900, carried=0)]))
+    rows = [typed_row(carried=40), typed_row(month=FEBRUARY, committed=900, carried=0)]
+    risk = carry_over_risk(typed_table(spark, rows))
     assert_same_rows(risk, [("M", 1, 40, 100, 40, JANUARY, JANUARY, "Risco Alto", 1)])
 
 
@@ -28,13 +29,15 @@ def test_the_grade_follows_the_unrounded_mean_and_needs_six_months(spark):
     rows = [typed_row(month=month_number(n), paid=80 if n else "79.99") for n in range(6)]
     rows += [typed_row(month=month_number(n) if n else None, ministry="Young", paid=80) for n in range(6)]
     graded = budget_execution(typed_table(spark, rows))
-    assert_same_rows(graded.select(MINISTRY_NAME, "taxa_execucao_media", "classificacao_eficiencia"), [("M", 80, "Bom")])
+    grades = graded.select(MINISTRY_NAME, "taxa_execucao_media", "classificacao_eficiencia")
+    assert_same_rows(grades, [("M", 80, "Bom")])
 
 
 def test_an_alert_needs_more_than_a_quarter_of_a_commitment(spark):
     figures = {"quarter": (100, 25), "more": (100, "25.01"), "none": (0, 50), "both negative": (-10, -20)}
-    rows = (typed_row(body=name, committed=committed, carried=carried) for name, (committed, carried) in figures.items())
-    alerts = critical_alerts(typed_table(spark, rows)).select("orgao_vinculado", "percentual_restos", "ranking_criticidade")
+    rows = (typed_row(body=name, committed=whole, carried=part) for name, (whole, part) in figures.items())
+    report = critical_alerts(typed_table(spark, rows))
+    alerts = report.select("orgao_vinculado", "percentual_restos", "ranking_criticidade")
     assert_same_rows(alerts, [("both negative", 200, 1), ("more", Decimal("25.01"), 2)])
 
 

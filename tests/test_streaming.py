@@ -40,7 +40,12 @@ def forget_last_batch(warehouse: Warehouse) -> None:
         (keep_totals, inputs.BRONZE, content_of(statements.live_totals), crosscheck.LIVE_TOTALS),
         (alerts.watch_alerts, inputs.BRONZE, alerts.raised_alerts, crosscheck.RAISED_ALERTS),
         (monitors.watch_load_quality, inputs.BRONZE, content_of(monitors.load_quality), crosscheck.LOAD_QUALITY),
-        (monitors.watch_delivery_stretches, inputs.BRONZE, content_of(monitors.delivery_stretches), crosscheck.DELIVERY_STRETCHES),
+        (
+            monitors.watch_delivery_stretches,
+            inputs.BRONZE,
+            content_of(monitors.delivery_stretches),
+            crosscheck.DELIVERY_STRETCHES,
+        ),
         (records.land_records, inputs.BRONZE_JSON, content_of(records.landed_records), crosscheck.DISTINCT_RECORDS),
     ],
     ids=["deliveries", "statements", "totals", "alerts", "load_quality", "stretches", "records"],
@@ -80,7 +85,8 @@ def test_a_restatement_clears_an_alert_and_a_late_row_does_not_reopen_it(warehou
     steps = [(5, "30", (5, 30, "open")), (9, "10", (5, 30, "cleared")), (2, "80", (2, 80, "cleared"))]
     for row_id, carried, expected in steps:
         arrive(alerts.watch_alerts, raw_row(row_id, carried=carried))
-        assert_same_rows(alerts.raised_alerts(warehouse).select("first_alert_id", "pior_percentual", "status"), [expected])
+        raised = alerts.raised_alerts(warehouse)
+        assert_same_rows(raised.select("first_alert_id", "pior_percentual", "status"), [expected])
 
 
 def test_a_body_takes_its_total_along_to_another_ministry(warehouse, arrive):
