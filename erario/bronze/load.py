@@ -18,6 +18,9 @@ from erario.sources.deliveries import fingerprints, first_copies
 from erario.sources.table import StoredTable
 from erario.warehouse import LOAD_NO, Warehouse
 
+# Keeps a small load from writing one tiny file per shuffle partition.
+MIN_BYTES_PER_TASK = 2**20
+
 _ARRIVAL = ["file_id", "arquivo", "recebido_em"]
 
 
@@ -51,10 +54,11 @@ def load_deliveries(
 
     recent = materialize(fingerprints(deliveries))
     new_files = _with_id_ranges(first_copies(recent, seen))
-    files_taken = new_files.count()
-    id_ranges = broadcast_if_small(new_files, files_taken)
+    files_taken, new_bytes = new_files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
+    id_ranges = broadcast_if_small(new_files.select("file_id", "ids_before"), files_taken)
     contents = deliveries.select("file_id", "arquivo", "conteudo").join(id_ranges, "file_id")
-    rows_inserted, rows_rejected = _store_lines(warehouse, reader(contents), load_no, run_time)
+    lines = reader(contents).coalesce(new_bytes // MIN_BYTES_PER_TASK + 1)
+    rows_inserted, rows_rejected = _store_lines(warehouse, lines, load_no, run_time)
 
     arrivals = recent.join(seen, _ARRIVAL, "left_anti").withColumn(LOAD_NO, F.lit(load_no))
     warehouse.seen_deliveries.replace(arrivals, [str(load_no)], after=ledger)
@@ -65,7 +69,7 @@ def _with_id_ranges(files: DataFrame) -> DataFrame:
     """Reserve row ids for each file in order of arrival. A file has no more lines than bytes."""
     by_arrival = {"recebido_em": F.asc, "file_id": F.asc}
     reserved = with_running_totals(files, {"ids_through": F.col("size_bytes")}, by_arrival)
-    return reserved.select("file_id", (F.col("ids_through") - F.col("size_bytes")).alias("ids_before"))
+    return reserved.withColumn("ids_before", F.col("ids_through") - F.col("size_bytes"))
 
 
 def _store_lines(warehouse: Warehouse, lines: DataFrame, load_no: int, run_time: datetime) -> tuple[int, int]:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from erario.reports.alerts import critical_alerts
 from erario.reports.ministries import budget_execution, carry_over_risk, payment_ranking
@@ -13,15 +14,22 @@ from erario.reports.ministries import budget_execution, carry_over_risk, payment
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is built from the typed table, and the column whose sum tells two builds apart."""
+    """How a report is built from the typed table.
+
+    The sum of ``control_column`` tells two builds apart. Readers want the largest ``sorted_by`` first.
+    """
 
     build: Callable[[DataFrame], DataFrame]
     control_column: str
+    sorted_by: str
+
+    def in_reading_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(F.desc_nulls_first(self.sorted_by))
 
 
 REPORTS = {
-    "report_ranking": Report(payment_ranking, "total_pago"),
-    "report_restos": Report(carry_over_risk, "total_restos_acumulados"),
-    "report_execucao": Report(budget_execution, "media_pago_mensal"),
-    "report_alertas": Report(critical_alerts, "restos_mes"),
+    "report_ranking": Report(payment_ranking, "total_pago", sorted_by="total_pago"),
+    "report_restos": Report(carry_over_risk, "total_restos_acumulados", sorted_by="total_restos_acumulados"),
+    "report_execucao": Report(budget_execution, "media_pago_mensal", sorted_by="taxa_execucao_media"),
+    "report_alertas": Report(critical_alerts, "restos_mes", sorted_by="percentual_restos"),
 }

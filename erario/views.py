@@ -16,9 +16,10 @@ MODELS = (*REPORTS, *MONTHLY_VIEWS)
 
 
 def build_model(warehouse: Warehouse, name: str) -> DataFrame:
-    """A report of the typed table, or a monthly view of the aggregate, as these tables stand now."""
+    """A sorted report of the typed table, or a monthly view of the aggregate, as these tables stand now."""
     if name in REPORTS:
-        return REPORTS[name].build(warehouse.silver.read())
+        report = REPORTS[name]
+        return report.in_reading_order(report.build(warehouse.silver.read()))
     if name in MONTHLY_VIEWS:
         return MONTHLY_VIEWS[name](warehouse.gold.read())
     raise ValueError(f"unknown model {name!r}; choose from {list(MODELS)}")

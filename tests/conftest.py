@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from erario.session import build_session
 from erario.warehouse import Warehouse
 from tests.support.odd_tables import write_empty_tables, write_odd_tables
+from tests.support.settings import MANY_PARTITIONS, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -28,25 +30,13 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""
-    earlier: dict[str, str | None] = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def many_partitions(configure) -> None:
-    """Keep even a few rows spread over several partitions, as a large table would be."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(MANY_PARTITIONS)
 
 
 @pytest.fixture

@@ -1,5 +1,8 @@
 """Every query with an exact result gives what its plain SQL statement gives in DuckDB."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from erario.analytics import crosscheck as analytics_sql
@@ -19,6 +22,7 @@ from erario.silver import queries as silver
 from erario.streaming import crosscheck as streaming_sql
 from erario.streaming import queries as streaming
 from tests.support.compare import assert_matches_sql
+from tests.support.settings import MANY_PARTITIONS, changed_settings
 
 STATEMENTS = {
     bronze.stage_manifest: bronze_sql.MANIFEST,
@@ -103,17 +107,29 @@ STATEMENTS = {
     streaming.stream_record_dedup: streaming_sql.DISTINCT_RECORDS,
 }
 
-pytestmark = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+# The session settings for each set of tables. Odd rows stay spread out, in a zone that changes its clocks.
+TABLES = {
+    "sample_dir": {},
+    "odd_dir": {**MANY_PARTITIONS, "spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
 
 
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
+@pytest.fixture(scope="module", params=TABLES)
+def comparisons(spark, request) -> Iterator[dict[Callable, Future]]:
+    """Start the comparisons of all selected queries side by side; one alone would leave most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(query: Callable) -> None:
+        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
-def test_on_odd_rows_in_a_zone_that_changes_its_clocks(spark, odd_dir, many_partitions, configure, query):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+    with changed_settings(spark, TABLES[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_the_result_is_that_of_the_statement(comparisons, query):
+    comparisons[query].result()

@@ -6,6 +6,7 @@ from erario.reports.alerts import critical_alerts
 from erario.reports.ministries import MINISTRY_NAME, budget_execution, carry_over_risk, payment_ranking
 from erario.reports.publish import publish, release, screen
 from erario.sources.catalog import published_table
+from erario.views import register_views
 from tests.support.compare import assert_same_rows
 from tests.support.rows import FEBRUARY, JANUARY, month_number, typed_row, typed_table
 
@@ -41,6 +42,14 @@ def test_an_alert_needs_more_than_a_quarter_of_a_commitment(spark):
     assert_same_rows(alerts, [("both negative", 200, 1), ("more", Decimal("25.01"), 2)])
 
 
+def test_a_report_view_lists_unknown_rates_first_and_then_the_highest(spark, warehouse):
+    payments = {"Low": 10, "Unknown": None, "High": 90}
+    rows = (typed_row(month=month_number(n), ministry=name, paid=payments[name]) for name in payments for n in range(6))
+    warehouse.import_silver(typed_table(spark, rows))
+    register_views(warehouse, ["report_execucao"])
+    assert [row[MINISTRY_NAME] for row in spark.table("report_execucao").collect()] == ["Unknown", "High", "Low"]
+
+
 def test_publishing_again_replaces_the_named_table(spark, warehouse):
     for ministry in ("Old", "New"):
         publish(warehouse, typed_table(spark, [typed_row(ministry=ministry, paid=1)]), [RANKING])
