@@ -104,13 +104,18 @@ def match(target: DataFrame, source: DataFrame, rule: MergeRule, *, unique_keys:
     """
     keys = list(rule.keys)
     offered = source.select(*keys, *(F.col(column).alias(incoming(column)) for column in rule.updated))
+    stored_keys = target.select(keys).distinct()
+    # A left join and an anti join instead of one full join: Spark can split a hot key only in the former.
+    if unique_keys:
+        paired = _pair_with_only_offer(target, offered, rule)
+        new = offered.join(stored_keys, keys, "left_anti")
+    else:
+        paired = _pair_with_competing_offers(target, offered, rule)
+        new = join_lookup(offered, stored_keys, keys, "left_anti")
     rivals = F.col(_RIVALS)
     action = F.when(rivals.isNull(), UNMATCHED).when(rivals == 0, UNCHANGED).when(rivals == 1, UPDATED)
-    # A left join and an anti join instead of one full join: Spark can split a hot key only in the former.
-    pair = _pair_with_only_offer if unique_keys else _pair_with_competing_offers
-    stored = pair(target, offered, rule).withColumn(ACTION, action.otherwise(AMBIGUOUS)).drop(_RIVALS)
-    new = offered.join(target.select(keys).distinct(), keys, "left_anti").withColumn(ACTION, F.lit(INSERTED))
-    return stored.unionByName(new, allowMissingColumns=True)
+    stored = paired.withColumn(ACTION, action.otherwise(AMBIGUOUS)).drop(_RIVALS)
+    return stored.unionByName(new.withColumn(ACTION, F.lit(INSERTED)), allowMissingColumns=True)
 
 
 def rows_after(matched: DataFrame, rule: MergeRule, run_time: datetime) -> DataFrame:

@@ -12,7 +12,7 @@ from erario.gold.queries import gold_restos_flag, gold_top_five_recent
 from erario.operators.merge import match
 from erario.schemas import CODE, MINISTRY, PAID, ROW_ID
 from erario.session import BROADCAST_ROW_LIMIT, broadcast_if_small, cached, materialize, shared_folder
-from erario.silver.clean import latest_rows
+from erario.silver.clean import clean_rows, latest_rows
 from erario.silver.queries import silver_clean
 from erario.silver.upsert import SILVER_RULE
 from tests.support.rows import EARLIER, FEBRUARY, raw_row, raw_table, typed_row, typed_table
@@ -57,6 +57,12 @@ def test_a_hot_stored_key_is_split_in_a_merge(spark, small_means_skewed, final_p
         assert "skew=true" in final_plan(match(silver, source, SILVER_RULE, unique_keys=unique_keys))
 
 
+def test_a_hot_source_key_is_split_in_the_search_for_new_keys(spark, small_means_skewed, final_plan):
+    silver = with_hot_key(typed_table(spark, [typed_row()]), CODE, PAID)
+    source = clean_rows(with_hot_key(raw_table(spark, [raw_row(0)]), CODE, PAID))
+    assert re.search("skew=true.*LeftAnti", final_plan(match(silver, source, SILVER_RULE, unique_keys=False)))
+
+
 def test_a_hot_group_is_split_in_a_delta_refresh(spark, small_means_skewed, final_plan):
     silver = with_hot_key(typed_table(spark, [typed_row()]), MINISTRY, PAID)
     assert "skew=true" in final_plan(changed_groups(silver, EARLIER))
