@@ -49,7 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name}: {_summary(query)}")
         return 0
-    return 0 if options.run(build_session(options.master), options) else 1
+    spark = build_session(options.master, dict(options.conf))
+    return 0 if options.run(spark, options) else 1
 
 
 def _nightly(spark: SparkSession, options: Namespace) -> bool:
@@ -156,6 +157,9 @@ def _parser() -> ArgumentParser:
 
     parser = ArgumentParser(prog="erario", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default spark-submit's, or else the local machine")
+    parser.add_argument(
+        "--conf", action="append", nargs=2, default=[], metavar=("KEY", "VALUE"), help="override a session setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Command, *parents: ArgumentParser) -> ArgumentParser:

@@ -30,8 +30,11 @@ def run_available(writer: DataStreamWriter) -> None:
 
 
 def is_applied(batch_id: int, snapshot: Snapshot) -> bool:
-    """Spark runs a batch again after a crash. A table commits the batch's number with its rows, and so can tell."""
-    return batch_id <= snapshot.marks.get(LAST_BATCH, -1)
+    """Whether the table holds this batch already, as it may when Spark runs the last batch again after a crash."""
+    last_batch = snapshot.marks.get(LAST_BATCH, -1)
+    if batch_id < last_batch:
+        raise RuntimeError(f"batch {batch_id} reached a table that is at batch {last_batch}; was its checkpoint lost?")
+    return batch_id == last_batch
 
 
 def fold_batch(

@@ -6,8 +6,9 @@ import pytest
 
 from erario.schemas import MINISTRY, SOURCE_FILE, STATEMENT
 from erario.sources import inputs
+from erario.sources.table import Snapshot
 from erario.streaming import alerts, crosscheck, monitors, records, statements
-from erario.streaming.batches import run_available
+from erario.streaming.batches import LAST_BATCH, is_applied, run_available
 from erario.warehouse import LOAD_NO, Warehouse
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.odd_tables import odd_records, write_table
@@ -72,6 +73,11 @@ def test_batches_restarts_and_replays_do_not_matter(spark, warehouse, tmp_path,
     assert_matches_sql(result(warehouse), sql, str(tmp_path))
 
 
+def test_a_stream_that_starts_over_is_refused():
+    with pytest.raises(RuntimeError, match="checkpoint lost"):
+        is_applied(0, Snapshot(marks={LAST_BATCH: 5}))
+
+
 @pytest.fixture
 def arrive(spark, warehouse, tmp_path):
     def feed(job, row: tuple) -> None:
