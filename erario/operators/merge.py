@@ -183,13 +183,18 @@ def _pair_with_competing_offers(target: DataFrame, offered: DataFrame, rule: Mer
     versions = offered.groupBy(*rule.keys, rule.fingerprint(of_source=True).alias("figures")).agg(
         F.count("*").alias("copies"), F.max(values).alias("values")
     )
-    version = F.struct("figures", "copies", "values")
+    # The values are aggregated by themselves so that Spark can leave them out when it only counts actions.
+    version = F.struct("figures", "copies")
     offers = versions.groupBy(*rule.keys).agg(
-        F.sum("copies").alias("_offers"), F.min(version).alias("_low"), F.max(version).alias("_high")
+        F.sum("copies").alias("_offers"),
+        F.min(version).alias("_low"),
+        F.max(version).alias("_high"),
+        F.min_by("values", "figures").alias("_low_values"),
+        F.max_by("values", "figures").alias("_high_values"),
     )
     equals_low, equals_high = (rule.fingerprint() == F.col(f"{end}.figures") for end in ("_low", "_high"))
     equal_offers = F.when(equals_low, F.col("_low.copies")).when(equals_high, F.col("_high.copies")).otherwise(0)
-    rival = F.when(equals_low, F.col("_high.values")).otherwise(F.col("_low.values"))
+    rival = F.when(equals_low, F.col("_high_values")).otherwise(F.col("_low_values"))
     return (
         join_lookup(target, offers, rule.keys, "left")
         .withColumns({_RIVALS: F.col("_offers") - equal_offers, "_rival": rival})
