@@ -13,7 +13,7 @@ from erario.gold.aggregate import amount_totals
 from erario.gold.monthly import EFFICIENCY_CLASS, NO_DATA
 from erario.operators.ranking import with_rank
 from erario.reports.ministries import MIN_MONTHS
-from erario.schemas import CARRIED, CODE, COMMITTED, GOLD_KEY, MINISTRY, MONTH, PAID, TOTAL_OF
+from erario.schemas import BODY_COUNT, CARRIED, CODE, COMMITTED, GOLD_KEY, MINISTRY, MONTH, PAID, TOTAL_OF
 
 EXECUTION_WEIGHT = Decimal("0.7")
 
@@ -82,8 +82,8 @@ def spending_rollup(silver: DataFrame) -> DataFrame:
         .agg(
             level.alias("nivel"),
             *(total(name).alias(name) for name in TOTAL_OF.values()),
-            F.count_distinct("counted_code").alias("qtd_orgaos_subordinados"),
+            F.count_distinct("counted_code").alias(BODY_COUNT),
         )
     )
     rate = percentage("total_pago", "total_empenhado").alias("taxa_execucao")
-    return totals.select("nivel", *levels, *TOTAL_OF.values(), "qtd_orgaos_subordinados", rate)
+    return totals.select("nivel", *levels, *TOTAL_OF.values(), BODY_COUNT, rate)

@@ -21,6 +21,7 @@ from erario.schemas import (
     MONTH,
     MONTH_TEXT,
     RAW_LOADED_AT,
+    RECORD_ID,
 )
 from erario.sources.deliveries import content_after_bom, decoded, first_line, numbered_lines
 
@@ -89,7 +90,7 @@ def typed_records(landed: DataFrame) -> DataFrame:
     }
     records = _distinct_records(landed).withColumn("entries", json_object("linha")).withColumns(values)
     return records.select(
-        "registro_id",
+        RECORD_ID,
         entries.isNotNull().alias("readable"),
         F.coalesce(_text(CODE), _integer_digits(CODE)).alias(CODE),
         parse_month(_text(MONTH_TEXT)).alias(MONTH),
@@ -112,7 +113,7 @@ def key_profile(landed: DataFrame) -> DataFrame:
 
 def _distinct_records(landed: DataFrame) -> DataFrame:
     """Records sharing an id are exact copies."""
-    return landed.select("registro_id", "linha", RAW_LOADED_AT).distinct()
+    return landed.select(RECORD_ID, "linha", RAW_LOADED_AT).distinct()
 
 
 def _text(value: str) -> Column:

@@ -105,6 +105,11 @@ def changed_groups(silver: DataFrame, since: datetime) -> DataFrame:
     return monthly_aggregate(rows, {"changed_rows": F.count_if(changed_since(since))})
 
 
+def merge_changed_groups(warehouse: Warehouse, groups: DataFrame, run_time: datetime) -> MergeCounts:
+    """Upsert ``changed_groups``. They are known to have changed, so a difference in any figure counts."""
+    return upsert(warehouse.gold, groups, EXACT_GOLD_RULE, run_time)
+
+
 def last_action(run_time: datetime) -> Column:
     """What the run at ``run_time`` did to a row of the aggregate table: 'inserted', 'updated' or 'kept'."""
     now = wall_clock(run_time)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from erario.functions.times import wall_clock
 from erario.gold import aggregate, monthly
-from erario.operators.merge import upsert
 from erario.plans.steps import run_step
 from erario.schemas import SILVER_LOADED_AT
 from erario.session import concurrently, materialize
@@ -40,7 +39,10 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_delta_refresh(spark: SparkSession, data_dir: str, last_refresh: datetime = NEW_YEAR) -> DataFrame:
-    """Bring an aggregate table up to date with the rows changed since ``last_refresh``; return the refreshed groups."""
+    """Bring an aggregate table up to date with the rows changed since ``last_refresh``; return the refreshed groups.
+
+    The table starts as the aggregate of the other rows, which is as much as is known of the last refresh.
+    """
     warehouse = Warehouse.sandbox(spark)
     silver = inputs.SILVER.read(spark, data_dir)
     unchanged = silver.where(~aggregate.changed_since(last_refresh))
@@ -51,7 +53,7 @@ def gold_delta_refresh(spark: SparkSession, data_dir: str, last_refresh: datetim
             lambda: materialize(aggregate.changed_groups(silver, last_refresh)),
         ],
     )
-    run_step(warehouse, "aggregate", partial(upsert, warehouse.gold, refreshed, aggregate.EXACT_GOLD_RULE, LATEST_RUN))
+    run_step(warehouse, "aggregate", partial(aggregate.merge_changed_groups, warehouse, refreshed, LATEST_RUN))
     return refreshed
 
 

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
-from erario.gold.aggregate import EXACT_GOLD_RULE, merge_aggregate
+from erario.functions.times import wall_clock
+from erario.gold.aggregate import EXACT_GOLD_RULE, changed_groups, merge_aggregate, merge_changed_groups
 from erario.operators.merge import AmbiguousMergeError
 from erario.schemas import BODY, CODE, GOLD_UPDATED_AT, MINISTRY, PAID, SILVER_LOADED_AT, SILVER_UPDATED_AT
 from erario.silver.upsert import EXACT_SILVER_RULE, merge_raw_rows
@@ -100,3 +102,15 @@ def test_the_aggregate_compares_two_totals_and_never_deletes(spark, warehouse):
     assert_same_rows(stored(), [("paid", 2, TONIGHT), ("verified", 1, EARLIER), ("gone", 1, EARLIER)])
     merge_aggregate(warehouse, typed_table(spark, second), TOMORROW, EXACT_GOLD_RULE)
     assert_same_rows(stored(), [("paid", 2, TONIGHT), ("verified", 2, TOMORROW), ("gone", 1, EARLIER)])
+
+
+def test_a_delta_refresh_leaves_groups_without_changed_rows_alone(spark, warehouse):
+    def rows(verified: int):
+        return typed_table(spark, [typed_row(ministry=name, verified=verified) for name in ("changed", "other")])
+
+    merge_aggregate(warehouse, rows(1), EARLIER)
+    updated_at = F.when(F.col(MINISTRY) == "changed", wall_clock(TONIGHT)).otherwise(wall_clock(EARLIER))
+    groups = changed_groups(rows(2).withColumn(SILVER_UPDATED_AT, updated_at), since=TONIGHT)
+    merge_changed_groups(warehouse, groups, TOMORROW)
+    stored = warehouse.gold.read().select(MINISTRY, "total_liquidado", GOLD_UPDATED_AT)
+    assert_same_rows(stored, [("changed", 2, TOMORROW), ("other", 1, EARLIER)])

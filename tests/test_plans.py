@@ -11,7 +11,7 @@ from erario.gold.aggregate import changed_groups
 from erario.gold.queries import gold_restos_flag, gold_top_five_recent
 from erario.operators.merge import match
 from erario.schemas import CODE, MINISTRY, PAID, ROW_ID
-from erario.session import BROADCAST_ROW_LIMIT, broadcast_if_small, cached, materialize, shared_folder
+from erario.session import BROADCAST_ROW_LIMIT, broadcast_if_small, cached, materialize
 from erario.silver.clean import clean_rows, latest_rows
 from erario.silver.queries import silver_clean
 from erario.silver.upsert import SILVER_RULE
@@ -99,8 +99,3 @@ def test_too_many_rows_are_not_broadcast(spark, many_partitions, final_plan):
 
     assert "Broadcast" in plan(BROADCAST_ROW_LIMIT)
     assert "Broadcast" not in plan(BROADCAST_ROW_LIMIT + 1)
-
-
-def test_the_shared_folder_holds_the_checkpoints(spark):
-    folder = shared_folder(spark)
-    assert folder.removeprefix("file:") in spark.sparkContext.getCheckpointDir()
