@@ -29,7 +29,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 Command = Callable[[SparkSession, Namespace], bool]
 
 _QUERY_PACKAGES = ("bronze", "silver", "gold", "plans", "reports", "quality", "analytics", "streaming")
-_RULES = {suites.SILVER: suites.SILVER_RULES, **suites.REPORT_RULES, **suites.MONTHLY_VIEW_RULES}
+_MODEL_RULES = {**suites.REPORT_RULES, **suites.MONTHLY_VIEW_RULES}
+_TESTED = (suites.SILVER, *MODELS)
 
 
 def named_queries() -> dict[str, Query]:
@@ -79,9 +80,9 @@ def _publish(spark: SparkSession, options: Namespace) -> bool:
     warehouse, names = _warehouse(spark, options), options.report or REPORTS
     silver = warehouse.silver.read()
     if options.gate == "screen":
-        silver, _ = screen(warehouse, silver)
+        silver, _ = screen(warehouse, silver, options.silver_rules)
     if options.gate:
-        outcome = release(warehouse, silver, names)
+        outcome = release(warehouse, silver, names, options.silver_rules)
         outcome.quality.signal_failure(strict=False)
         published = outcome.published
     else:
@@ -94,12 +95,12 @@ def _publish(spark: SparkSession, options: Namespace) -> bool:
 def _test(spark: SparkSession, options: Namespace) -> bool:
     """Run the declared data tests; fail if any does."""
     warehouse = _warehouse(spark, options)
-    parents = {suites.SILVER: warehouse.silver.read()}
+    silver = warehouse.silver.read()
     models = {
-        name: (parents[name] if name in parents else build_model(warehouse, name), _RULES[name])
-        for name in options.model or _RULES
+        name: (build_model(warehouse, name), _MODEL_RULES[name]) if name in MODELS else (silver, options.silver_rules)
+        for name in options.model or _TESTED
     }
-    report = run_suites(models, parents)
+    report = run_suites(models, {suites.SILVER: silver})
     report.to_frame(spark).show(len(report.outcomes), truncate=False)
     return report.passed
 
@@ -151,6 +152,15 @@ def _parser() -> ArgumentParser:
     landing = ArgumentParser(add_help=False)
     landing.add_argument("landing", help="the folder in which files are delivered")
     landing.add_argument("--pattern", default="*", help="take only the file names that match")
+    rules = ArgumentParser(add_help=False)
+    rules.add_argument(
+        "--allow-cancellations",
+        dest="silver_rules",
+        action="store_const",
+        const=suites.LENIENT_SILVER_RULES,
+        default=suites.SILVER_RULES,
+        help="only warn of negative commitments in the typed table",
+    )
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -172,11 +182,11 @@ def _parser() -> ArgumentParser:
     nightly.add_argument("--exact", action="store_true", help="merge every difference, corrected names included")
     watch = command("watch", _watch, stored, landing)
     watch.add_argument("--every", help="keep watching at this interval, such as '5 minutes', instead of stopping")
-    reports = command("publish", _publish, stored)
+    reports = command("publish", _publish, stored, rules)
     reports.add_argument("--report", action="append", choices=REPORTS, help="only this one; repeatable")
     reports.add_argument("--gate", choices=("block", "screen"), help="on failing rows, stop or quarantine them")
-    test = command("test", _test, stored)
-    test.add_argument("--model", action="append", choices=_RULES, help="only this one; repeatable")
+    test = command("test", _test, stored, rules)
+    test.add_argument("--model", action="append", choices=_TESTED, help="only this one; repeatable")
     fresh = command("freshness", _freshness, stored)
     fresh.add_argument("--by-run-log", action="store_true", help="count a merge even if it inserted nothing")
     sql = command("sql", _sql, stored, result)

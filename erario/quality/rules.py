@@ -14,16 +14,23 @@ from pyspark.sql import functions as F
 from erario.functions.columns import any_of, present
 from erario.session import concurrently, small_frame
 
+FAIL = "fail"
+WARN = "warn"
+
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RowRule:
-    """A test that each row passes or fails by itself. ``holds`` states it for the column's value."""
+    """A test that each row passes or fails by itself. ``holds`` states it for the column's value.
+
+    ``severity`` is the test's status if any row fails it; ``WARN`` reports those rows but blocks nothing.
+    """
 
     column: str
     name: str
     holds: Callable[[Column], Column]
+    severity: str = FAIL
 
     def fails(self) -> Column:
         return self.holds(F.col(self.column)).eqNullSafe(False)
@@ -37,6 +44,7 @@ class Relationship:
     parent: str
     parent_column: str
     name: str = "relationship"
+    severity: str = FAIL
 
 
 Rule = RowRule | Relationship
@@ -46,8 +54,8 @@ def not_null(*columns: str) -> list[RowRule]:
     return [RowRule(column, "not_null", F.isnotnull) for column in columns]
 
 
-def minimum(lowest: int, *columns: str, name: str = "minimum") -> list[RowRule]:
-    return [RowRule(column, name, lambda value: value >= lowest) for column in columns]
+def minimum(lowest: int, *columns: str, name: str = "minimum", severity: str = FAIL) -> list[RowRule]:
+    return [RowRule(column, name, lambda value: value >= lowest, severity) for column in columns]
 
 
 def accepted_values(column: str, values: Sequence[str]) -> RowRule:
@@ -60,10 +68,7 @@ class Outcome(NamedTuple):
     rule: str
     rows_checked: int
     failing_rows: int
-
-    @property
-    def status(self) -> str:
-        return "fail" if self.failing_rows else "pass"
+    status: str
 
 
 class QualityError(RuntimeError):
@@ -78,7 +83,7 @@ class QualityReport:
 
     @property
     def failures(self) -> list[Outcome]:
-        return [outcome for outcome in self.outcomes if outcome.failing_rows]
+        return [outcome for outcome in self.outcomes if outcome.status == FAIL]
 
     @property
     def passed(self) -> bool:
@@ -88,7 +93,7 @@ class QualityReport:
         """If any test failed, raise ``QualityError`` or, unless ``strict``, log its message as an error."""
         if self.passed:
             return
-        failed = ", ".join(f"{model}.{column} {rule} ({rows})" for model, column, rule, _, rows in self.failures)
+        failed = ", ".join(f"{model}.{column} {rule} ({rows})" for model, column, rule, _, rows, _ in self.failures)
         message = f"{len(self.failures)} of {len(self.outcomes)} tests failed: {failed}"
         if strict:
             raise QualityError(message)
@@ -96,7 +101,7 @@ class QualityReport:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         schema = "model string, column_name string, rule string, rows_checked long, failing_rows long, status string"
-        return small_frame(spark, [(*outcome, outcome.status) for outcome in self.outcomes], schema)
+        return small_frame(spark, self.outcomes, schema)
 
 
 def run_suites(
@@ -146,4 +151,7 @@ def _test_model(model: str, rows: DataFrame, rules: Sequence[Rule], parents: Map
     for rule in rules:
         if isinstance(rule, Relationship):
             failing[rule] = missing_values(rows, rule, parents[rule.parent]).agg(F.sum("n_rows")).first()[0] or 0
-    return [Outcome(model, rule.column, rule.name, rows_checked, failing[rule]) for rule in rules]
+    return [
+        Outcome(model, rule.column, rule.name, rows_checked, failing[rule], rule.severity if failing[rule] else "pass")
+        for rule in rules
+    ]

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from erario.gold.monthly import CARRY_OVER_FLAG, CRITICALITY, EFFICIENCY_CLASS, MONTHLY_VIEWS, NO_DATA
-from erario.quality.rules import QualityReport, Relationship, Rule, accepted_values, minimum, not_null, run_suites
+from erario.quality.rules import WARN, QualityReport, Relationship, Rule, accepted_values, minimum, not_null, run_suites
 from erario.reports.alerts import ALERT_LEVEL, ALERT_LIMIT, RECOMMENDED_ACTION
 from erario.reports.definitions import REPORTS
 from erario.reports.ministries import EXECUTION_GRADE, FISCAL_RISK, MIN_MONTHS, MINISTRY_NAME
@@ -16,10 +16,13 @@ from erario.schemas import CODE, COMMITTED, GOLD_KEY, MINISTRY, MONTH, PAID, PRO
 from erario.session import concurrently
 
 SILVER = "silver"
-SILVER_RULES = (
+_KEY_AND_PAYMENT_RULES = (
     *not_null(CODE, MONTH, MINISTRY, PAID, SILVER_LOADED_AT),
-    *minimum(0, PAID, COMMITTED, name="non_negative"),
+    *minimum(0, PAID, name="non_negative"),
 )
+SILVER_RULES = (*_KEY_AND_PAYMENT_RULES, *minimum(0, COMMITTED, name="non_negative"))
+# A negative commitment is how a body cancels an earlier one, so a team may want it only reported.
+LENIENT_SILVER_RULES = (*_KEY_AND_PAYMENT_RULES, *minimum(0, COMMITTED, name="non_negative", severity=WARN))
 
 EFFICIENCY_LABELS = accepted_values("classificacao_eficiencia", (*EFFICIENCY_CLASS.labels, NO_DATA))
 
@@ -75,9 +78,9 @@ REPORT_RULES = {
 }
 
 
-def check_silver(silver: DataFrame) -> QualityReport:
+def check_silver(silver: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> QualityReport:
     """Run the typed table's tests, all in one scan."""
-    return run_suites({SILVER: (silver, SILVER_RULES)})
+    return run_suites({SILVER: (silver, rules)})
 
 
 def check_monthly_views(gold: DataFrame, silver: DataFrame, names: Iterable[str] = MONTHLY_VIEWS) -> QualityReport:

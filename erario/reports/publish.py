@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from erario.quality.rules import QualityReport, fails_any
+from erario.quality.rules import FAIL, QualityReport, RowRule, fails_any
 from erario.quality.suites import SILVER_RULES, check_silver
 from erario.reports.definitions import REPORTS
 from erario.session import concurrently
@@ -41,13 +41,17 @@ def publish(warehouse: Warehouse, silver: DataFrame, names: Iterable[str] = REPO
     return dict(zip(names, stored, strict=True))
 
 
-def release(warehouse: Warehouse, silver: DataFrame, names: Iterable[str] = REPORTS) -> Release:
-    """Publish only if ``silver`` passes all its tests; otherwise the published tables stay as they are."""
-    quality = check_silver(silver)
+def release(
+    warehouse: Warehouse, silver: DataFrame, names: Iterable[str] = REPORTS, rules: Sequence[RowRule] = SILVER_RULES
+) -> Release:
+    """Publish only if ``silver`` fails none of its tests; otherwise the published tables stay as they are."""
+    quality = check_silver(silver, rules)
     return Release(quality, publish(warehouse, silver, names) if quality.passed else {})
 
 
-def screen(warehouse: Warehouse, silver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write the rows that fail a test to a quarantine table. Returns the other rows, and the quarantine."""
-    failing = fails_any(SILVER_RULES)
+def screen(
+    warehouse: Warehouse, silver: DataFrame, rules: Sequence[RowRule] = SILVER_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """Write the rows that would block a release to a quarantine table. Returns the other rows, and the quarantine."""
+    failing = fails_any([rule for rule in rules if rule.severity == FAIL])
     return silver.where(~failing), warehouse.store("quarantined_rows", silver.where(failing))

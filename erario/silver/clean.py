@@ -31,6 +31,11 @@ def has_key() -> Column:
     return present(CODE, MONTH_TEXT) & is_readable_month(MONTH_TEXT)
 
 
+def blank_codes_as_missing(raw: DataFrame) -> DataFrame:
+    """Apply before cleaning to have rows with a blank code rejected, rather than merged as one body."""
+    return raw.withColumn(CODE, F.when(F.trim(CODE) != "", F.col(CODE)))
+
+
 def usable_rows(raw: DataFrame) -> DataFrame:
     """The rows that have a business key, with the code trimmed and the month as a date; all else is still text."""
     return raw.where(has_key()).withColumns({CODE: F.trim(CODE), MONTH: parse_month(MONTH_TEXT)})

@@ -32,7 +32,7 @@ def land_records(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
         if is_applied(batch_id, before):
             return
         arrived = batch.distinct()
-        # Narrowing the stored ids to the batch's first spares their shuffle whenever the batch is small.
+        # Unlike a direct anti join, this lets Spark broadcast a small batch instead of shuffling every stored id.
         copies = table.read(at=before).join(arrived, RECORD_ID, "left_semi")
         new = arrived.join(copies, RECORD_ID, "left_anti").withColumn(LOAD_NO, F.lit(batch_id))
         table.replace(new, [str(batch_id)], after=before, marks={LAST_BATCH: batch_id})

@@ -7,7 +7,7 @@ import pytest
 
 from erario.cli import main, named_queries
 from tests.support.compare import assert_same_rows
-from tests.support.rows import content, line
+from tests.support.rows import content, line, typed_row, typed_table
 
 
 @pytest.fixture
@@ -42,6 +42,18 @@ def test_failing_rows_fail_the_tests_and_block_a_release(spark, warehouse, landi
     assert main([*publish, "screen"]) == 0
 
 
+def test_cancelled_commitments_can_be_made_a_warning(spark, warehouse, capsys):
+    warehouse.import_silver(typed_table(spark, [typed_row("a", paid=1), typed_row("b", committed=-30, paid=0)]))
+    test = ["test", warehouse.root, "--model", "silver"]
+    assert main(test) == 1
+    assert main([*test, "--allow-cancellations"]) == 0
+    assert "warn" in capsys.readouterr().out
+
+    publish = ["publish", warehouse.root, "--database", warehouse.database, "--report", "report_ranking"]
+    assert main([*publish, "--gate", "screen", "--allow-cancellations"]) == 0
+    assert spark.table(f"{warehouse.database}.report_ranking").first().total_empenhado == 70
+
+
 def test_a_file_that_is_overwritten_loads_again(spark, warehouse, landing):
     main(["nightly", warehouse.root, str(landing)])
     (file,) = landing.iterdir()
