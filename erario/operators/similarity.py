@@ -1,10 +1,11 @@
-"""Find all pairs of texts within an edit distance, without comparing every text with every other.
+"""Find texts within an edit distance of each other, without comparing every text with every other.
 
 If a known text is cut into ``k + 1`` segments, any text within ``k`` edits of it holds one of them
 unchanged and close to its place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So only texts that
 share a segment, a *block*, are compared. Names are full of common phrases, which make some blocks
 crowded. Two texts that are near each other stay so when the shared segment is taken out of both, so
-a crowded block is cut again on what remains, until every block is cheap. No pair is ever skipped.
+a crowded block drops whatever else its known texts start with and is cut again on what remains,
+until every block is cheap. No pair is ever skipped.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.operators.lookup import join_lookup
 from erario.session import materialize
 
 COMPARISONS_PER_TEXT = 50
@@ -21,6 +23,19 @@ COMPARISONS_PER_TEXT = 50
 _SIDES = ("wanted", "known")
 
 
+def nearest_candidates(wanted: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
+    """Enough of the ``near_pairs`` to hold all the nearest known texts of each wanted one.
+
+    Among numbered names, thousands can lie within three edits of a text. So a text is searched that
+    far only if nothing lies within one edit of it.
+    """
+    close = materialize(near_pairs(wanted, known, min(1, max_distance)))
+    if max_distance <= 1:
+        return close
+    unmatched = wanted.join(close.withColumnRenamed("wanted", "text"), ["scope", "text"], "left_anti")
+    return close.union(near_pairs(unmatched, known, max_distance))
+
+
 def near_pairs(
     wanted: DataFrame, known: DataFrame, max_distance: int, comparisons_per_text: int = COMPARISONS_PER_TEXT
 ) -> DataFrame:
@@ -31,20 +46,25 @@ def near_pairs(
     """
     lengths = F.sequence(F.greatest(F.length("text") - max_distance, F.lit(0)), F.length("text") + max_distance)
     entries = _entries(wanted, "wanted", F.explode(lengths)).unionByName(_entries(known, "known", F.length("text")))
+    entries = entries.withColumn("edits", F.lit(max_distance))
 
     found = []
     while True:
-        entries = materialize(_cut(entries, max_distance))
-        blocks = materialize(_shared_blocks(entries, max_distance, comparisons_per_text))
+        entries = materialize(_cut(entries))
+        blocks = materialize(_shared_blocks(entries, comparisons_per_text))
         cheap, crowded = (blocks.where(F.col("crowded") == flag).select("block") for flag in (False, True))
         found.append(_compare(entries, cheap, max_distance))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found).distinct()
-        entries = entries.join(crowded, "block", "left_semi")
+        entries = _past_common_prefix(entries, crowded)
 
 
 def _entries(texts: DataFrame, side: str, known_length: Column) -> DataFrame:
-    """``rest`` is what is left of a text, ``length`` how much is left of the known texts of its block."""
+    """A text as a member of a block.
+
+    ``rest`` is what is left of it. ``length`` is how much is left of the block's known texts, and
+    ``edits``, which the caller adds, by how much the rests of a pair may still differ.
+    """
     return (
         texts.select("scope", "text")
         # Each text becomes dozens of entries, so the partitions must not be merged by their present size.
@@ -55,11 +75,11 @@ def _entries(texts: DataFrame, side: str, known_length: Column) -> DataFrame:
     )
 
 
-def _cut(entries: DataFrame, max_distance: int) -> DataFrame:
+def _cut(entries: DataFrame) -> DataFrame:
     """Move each text into one block per segment: a known text at the segment's place, a wanted one near it."""
-    part, parts = F.col("part"), max_distance + 1
-    start, end = (F.floor(F.col("length") * boundary / parts).cast("int") for boundary in (part, part + 1))
-    segments = entries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max_distance)))).withColumns(
+    part, edits = F.col("part"), F.col("edits")
+    start, end = (F.floor(F.col("length") * boundary / (edits + 1)).cast("int") for boundary in (part, part + 1))
+    segments = entries.withColumn("part", F.explode(F.sequence(F.lit(0), edits))).withColumns(
         {"start": start, "size": end - start, "surplus": F.length("rest") - F.col("length")}
     )
 
@@ -68,7 +88,7 @@ def _cut(entries: DataFrame, max_distance: int) -> DataFrame:
     reach = F.when(F.col("side") == "wanted", part).otherwise(0)
     placed = (
         segments.withColumn("shift", F.explode(F.sequence(-reach, reach)))
-        .where(F.abs(F.col("surplus") - shift) <= max_distance - part)
+        .where(F.abs(F.col("surplus") - shift) <= edits - part)
         .withColumn("start", F.col("start") + shift)
         .where((F.col("start") >= 0) & (F.col("start") + F.col("size") <= F.length("rest")))
     )
@@ -77,22 +97,56 @@ def _cut(entries: DataFrame, max_distance: int) -> DataFrame:
         "scope",
         "text",
         "side",
-        F.xxhash64("block", "part", segment).alias("block"),
+        "edits",
+        F.xxhash64("block", "edits", "part", segment).alias("block"),
         F.overlay("rest", F.lit(""), F.col("start") + 1, "size").alias("rest"),
         (F.col("length") - F.col("size")).alias("length"),
     )
 
 
-def _shared_blocks(entries: DataFrame, max_distance: int, comparisons_per_text: int) -> DataFrame:
+def _shared_blocks(entries: DataFrame, comparisons_per_text: int) -> DataFrame:
     """Blocks with texts of both sides. Once too little is left to cut, all texts of a block are alike anyway."""
     sizes = entries.groupBy("block").agg(
-        *(F.count_if(F.col("side") == side).alias(side) for side in _SIDES), F.max("length").alias("length")
+        *(F.count_if(F.col("side") == side).alias(side) for side in _SIDES),
+        F.max(F.col("length") > F.col("edits")).alias("can_be_cut"),
     )
     smaller_side = F.least(*_SIDES)
-    crowded = (smaller_side > comparisons_per_text) & (F.col("length") > max_distance)
+    crowded = (smaller_side > comparisons_per_text) & F.col("can_be_cut")
     return sizes.where(smaller_side > 0).select("block", crowded.alias("crowded"))
 
 
+def _past_common_prefix(entries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The entries of ``blocks`` without the start that all known texts of their block share.
+
+    A wanted text pays for its differences from that start out of its ``edits``. What is left is
+    reversed, which changes no distance, so that the next pass drops a common ending.
+    """
+    known, wanted = (entries.where(F.col("side") == side) for side in ("known", "wanted"))
+    by_block = join_lookup(known, blocks, ["block"]).groupBy("block")
+    ends = by_block.agg(F.min("rest").alias("low"), F.max("rest").alias("high"))
+    shared = F.filter(F.sequence(F.lit(0), F.length("low")), lambda size: F.left("low", size) == F.left("high", size))
+    prefixes = materialize(ends.select("block", F.left("low", F.array_max(shared)).alias("prefix")))
+    size, skip, edits = F.length("prefix"), F.col("skip"), F.col("edits")
+
+    def cost(skipped: Column) -> Column:
+        return F.levenshtein(F.left("rest", skipped), "prefix")
+
+    # A place to leave the prefix is worth trying only if neither of its neighbours is cheaper.
+    wanted = (
+        join_lookup(wanted, prefixes, ["block"])
+        .withColumn("skip", F.explode(F.sequence(size - edits, size + edits)))
+        .where(skip.between(0, F.length("rest")) & (cost(skip) <= F.least(edits, cost(skip - 1), cost(skip + 1))))
+        .withColumn("edits", edits - cost(skip))
+    )
+    known = (
+        join_lookup(known, prefixes, ["block"])
+        .withColumn("skip", size)
+        .withColumn("edits", F.explode(F.sequence(F.lit(0), edits)))
+    )
+    remainder = {"rest": F.reverse(F.substr("rest", skip + 1)), "length": F.col("length") - size}
+    return wanted.unionByName(known).withColumns(remainder)
+
+
 def _compare(entries: DataFrame, blocks: DataFrame, max_distance: int) -> DataFrame:
     members = entries.join(blocks, "block", "left_semi")
     wanted, known = (

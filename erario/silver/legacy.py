@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from erario.functions.columns import present
 from erario.functions.measures import as_total, total
 from erario.functions.parsing import parse_amount, parse_month
-from erario.operators.similarity import near_pairs
+from erario.operators.similarity import nearest_candidates
 from erario.schemas import (
     AMOUNT_TYPE,
     BODY,
@@ -80,7 +80,7 @@ def match_names(legacy: DataFrame, silver: DataFrame, max_distance: int = 3) ->
     wanted = unknown.select(*_NAMES, *lowered)
     known = stored.groupBy(*lowered).agg(F.min(LEGACY_BODY).alias("matched_name"))
     nearest = (
-        near_pairs(wanted, known, max_distance)
+        nearest_candidates(wanted, known, max_distance)
         .join(known.withColumnRenamed("text", "known"), ["scope", "known"])
         .groupBy("scope", F.col("wanted").alias("text"))
         .agg(F.min(F.struct("distance", "matched_name")).alias("nearest"))

@@ -49,7 +49,7 @@ def test_components_of_a_chain_a_star_and_a_ring(spark):
     assert sorted(map(sorted, members.values())) == [list(chain), list(star), list(ring)]
 
 
-@pytest.mark.parametrize(("max_distance", "comparisons_per_text"), [(0, 50), (1, 2), (3, 50), (3, 12)])
+@pytest.mark.parametrize(("max_distance", "comparisons_per_text"), [(0, 50), (1, 2), (3, 50), (3, 12), (3, 2)])
 def test_near_pairs_miss_nothing(spark, max_distance, comparisons_per_text):
     random = Random(max_distance)
 
@@ -62,3 +62,19 @@ def test_near_pairs_miss_nothing(spark, max_distance, comparisons_per_text):
     frames = (small_frame(spark, side, "scope string, text string") for side in (wanted, known))
     found = near_pairs(*frames, max_distance, comparisons_per_text)
     assert_same_rows(found, [pair for pair in pairs if pair[-1] <= max_distance])
+
+
+def test_near_pairs_of_numbered_names_with_typing_errors_anywhere(spark):
+    random = Random(0)
+
+    def mistyped(name: str) -> str:
+        for _ in range(random.randrange(5)):
+            place = random.randrange(len(name))
+            name = name[:place] + random.choice(["", "a", "d", " ", "1"]) + name[place + random.randrange(2) :]
+        return name
+
+    known = [pattern.format(n) for n in range(90, 130) for pattern in ("unidade da saúde {}", "{}ª vara de dados")]
+    wanted = sorted({mistyped(random.choice(known)) for _ in range(150)})
+    pairs = (("x", a, b, edit_distance(a, b)) for a, b in product(wanted, known))
+    frames = (small_frame(spark, [("x", t) for t in side], "scope string, text string") for side in (wanted, known))
+    assert_same_rows(near_pairs(*frames, 3, comparisons_per_text=2), [pair for pair in pairs if pair[-1] <= 3])
