@@ -67,9 +67,9 @@ def _entries(texts: DataFrame, side: str, known_length: Column) -> DataFrame:
     """
     return (
         texts.select("scope", "text")
-        # Each text becomes dozens of entries, so the partitions must not be merged by their present size.
-        .repartition(texts.sparkSession.sparkContext.defaultParallelism, "scope", "text")
         .distinct()
+        # Each text becomes dozens of entries, so the partitions must not be merged by their present size.
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism)
         .select("*", known_length.alias("length"))
         .withColumns({"side": F.lit(side), "rest": F.col("text"), "block": F.xxhash64("scope", "length")})
     )
