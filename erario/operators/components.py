@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.session import materialize
+from erario.session import materialize, materialize_with_size
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _simplified(links: DataFrame) -> DataFrame:
     proper = links.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize_with_size(ordered.distinct())
 
 
 def _best_neighbours(links: DataFrame, seed: int) -> DataFrame:

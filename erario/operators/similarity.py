@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.lookup import join_lookup
-from erario.session import materialize
+from erario.session import materialize, materialize_with_size
 
 COMPARISONS_PER_TEXT = 50
 
@@ -125,7 +125,7 @@ def _past_common_prefix(entries: DataFrame, blocks: DataFrame) -> DataFrame:
     by_block = join_lookup(known, blocks, ["block"]).groupBy("block")
     ends = by_block.agg(F.min("rest").alias("low"), F.max("rest").alias("high"))
     shared = F.filter(F.sequence(F.lit(0), F.length("low")), lambda size: F.left("low", size) == F.left("high", size))
-    prefixes = materialize(ends.select("block", F.left("low", F.array_max(shared)).alias("prefix")))
+    prefixes = materialize_with_size(ends.select("block", F.left("low", F.array_max(shared)).alias("prefix")))
     size, skip, edits = F.length("prefix"), F.col("skip"), F.col("edits")
 
     def cost(skipped: Column) -> Column:

@@ -69,6 +69,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_size(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size Spark knows.
+
+    A checkpoint keeps the estimated size of its plan. In a loop of joins those estimates multiply,
+    until computing with their digits takes longer than the job.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions use them; lost blocks are recomputed from lineage."""

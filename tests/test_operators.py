@@ -49,6 +49,11 @@ def test_components_of_a_chain_a_star_and_a_ring(spark):
     assert sorted(map(sorted, members.values())) == [list(chain), list(star), list(ring)]
 
 
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
+    labels = connected_components(spark.range(50_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert [size for _, size in labels.groupBy("component").count().collect()] == [50_001]
+
+
 @pytest.mark.parametrize(("max_distance", "comparisons_per_text"), [(0, 50), (1, 2), (3, 50), (3, 12), (3, 2)])
 def test_near_pairs_miss_nothing(spark, max_distance, comparisons_per_text):
     random = Random(max_distance)
