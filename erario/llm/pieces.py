@@ -9,7 +9,7 @@ import regex
 
 from erario.llm.batches import Ragged, ranges
 
-# The split pattern that the byte-level vocabularies were trained with, and the endings that it takes after an apostrophe.
+# The split pattern that the byte-level vocabularies were trained with, and its endings after an apostrophe.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
@@ -29,8 +29,10 @@ def piece_offsets(texts: Ragged) -> np.ndarray:
 
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = (kinds[1:] != kinds[:-1]) & (data[:-1] != ord(" "))
-    starts[:-2] |= blank[:-1] & ~blank[1:] & ~opens_text[1 : len(data)]
-    starts[bounds] = True
+    last_blanks = np.flatnonzero(blank[:-1] & ~blank[1:] & ~opens_text[1 : len(data)])
+    while (inside_character := data[last_blanks] & 0xC0 == 0x80).any():
+        last_blanks -= inside_character
+    starts[last_blanks] = starts[bounds] = True
 
     apostrophes = np.flatnonzero(data == ord("'"))
     apostrophes = apostrophes[starts[apostrophes]]
