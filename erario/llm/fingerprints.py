@@ -41,8 +41,7 @@ class FingerprintScheme:
         Texts with the same shingles have the same fingerprint. A text shorter than a shingle is one shingle,
         so null, empty and blank texts are alike, and unlike any other.
         """
-        packed = in_slices(partial(_packed, self), F.coalesce(as_column(text), F.lit("")), "binary")
-        return F.lower(F.hex(packed))
+        return in_slices(partial(_fingerprints, self), F.coalesce(as_column(text), F.lit("")), "string")
 
     def likeness(self, first: Column | str, second: Column | str) -> Column:
         """The Jaccard similarity, 0 to 1, estimated from two fingerprints; null if either is.
@@ -74,7 +73,7 @@ def _word(fingerprint: Column, start: Column) -> Column:
     return F.conv(F.substring(fingerprint, start, _DIGITS_PER_WORD), 16, 10).cast("long")
 
 
-def _packed(scheme: FingerprintScheme, texts: pa.Array) -> pa.Array:
+def _fingerprints(scheme: FingerprintScheme, texts: pa.Array) -> pa.Array:
     shingles = shingle_hashes(texts, scheme.shingle_words)
     bins = ((shingles.values >> 32) * scheme.bins >> 32).astype(np.int64)
     minima = np.full(shingles.row_count * scheme.bins, _EMPTY, np.uint64)
@@ -82,7 +81,8 @@ def _packed(scheme: FingerprintScheme, texts: pa.Array) -> pa.Array:
     # Hashed with their bin, the borrowers of one value agree with another text by chance independently.
     values = mix(_densified(minima.reshape(-1, scheme.bins)) + np.arange(scheme.bins, dtype=np.uint64))
     low_bits = np.unpackbits(values.astype(np.uint8)[:, :, None], axis=2)[:, :, -scheme.bits :]
-    return matrix_as_binary(np.packbits(low_bits.reshape(len(texts), -1), axis=1))
+    digits = np.frombuffer(np.packbits(low_bits).tobytes().hex().encode(), np.uint8)
+    return matrix_as_binary(digits.reshape(len(texts), -1)).view(pa.string())
 
 
 def _densified(minima: np.ndarray) -> np.ndarray:
