@@ -35,8 +35,9 @@ def assign_shards(docs: DataFrame, shards: int, size: Column, group: Column, pro
     A shard is empty only if there are fewer groups than shards. A null ``size``, or one below 1, counts as 1.
     Rows of a group are numbered in parallel, so a group may be of any size. A fetch takes about ``probes`` groups.
     """
-    row = F.struct(*(docs[name] for name in docs.drop("shard", "slot").columns))
-    sized = docs.select(row.alias("row"), F.xxhash64(group).alias("group"), F.greatest(size, F.lit(1)).alias("size"))
+    sized = docs.drop("shard", "slot").select(
+        F.struct("*").alias("row"), F.xxhash64(group).alias("group"), F.greatest(size, F.lit(1)).alias("size")
+    )
     # Stored, the rows are read once although a range shuffle samples them, and repeated ones keep distinct numbers.
     stored = materialize_with_size(
         sized.withColumns({"order": F.xxhash64("row.doc_id"), "tie": F.monotonically_increasing_id()})
