@@ -147,11 +147,12 @@ def _covers(rule: Rule, statistics: Callable[[str], Column] = F.col) -> Column:
 
 
 def _bin_edges(examples: DataFrame, quantiles: int) -> dict[str, list[float]]:
-    """Quantiles of each class, extremes included, so that a gap between the classes always lies between two bins."""
+    """Quantiles of each class and the midpoints between them, so that no bin holds both sides of a wide gap."""
     shares = [step / quantiles for step in range(quantiles + 1)]
     per_class = examples.groupBy("bad").agg(*(F.percentile_approx(name, shares, 1000).alias(name) for name in RATIOS))
     rows = per_class.collect()
-    return {name: sorted({edge for row in rows for edge in row[name]}) for name in RATIOS}
+    found = {name: sorted({edge for row in rows for edge in row[name]}) for name in RATIOS}
+    return {name: edges + [(low + high) / 2 for low, high in pairwise(edges)] for name, edges in found.items()}
 
 
 def _grow(examples: DataFrame, edges: dict[str, list[float]], settings: CoveringSettings) -> Rule:
