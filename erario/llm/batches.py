@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from erario.session import share_library
+
 # Working arrays are some twenty times the size of their text, so a task takes its batch in slices of this size.
 SLICE_BYTES = 1 << 20
 
@@ -99,7 +99,7 @@ def in_slices(
             for start, stop in spans(offsets_of(lengths.to_numpy()), size):
                 yield transform(batch[start:stop])
 
-    _share_library(SparkSession.active())
+    share_library(SparkSession.active())
     return F.arrow_udf(apply, result_type)(column)
 
 
@@ -108,7 +108,7 @@ def map_batches(
     transform: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
-    _share_library(rows.sparkSession)
+    share_library(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 
@@ -123,11 +123,3 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         unfinished.append(batch[last_start:])
     if unfinished:
         yield pa.concat_batches(unfinished)
-
-
-def _share_library(spark: SparkSession) -> None:
-    """Let a local session's Python workers import this package from where it lies. A cluster gets it by --py-files."""
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        paths = [*context.environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-        context.environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))

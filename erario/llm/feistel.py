@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.llm.columns import let
+from erario.functions.columns import let
 
 ROUNDS = 10
 

@@ -12,7 +12,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.columns import let, unused_name, with_computed
+from erario.functions.columns import let
+from erario.llm.columns import unused_name, with_computed
 from erario.llm.feistel import Feistel
 from erario.llm.pii_formats import KINDS, Kind
 

@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.llm.columns import array_sum, let
+from erario.functions.columns import let
+from erario.llm.columns import array_sum
 
 # A keyed permutation, from digits and their radices to other digits.
 Permute = Callable[[Column, Column], Column]
@@ -17,6 +18,16 @@ Permute = Callable[[Column, Column], Column]
 # The years 1900 to 2099 have 17 times 4297 days, so two digits in these radices number them exactly.
 _FIRST_DAY, _LAST_DAY, _DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
 
+# The first two digits and the lengths of each payment network's numbers.
+_CARD_NETWORKS = {
+    "Visa": r"4(?:\d{12}|\d{15}|\d{18})",
+    "Mastercard": r"(?:5[1-5]|2[2-7])\d{14}",
+    "American Express": r"3[47]\d{13}",
+    "Diners Club": r"3[0689]\d{12}",
+    "JCB": r"35\d{14,17}",
+    "Discover, Elo, Maestro and UnionPay": r"(?:5[06-8]|6[02-57])\d{14,17}",
+}
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -77,10 +88,11 @@ def _luhn_digit(payload: Column) -> Column:
 
 
 def _card(value: Column, permute: Permute) -> Column:
-    """The first digit, which tells the network, stays. The check digit is computed anew."""
+    """A number needs a network's prefix and length, and its Luhn digit. The prefix stays; that digit is made anew."""
     digits = _digits(value)
-    payload = F.concat(F.slice(digits, 1, 1), _decimal(F.slice(digits, 2, F.size(digits) - 2), permute))
-    valid = _luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == F.element_at(digits, -1)
+    payload = F.concat(F.slice(digits, 1, 2), _decimal(F.slice(digits, 3, F.size(digits) - 3), permute))
+    checked = _luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == F.element_at(digits, -1)
+    valid = F.regexp_replace(value, r"\D", "").rlike(f"^(?:{'|'.join(_CARD_NETWORKS.values())})$") & checked
     return F.when(valid, _in_layout(value, let(payload, lambda new: F.array_append(new, _luhn_digit(new)))))
 
 

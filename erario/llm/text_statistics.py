@@ -10,7 +10,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.llm.columns import array_sum, let
+from erario.functions.columns import let
+from erario.llm.columns import array_sum
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
