@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from erario import schemas
 
+# By default a file stream ignores what is stamped a week before its newest file, such as a backfill.
+_ANY_AGE = "3650000d"
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -19,8 +22,8 @@ class InputTable:
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up each of its files once."""
-        reader = spark.readStream.schema(self.schema)
+        """The table as a stream that picks up each of its files once, however old its time stamp."""
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", _ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern; the braces make a single file acceptable too.

@@ -1,12 +1,11 @@
 """Watch the loads themselves: how readable each day's rows are, and how regularly each ministry delivers.
 
-Both are streaming aggregations per load day. Their state does not grow with the number of rows,
-so they need no watermark.
+Neither needs a watermark. The first keeps one row of state per day, and the second has its stored table as its state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
@@ -18,10 +17,12 @@ from erario.functions.times import seconds_between
 from erario.quality.freshness import ERROR_AFTER_SECONDS, WARN_AFTER_SECONDS
 from erario.schemas import AMOUNTS, CODE, MINISTRY, MINISTRY_TEXT, MONTH_TEXT, RAW_LOADED_AT, TOTAL_TYPE, struct_of
 from erario.silver.clean import has_key
-from erario.sources.table import StoredTable
-from erario.streaming.batches import batch_writer
+from erario.sources.table import Partitioning, StoredTable
+from erario.streaming.batches import batch_writer, fold_batch
 from erario.warehouse import Warehouse
 
+MINISTRY_BUCKETS = 16
+
 LOAD_QUALITY = struct_of(
     {
         "load_day": DateType(),
@@ -46,7 +47,10 @@ def load_quality(warehouse: Warehouse) -> StoredTable:
 
 
 def delivery_stretches(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("delivery_stretches", DELIVERY_STRETCHES)
+    def bucket(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(MINISTRY_BUCKETS))
+
+    return warehouse.table("delivery_stretches", DELIVERY_STRETCHES, Partitioning(MINISTRY, bucket))
 
 
 def watch_load_quality(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
@@ -71,8 +75,17 @@ def watch_delivery_stretches(warehouse: Warehouse, raw: DataFrame) -> DataStream
     """Keep ``delivery_stretches`` current: each ministry's runs of loads at most 25 hours apart, and the silences.
 
     Two loads of one day always belong to the same stretch, so a day's first and last load stand for all of it.
+    A batch's days are joined up with the stored stretches, in just the buckets of the ministries that it names.
     """
-    days = (
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fold_batch(delivery_stretches(warehouse), _stretches(_load_days(batch)), batch_id, _stretches)
+
+    return batch_writer(warehouse, "delivery_stretches", raw, apply)
+
+
+def _load_days(raw: DataFrame) -> DataFrame:
+    return (
         raw.where(present(MINISTRY_TEXT))
         .groupBy(F.trim(MINISTRY_TEXT).alias(MINISTRY), F.col(RAW_LOADED_AT).cast("date").alias("load_day"))
         .agg(
@@ -81,17 +94,15 @@ def watch_delivery_stretches(warehouse: Warehouse, raw: DataFrame) -> DataStream
             F.count("*").alias("n_rows"),
         )
     )
-    table = delivery_stretches(warehouse)
-    writer = batch_writer(warehouse, "delivery_stretches", days, lambda so_far, _: table.replace(_stretches(so_far)))
-    return writer.outputMode("complete")
 
 
-def _stretches(days: DataFrame) -> DataFrame:
+def _stretches(periods: DataFrame) -> DataFrame:
+    """Join up periods without a long silence inside, which may overlap, wherever none lies between them either."""
     in_order = Window.partitionBy(MINISTRY).orderBy("first_load")
     after_silence = F.col("first_load") - F.col("load_before") > F.make_dt_interval(secs=F.lit(WARN_AFTER_SECONDS))
     silence = F.col("silence_seconds")
     return (
-        days.withColumn("load_before", F.lag("last_load").over(in_order))
+        periods.withColumn("load_before", F.max("last_load").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("stretch", F.count_if(after_silence).over(in_order))
         .groupBy(MINISTRY, "stretch")
         .agg(

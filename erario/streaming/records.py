@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from erario.schemas import BRONZE_JSON, RECORD_ID
-from erario.sources.table import StoredTable
+from erario.session import cached
+from erario.sources.table import Snapshot, StoredTable
 from erario.streaming.batches import LAST_BATCH, batch_writer, is_applied
 from erario.warehouse import BY_LOAD, LOAD_NO, Warehouse
 
 LANDED_RECORDS = StructType([*BRONZE_JSON, StructField(LOAD_NO, LongType())])
 
+# So many folders of one level are compacted into one of the next.
+FAN_IN = 8
+
 
 def landed_records(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("landed_records", LANDED_RECORDS, BY_LOAD)
@@ -24,17 +30,41 @@ def land_records(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
 
     A copy may come at any time, so no id can ever be forgotten. The ids are looked up in the table
     itself rather than kept a second time in a state store.
+    A batch reads only the folders whose range of ids overlaps its own. Folders are compacted like the digits of
+    a counter, so their number grows with the logarithm of the number of batches.
     """
-    table = landed_records(warehouse)
+    return batch_writer(warehouse, "records", records, partial(land_batch, landed_records(warehouse)))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        before = table.snapshot()
-        if is_applied(batch_id, before):
-            return
-        arrived = batch.distinct()
+
+def land_batch(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
+    before = table.snapshot()
+    if is_applied(batch_id, before):
+        return
+    slot, absorbed = _slot_of(batch_id + 1, before)
+    with cached(batch.distinct()) as arrived:
+        low, high = arrived.agg(F.min(RECORD_ID), F.max(RECORD_ID)).first()
         # Unlike a direct anti join, this lets Spark broadcast a small batch instead of shuffling every stored id.
-        copies = table.read(at=before).join(arrived, RECORD_ID, "left_semi")
-        new = arrived.join(copies, RECORD_ID, "left_anti").withColumn(LOAD_NO, F.lit(batch_id))
-        table.replace(new, [str(batch_id)], after=before, marks={LAST_BATCH: batch_id})
+        copies = records_between(table, before, low, high).join(arrived, RECORD_ID, "left_semi")
+        rows = arrived.join(copies, RECORD_ID, "left_anti").unionByName(table.read(absorbed, before).drop(LOAD_NO))
+        ids = [end for end in (low, high) if end is not None] + [end for s in absorbed for end in _id_range(before, s)]
+        marks = {LAST_BATCH: batch_id, f"low_{slot}": min(ids, default=0), f"high_{slot}": max(ids, default=0)}
+        table.replace(rows.withColumn(LOAD_NO, F.lit(slot)), [*absorbed, str(slot)], after=before, marks=marks)
+
+
+def records_between(table: StoredTable, at: Snapshot, low: int | None, high: int | None) -> DataFrame:
+    """The landed records with ids from ``low`` to ``high``; none if there is no such range."""
+    ranges = {} if low is None else {slot: _id_range(at, slot) for slot in at.folders}
+    overlapping = [slot for slot, (least, greatest) in ranges.items() if least <= high and low <= greatest]
+    return table.read(overlapping, at).where(F.col(RECORD_ID).between(low, high))
+
+
+def _id_range(snapshot: Snapshot, slot: str) -> tuple[int, int]:
+    return snapshot.marks[f"low_{slot}"], snapshot.marks[f"high_{slot}"]
+
 
-    return batch_writer(warehouse, "records", records, apply)
+def _slot_of(batches: int, snapshot: Snapshot) -> tuple[int, list[str]]:
+    """The partition for the lowest non-zero digit of the count of batches, and those of the digits that carry into it."""
+    level = 0
+    while batches % FAN_IN == 0:
+        batches, level = batches // FAN_IN, level + 1
+    return level * FAN_IN + batches % FAN_IN, [slot for slot in snapshot.folders if int(slot) < level * FAN_IN]

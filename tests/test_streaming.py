@@ -1,10 +1,13 @@
 """Streams that are cut into batches, stopped and replayed must end where one pass over everything ends."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
 
-from erario.schemas import MINISTRY, SOURCE_FILE, STATEMENT
+from erario.schemas import BRONZE_JSON, MINISTRY, SOURCE_FILE, STATEMENT
+from erario.session import small_frame
 from erario.sources import inputs
 from erario.sources.table import Snapshot
 from erario.streaming import alerts, crosscheck, monitors, records, statements
@@ -12,7 +15,7 @@ from erario.streaming.batches import LAST_BATCH, is_applied, run_available
 from erario.warehouse import LOAD_NO, Warehouse
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.odd_tables import odd_records, write_table
-from tests.support.rows import raw_row
+from tests.support.rows import EARLIER, raw_row
 
 
 def keep_totals(warehouse, raw):
@@ -100,3 +103,32 @@ def test_a_body_takes_its_total_along_to_another_ministry(warehouse, arrive):
         arrive(keep_totals, raw_row(row_id, ministry=ministry, paid="7"))
         totals = statements.live_totals(warehouse).read().select(MINISTRY, "total_pago")
         assert_same_rows(totals, [(ministry, 7)] if ministry else [])
+
+
+def test_a_file_stamped_a_month_back_is_still_read(spark, warehouse, arrive, tmp_path):
+    arrive(statements.keep_statements, raw_row(1, "on time"))
+    write_table(tmp_path, inputs.BRONZE, [raw_row(2, "late")], "late")
+    (late,) = tmp_path.glob("*.parquet/late*")
+    os.utime(late, (0, time.time() - 30 * 86400))
+    run_available(statements.keep_statements(warehouse, inputs.BRONZE.stream(spark, str(tmp_path))))
+    assert statements.live_statements(warehouse).read().count() == 2
+
+
+def test_a_batch_leaves_the_stretches_of_other_ministries_alone(warehouse, arrive):
+    arrive(monitors.watch_delivery_stretches, raw_row(1, ministry="Saúde"))
+    (first,) = monitors.delivery_stretches(warehouse).locations()
+    arrive(monitors.watch_delivery_stretches, raw_row(2, ministry="Defesa"))
+    assert first in monitors.delivery_stretches(warehouse).locations()
+
+
+def test_landed_records_are_compacted_and_only_overlapping_folders_are_read(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(records, "FAN_IN", 2)
+    table = records.landed_records(warehouse)
+    for batch_id in range(7):
+        ids = [10 * batch_id, 10 * batch_id + 1, *([0, 21] if batch_id == 3 else [])]
+        records.land_batch(table, small_frame(spark, [(n, "{}", EARLIER) for n in ids], BRONZE_JSON), batch_id)
+    assert sorted(row[0] for row in table.read().collect()) == [10 * n + last for n in range(7) for last in (0, 1)]
+    assert len(table.locations()) == 3
+    files = records.records_between(table, table.snapshot(), 41, 50).inputFiles()
+    assert len({Path(file).parent for file in files}) == 1
+    assert records.records_between(table, table.snapshot(), 70, 80).inputFiles() == []
