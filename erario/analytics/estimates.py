@@ -1,4 +1,4 @@
-"""Quick figures for dashboards, from summaries of bounded size that tasks build and then merge."""
+"""Quick figures for dashboards that never bring a whole group into one task."""
 
 from __future__ import annotations
 
@@ -8,17 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.columns import present
-from erario.operators.ranking import with_rank
-from erario.schemas import AMOUNT_TYPE, CODE, MINISTRY, MONTH, PAID
-from erario.session import materialize
+from erario.operators.lookup import join_lookup
+from erario.operators.ranking import with_running_totals
+from erario.schemas import CODE, MINISTRY, MONTH, PAID
 
 # 2^14 registers give a standard error of 0.8 percent.
 LOG_REGISTERS = 14
-# A quantile's place is off by at most one thousandth of its group.
-QUANTILE_ACCURACY = 1_000
 QUANTILES = {"p50": Decimal("0.5"), "p90": Decimal("0.9"), "p99": Decimal("0.99")}
 
-_EXACT_AS_DOUBLE = 1e13
 _GROUP = [MINISTRY, "ano"]
 
 
@@ -42,29 +39,17 @@ def distinct_bodies(silver: DataFrame) -> DataFrame:
 
 
 def payment_quantiles(silver: DataFrame) -> DataFrame:
-    """The approximate ``QUANTILES`` of the payments of each ministry and year; each is one of the group's own values.
+    """The ``QUANTILES`` of the payments of each ministry and year; each is one of the group's own values.
 
-    Spark's summary holds doubles, which keep the cents of amounts below ten trillion. A group with a
-    larger quantile is ranked exactly instead.
+    Spark's quantile summary holds doubles, which lose the cents of large amounts. So equal payments are counted
+    together, and a running count in range slices gives the exact place of each.
     """
-    payments = _with_year(silver, PAID)
-    sizes = (F.count("*").alias("n_rows"), F.max(PAID).alias("max_pago"))
-    summary = F.percentile_approx(F.col(PAID).cast("double"), [float(q) for q in QUANTILES.values()], QUANTILE_ACCURACY)
-    groups = materialize(payments.groupBy(_GROUP).agg(*sizes, summary.alias("estimates")))
-    inexact = F.exists("estimates", lambda estimate: F.abs(estimate) >= _EXACT_AS_DOUBLE)
-    described = [*_GROUP, "n_rows", "max_pago"]
-    estimated = groups.where(~inexact).select(
-        *described, *(F.col("estimates")[n].cast(AMOUNT_TYPE).alias(name) for n, name in enumerate(QUANTILES))
-    )
-    if groups.where(inexact).isEmpty():
-        return estimated
-
-    ranked = with_rank(payments.join(groups.where(inexact).select(described), _GROUP), "place", {PAID: F.asc}, _GROUP)
-    exact = [
-        F.max(F.when(F.col("place") <= F.ceil(F.col("n_rows") * share), F.col(PAID))).alias(name)
-        for name, share in QUANTILES.items()
-    ]
-    return estimated.unionByName(ranked.groupBy(described).agg(*exact))
+    amounts = _with_year(silver, PAID).groupBy(*_GROUP, PAID).count()
+    placed = with_running_totals(amounts, {"through": F.col("count")}, dict.fromkeys([*_GROUP, PAID], F.asc))
+    groups = placed.groupBy(_GROUP).agg(F.sum("count").alias("n_rows"), F.max("through").alias("group_end"))
+    place = F.col("through") - F.col("group_end") + F.col("n_rows")
+    quantiles = (F.min(F.when(place >= F.col("n_rows") * q, F.col(PAID))).alias(name) for name, q in QUANTILES.items())
+    return join_lookup(placed, groups, _GROUP).groupBy(*_GROUP, "n_rows").agg(F.max(PAID).alias("max_pago"), *quantiles)
 
 
 def _with_year(silver: DataFrame, column: str) -> DataFrame:
