@@ -1,11 +1,12 @@
-"""Find texts within an edit distance of each other, without comparing every text with every other.
+"""Find the nearest known text by edit distance, without comparing every text with every other.
 
 If a known text is cut into ``k + 1`` segments, any text within ``k`` edits of it holds one of them
 unchanged and close to its place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So only texts that
 share a segment, a *block*, are compared. Names are full of common phrases, which make some blocks
 crowded. Two texts that are near each other stay so when the shared segment is taken out of both, so
 a crowded block drops whatever else its known texts start with and is cut again on what remains,
-until every block is cheap. No pair is ever skipped.
+until it is cheap or too little remains to cut. Its known texts then differ in a few characters only,
+and the first by name answers for all that match a wanted text in the same ones. The result is exact.
 """
 
 from __future__ import annotations
@@ -21,29 +22,36 @@ from erario.session import materialize, materialize_with_size
 COMPARISONS_PER_TEXT = 50
 
 _SIDES = ("wanted", "known")
+_CHEAP, _CROWDED, _ALIKE = "cheap", "crowded", "alike"
 
 
-def nearest_candidates(wanted: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
-    """Enough of the ``near_pairs`` to hold all the nearest known texts of each wanted one.
+def nearest(
+    wanted: DataFrame, known: DataFrame, max_distance: int, comparisons_per_text: int = COMPARISONS_PER_TEXT
+) -> DataFrame:
+    """Rows (scope, text, distance, name) for the wanted texts that have a known one within ``max_distance`` edits.
 
-    Among numbered names, thousands can lie within three edits of a text. So a text is searched that
-    far only if nothing lies within one edit of it.
+    Both inputs have the non-null columns ``scope`` and ``text``, and each known text a ``name``; the smallest wins
+    a tie. ``comparisons_per_text`` tells when a block counts as crowded; it changes the cost, never the result.
+    A search costs much more with each further edit, so it goes beyond one only where that finds nothing.
     """
-    close = materialize(near_pairs(wanted, known, min(1, max_distance)))
+    wanted = wanted.select("scope", "text", F.lit(None).cast("string").alias("name"))
+    close = materialize_with_size(_search(wanted, known, min(1, max_distance), comparisons_per_text))
     if max_distance <= 1:
         return close
-    unmatched = wanted.join(close.withColumnRenamed("wanted", "text"), ["scope", "text"], "left_anti")
-    return close.union(near_pairs(unmatched, known, max_distance))
+    unmatched = wanted.join(close, ["scope", "text"], "left_anti")
+    return close.union(_search(unmatched, known, max_distance, comparisons_per_text))
 
 
-def near_pairs(
-    wanted: DataFrame, known: DataFrame, max_distance: int, comparisons_per_text: int = COMPARISONS_PER_TEXT
-) -> DataFrame:
-    """Rows (scope, wanted, known, distance) for the texts of one scope at most ``max_distance`` edits apart.
+def _search(wanted: DataFrame, known: DataFrame, max_distance: int, comparisons_per_text: int) -> DataFrame:
+    """Reduce the candidates to the best one right where they are compared, so that no pair is shuffled."""
+    distance = F.levenshtein("text", "known", max_distance)
+    measured = candidates(wanted, known, max_distance, comparisons_per_text).withColumn("distance", distance)
+    best = F.min(F.struct("distance", "name")).alias("best")
+    return measured.where(F.col("distance") >= 0).groupBy("scope", "text").agg(best).select("scope", "text", "best.*")
 
-    Both inputs have the non-null columns ``scope`` and ``text``. ``comparisons_per_text`` tells when
-    a block counts as crowded; it changes the cost, never the result.
-    """
+
+def candidates(wanted: DataFrame, known: DataFrame, max_distance: int, comparisons_per_text: int) -> DataFrame:
+    """Rows (scope, text, known, name) that include each wanted text's nearest; a bounded number for each."""
     lengths = F.sequence(F.greatest(F.length("text") - max_distance, F.lit(0)), F.length("text") + max_distance)
     entries = _entries(wanted, "wanted", F.explode(lengths)).unionByName(_entries(known, "known", F.length("text")))
     entries = entries.withColumn("edits", F.lit(max_distance))
@@ -52,11 +60,17 @@ def near_pairs(
     while True:
         entries = materialize(_cut(entries))
         blocks = materialize(_shared_blocks(entries, comparisons_per_text))
-        cheap, crowded = (blocks.where(F.col("crowded") == flag).select("block") for flag in (False, True))
-        found.append(_compare(entries, cheap, max_distance))
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, found).distinct()
-        entries = _past_common_prefix(entries, crowded)
+        kinds = {kind: blocks.where(F.col("kind") == kind).select("block") for kind in _kinds_of(blocks)}
+        found.append(_all_pairs(join_lookup(entries, blocks.where(F.col("kind") == _CHEAP), ["block"])))
+        if _ALIKE in kinds:
+            found.append(_first_per_pattern(join_lookup(entries, kinds[_ALIKE], ["block"])))
+        if _CROWDED not in kinds:
+            return reduce(DataFrame.unionByName, found)
+        entries = _past_common_prefix(entries, kinds[_CROWDED])
+
+
+def _kinds_of(blocks: DataFrame) -> list[str]:
+    return [kind for (kind,) in blocks.select("kind").distinct().collect()]
 
 
 def _entries(texts: DataFrame, side: str, known_length: Column) -> DataFrame:
@@ -66,7 +80,7 @@ def _entries(texts: DataFrame, side: str, known_length: Column) -> DataFrame:
     ``edits``, which the caller adds, by how much the rests of a pair may still differ.
     """
     return (
-        texts.select("scope", "text")
+        texts.select("scope", "text", "name")
         .distinct()
         # Each text becomes dozens of entries, so the partitions must not be merged by their present size.
         .repartition(texts.sparkSession.sparkContext.defaultParallelism)
@@ -96,6 +110,7 @@ def _cut(entries: DataFrame) -> DataFrame:
     return placed.select(
         "scope",
         "text",
+        "name",
         "side",
         "edits",
         F.xxhash64("block", "edits", "part", segment).alias("block"),
@@ -111,8 +126,8 @@ def _shared_blocks(entries: DataFrame, comparisons_per_text: int) -> DataFrame:
         F.max(F.col("length") > F.col("edits")).alias("can_be_cut"),
     )
     smaller_side = F.least(*_SIDES)
-    crowded = (smaller_side > comparisons_per_text) & F.col("can_be_cut")
-    return sizes.where(smaller_side > 0).select("block", crowded.alias("crowded"))
+    kind = F.when(smaller_side <= comparisons_per_text, _CHEAP).when(F.col("can_be_cut"), _CROWDED).otherwise(_ALIKE)
+    return sizes.where(smaller_side > 0).select("block", kind.alias("kind"))
 
 
 def _past_common_prefix(entries: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -127,16 +142,11 @@ def _past_common_prefix(entries: DataFrame, blocks: DataFrame) -> DataFrame:
     shared = F.filter(F.sequence(F.lit(0), F.length("low")), lambda size: F.left("low", size) == F.left("high", size))
     prefixes = materialize_with_size(ends.select("block", F.left("low", F.array_max(shared)).alias("prefix")))
     size, skip, edits = F.length("prefix"), F.col("skip"), F.col("edits")
-
-    def cost(skipped: Column) -> Column:
-        return F.levenshtein(F.left("rest", skipped), "prefix")
-
-    # A place to leave the prefix is worth trying only if neither of its neighbours is cheaper.
     wanted = (
         join_lookup(wanted, prefixes, ["block"])
         .withColumn("skip", F.explode(F.sequence(size - edits, size + edits)))
-        .where(skip.between(0, F.length("rest")) & (cost(skip) <= F.least(edits, cost(skip - 1), cost(skip + 1))))
-        .withColumn("edits", edits - cost(skip))
+        .withColumn("edits", edits - F.levenshtein(F.left("rest", skip), "prefix"))
+        .where(skip.between(0, F.length("rest")) & (edits >= 0))
     )
     known = (
         join_lookup(known, prefixes, ["block"])
@@ -147,10 +157,36 @@ def _past_common_prefix(entries: DataFrame, blocks: DataFrame) -> DataFrame:
     return wanted.unionByName(known).withColumns(remainder)
 
 
-def _compare(entries: DataFrame, blocks: DataFrame, max_distance: int) -> DataFrame:
-    members = entries.join(blocks, "block", "left_semi")
-    wanted, known = (
-        members.where(F.col("side") == side).select("block", "scope", F.col("text").alias(side)) for side in _SIDES
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """One side of a cheap block has few texts. Adaptive execution splits the other if it is large."""
+    wanted = members.where(F.col("side") == "wanted").select("block", "scope", "text")
+    known = members.where(F.col("side") == "known").select("block", "scope", F.col("text").alias("known"), "name")
+    return wanted.join(known, ["block", "scope"]).drop("block")
+
+
+def _first_per_pattern(members: DataFrame) -> DataFrame:
+    """Pair each wanted text with the first known text of each pattern: some places of a rest, and what stands there.
+
+    The edits that lead to the nearest known text leave such a pattern of it untouched. They lead just as well
+    to every text of the block with that pattern, so the first of those by name is the answer.
+    """
+
+    def choices(size: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.pow(F.lit(2), size).cast("int") - 1))
+
+    def chosen_by(mask: str) -> Column:
+        characters = F.regexp_extract_all("rest", F.lit("(?s)."), 0)
+        return F.array_join(F.filter(characters, lambda _, place: F.bit_get(mask, place) == 1), "")
+
+    pattern = ["block", "scope", "places", "characters"]
+    placed = members.withColumn("places", choices(F.col("length")))
+    known = placed.where(F.col("side") == "known").withColumn("characters", chosen_by("places"))
+    firsts = known.groupBy(pattern).agg(F.min_by("text", "name").alias("known"), F.min("name").alias("name"))
+    matches = F.bit_count("places")
+    wanted = (
+        placed.where((F.col("side") == "wanted") & (F.length("rest") - matches <= F.col("edits")))
+        .withColumn("kept", choices(F.length("rest")))
+        .where(F.bit_count("kept") == matches)
+        .select("block", "scope", "places", chosen_by("kept").alias("characters"), "text")
     )
-    distance = F.levenshtein("wanted", "known", max_distance).alias("distance")
-    return wanted.join(known, ["block", "scope"]).select("scope", *_SIDES, distance).where(F.col("distance") >= 0)
+    return join_lookup(wanted, firsts, pattern).select("scope", "text", "known", "name")

@@ -55,6 +55,9 @@ LEGACY_MONTH = "data_referencia"
 LEGACY_BODY = "orgao_vinculado"
 LEGACY_CARRIED = "valor_restos_pagar"
 LEGACY_AMOUNTS = (COMMITTED, VERIFIED, PAID, LEGACY_CARRIED)
+LEGACY_TOTALS = ("total_empenhado", "total_liquidado", "total_pago", "total_restos_pagar")
+LEGACY_LOADED_AT = "data_carga"
+LEGACY_UPDATED_AT = "data_atualizacao"
 
 # The total in the monthly aggregate that sums each amount.
 TOTAL_OF = {

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.columns import present
 from erario.functions.measures import as_total, total
 from erario.functions.parsing import parse_amount, parse_month
-from erario.operators.similarity import nearest_candidates
+from erario.operators.similarity import nearest
 from erario.schemas import (
     AMOUNT_TYPE,
     BODY,
@@ -22,12 +22,12 @@ from erario.schemas import (
     LEGACY_BODY,
     LEGACY_CARRIED,
     LEGACY_MONTH,
+    LEGACY_TOTALS,
     MINISTRY,
     MONTH,
     MONTH_TEXT,
     PAID,
     STATEMENT,
-    TOTAL_OF,
     VERIFIED,
 )
 from erario.session import materialize
@@ -35,12 +35,13 @@ from erario.session import materialize
 _NAMES = [MINISTRY, LEGACY_BODY]
 
 
-def clean_legacy(legacy: DataFrame) -> DataFrame:
+def clean_legacy(legacy: DataFrame, *carried: str) -> DataFrame:
     """The rows with a readable month, typed and under their own column names. Repeats are kept."""
     return legacy.select(
         parse_month(MONTH_TEXT).alias(LEGACY_MONTH),
         *(F.trim(name).alias(name) for name in _NAMES),
         *(parse_amount(amount).alias(amount) for amount in LEGACY_AMOUNTS),
+        *carried,
     ).where(F.col(LEGACY_MONTH).isNotNull())
 
 
@@ -51,11 +52,10 @@ def as_statements(typed_legacy: DataFrame) -> DataFrame:
     return renamed.withColumns(absent).select(*STATEMENT)
 
 
-def monthly_totals(typed_legacy: DataFrame) -> DataFrame:
-    """The older layout's own aggregate: its four amounts summed per month and ministry."""
-    names = {**TOTAL_OF, LEGACY_CARRIED: "total_restos_pagar"}
+def monthly_totals(typed_legacy: DataFrame, *extra: Column) -> DataFrame:
+    """The older layout's own aggregate: its four amounts summed per month and ministry, and any ``extra`` figures."""
     groups = typed_legacy.where(present(MINISTRY)).groupBy(LEGACY_MONTH, MINISTRY)
-    return groups.agg(*(total(amount).alias(names[amount]) for amount in LEGACY_AMOUNTS))
+    return groups.agg(*(total(amount).alias(name) for amount, name in zip(LEGACY_AMOUNTS, LEGACY_TOTALS)), *extra)
 
 
 def backfill_codes(legacy: DataFrame, silver: DataFrame) -> DataFrame:
@@ -78,14 +78,9 @@ def match_names(legacy: DataFrame, silver: DataFrame, max_distance: int = 3) ->
     unknown = materialize(_name_pairs(legacy).select(_NAMES).join(stored, _NAMES, "left_anti"))
     lowered = [F.col(MINISTRY).alias("scope"), F.lower(LEGACY_BODY).alias("text")]
     wanted = unknown.select(*_NAMES, *lowered)
-    known = stored.groupBy(*lowered).agg(F.min(LEGACY_BODY).alias("matched_name"))
-    nearest = (
-        nearest_candidates(wanted, known, max_distance)
-        .join(known.withColumnRenamed("text", "known"), ["scope", "known"])
-        .groupBy("scope", F.col("wanted").alias("text"))
-        .agg(F.min(F.struct("distance", "matched_name")).alias("nearest"))
-    )
-    return wanted.join(nearest, ["scope", "text"], "left").select(*_NAMES, "nearest.matched_name", "nearest.distance")
+    known = stored.groupBy(*lowered).agg(F.min(LEGACY_BODY).alias("name"))
+    matched = wanted.join(nearest(wanted, known, max_distance), ["scope", "text"], "left")
+    return matched.select(*_NAMES, F.col("name").alias("matched_name"), "distance")
 
 
 def yearly_history(legacy: DataFrame, silver: DataFrame, switch: date) -> DataFrame:

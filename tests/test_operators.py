@@ -1,4 +1,4 @@
-"""Ranking, running totals, components and near pairs, each against a version that looks at everything at once."""
+"""Ranking, running totals, components and nearest texts, each against a version that looks at everything at once."""
 
 from itertools import accumulate, pairwise, product
 from random import Random
@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from erario.operators.components import connected_components
 from erario.operators.ranking import with_rank, with_running_totals
-from erario.operators.similarity import near_pairs
+from erario.operators.similarity import candidates, nearest
 from erario.session import small_frame
 from tests.support.brute_force import edit_distance
 from tests.support.compare import assert_same_rows
 
+TEXTS = "scope string, text string"
+
 
 @pytest.mark.parametrize("within", [[], ["team"]])
 @pytest.mark.parametrize("direction", [F.asc, F.desc_nulls_last, F.desc_nulls_first])
@@ -54,22 +56,29 @@ def test_a_chain_that_takes_many_passes_is_one_component(spark):
     assert [size for _, size in labels.groupBy("component").count().collect()] == [50_001]
 
 
+def assert_nearest_as_by_brute_force(spark, wanted: list, known: list, max_distance: int, comparisons: int) -> None:
+    """Names are dealt at random, so that the winner of a tie has nothing to do with the order of the texts."""
+    named = [(*text, f"{number:04}") for text, number in zip(known, Random(1).sample(range(len(known)), len(known)))]
+    best = {}
+    for (scope, text), (known_scope, other, name) in product(wanted, named):
+        if scope == known_scope and (distance := edit_distance(text, other)) <= max_distance:
+            best[scope, text] = min(best.get((scope, text), (distance, name)), (distance, name))
+    sides = small_frame(spark, wanted, TEXTS), small_frame(spark, named, f"{TEXTS}, name string")
+    assert_same_rows(nearest(*sides, max_distance, comparisons), [(*key, *value) for key, value in best.items()])
+
+
 @pytest.mark.parametrize(("max_distance", "comparisons_per_text"), [(0, 50), (1, 2), (3, 50), (3, 12), (3, 2)])
-def test_near_pairs_miss_nothing(spark, max_distance, comparisons_per_text):
+def test_the_nearest_text_is_never_missed(spark, max_distance, comparisons_per_text):
     random = Random(max_distance)
 
     def texts() -> list[tuple[str, str]]:
         tails = ("".join(random.choices("abé😀", k=random.randrange(7))) for _ in range(90))
         return sorted({(random.choice("xxy"), random.choice(["", "fundo "]) + tail) for tail in tails})
 
-    wanted, known = texts(), texts()
-    pairs = ((scope, a, b, edit_distance(a, b)) for (scope, a), (other, b) in product(wanted, known) if scope == other)
-    frames = (small_frame(spark, side, "scope string, text string") for side in (wanted, known))
-    found = near_pairs(*frames, max_distance, comparisons_per_text)
-    assert_same_rows(found, [pair for pair in pairs if pair[-1] <= max_distance])
+    assert_nearest_as_by_brute_force(spark, texts(), texts(), max_distance, comparisons_per_text)
 
 
-def test_near_pairs_of_numbered_names_with_typing_errors_anywhere(spark):
+def test_nearest_of_numbered_names_with_typing_errors_anywhere(spark):
     random = Random(0)
 
     def mistyped(name: str) -> str:
@@ -80,6 +89,15 @@ def test_near_pairs_of_numbered_names_with_typing_errors_anywhere(spark):
 
     known = [pattern.format(n) for n in range(90, 130) for pattern in ("unidade da saúde {}", "{}ª vara de dados")]
     wanted = sorted({mistyped(random.choice(known)) for _ in range(150)})
-    pairs = (("x", a, b, edit_distance(a, b)) for a, b in product(wanted, known))
-    frames = (small_frame(spark, [("x", t) for t in side], "scope string, text string") for side in (wanted, known))
-    assert_same_rows(near_pairs(*frames, 3, comparisons_per_text=2), [pair for pair in pairs if pair[-1] <= 3])
+    assert_nearest_as_by_brute_force(spark, [("x", t) for t in wanted], [("x", t) for t in known], 3, comparisons=2)
+
+
+def test_names_that_are_all_near_each_other_take_linear_work(spark):
+    def sides(size: int) -> list:
+        tails = ["".join(letters) for letters in product("abcdefghijklmnop", repeat=3)][:size]
+        known = [("x", f"unidade {n:04}", f"Unidade {n:04}") for n in range(size)]
+        wanted = [("x", f"unidade 0{tail}", None) for tail in tails]
+        return [small_frame(spark, side, f"{TEXTS}, name string") for side in (wanted, known)]
+
+    assert candidates(*sides(2000), 3, 50).count() < 5 * candidates(*sides(500), 3, 50).count()
+    assert_same_rows(nearest(*sides(2000), 3).select("distance", "name"), [(3, "Unidade 0000")] * 2000)
