@@ -1,18 +1,18 @@
-"""Upsert by key: insert new keys, update stored rows whose figures changed, never delete."""
+"""Upsert by key: insert new keys, update stored rows whose figures changed, and delete only on request."""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.times import wall_clock
 from erario.operators.lookup import join_lookup
-from erario.session import cached
+from erario.session import cached, materialize_with_size, small_frame
 from erario.sources.table import Partitioning, StoredTable, partition_label
 
 ACTION = "action"
@@ -21,6 +21,7 @@ UPDATED = "updated"
 UNCHANGED = "unchanged"
 UNMATCHED = "unmatched"
 AMBIGUOUS = "ambiguous"
+DELETED = "deleted"
 
 _RIVALS = "_rivals"
 
@@ -68,9 +69,10 @@ class MergeRule:
 
 @dataclass(frozen=True)
 class MergeCounts:
-    """How many rows got each action, in each partition that the source reached."""
+    """How many rows got each action, in each partition that the source reached, and how many never got there."""
 
     by_partition: Mapping[object, Counter] = field(default_factory=dict)
+    rows_rejected: int = 0
 
     def of(self, action: str) -> int:
         return sum(actions[action] for actions in self.by_partition.values())
@@ -85,8 +87,8 @@ class MergeCounts:
 
     @property
     def changed_partitions(self) -> list[str]:
-        changed = (value for value, actions in self.by_partition.items() if actions[INSERTED] or actions[UPDATED])
-        return [partition_label(value) for value in changed]
+        changing = {INSERTED, UPDATED, DELETED}
+        return [partition_label(value) for value, actions in self.by_partition.items() if changing & actions.keys()]
 
 
 class AmbiguousMergeError(RuntimeError):
@@ -135,31 +137,54 @@ def upsert(
     run_time: datetime,
     *,
     unique_keys: bool = True,
+    complete_for: Sequence[date] = (),
     marks: Mapping[str, int] | None = None,
 ) -> MergeCounts:
     """Merge ``source`` into a table that is partitioned by one of the rule's keys.
 
-    The source is staged once. A first pass over the keys and compared columns of the partitions it
-    reaches counts the actions; a second rewrites just the partitions with an insert or update. So
-    repeating a merge writes no rows, and a refused or failed one leaves the table as it was.
+    The source is matched once, with the keys and compared columns of the partitions it reaches. The decisions
+    are stored, counted, and applied to just the partitions that they change. So repeating a merge writes no rows,
+    and a refused or failed one leaves the table as it was. ``complete_for`` lists values of the partitioning
+    column for which the source has every key: other stored rows with such a value are deleted.
     """
     if table.partitioning is None or table.partitioning.column not in rule.keys:
         raise ValueError(f"the table must be partitioned by one of {rule.keys}")
-    before = table.snapshot()
+    before, column, action = table.snapshot(), table.partitioning.column, F.col(ACTION)
     with cached(source) as staged:
-        target = table.read(table.partitions_of(staged) if before.folders else [], before)
-        matched = match(target, staged, rule, unique_keys=unique_keys)
-        counts = _count_actions(matched, table.partitioning)
-        if counts.of(AMBIGUOUS):
-            raise AmbiguousMergeError(counts.of(AMBIGUOUS))
-        if changed := counts.changed_partitions:
-            rewritten = rows_after(matched.where(table.partitioning.selects(changed)), rule, run_time)
-            table.replace(rewritten, changed, after=before, marks=marks)
-        else:
-            table.mark(before, marks or {})
+        reached = staged.select(column)
+        if complete_for:
+            reached = reached.union(small_frame(table.spark, [(value,) for value in complete_for], reached.schema))
+        target = table.read(table.partitions_of(reached) if before.folders else [], before)
+        decisions = materialize_with_size(
+            match(target, staged, rule, unique_keys=unique_keys)
+            .where((action != UNMATCHED) | F.col(column).isin(list(complete_for)))
+            .select(
+                *rule.keys,
+                F.when(action == UNMATCHED, DELETED).otherwise(action).alias(ACTION),
+                *(F.when(action != UNCHANGED, F.col(name)).alias(name) for name in map(incoming, rule.updated)),
+            )
+        )
+    counts = _count_actions(decisions, table.partitioning)
+    if counts.of(AMBIGUOUS):
+        raise AmbiguousMergeError(counts.of(AMBIGUOUS))
+    if changed := counts.changed_partitions:
+        rewritten = rows_after(_with_decisions(table.read(changed, before), decisions, rule), rule, run_time)
+        table.replace(rewritten, changed, after=before, marks=marks)
+    else:
+        table.mark(before, marks or {})
     return counts
 
 
+def _with_decisions(stored: DataFrame, decisions: DataFrame, rule: MergeRule) -> DataFrame:
+    """The rows that stay and the new ones, as ``match`` shows them. Only the keys that change take part in the join."""
+    action = F.col(ACTION)
+    changes = decisions.where(action.isin(UPDATED, DELETED)).distinct()
+    staying = join_lookup(stored, changes, rule.keys, "left").where(~action.eqNullSafe(DELETED))
+    # Of the stored rows that share a key, only those that differ are updated.
+    judged = staying.withColumn(ACTION, F.when(rule.fingerprint() != rule.fingerprint(of_source=True), action))
+    return judged.unionByName(decisions.where(action == INSERTED), allowMissingColumns=True)
+
+
 def _count_actions(matched: DataFrame, partitioning: Partitioning) -> MergeCounts:
     counts: dict[object, Counter] = {}
     for value, action, rows in matched.groupBy(partitioning.value(), ACTION).count().collect():
@@ -183,7 +208,6 @@ def _pair_with_competing_offers(target: DataFrame, offered: DataFrame, rule: Mer
     versions = offered.groupBy(*rule.keys, rule.fingerprint(of_source=True).alias("figures")).agg(
         F.count("*").alias("copies"), F.max(values).alias("values")
     )
-    # The values are aggregated by themselves so that Spark can leave them out when it only counts actions.
     version = F.struct("figures", "copies")
     offers = versions.groupBy(*rule.keys).agg(
         F.sum("copies").alias("_offers"),

@@ -26,7 +26,7 @@ from erario.schemas import (
     SOURCE_FILE,
     STATEMENT,
 )
-from erario.session import small_frame
+from erario.session import materialize_with_size, small_frame
 from erario.silver.clean import clean_rows, has_key, latest_rows, usable_rows, with_values
 from erario.silver.upsert import SILVER_RULE, planned_merge
 
@@ -73,7 +73,7 @@ def overlooked_corrections(silver: DataFrame, raw: DataFrame) -> DataFrame:
 def duplicate_keys(silver: DataFrame, raw: DataFrame) -> DataFrame:
     """Keys with several usable raw rows. One version means harmless repeats; more make a plain merge ambiguous."""
     keys = list(BUSINESS_KEY)
-    rows = clean_rows(raw).groupBy(keys)
+    rows = materialize_with_size(clean_rows(raw).drop(MINISTRY, BODY)).groupBy(keys)
     files = rows.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(SOURCE_FILE).alias("n_files"),

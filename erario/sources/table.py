@@ -42,10 +42,6 @@ class Partitioning:
     def value(self) -> Column:
         return (self.unit or F.col)(self.column)
 
-    def selects(self, labels: Collection[str]) -> Column:
-        """A filter that keeps the rows of the given partitions."""
-        return F.coalesce(self.value().cast("string"), F.lit(NULL_PARTITION)).isin(list(labels))
-
 
 def partition_label(value: object) -> str:
     """The name Spark gives to the partition of a date or whole number."""
