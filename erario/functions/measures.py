@@ -65,13 +65,15 @@ class Ladder:
     otherwise: str
     inclusive: bool = False
 
-    @property
-    def labels(self) -> tuple[str, ...]:
-        return (*self.steps.values(), self.otherwise)
-
     def grade(self, value: Column | str) -> Column:
         value = as_column(value)
         label = F.lit(self.otherwise)
         for step in sorted(self.steps):
             label = F.when(value >= step if self.inclusive else value > step, self.steps[step]).otherwise(label)
         return label
+
+    def sql(self, column: str) -> str:
+        """``grade`` as Spark SQL, for labels without quotes."""
+        passes = ">=" if self.inclusive else ">"
+        steps = (f"WHEN {column} {passes} {step} THEN '{self.steps[step]}'" for step in sorted(self.steps, reverse=True))
+        return f"CASE {' '.join(steps)} ELSE '{self.otherwise}' END"

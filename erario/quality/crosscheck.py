@@ -119,16 +119,6 @@ WITH report_ranking AS ({PAYMENT_RANKING}), report_restos AS ({CARRY_OVER_RISK})
 {" UNION ALL ".join(_REPORT_OUTCOMES)}
 """
 
-UNAGGREGATED_PAYMENTS = f"""
-SELECT *, {money("pago_silver - pago_gold")} AS pago_sem_chave, {money("0")} AS pago_inexplicado,
-    {percentage("pago_gold", "pago_silver")} AS percentual_coberto
-FROM (
-    SELECT mes_ano_dt, {total_or_zero("valor_pago")} AS pago_silver,
-        {total_or_zero("if(mes_ano_dt IS NULL OR orgao_superior IS NULL, 0, valor_pago)")} AS pago_gold
-    FROM despesas_silver GROUP BY mes_ano_dt
-)
-"""
-
 OFFENDING_GRADES = f"""
 SELECT classificacao_eficiencia AS offending_value, count(*) AS n_rows
 FROM ({BUDGET_EXECUTION}) WHERE offending_value NOT IN ('ALTA', 'MEDIA', 'BAIXA', 'SEM_DADOS') GROUP BY ALL

@@ -16,6 +16,7 @@ from erario.quality.freshness import freshness, load_summary
 from erario.quality.rules import failing_rows, offending_values
 from erario.reports.definitions import REPORTS
 from erario.reports.ministries import budget_execution
+from erario.reports.publish import publish
 from erario.schemas import (
     BODY_COUNT,
     CODE,
@@ -29,6 +30,7 @@ from erario.schemas import (
 )
 from erario.session import materialize
 from erario.sources import inputs
+from erario.warehouse import Warehouse
 
 FRESHNESS_CHECKS = (
     datetime(2026, 2, 1, 3, 0, 0),
@@ -64,11 +66,12 @@ def dq_report_suite(
 def dq_dashboard_suite(
     spark: SparkSession, data_dir: str, reports: Iterable[str] = REPORTS, *, strict: bool = False
 ) -> DataFrame:
-    """The outcome of each declared test of the four dashboard reports.
+    """Publish the four dashboard reports, and give the outcome of each declared test of the stored tables.
 
     If any test fails, that is logged as an error or, with ``strict``, raised.
     """
-    report = suites.check_reports(inputs.SILVER.read(spark, data_dir), reports)
+    silver = inputs.SILVER.read(spark, data_dir)
+    report = suites.check_reports(publish(Warehouse.sandbox(spark), silver, reports), silver)
     report.signal_failure(strict=strict)
     return report.to_frame(spark)
 
@@ -109,12 +112,6 @@ def ministry_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.name_variants(inputs.SILVER.read(spark, data_dir))
 
 
-def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's payments the aggregate leaves out, for want of a ministry or a month."""
-    silver = inputs.SILVER.read(spark, data_dir)
-    return integrity.unaggregated_payments(silver, monthly_aggregate(silver))
-
-
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the oldest and newest load time of each stored layer."""
     layers = ((inputs.BRONZE, RAW_LOADED_AT), (inputs.BRONZE_JSON, RAW_LOADED_AT), (inputs.SILVER, SILVER_LOADED_AT))

@@ -1,19 +1,19 @@
-"""The declared tests of the typed table, of the monthly views on the aggregate, and of the dashboard reports."""
+"""The declared tests of the typed table, of the monthly views on the aggregate, and of the dashboard reports.
+
+Accepted labels are spelled out as dashboards expect them, not taken from the code that writes them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from erario.gold.monthly import CARRY_OVER_FLAG, CRITICALITY, EFFICIENCY_CLASS, MONTHLY_VIEWS, NO_DATA
+from erario.gold.monthly import MONTHLY_VIEWS
 from erario.quality.rules import WARN, QualityReport, Relationship, Rule, accepted_values, minimum, not_null, run_suites
-from erario.reports.alerts import ALERT_LEVEL, ALERT_LIMIT, RECOMMENDED_ACTION
-from erario.reports.definitions import REPORTS
-from erario.reports.ministries import EXECUTION_GRADE, FISCAL_RISK, MIN_MONTHS, MINISTRY_NAME
+from erario.reports.alerts import ALERT_LIMIT
+from erario.reports.ministries import MIN_MONTHS, MINISTRY_NAME
 from erario.schemas import CODE, COMMITTED, GOLD_KEY, MINISTRY, MONTH, PAID, PROPORTION, RATE, SILVER_LOADED_AT
-from erario.session import concurrently
 
 SILVER = "silver"
 _KEY_AND_PAYMENT_RULES = (
@@ -24,7 +24,7 @@ SILVER_RULES = (*_KEY_AND_PAYMENT_RULES, *minimum(0, COMMITTED, name="non_negati
 # A negative commitment is how a body cancels an earlier one, so a team may want it only reported.
 LENIENT_SILVER_RULES = (*_KEY_AND_PAYMENT_RULES, *minimum(0, COMMITTED, name="non_negative", severity=WARN))
 
-EFFICIENCY_LABELS = accepted_values("classificacao_eficiencia", (*EFFICIENCY_CLASS.labels, NO_DATA))
+EFFICIENCY_LABELS = accepted_values("classificacao_eficiencia", ("ALTA", "MEDIA", "BAIXA", "SEM_DADOS"))
 
 MONTHLY_VIEW_RULES = {
     "gold_monthly_ranking": (
@@ -36,7 +36,7 @@ MONTHLY_VIEW_RULES = {
     "gold_restos_flag": (
         *not_null(*GOLD_KEY, "total_restos_inscritos", PROPORTION, "flag_alerta_restos"),
         *minimum(0, "total_restos_inscritos", "total_restos_pagos", PROPORTION),
-        accepted_values("flag_alerta_restos", (*CARRY_OVER_FLAG.labels, NO_DATA)),
+        accepted_values("flag_alerta_restos", ("CRITICO", "NORMAL", "SEM_DADOS")),
     ),
     "gold_efficiency_class": (
         *not_null(*GOLD_KEY, "classificacao_eficiencia"),
@@ -46,7 +46,7 @@ MONTHLY_VIEW_RULES = {
     "gold_cross_alert": (
         *not_null(*GOLD_KEY, "motivo_alerta", "nivel_criticidade"),
         *minimum(0, RATE, PROPORTION),
-        accepted_values("nivel_criticidade", CRITICALITY.labels),
+        accepted_values("nivel_criticidade", ("CRITICO", "ALTO", "MEDIO")),
     ),
 }
 
@@ -60,20 +60,27 @@ REPORT_RULES = {
     "report_restos": (
         *not_null(MINISTRY_NAME, "total_restos_acumulados", "percentual_empenhado_restos"),
         *minimum(0, "total_restos_acumulados", "percentual_empenhado_restos"),
-        accepted_values("nivel_risco", FISCAL_RISK.labels),
+        accepted_values("nivel_risco", ("Risco Extremo", "Risco Alto", "Risco Médio", "Risco Baixo")),
     ),
     "report_execucao": (
         *not_null(MINISTRY_NAME, "taxa_execucao_media"),
         *minimum(0, "media_empenhado_mensal", "media_pago_mensal", "taxa_execucao_media"),
         *minimum(MIN_MONTHS, "meses_com_dados"),
-        accepted_values("classificacao_eficiencia", EXECUTION_GRADE.labels),
+        accepted_values("classificacao_eficiencia", ("Excelente", "Bom", "Regular", "Ruim", "Crítico")),
     ),
     "report_alertas": (
         *not_null(MINISTRY_NAME, "orgao_vinculado", "mes_critico"),
         *minimum(0, "empenhado_mes"),
         *minimum(ALERT_LIMIT, "percentual_restos"),
-        accepted_values("nivel_critico", ALERT_LEVEL.labels),
-        accepted_values("acao_recomendada", RECOMMENDED_ACTION.labels),
+        accepted_values("nivel_critico", ("🚨 CRÍTICO ABSOLUTO", "🔴 ALERTA MÁXIMO", "🟠 ALERTA MODERADO")),
+        accepted_values(
+            "acao_recomendada",
+            (
+                "Revisão urgente: restos maiores que empenhos",
+                "Necessário plano de quitação imediato",
+                "Acompanhamento semanal obrigatório",
+            ),
+        ),
     ),
 }
 
@@ -89,11 +96,10 @@ def check_monthly_views(gold: DataFrame, silver: DataFrame, names: Iterable[str]
     return run_suites({name: (MONTHLY_VIEWS[name](gold), rules) for name, rules in chosen.items()}, {SILVER: silver})
 
 
-def check_reports(silver: DataFrame, names: Iterable[str] = REPORTS) -> QualityReport:
-    """Build the named dashboard reports, by default all four, and run their tests."""
-    chosen = _chosen(REPORT_RULES, names)
-    built = concurrently(silver.sparkSession, [partial(REPORTS[name].build, silver) for name in chosen])
-    return run_suites({name: (rows, chosen[name]) for name, rows in zip(chosen, built, strict=True)}, {SILVER: silver})
+def check_reports(published: Mapping[str, DataFrame], silver: DataFrame) -> QualityReport:
+    """Run the tests of some dashboard reports on their rows as stored."""
+    chosen = _chosen(REPORT_RULES, published)
+    return run_suites({name: (published[name], rules) for name, rules in chosen.items()}, {SILVER: silver})
 
 
 def _chosen(declared: Mapping[str, Sequence[Rule]], names: Iterable[str]) -> dict[str, Sequence[Rule]]:
