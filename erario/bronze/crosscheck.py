@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from erario.functions.crosscheck import AMOUNT_LIST, amount, ascii_lower, month, number_text, trimmed
-from erario.schemas import CURRENT_LAYOUT
+from erario.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT
 
 _FIELDS = CURRENT_LAYOUT.fields
 _FIELD_LIST = ", ".join(_FIELDS)
@@ -57,14 +57,22 @@ SELECT file_id, arquivo, recebido_em, octet_length(conteudo) AS size_bytes, md5(
 FROM stage_files
 """
 
+_HEADERS = f"""
+SELECT file_id,
+    CASE WHEN line = '' THEN []
+         ELSE [{ascii_lower(trimmed("replace(name, chr(34), '')"))} FOR name IN string_split(line, chr(9))] END AS names
+FROM ({_lines("stage_files", _TEXT_AFTER_BOM)}) WHERE line_no = 1
+"""
+
+LOADED_LEGACY_ROWS = f"""
+SELECT {", ".join(f"nullif(nullif(fields[{n}], ''), 'NULL') AS {c}" for n, c in enumerate(LEGACY_LAYOUT.fields, 1))}
+FROM ({_lines(_FIRST_COPIES, _TEXT)}) JOIN ({_HEADERS}) USING (file_id)
+WHERE names = {list(LEGACY_LAYOUT.fields)} AND line_no > 1 AND sound AND len(fields) = 7 AND length(fields[1]) <= 20
+    AND greatest(length(fields[2]), length(fields[3])) <= 200 AND list_max([length(f) FOR f IN fields[4:7]]) <= 50
+"""
+
 HEADER_DRIFT = f"""
-WITH headers AS (
-    SELECT file_id, {list(_FIELDS)} AS expected,
-        CASE WHEN line = '' THEN []
-             ELSE [{ascii_lower(trimmed("replace(name, chr(34), '')"))} FOR name IN string_split(line, chr(9))] END
-                 AS names
-    FROM ({_lines("stage_files", _TEXT_AFTER_BOM)}) WHERE line_no = 1
-)
+WITH headers AS (SELECT *, {list(_FIELDS)} AS expected FROM ({_HEADERS}))
 SELECT file_id, hex(conteudo) LIKE 'EFBBBF%' AS has_bom, len(names)::INT AS n_columns,
     len([name FOR name IN names IF NOT list_contains(expected, name)])::INT AS n_unexpected,
     coalesce(array_to_string([name FOR name IN expected IF NOT list_contains(names, name)], ','), '') AS missing,

@@ -8,30 +8,30 @@ from pyspark.sql import functions as F
 from erario.functions.columns import any_of
 from erario.functions.delimited import has_fields, has_sound_quotes, null_if_missing, read_fields
 from erario.schemas import CURRENT_LAYOUT, FileLayout
-from erario.sources.deliveries import decoded, numbered_lines
 
 BAD_QUOTE = "bad_quote"
 FIELD_COUNT = "field_count"
 TOO_LONG = "too_long"
 
 
-def read_lines(deliveries: DataFrame, layout: FileLayout = CURRENT_LAYOUT) -> DataFrame:
-    """One row per non-empty line after the header: line_no, the layout's fields, reason and raw_line.
+def read_lines(lines: DataFrame, layout: FileLayout = CURRENT_LAYOUT) -> DataFrame:
+    """One row per numbered line after the header: line_no, the layout's fields, reason and raw_line.
 
     ``reason`` is null for a line that loads; for any other it says why not, and ``raw_line`` holds its
-    text. Fields are read by position and are neither trimmed nor converted. Every column of
-    ``deliveries`` but the content is carried along.
+    text. Fields are read by position and are neither trimmed nor converted. Other columns are carried along.
     """
     line, fields = F.col("line"), F.col("fields")
-    lines = numbered_lines(deliveries.withColumn("text", decoded()).drop("conteudo")).where(F.col("line_no") > 1)
-    parsed = lines.withColumn("fields", F.when(has_fields(line, len(layout.fields)), read_fields(line, layout)))
+    data = lines.where(F.col("line_no") > 1)
+    parsed = data.withColumn("fields", F.when(has_fields(line, len(layout.fields)), read_fields(line, layout)))
     values = {name: null_if_missing(fields[name]) for name in layout.fields}
     return with_verdict(parsed.withColumns(values), layout, fields.isNotNull(), has_sound_quotes(line)).drop("fields")
 
 
-def with_verdict(lines: DataFrame, layout: FileLayout, has_all_fields: Column, sound_quotes: Column) -> DataFrame:
+def with_verdict(
+    lines: DataFrame, layout: FileLayout, has_all_fields: Column, sound_quotes: Column, *earlier_reasons: Column
+) -> DataFrame:
     """Replace ``line`` by the first reason to reject it, and its text if there is one."""
     too_long = any_of(F.length(name) > limit for name, limit in layout.max_lengths.items() if limit)
     reason = F.when(has_all_fields, F.when(too_long, TOO_LONG)).when(sound_quotes, FIELD_COUNT).otherwise(BAD_QUOTE)
-    judged = lines.withColumn("reason", reason)
+    judged = lines.withColumn("reason", F.coalesce(*earlier_reasons, reason))
     return judged.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("line"))).drop("line")

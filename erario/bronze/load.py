@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,15 @@ from erario.bronze.lines import read_lines
 from erario.functions.times import wall_clock
 from erario.operators.ranking import with_running_totals
 from erario.schemas import RAW_LOADED_AT, ROW_ID, SOURCE_FILE
-from erario.session import broadcast_if_small, cached, concurrently, materialize
-from erario.sources.deliveries import fingerprints, first_copies
+from erario.session import broadcast_if_small, cached, concurrently
+from erario.sources.deliveries import ARRIVAL, Deliveries, first_copies
 from erario.sources.table import StoredTable
-from erario.warehouse import LOAD_NO, Warehouse
+from erario.warehouse import LOAD_NO, LegacyTables, Warehouse
 
 # Keeps a small load from writing one tiny file per shuffle partition.
 MIN_BYTES_PER_TASK = 2**20
 
-_ARRIVAL = ["file_id", "arquivo", "recebido_em"]
+_ARRIVAL = list(ARRIVAL)
 
 
 @dataclass(frozen=True)
@@ -29,11 +30,12 @@ class LoadCounts:
     files_taken: int = 0
     rows_inserted: int = 0
     rows_rejected: int = 0
+    rows_updated: ClassVar[int] = 0
 
 
 def load_deliveries(
-    warehouse: Warehouse,
-    deliveries: DataFrame,
+    warehouse: Warehouse | LegacyTables,
+    deliveries: Deliveries,
     run_time: datetime,
     reader: Callable[[DataFrame], DataFrame] = read_lines,
 ) -> LoadCounts:
@@ -46,21 +48,21 @@ def load_deliveries(
     ledger = warehouse.seen_deliveries.snapshot()
     load_no = ledger.version + 1
     seen = warehouse.seen_deliveries.read(at=ledger)
+    is_recent = F.lit(True)
     if ledger.version:
-        (first_unseen,) = deliveries.join(seen, _ARRIVAL, "left_anti").agg(F.min("recebido_em")).first()
+        (first_unseen,) = deliveries.arrivals().join(seen, _ARRIVAL, "left_anti").agg(F.min("recebido_em")).first()
         if first_unseen is None:
             return LoadCounts()
-        deliveries = deliveries.where(F.col("recebido_em") >= wall_clock(first_unseen))
+        is_recent = F.col("recebido_em") >= wall_clock(first_unseen)
 
-    recent = materialize(fingerprints(deliveries))
-    new_files = _with_id_ranges(first_copies(recent, seen))
+    recent = deliveries.open(is_recent)
+    new_files = _with_id_ranges(first_copies(recent.files, seen))
     files_taken, new_bytes = new_files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
     id_ranges = broadcast_if_small(new_files.select("file_id", "ids_before"), files_taken)
-    contents = deliveries.select("file_id", "arquivo", "conteudo").join(id_ranges, "file_id")
-    lines = reader(contents).coalesce(new_bytes // MIN_BYTES_PER_TASK + 1)
+    lines = reader(recent.lines.join(id_ranges, "file_id")).coalesce(new_bytes // MIN_BYTES_PER_TASK + 1)
     rows_inserted, rows_rejected = _store_lines(warehouse, lines, load_no, run_time)
 
-    arrivals = recent.join(seen, _ARRIVAL, "left_anti").withColumn(LOAD_NO, F.lit(load_no))
+    arrivals = recent.files.join(seen, _ARRIVAL, "left_anti").withColumn(LOAD_NO, F.lit(load_no))
     warehouse.seen_deliveries.replace(arrivals, [str(load_no)], after=ledger)
     return LoadCounts(files_taken, rows_inserted, rows_rejected)
 
@@ -72,7 +74,9 @@ def _with_id_ranges(files: DataFrame) -> DataFrame:
     return reserved.withColumn("ids_before", F.col("ids_through") - F.col("size_bytes"))
 
 
-def _store_lines(warehouse: Warehouse, lines: DataFrame, load_no: int, run_time: datetime) -> tuple[int, int]:
+def _store_lines(
+    warehouse: Warehouse | LegacyTables, lines: DataFrame, load_no: int, run_time: datetime
+) -> tuple[int, int]:
     """Write one load's good and bad lines and count both. Their ids follow all stored ones, by arrival and line."""
     lines = lines.withColumns(
         {
@@ -86,7 +90,7 @@ def _store_lines(warehouse: Warehouse, lines: DataFrame, load_no: int, run_time:
     with cached(lines):
         counts = lines.agg(F.count_if(good), F.count_if(~good)).first()
         concurrently(
-            warehouse.spark,
+            lines.sparkSession,
             [
                 lambda: warehouse.raw.replace(lines.where(good), partition),
                 lambda: warehouse.rejected_lines.replace(lines.where(~good), partition),
@@ -98,4 +102,4 @@ def _store_lines(warehouse: Warehouse, lines: DataFrame, load_no: int, run_time:
 def _last_row_id(raw: StoredTable, load_no: int) -> int:
     """The greatest id of the loads before ``load_no``, which the latest of them holds."""
     earlier = [number for number in map(int, raw.snapshot().folders) if number < load_no]
-    return raw.read([str(max(earlier))]).agg(F.max(ROW_ID)).first()[0] if earlier else 0
+    return raw.read([str(max(earlier))]).agg(F.zeroifnull(F.max(ROW_ID))).first()[0] if earlier else 0

@@ -12,7 +12,7 @@ from erario.bronze.load import load_deliveries
 from erario.bronze.repair import read_repaired_lines
 from erario.schemas import CODE, CURRENT_LAYOUT, MONTH_TEXT, PAID, SOURCE_FILE
 from erario.sources import inputs
-from erario.sources.deliveries import fingerprints, first_copies
+from erario.sources.deliveries import DeliveryTable, fingerprints, first_copies, numbered_lines
 from erario.warehouse import Warehouse
 
 
@@ -40,8 +40,8 @@ def stage_format_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries adapting to each one's format; return the good lines with the repairs they needed."""
     deliveries = inputs.DELIVERIES.read(spark, data_dir)
     distinct = deliveries.join(first_copies(fingerprints(deliveries)), "file_id", "left_semi")
-    lines = read_repaired_lines(distinct.select("file_id", F.col("arquivo").alias(SOURCE_FILE), "conteudo"))
-    stored = Warehouse.sandbox(spark).store("repaired_lines", lines)
+    lines = numbered_lines(distinct.select("file_id", F.col("arquivo").alias(SOURCE_FILE), "conteudo"))
+    stored = Warehouse.sandbox(spark).store("repaired_lines", read_repaired_lines(lines))
     good = stored.where(F.col("reason").isNull())
     return good.select("file_id", "line_no", SOURCE_FILE, *CURRENT_LAYOUT.fields, "repairs")
 
@@ -80,5 +80,5 @@ def amount_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.sandbox(spark)
-    load_deliveries(warehouse, inputs.DELIVERIES.read(spark, data_dir), datetime.now())
+    load_deliveries(warehouse, DeliveryTable(inputs.DELIVERIES.read(spark, data_dir)), datetime.now())
     return warehouse

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.delimited import null_if_missing, split_fields
+from erario.functions.json_objects import json_entries
 from erario.functions.parsing import parse_amount, parse_month
 from erario.functions.text import ascii_lower
 from erario.schemas import (
-    AMOUNT_TYPE,
     AMOUNTS,
     BODY,
     BODY_TEXT,
@@ -23,7 +23,7 @@ from erario.schemas import (
     RAW_LOADED_AT,
     RECORD_ID,
 )
-from erario.sources.deliveries import content_after_bom, decoded, first_line, numbered_lines
+from erario.sources.deliveries import first_line, numbered_lines
 
 RECORD = "record"
 
@@ -35,8 +35,8 @@ def records_of_lines(deliveries: DataFrame) -> DataFrame:
     unsound quotes or repeats a name gives no records.
     """
     header, keys, fields = F.col("header"), F.col("keys"), F.col("fields")
-    texts = deliveries.withColumn("text", decoded(content_after_bom())).withColumn("header", first_line("text"))
-    named = texts.select("file_id", "text", F.when(header != "", split_fields(ascii_lower(header))).alias("keys"))
+    files = deliveries.withColumn("header", first_line())
+    named = files.select("file_id", "conteudo", F.when(header != "", split_fields(ascii_lower(header))).alias("keys"))
     named = named.withColumn("keys", F.when(F.size(F.array_distinct(keys)) == F.size(keys), keys))
     lines = numbered_lines(named).where(F.col("line_no") > 1).withColumn("fields", split_fields(F.col("line")))
     record = F.to_variant_object(F.map_from_arrays(keys, F.transform(fields, null_if_missing)))
@@ -56,27 +56,6 @@ def record_texts(records: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def json_object(text: Column | str) -> Column:
-    """The top-level entries of a JSON text as map<string,variant>.
-
-    Null unless the text is exactly one valid object that repeats no key at any depth. Spark's parser
-    ignores whatever follows the first value, so the text is parsed as ``[text, hash of text]``: the
-    hash is the second element only if one value, and nothing else, precedes it.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "map<string,variant>")
-
-
-def json_type(value: Column | str) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    named = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
-    names = F.create_map(*(F.lit(word) for pair in named.items() for word in pair))
-    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
-
-
 def typed_records(landed: DataFrame) -> DataFrame:
     """One typed row per distinct JSON record of either layout; ``readable`` is false for broken ones.
 
@@ -88,7 +67,7 @@ def typed_records(landed: DataFrame) -> DataFrame:
         field: F.coalesce(*(F.try_element_at(entries, F.lit(key)) for key in (field, LEGACY_NAME_OF.get(field, field))))
         for field in CURRENT_LAYOUT.fields
     }
-    records = _distinct_records(landed).withColumn("entries", json_object("linha")).withColumns(values)
+    records = _distinct_records(landed).withColumn("entries", json_entries("linha")).withColumns(values)
     return records.select(
         RECORD_ID,
         entries.isNotNull().alias("readable"),
@@ -102,9 +81,9 @@ def typed_records(landed: DataFrame) -> DataFrame:
 
 def key_profile(landed: DataFrame) -> DataFrame:
     """How many readable records carry each top-level key with each JSON type, and from when to when."""
-    entry = F.explode(json_object("linha")).alias("json_key", "value")
+    entry = F.explode(json_entries("linha")).alias("json_key", "value")
     entries = _distinct_records(landed).select(RAW_LOADED_AT, entry)
-    return entries.groupBy("json_key", json_type("value").alias("json_type")).agg(
+    return entries.groupBy("json_key", F.col("value.type").alias("json_type")).agg(
         F.count("*").alias("n_records"),
         F.min(RAW_LOADED_AT).alias("first_seen"),
         F.max(RAW_LOADED_AT).alias("last_seen"),
@@ -116,20 +95,19 @@ def _distinct_records(landed: DataFrame) -> DataFrame:
     return landed.select(RECORD_ID, "linha", RAW_LOADED_AT).distinct()
 
 
+def _written(value: str, json_type: str) -> Column:
+    return F.when(F.col(value)["type"] == json_type, F.col(value)["text"])
+
+
 def _text(value: str) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", F.trim(F.col(value).cast("string")))
+    return F.trim(_written(value, "string"))
 
 
-def _integer_digits(key: str) -> Column:
-    """A variant keeps neither the '.0' of a decimal nor all digits of a long integer, so those are read as written."""
-    written = F.from_json("linha", f"{key} string")[key]
-    return F.when(F.schema_of_variant(key) == "BIGINT", F.col(key).cast("string")).when(
-        F.col(key).isNotNull() & (json_type(key) == "number"), F.regexp_substr(written, F.lit(r"^-?\d+\z"))
-    )
+def _integer_digits(value: str) -> Column:
+    digits = F.regexp_substr(_written(value, "number"), F.lit(r"^-?\d+\z"))
+    return F.when(digits == "-0", "0").otherwise(digits)
 
 
 def _amount(value: str) -> Column:
-    kind = json_type(value)
-    return F.when(kind == "string", parse_amount(F.col(value).cast("string"))).when(
-        kind == "number", F.col(value).try_cast(AMOUNT_TYPE)
-    )
+    with_comma = F.replace(_written(value, "number"), F.lit("."), F.lit(","))
+    return parse_amount(F.coalesce(_written(value, "string"), with_comma))

@@ -1,7 +1,7 @@
 """Read deliveries whose format changed without notice, and put their lines in the usual layout.
 
-Each file is judged on its own: its encoding from its bytes, its separator from its first line, and
-its columns from its header or, if it has none, from the number of fields.
+Each file is judged on its own, by aggregating over its lines: its encoding from its bytes, and its separator and
+columns from its header or, if it has none, from its first line of data. Nothing is guessed that could erase a figure.
 """
 
 from __future__ import annotations
@@ -13,77 +13,113 @@ from erario.bronze.lines import with_verdict
 from erario.functions.delimited import TAB, null_if_missing, split_fields
 from erario.functions.text import fold_name, without
 from erario.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT, LEGACY_NAME_OF
-from erario.sources.deliveries import content_after_bom, decoded, first_line, has_bom, numbered_lines
+from erario.session import materialize_with_size
+from erario.sources.deliveries import ENCODING, with_file_values, without_bom
+
+BEFORE_HEADER = "before_header"
+MISSING_COLUMNS = "missing_columns"
 
 # The separators that are tried, most likely first.
 SEPARATORS = (TAB, ";", "|", ",")
-# A first line with this many known column names is a header.
+# A line with this many known column names is a header.
 MIN_HEADER_NAMES = 2
 
 _FIELDS = CURRENT_LAYOUT.fields
-_WORKING_COLUMNS = ("separator", "has_header", "width", "places", "fields")
+_KNOWN_NAMES = [*_FIELDS, *LEGACY_NAME_OF.values()]
+_FIELD_START = rf'(?:^|[{"".join(SEPARATORS)}])[" ]*+'
+_LIKE_A_HEADER = rf"(?iu)(?:{_FIELD_START}(?:m[eê]s|[oó]rg[aã]o|valor|restos)[ _].*){{{MIN_HEADER_NAMES}}}"
+_LIKE_DATA = rf'{_FIELD_START}\w{{1,3}}/\d{{2,4}}[" ]*+(?:[{"".join(SEPARATORS)}]|\z)'
+# The start of a UTF-8 character, as Latin-1 shows it, at the end of a line that was cut off.
+_CUT_CHARACTER = r"[\xC2-\xF4][\x80-\xBF]{0,2}\z"
+_WORKING_COLUMNS = ("separator", "header_no", "width", "places", "is_complete", "fields", "is_utf8", "cr_only")
 
 
-def read_repaired_lines(deliveries: DataFrame) -> DataFrame:
+def read_repaired_lines(lines: DataFrame) -> DataFrame:
     """What ``read_lines`` returns, but adapting to each file; ``repairs`` lists what had to be adapted.
 
-    The repairs are 'encoding' (UTF-8), 'line_ends' (CR only), 'separator', 'no_header' and 'columns'
-    (reordered, added, missing or under their older names). Missing columns are null, added ones are left out.
+    The repairs are 'encoding' (UTF-8), 'line_ends' (CR only), 'separator', 'no_header', 'late_header' (after title
+    or blank lines) and 'columns' (reordered, added, renamed in place, or those of the older layout). Lines above
+    the header are rejected. So is every line of a file that lacks a column, which would else load as null.
     """
-    lines = numbered_lines(_with_format(deliveries)).where((F.col("line_no") > 1) | ~F.col("has_header"))
+    lines = materialize_with_size(_decoded(lines))
+    data = with_file_values(lines, _formats(lines)).where(F.col("line_no") != F.col("header_no"))
     fields = F.col("fields")
     values = {name: null_if_missing(F.get(fields, F.col("places")[n])) for n, name in enumerate(_FIELDS)}
-    parsed = lines.withColumn("fields", split_fields(F.col("line"), F.col("separator"))).withColumns(values)
-    judged = with_verdict(parsed, CURRENT_LAYOUT, F.size(fields) == F.col("width"), fields.isNotNull())
+    parsed = data.withColumn("fields", split_fields(F.col("line"), F.col("separator"))).withColumns(values)
+    unusable = F.when(F.col("line_no") < F.col("header_no"), BEFORE_HEADER).when(~F.col("is_complete"), MISSING_COLUMNS)
+    judged = with_verdict(parsed, CURRENT_LAYOUT, F.size(fields) == F.col("width"), fields.isNotNull(), unusable)
     return judged.drop(*_WORKING_COLUMNS)
 
 
-def _with_format(deliveries: DataFrame) -> DataFrame:
-    """Each file's text with its separator, number of fields and the place of each usual field among them."""
-    carried = [column for column in deliveries.columns if column != "conteudo"]
-    text, latin, names = F.col("text"), F.col("latin"), F.col("names")
-    has_utf8_letters = F.is_valid_utf8(F.col("content").cast("string")) & (F.col("utf8") != latin)
-    texts = (
-        deliveries.withColumn("content", content_after_bom())
-        .withColumns({"latin": decoded("content"), "utf8": F.make_valid_utf8(F.col("content").cast("string"))})
-        .withColumn("is_utf8", has_bom() | has_utf8_letters)
-        .withColumn("text", F.when(F.col("is_utf8"), F.col("utf8")).otherwise(latin))
-        .withColumn("cr_only", ~text.contains("\n") & text.contains("\r"))
-        .withColumn("text", F.when(F.col("cr_only"), F.replace(text, F.lit("\r"), F.lit("\n"))).otherwise(text))
-        .withColumn("first", first_line(text))
-        .withColumn("separator", _separator(F.col("first")))
-        .withColumn("names", F.transform(split_fields(F.col("first"), F.col("separator")), _column_name))
+def _decoded(lines: DataFrame) -> DataFrame:
+    """The lines in their file's own encoding, and cut at CR where a file has no other line end."""
+    line, is_first = F.col("line"), F.col("line_no") == 1
+
+    def as_utf8(text: Column) -> Column:
+        return F.encode(text, ENCODING).cast("string")
+
+    def has_utf8_letters(text: Column) -> Column:
+        return (F.octet_length(text) > F.length(text)) & F.is_valid_utf8(as_utf8(text))
+
+    uncut = F.regexp_replace(line, _CUT_CHARACTER, "")
+    is_utf8 = F.bool_or(has_utf8_letters(line) | has_utf8_letters(uncut)) & F.bool_and(F.is_valid_utf8(as_utf8(uncut)))
+    files = lines.groupBy("file_id").agg(
+        (is_utf8 | F.bool_or(is_first & (without_bom(line) != line))).alias("is_utf8"),
+        F.bool_and(is_first & line.contains("\r")).alias("cr_only"),
     )
-    known_names = F.lit([*_FIELDS, *LEGACY_NAME_OF.values()])
-    has_header = F.coalesce(F.size(F.array_intersect(names, known_names)) >= MIN_HEADER_NAMES, F.lit(False))
-    columns = (
-        F.when(has_header, names)
-        .when(F.size(names) == len(LEGACY_LAYOUT.fields), F.lit(list(LEGACY_LAYOUT.fields)))
-        .otherwise(F.lit(list(_FIELDS)))
+    bare = F.when(is_first, without_bom(line)).otherwise(line)
+    parts = F.when(F.col("cr_only"), F.split(line, "\r")).otherwise(F.array(line))
+    return (
+        with_file_values(lines, files)
+        .withColumn("line", F.when(F.col("is_utf8"), F.make_valid_utf8(as_utf8(bare))).otherwise(line))
+        .select("*", F.posexplode(parts).alias("place", "part"))
+        .withColumns({"line_no": F.col("line_no") + F.col("place"), "line": F.col("part")})
+        .where(line != "")
+        .drop("place", "part")
+    )
+
+
+def _formats(lines: DataFrame) -> DataFrame:
+    """Each file's separator, header line (0 for none), number of fields and the place of each usual field among them."""
+    line, names, columns = F.col("line"), F.col("names"), F.col("columns")
+    is_telling = _separator(line).isNotNull() & (line.rlike(_LIKE_DATA) | line.rlike(_LIKE_A_HEADER))
+    files = (
+        lines.groupBy("file_id", "is_utf8", "cr_only")
+        .agg(F.min(F.when(is_telling, F.struct("line_no", "line"))).alias("telling"))
+        .withColumn("separator", F.coalesce(_separator(F.col("telling.line")), F.lit(TAB)))
+        .withColumn("names", F.transform(split_fields(F.col("telling.line"), F.col("separator")), _column_name))
     )
+    has_header = F.size(F.array_intersect(names, F.lit(_KNOWN_NAMES))) >= MIN_HEADER_NAMES
+    usual, older = F.lit(list(_FIELDS)), F.lit(list(LEGACY_LAYOUT.fields))
+    in_place = F.zip_with(names, usual, lambda name, expected: (name == expected) | ~name.isin(_KNOWN_NAMES))
+    only_renamed = (F.size(names) == len(_FIELDS)) & F.array_min(in_place)
+    chosen = F.when(has_header & ~only_renamed, names).when(F.size(names) == F.size(older), older).otherwise(usual)
     repairs = {
         "encoding": F.col("is_utf8"),
         "line_ends": F.col("cr_only"),
         "separator": F.col("separator") != TAB,
-        "no_header": ~F.col("has_header"),
-        "columns": F.col("columns") != F.lit(list(_FIELDS)),
+        "no_header": F.col("header_no") == 0,
+        "late_header": F.col("header_no") > 1,
+        "columns": F.when(has_header, names).otherwise(columns) != usual,
     }
-    return texts.withColumns({"has_header": has_header, "columns": columns}).select(
-        *carried,
-        "text",
+    places = F.array(*map(_place, _FIELDS))
+    header_no = F.when(has_header, F.col("telling.line_no")).otherwise(0)
+    return files.withColumns({"header_no": header_no, "columns": chosen}).select(
+        "file_id",
         "separator",
-        "has_header",
-        F.size("columns").alias("width"),
-        F.array(*map(_place, _FIELDS)).alias("places"),
+        "header_no",
+        F.size(columns).alias("width"),
+        places.alias("places"),
+        # Rows of the older layout have no code, so they never meet a stored row.
+        (F.forall(places, F.isnotnull) | (F.sort_array(columns) == F.sort_array(older))).alias("is_complete"),
         F.concat_ws(",", *(F.when(needed, name) for name, needed in repairs.items())).alias("repairs"),
     )
 
 
 def _separator(line: Column) -> Column:
-    """The first separator that yields about as many fields as a known layout has; a tab if none does."""
+    """The first separator that yields about as many fields as a known layout has; null if none does."""
     enough = len(LEGACY_LAYOUT.fields) - 2
-    found = [F.when(F.length(line) - F.length(without(line, mark)) >= enough, mark) for mark in SEPARATORS]
-    return F.coalesce(*found, F.lit(TAB))
+    return F.coalesce(*(F.when(F.length(line) - F.length(without(line, mark)) >= enough, mark) for mark in SEPARATORS))
 
 
 def _column_name(name: Column) -> Column:

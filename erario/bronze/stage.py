@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.columns import let
 from erario.functions.delimited import TAB
 from erario.functions.text import ascii_lower, without
 from erario.schemas import CURRENT_LAYOUT, FileLayout
 from erario.session import materialize
-from erario.sources.deliveries import content_after_bom, decoded, fingerprints, first_line, has_bom
+from erario.sources.deliveries import fingerprints, first_line, has_bom
 
 
 def manifest(deliveries: DataFrame) -> DataFrame:
@@ -42,8 +43,7 @@ def header_drift(deliveries: DataFrame, layout: FileLayout = CURRENT_LAYOUT) ->
     The load reads fields by position, so a 'reordered' file loads without complaint into the wrong columns.
     """
     expected = F.lit(list(layout.fields))
-    header, names = F.col("header"), F.col("names")
-    tidy_names = F.transform(F.split(ascii_lower(without(header, '"')), TAB), lambda name: F.trim(name))
+    names = F.col("names")
     missing = F.array_except(expected, names)
     verdict = (
         F.when(F.size(names) == 0, "empty")
@@ -51,15 +51,17 @@ def header_drift(deliveries: DataFrame, layout: FileLayout = CURRENT_LAYOUT) ->
         .when((F.size(names) == len(layout.fields)) & (F.size(missing) == 0), "reordered")
         .otherwise("changed")
     )
-    return (
-        deliveries.withColumns({"has_bom": has_bom(), "header": first_line(decoded(content_after_bom()))})
-        .withColumn("names", F.when(header == "", F.array()).otherwise(tidy_names))
-        .select(
-            "file_id",
-            "has_bom",
-            F.size(names).alias("n_columns"),
-            F.size(F.filter(names, lambda name: ~name.isin(*layout.fields))).alias("n_unexpected"),
-            F.array_join(missing, ",").alias("missing"),
-            verdict.alias("verdict"),
-        )
+    return deliveries.withColumn("names", let(first_line(), header_names)).select(
+        "file_id",
+        has_bom().alias("has_bom"),
+        F.size(names).alias("n_columns"),
+        F.size(F.filter(names, lambda name: ~name.isin(*layout.fields))).alias("n_unexpected"),
+        F.array_join(missing, ",").alias("missing"),
+        verdict.alias("verdict"),
     )
+
+
+def header_names(header: Column) -> Column:
+    """The names between the tabs of a header, without quotes and outer spaces and in lower case."""
+    names = F.transform(F.split(ascii_lower(without(header, '"')), TAB), lambda name: F.trim(name))
+    return F.when(header == "", F.array()).otherwise(names)

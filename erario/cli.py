@@ -4,24 +4,31 @@ from __future__ import annotations
 
 import inspect
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.gold.aggregate import refresh_gold
+from erario.plans.legacy import legacy_steps
 from erario.plans.nightly import nightly_steps
-from erario.plans.steps import SUCCESS, read_run_log
+from erario.plans.rollback import withdraw_night
+from erario.plans.steps import SUCCESS, StepStatus, read_run_log, run_chain
 from erario.quality import suites
-from erario.quality.freshness import freshness
+from erario.quality.freshness import freshness, load_summary
+from erario.quality.integrity import unaggregated_payments
 from erario.quality.rules import run_suites
 from erario.reports.definitions import REPORTS
+from erario.reports.layers import CONTROL_COLUMNS, publish_layers
 from erario.reports.publish import publish, release, screen
+from erario.schemas import GOLD_LOADED_AT, RAW_LOADED_AT, SILVER_LOADED_AT
 from erario.session import build_session
-from erario.sources.deliveries import read_folder, stream_folder
+from erario.silver.backfill import catch_up
+from erario.sources.deliveries import LandingFolder
 from erario.streaming.batches import run_available
-from erario.streaming.statements import ingest_deliveries
+from erario.streaming.statements import watch_folder
 from erario.views import MODELS, build_model, register_views
 from erario.warehouse import Warehouse
 
@@ -56,18 +63,51 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _nightly(spark: SparkSession, options: Namespace) -> bool:
     """Load the landing folder, merge the new rows and refresh the aggregate; print each step's status."""
-    deliveries = read_folder(spark, options.landing, options.pattern)
+    warehouse, landing = _warehouse(spark, options), _landing(spark, options)
+    return _followed(nightly_steps(warehouse, landing, datetime.now(), repair=options.repair, exact=options.exact))
+
+
+def _legacy(spark: SparkSession, options: Namespace) -> bool:
+    """Take the landing folder's files in the older seven-column layout to their own typed and aggregate tables."""
+    return _followed(legacy_steps(_warehouse(spark, options), _landing(spark, options), datetime.now()))
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> bool:
+    """Merge the loads of many missed nights, log what each night did, and refresh the aggregate."""
+    warehouse, now = _warehouse(spark, options), datetime.now()
+    jobs = {"backfill": lambda: catch_up(warehouse, now), "aggregate": lambda: refresh_gold(warehouse, now)}
+    return _followed(run_chain(warehouse, jobs))
+
+
+def _rollback(spark: SparkSession, options: Namespace) -> bool:
+    """Withdraw the raw rows of one load day, and show what became of the keys that they had won."""
+    _emit(withdraw_night(_warehouse(spark, options), options.day, datetime.now()), options)
+    return True
+
+
+def _audit(spark: SparkSession, options: Namespace) -> bool:
+    """Print each layer's size and newest load; fail if the aggregate misses payments of the typed table."""
     warehouse = _warehouse(spark, options)
-    for step in nightly_steps(warehouse, deliveries, datetime.now(), repair=options.repair, exact=options.exact):
-        print(step.to_json())
-        if step.status != SUCCESS:
-            return False
+    for name, loaded_at in (("raw", RAW_LOADED_AT), ("silver", SILVER_LOADED_AT), ("gold", GOLD_LOADED_AT)):
+        summary = load_summary(getattr(warehouse, name).read(), loaded_at).first()
+        print(f"{name}: {summary.row_count} rows, newest load {summary.newest_load}")
+    months = unaggregated_payments(warehouse.silver.read(), warehouse.gold.read())
+    outdated = months.where(F.col("pago_inexplicado") != 0).count()
+    print(f"{outdated} months of the aggregate are out of date")
+    return not outdated
+
+
+def _layers(spark: SparkSession, options: Namespace) -> bool:
+    """Publish the typed table, the aggregate and the monthly views under names that other tools can read."""
+    publish_layers(_warehouse(spark, options))
+    for name in CONTROL_COLUMNS:
+        print(f"published {options.database}.{name}")
     return True
 
 
 def _watch(spark: SparkSession, options: Namespace) -> bool:
     """Ingest the files of the landing folder as they arrive, keeping the typed table current."""
-    writer = ingest_deliveries(_warehouse(spark, options), stream_folder(spark, options.landing, options.pattern))
+    writer = watch_folder(_warehouse(spark, options), _landing(spark, options))
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
@@ -134,6 +174,18 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.database)
 
 
+def _landing(spark: SparkSession, options: Namespace) -> LandingFolder:
+    return LandingFolder(spark, options.landing, options.pattern)
+
+
+def _followed(steps: Iterable[StepStatus]) -> bool:
+    for step in steps:
+        print(step.to_json())
+        if step.status != SUCCESS:
+            return False
+    return True
+
+
 def _emit(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -148,7 +200,7 @@ def _summary(function: Callable) -> str:
 def _parser() -> ArgumentParser:
     stored = ArgumentParser(add_help=False)
     stored.add_argument("warehouse", help="the warehouse's root folder")
-    stored.add_argument("--database", default="erario", help="the catalog database of published reports")
+    stored.add_argument("--database", default="erario", help="the catalog database of what is published")
     landing = ArgumentParser(add_help=False)
     landing.add_argument("landing", help="the folder in which files are delivered")
     landing.add_argument("--pattern", default="*", help="take only the file names that match")
@@ -180,6 +232,12 @@ def _parser() -> ArgumentParser:
     nightly = command("nightly", _nightly, stored, landing)
     nightly.add_argument("--repair", action="store_true", help="adapt to changed separators, encodings and headers")
     nightly.add_argument("--exact", action="store_true", help="merge every difference, corrected names included")
+    command("legacy", _legacy, stored, landing)
+    command("backfill", _backfill, stored)
+    rollback = command("rollback", _rollback, stored, result)
+    rollback.add_argument("day", type=date.fromisoformat, help="the load day, such as 2026-02-16")
+    command("audit", _audit, stored)
+    command("layers", _layers, stored)
     watch = command("watch", _watch, stored, landing)
     watch.add_argument("--every", help="keep watching at this interval, such as '5 minutes', instead of stopping")
     reports = command("publish", _publish, stored, rules)

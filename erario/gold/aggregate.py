@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from erario.functions.times import wall_clock
 from erario.operators.lookup import join_lookup
 from erario.operators.merge import (
     ACTION,
+    DELETED,
     INSERTED,
     UNCHANGED,
     UNMATCHED,
@@ -32,11 +33,14 @@ from erario.schemas import (
     GOLD_KEY,
     GOLD_LOADED_AT,
     GOLD_UPDATED_AT,
+    MONTH,
     PROPORTION,
     RATE,
     SILVER_UPDATED_AT,
     TOTAL_OF,
 )
+from erario.session import materialize_with_size
+from erario.sources.table import NULL_PARTITION
 from erario.warehouse import Warehouse
 
 SOURCE_COLUMNS = (*GOLD_KEY, CODE, *TOTAL_OF)
@@ -81,12 +85,17 @@ def merge_aggregate(
     return upsert(warehouse.gold, monthly_aggregate(silver), rule, run_time)
 
 
-def refresh_gold(warehouse: Warehouse, run_time: datetime, rule: MergeRule = GOLD_RULE) -> MergeCounts:
-    """Aggregate and upsert the months of the typed table that were rewritten since the last refresh."""
+def refresh_gold(warehouse: Warehouse, run_time: datetime, *, exact: bool = False) -> MergeCounts:
+    """Aggregate and upsert the months of the typed table that were rewritten since the last refresh.
+
+    With ``exact``, a difference in any figure counts, and a group that has lost all its typed rows is deleted.
+    """
     unseen = warehouse.silver.changes_unseen_by(warehouse.gold)
     if unseen is None:
         return MergeCounts()
-    return upsert(warehouse.gold, monthly_aggregate(unseen.rows), rule, run_time, marks=unseen.marks)
+    months = [date.fromisoformat(label) for label in unseen.partitions if exact and label != NULL_PARTITION]
+    rule, fresh = EXACT_GOLD_RULE if exact else GOLD_RULE, monthly_aggregate(unseen.rows)
+    return upsert(warehouse.gold, fresh, rule, run_time, complete_for=months, marks=unseen.marks)
 
 
 def changed_since(moment: datetime) -> Column:
@@ -99,9 +108,11 @@ def changed_groups(silver: DataFrame, since: datetime) -> DataFrame:
     """The aggregate of just the months and ministries that have a changed row, with ``changed_rows`` counting those.
 
     For a typed table that is kept elsewhere, so that only its update times tell what changed.
+    The touched months, which the calendar bounds, become a filter on its scan.
     """
-    touched = silver.where(changed_since(since)).select(*GOLD_KEY).distinct()
-    rows = join_lookup(silver, touched, GOLD_KEY, "left_semi")
+    touched = materialize_with_size(silver.where(changed_since(since) & present(*GOLD_KEY)).select(*GOLD_KEY).distinct())
+    months = [month for (month,) in touched.select(MONTH).distinct().collect()]
+    rows = join_lookup(silver.where(F.col(MONTH).isin(months)), touched, GOLD_KEY, "left_semi")
     return monthly_aggregate(rows, {"changed_rows": F.count_if(changed_since(since))})
 
 
@@ -116,6 +127,23 @@ def last_action(run_time: datetime) -> Column:
     return F.when(F.col(GOLD_LOADED_AT) == now, INSERTED).when(F.col(GOLD_UPDATED_AT) == now, UPDATED).otherwise("kept")
 
 
+def run_outcome(before: DataFrame, after: DataFrame, run_time: datetime) -> DataFrame:
+    """Each group of either version with its figures now and its ``last_action``; a 'deleted' one has no figures."""
+    gone = before.select(*GOLD_KEY).join(after, list(GOLD_KEY), "left_anti").withColumn(ACTION, F.lit(DELETED))
+    present_groups = after.select(*GOLD_KEY, *GOLD_FIGURES, last_action(run_time).alias(ACTION))
+    return present_groups.unionByName(gone, allowMissingColumns=True)
+
+
+def load_check(gold: DataFrame, run_time: datetime) -> DataFrame:
+    """One row on the stored aggregate after the run at ``run_time``: its size, newest times and that run's changes."""
+    return gold.agg(
+        F.count("*").alias("row_count"),
+        F.max(GOLD_LOADED_AT).alias("newest_load"),
+        F.max(GOLD_UPDATED_AT).alias("newest_update"),
+        *(F.count_if(last_action(run_time) == action).alias(f"rows_{action}") for action in (INSERTED, UPDATED)),
+    )
+
+
 def stale_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Aggregate rows that stay wrong when ``fresh`` is upserted into ``stored``.
 

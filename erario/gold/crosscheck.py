@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from erario.functions.crosscheck import money, percentage, total
-from erario.schemas import GOLD_FIGURES, TOTAL_OF
+from erario.functions.crosscheck import money, percentage, total, total_or_zero
+from erario.schemas import GOLD_FIGURES, PROPORTION, TOTAL_OF
 from erario.silver.crosscheck import MERGED_TABLE
 
 KEY = "mes_ano_dt, orgao_superior"
@@ -40,6 +40,7 @@ def upserted(stored: str, fresh: str) -> str:
 
 
 MONTHLY_AGGREGATE = aggregate()
+_MID_YEAR_AGGREGATE = aggregate("(FROM despesas_silver WHERE dt_carga_silver < '2025-07-01')")
 
 AGGREGATE_AFTER_TWO_RUNS = f"""
 SELECT * EXCLUDE (action),
@@ -47,7 +48,56 @@ SELECT * EXCLUDE (action),
         ELSE TIMESTAMP '2025-07-01 02:00:00' END AS dt_carga_gold,
     CASE WHEN action = 'kept' THEN TIMESTAMP '2025-07-01 02:00:00'
         ELSE TIMESTAMP '2026-02-01 02:00:00' END AS dt_atualizacao_gold
-FROM ({upserted(aggregate("(FROM despesas_silver WHERE dt_carga_silver < '2025-07-01')"), MONTHLY_AGGREGATE)})
+FROM ({upserted(_MID_YEAR_AGGREGATE, MONTHLY_AGGREGATE)})
+"""
+
+LOAD_CHECKS = f"""
+SELECT 1 AS run_no, count(*) AS row_count, max(TIMESTAMP '2025-07-01 02:00:00') AS newest_load,
+    newest_load AS newest_update, count(*) AS rows_inserted, 0::BIGINT AS rows_updated
+FROM ({_MID_YEAR_AGGREGATE})
+UNION ALL
+SELECT unnest([2, 3]), count(*), max(dt_carga_gold), max(dt_atualizacao_gold),
+    unnest([count(*) FILTER (year(dt_carga_gold) = 2026), 0]),
+    unnest([count(*) FILTER (dt_atualizacao_gold > dt_carga_gold), 0])
+FROM ({AGGREGATE_AFTER_TWO_RUNS})
+"""
+
+_HAS_KEY = "mes_ano_dt IS NOT NULL AND orgao_superior IS NOT NULL"
+_IN_TIME = "coalesce(dt_carga_silver < '2025-07-01', false)"
+UNAGGREGATED_PAYMENTS = f"""
+SELECT *, {percentage("pago_gold", "pago_silver")} AS percentual_coberto
+FROM (
+    SELECT mes_ano_dt, {total_or_zero("valor_pago")} AS pago_silver,
+        {total_or_zero(f"if({_HAS_KEY} AND {_IN_TIME}, valor_pago, 0)")} AS pago_gold,
+        {total_or_zero(f"if({_HAS_KEY}, 0, valor_pago)")} AS pago_sem_chave,
+        {total_or_zero(f"if({_HAS_KEY} AND NOT {_IN_TIME}, valor_pago, 0)")} AS pago_inexplicado
+    FROM despesas_silver GROUP BY mes_ano_dt
+)
+"""
+
+
+def _layer_totals(run_no: int, silver: str, fresh: str, gold: str) -> str:
+    sources = {
+        "silver": (silver, "valor_pago"),
+        "gold": (gold, "total_pago"),
+        "gold_monthly_ranking": (fresh, "total_pago"),
+        "gold_restos_flag": (fresh, "total_restos_inscritos"),
+        "gold_efficiency_class": (fresh, "total_liquidado"),
+        "gold_cross_alert": (f"{fresh} WHERE taxa_execucao_pct < 50 AND {PROPORTION} > 30", PROPORTION),
+    }
+    return " UNION ALL ".join(
+        f"""SELECT {run_no} AS run_no, '{name}' AS object_name, count(*) AS row_count,
+            {total_or_zero(column)} AS control_total FROM {rows}"""
+        for name, (rows, column) in sources.items()
+    )
+
+
+LAYER_TOTALS = f"""
+WITH merged AS ({MERGED_TABLE}), at_start AS ({MONTHLY_AGGREGATE}), recomputed AS ({aggregate("merged")}),
+    refreshed AS ({upserted("FROM at_start", "FROM recomputed")})
+{_layer_totals(0, "despesas_silver", "at_start", "at_start")}
+UNION ALL {_layer_totals(1, "merged", "recomputed", "refreshed")}
+UNION ALL {_layer_totals(2, "merged", "recomputed", "refreshed")}
 """
 
 CHANGED_GROUPS = f"""

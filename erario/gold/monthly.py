@@ -19,6 +19,7 @@ NO_DATA = "SEM_DADOS"
 CARRY_OVER_FLAG = Ladder({HIGH_CARRY_OVER: "CRITICO"}, otherwise="NORMAL")
 EFFICIENCY_CLASS = Ladder({80: "ALTA", LOW_EXECUTION: "MEDIA"}, otherwise="BAIXA", inclusive=True)
 CRITICALITY = Ladder({100: "CRITICO", 50: "ALTO"}, otherwise="MEDIO")
+ALERT_CAUSE = "Execução de %s%% com restos a pagar de %s%% do valor pago"
 
 
 def monthly_ranking(gold: DataFrame) -> DataFrame:
@@ -45,11 +46,7 @@ def efficiency_classes(gold: DataFrame) -> DataFrame:
 
 def cross_alerts(gold: DataFrame, criticality: Ladder = CRITICALITY) -> DataFrame:
     """The months that combine an execution rate below 50 with a carry-over proportion above 30."""
-    cause = F.format_string(
-        "Execução de %s%% com restos a pagar de %s%% do valor pago",
-        F.col(RATE).cast("string"),
-        F.col(PROPORTION).cast("string"),
-    )
+    cause = F.format_string(ALERT_CAUSE, F.col(RATE).cast("string"), F.col(PROPORTION).cast("string"))
     return gold.where((F.col(RATE) < LOW_EXECUTION) & (F.col(PROPORTION) > HIGH_CARRY_OVER)).select(
         *GOLD_KEY,
         RATE,

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
-from functools import partial
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from erario.functions.times import wall_clock
 from erario.gold import aggregate, monthly
 from erario.plans.steps import run_step
-from erario.schemas import SILVER_LOADED_AT
+from erario.quality.integrity import unaggregated_payments
+from erario.schemas import GOLD_FIGURES, GOLD_KEY, SILVER_LOADED_AT
 from erario.session import concurrently, materialize
 from erario.silver.upsert import silver_after_merge
 from erario.sources import inputs
@@ -32,14 +33,31 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the aggregate of the rows loaded by mid-2025, then that of all rows, and return the stored table."""
     warehouse = Warehouse.sandbox(spark)
     silver = inputs.SILVER.read(spark, data_dir)
-    by_mid_year = silver.where(F.col(SILVER_LOADED_AT) < wall_clock(MID_YEAR))
-    for rows, run_time in ((by_mid_year, MID_YEAR_RUN), (silver, LATEST_RUN)):
-        run_step(warehouse, "aggregate", partial(aggregate.merge_aggregate, warehouse, rows, run_time))
-    return warehouse.gold.read()
+    _after_run(warehouse, _loaded_by_mid_year(silver), MID_YEAR_RUN)
+    return _after_run(warehouse, silver, LATEST_RUN)
+
+
+def gold_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored aggregate after each of three runs; the third repeats the second and must change nothing."""
+    warehouse = Warehouse.sandbox(spark)
+    silver = inputs.SILVER.read(spark, data_dir)
+    runs = ((_loaded_by_mid_year(silver), MID_YEAR_RUN), (silver, LATEST_RUN), (silver, LATEST_RUN + timedelta(days=1)))
+    checks = [
+        aggregate.load_check(_after_run(warehouse, rows, run_time), run_time).select(F.lit(run_no).alias("run_no"), "*")
+        for run_no, (rows, run_time) in enumerate(runs, start=1)
+    ]
+    return reduce(DataFrame.union, checks)
+
+
+def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each month's payments against the aggregate stored in mid-2025: what has no key, and what it has missed."""
+    silver = inputs.SILVER.read(spark, data_dir)
+    stored = _after_run(Warehouse.sandbox(spark), _loaded_by_mid_year(silver), MID_YEAR_RUN)
+    return unaggregated_payments(silver, stored)
 
 
 def gold_delta_refresh(spark: SparkSession, data_dir: str, last_refresh: datetime = NEW_YEAR) -> DataFrame:
-    """Bring an aggregate table up to date with the rows changed since ``last_refresh``; return the refreshed groups.
+    """Bring an aggregate table up to date with the rows changed since ``last_refresh``; return those groups as stored.
 
     The table starts as the aggregate of the other rows, which is as much as is known of the last refresh.
     """
@@ -54,7 +72,8 @@ def gold_delta_refresh(spark: SparkSession, data_dir: str, last_refresh: datetim
         ],
     )
     run_step(warehouse, "aggregate", partial(aggregate.merge_changed_groups, warehouse, refreshed, LATEST_RUN))
-    return refreshed
+    stored = warehouse.gold.read().join(refreshed.select(*GOLD_KEY, "changed_rows"), list(GOLD_KEY))
+    return stored.select(*GOLD_KEY, *GOLD_FIGURES, "changed_rows")
 
 
 def gold_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +117,12 @@ def gold_monthly_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_top_five_recent(spark: SparkSession, data_dir: str, today: date = NEW_YEAR.date()) -> DataFrame:
     """The five ministries that paid most in the three months before ``today``."""
     return monthly.top_recent_payers(gold_aggregate(spark, data_dir), today)
+
+
+def _loaded_by_mid_year(silver: DataFrame) -> DataFrame:
+    return silver.where(F.col(SILVER_LOADED_AT) < wall_clock(MID_YEAR))
+
+
+def _after_run(warehouse: Warehouse, silver: DataFrame, run_time: datetime) -> DataFrame:
+    run_step(warehouse, "aggregate", partial(aggregate.merge_aggregate, warehouse, silver, run_time))
+    return warehouse.gold.read()

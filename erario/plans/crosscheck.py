@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from erario.bronze.crosscheck import JUDGED_LINES, MANIFEST
-from erario.functions.crosscheck import figures
+from erario.bronze.crosscheck import JUDGED_LINES, LOADED_LEGACY_ROWS, MANIFEST
+from erario.functions.crosscheck import AMOUNT_LIST, figures, total
 from erario.gold.crosscheck import MONTHLY_AGGREGATE, aggregate, upserted
-from erario.schemas import CURRENT_LAYOUT
-from erario.silver.crosscheck import KEY, merged, winners
+from erario.schemas import CURRENT_LAYOUT, GOLD_FIGURES
+from erario.silver.crosscheck import KEY, LEGACY_TOTALS, STATEMENT, merged, typed_legacy, winners
 
 DELIVERED_ROWS = f"""(
 SELECT row_number() OVER (ORDER BY recebido_em, file_id, line_no) AS linha_id, {", ".join(CURRENT_LAYOUT.fields)},
@@ -27,6 +27,42 @@ gold AS ({upserted(MONTHLY_AGGREGATE, aggregate("silver"))})
 
 AGGREGATE_AFTER_ONE_NIGHT = f"{_TABLES_AFTER_ONE_NIGHT} FROM gold"
 
+_TAKEN_OVER = ", ".join(f"offered.{name}" for name in f"orgao_superior, orgao_subordinado, {AMOUNT_LIST}".split(", "))
+_ANY_DIFFERENCE = " OR ".join(f"stored.{name} IS DISTINCT FROM fresh.{name}" for name in GOLD_FIGURES)
+AGGREGATE_AFTER_AN_EXACT_NIGHT = f"""
+{_TABLES_AFTER_ONE_NIGHT}, offered AS {winners("raw")},
+exact AS (
+    SELECT {STATEMENT} FROM despesas_silver ANTI JOIN offered USING ({KEY})
+    UNION ALL SELECT {KEY}, {_TAKEN_OVER} FROM offered LEFT JOIN despesas_silver USING ({KEY})
+)
+SELECT mes_ano_dt, orgao_superior, {", ".join(f"fresh.{name}" for name in GOLD_FIGURES)},
+    CASE WHEN stored.mes_ano_dt IS NULL THEN 'inserted' WHEN fresh.mes_ano_dt IS NULL THEN 'deleted'
+         WHEN {_ANY_DIFFERENCE} THEN 'updated' ELSE 'kept' END AS action
+FROM ({MONTHLY_AGGREGATE}) stored FULL JOIN ({aggregate("exact")}) fresh USING (mes_ano_dt, orgao_superior)
+"""
+
+LEGACY_AGGREGATE = f"""
+SELECT data_referencia, orgao_superior, {LEGACY_TOTALS}, count(*) AS n_rows, count(*) FILTER (delivered) AS n_from_files
+FROM (
+    SELECT *, false AS delivered FROM ({typed_legacy()})
+    UNION ALL SELECT *, true FROM ({typed_legacy(f"({LOADED_LEGACY_ROWS})")})
+)
+WHERE orgao_superior IS NOT NULL GROUP BY ALL
+"""
+
+_OTHER_NIGHTS = "(FROM despesas_bronze WHERE dt_carga_bronze::DATE <> '2026-02-16')"
+WITHDRAWN_KEYS = f"""
+SELECT {KEY}, lost.linha_id AS withdrawn_linha_id, runner_up.linha_id AS new_linha_id,
+    CASE WHEN runner_up.linha_id IS NOT NULL THEN 'replaced' WHEN stored THEN 'restored' ELSE 'deleted' END AS action,
+    pago_antes, pago_depois
+FROM {winners()} lost
+LEFT JOIN {winners(_OTHER_NIGHTS)} runner_up USING ({KEY})
+LEFT JOIN (SELECT DISTINCT {KEY}, true AS stored FROM despesas_silver) USING ({KEY})
+LEFT JOIN (SELECT {KEY}, {total("valor_pago")} AS pago_antes FROM ({merged()}) GROUP BY ALL) USING ({KEY})
+LEFT JOIN (SELECT {KEY}, {total("valor_pago")} AS pago_depois FROM ({merged(_OTHER_NIGHTS)}) GROUP BY ALL) USING ({KEY})
+WHERE lost.dt_carga_bronze::DATE = '2026-02-16'
+"""
+
 RESTART_LOG = f"""
 {_TABLES_AFTER_ONE_NIGHT}, offered AS {winners("raw")},
 steps (step, does_its_work_in, inserted, updated, size) AS (

@@ -5,45 +5,38 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
 from erario.bronze.lines import read_lines
 from erario.bronze.load import load_deliveries
 from erario.bronze.repair import read_repaired_lines
-from erario.gold.aggregate import EXACT_GOLD_RULE, GOLD_RULE, refresh_gold
-from erario.plans.steps import ERROR, StepStatus, run_step
+from erario.gold.aggregate import refresh_gold
+from erario.plans.steps import StepStatus, completed, run_chain
 from erario.silver.upsert import EXACT_SILVER_RULE, SILVER_RULE, refresh_silver
+from erario.sources.deliveries import Deliveries
 from erario.warehouse import Warehouse
 
 STEPS = ("load", "clean", "aggregate")
 
 
 def nightly_steps(
-    warehouse: Warehouse, deliveries: DataFrame, run_time: datetime, *, repair: bool = False, exact: bool = False
+    warehouse: Warehouse, deliveries: Deliveries, run_time: datetime, *, repair: bool = False, exact: bool = False
 ) -> Iterator[StepStatus]:
     """Run the steps in order, yielding each one's status as it ends. The first failure ends the chain.
 
     Each step picks up exactly what its table has not seen yet, so recovering from a failure means
     running the chain again. ``repair`` adapts the load to changed file formats; ``exact`` makes both
-    merges take over every difference, not only those in the amounts that they compare by default.
+    merges take over every difference, not only those in the amounts that they compare by default,
+    and removes the aggregate's groups that have lost all their typed rows.
     """
     jobs = (
         lambda: load_deliveries(warehouse, deliveries, run_time, read_repaired_lines if repair else read_lines),
         lambda: refresh_silver(warehouse, run_time, EXACT_SILVER_RULE if exact else SILVER_RULE),
-        lambda: refresh_gold(warehouse, run_time, EXACT_GOLD_RULE if exact else GOLD_RULE),
+        lambda: refresh_gold(warehouse, run_time, exact=exact),
     )
-    for step, job in zip(STEPS, jobs, strict=True):
-        status = run_step(warehouse, step, job, raise_errors=False)
-        yield status
-        if status.status == ERROR:
-            return
+    return run_chain(warehouse, dict(zip(STEPS, jobs, strict=True)))
 
 
 def run_nightly(
-    warehouse: Warehouse, deliveries: DataFrame, run_time: datetime, *, repair: bool = False, exact: bool = False
+    warehouse: Warehouse, deliveries: Deliveries, run_time: datetime, *, repair: bool = False, exact: bool = False
 ) -> list[StepStatus]:
     """Run the whole chain and return each step's status; a failure is logged and raised."""
-    statuses = list(nightly_steps(warehouse, deliveries, run_time, repair=repair, exact=exact))
-    if statuses[-1].error:
-        raise statuses[-1].error
-    return statuses
+    return completed(nightly_steps(warehouse, deliveries, run_time, repair=repair, exact=exact))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,29 +11,63 @@ from pyspark.sql import functions as F
 
 from erario.bronze.load import load_deliveries
 from erario.functions.times import wall_clock
-from erario.gold.aggregate import last_action, refresh_gold
+from erario.gold.aggregate import refresh_gold, run_outcome
 from erario.plans.drills import PlannedStop, stopping_at
+from erario.plans.legacy import legacy_steps
 from erario.plans.nightly import STEPS, nightly_steps, run_nightly
-from erario.schemas import GOLD_FIGURES, GOLD_KEY
+from erario.plans.rollback import withdraw_night
+from erario.plans.steps import completed, run_step
+from erario.schemas import LEGACY_UPDATED_AT
 from erario.session import concurrently, small_frame
+from erario.silver.backfill import catch_up
+from erario.silver.queries import MERGE_TIME
+from erario.silver.upsert import refresh_silver
 from erario.sources import inputs
-from erario.warehouse import Warehouse
+from erario.sources.deliveries import DeliveryTable
+from erario.sources.table import StoredTable
+from erario.warehouse import LOAD_NO, Warehouse
 
 FIRST_CUT_OFF = datetime(2026, 5, 1)
+FAULTY_NIGHT = date(2026, 2, 16)
 
 
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain once; return the aggregate table with what the run did to each row."""
-    run_time = datetime.now()
-    warehouse = _as_of_last_night(spark, data_dir, run_time)
-    run_nightly(warehouse, inputs.DELIVERIES.read(spark, data_dir), run_time)
-    return warehouse.gold.read().select(*GOLD_KEY, *GOLD_FIGURES, last_action(run_time).alias("action"))
+    return _one_night(spark, data_dir, exact=False)
+
+
+def nightly_run_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the chain with merges that take over every difference; return each aggregate group with what became of it."""
+    return _one_night(spark, data_dir, exact=True)
+
+
+def legacy_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the deliveries in the older layout to its raw rows, clean them all, and return their stored aggregate."""
+    warehouse = Warehouse.sandbox(spark)
+    warehouse.import_legacy_raw(inputs.BRONZE_LEGACY.read(spark, data_dir))
+    completed(legacy_steps(warehouse, _deliveries(spark, data_dir), datetime.now()))
+    return warehouse.legacy.gold.read().drop(LEGACY_UPDATED_AT)
+
+
+def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch the typed table up on all missed nights, and return the log of what each night did."""
+    warehouse = _with_imported_tables(spark, data_dir)
+    run_step(warehouse, "backfill", lambda: catch_up(warehouse, MERGE_TIME))
+    return warehouse.backfill_log.read().drop(LOAD_NO)
+
+
+def load_rollback(spark: SparkSession, data_dir: str, day: date = FAULTY_NIGHT) -> DataFrame:
+    """Merge all raw rows, then withdraw one night's; return what became of each key that this night had won."""
+    warehouse = _with_imported_tables(spark, data_dir)
+    refresh_silver(warehouse, MERGE_TIME)
+    refresh_gold(warehouse, MERGE_TIME)
+    return withdraw_night(warehouse, day, MERGE_TIME)
 
 
 def nightly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain three times, the first with a failing clean step, and list what each step did."""
     warehouse = _as_of_last_night(spark, data_dir, datetime.now())
-    deliveries = inputs.DELIVERIES.read(spark, data_dir)
+    deliveries = _deliveries(spark, data_dir)
     table_of = dict(zip(STEPS, (warehouse.raw, warehouse.silver, warehouse.gold), strict=True))
     size_of = cache(_size_of)
     records = []
@@ -53,7 +87,7 @@ def bronze_load_incremental(spark: SparkSession, data_dir: str, cut_off: datetim
     everything = inputs.DELIVERIES.read(spark, data_dir)
     in_time = F.col("recebido_em") < wall_clock(cut_off)
     early_files, all_files = everything.agg(F.count_if(in_time), F.count("*")).first()
-    runs = [(everything.where(in_time), early_files)] * 2 + [(everything, all_files)] * 2
+    runs = [(DeliveryTable(everything.where(in_time)), early_files)] * 2 + [(DeliveryTable(everything), all_files)] * 2
     size_of = cache(_size_of)
     records = []
     for run_no, (deliveries, files_seen) in enumerate(runs, start=1):
@@ -67,17 +101,31 @@ def bronze_load_incremental(spark: SparkSession, data_dir: str, cut_off: datetim
     return small_frame(spark, records, schema)
 
 
+def _one_night(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
+    run_time = datetime.now()
+    warehouse = _as_of_last_night(spark, data_dir, run_time)
+    before = warehouse.gold.read()
+    run_nightly(warehouse, _deliveries(spark, data_dir), run_time, exact=exact)
+    return run_outcome(before, warehouse.gold.read(), run_time)
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> DeliveryTable:
+    return DeliveryTable(inputs.DELIVERIES.read(spark, data_dir))
+
+
 def _size_of(table: StoredTable, version: int) -> int:
     return table.read(at=table.snapshot(version)).count()
 
 
 def _as_of_last_night(spark: SparkSession, data_dir: str, now: datetime) -> Warehouse:
     """A sandbox with copies of the raw and typed tables, and the aggregate of the latter."""
-    warehouse = Warehouse.sandbox(spark)
+    warehouse = _with_imported_tables(spark, data_dir)
+    refresh_gold(warehouse, now - timedelta(days=1))
+    return warehouse
 
-    def import_typed_rows() -> None:
-        warehouse.import_silver(inputs.SILVER.read(spark, data_dir))
-        refresh_gold(warehouse, now - timedelta(days=1))
 
-    concurrently(spark, [import_typed_rows, lambda: warehouse.import_raw(inputs.BRONZE.read(spark, data_dir))])
+def _with_imported_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.sandbox(spark)
+    silver, raw = inputs.SILVER.read(spark, data_dir), inputs.BRONZE.read(spark, data_dir)
+    concurrently(spark, [lambda: warehouse.import_silver(silver), lambda: warehouse.import_raw(raw)])
     return warehouse

@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import NamedTuple, Protocol
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -24,11 +25,24 @@ RUN_LOG_SCHEMA = (
     "rows_inserted long, rows_updated long, rows_rejected long, error_code string, message string"
 )
 _RUN_LOG = "run_log"
-_COUNTS = ("rows_inserted", "rows_updated", "rows_rejected")
 
 log = logging.getLogger(__name__)
 
 
+class Counted(Protocol):
+    """What a job returns: the rows that it added to its table, changed there, and set aside."""
+
+    rows_inserted: int
+    rows_updated: int
+    rows_rejected: int
+
+
+class RowCounts(NamedTuple):
+    rows_inserted: int = 0
+    rows_updated: int = 0
+    rows_rejected: int = 0
+
+
 @dataclass(frozen=True)
 class StepStatus:
     step: str
@@ -48,7 +62,7 @@ class StepStatus:
         return json.dumps(values, default=datetime.isoformat, ensure_ascii=False)
 
 
-def run_step(warehouse: Warehouse, step: str, job: Callable[[], object], *, raise_errors: bool = True) -> StepStatus:
+def run_step(warehouse: Warehouse, step: str, job: Callable[[], Counted], *, raise_errors: bool = True) -> StepStatus:
     """Run ``job`` and add its status, with the row counts it returns, to the warehouse's run log.
 
     A failure is logged as well. It is then raised or, with ``raise_errors=False``, returned as an ERROR status.
@@ -61,7 +75,8 @@ def run_step(warehouse: Warehouse, step: str, job: Callable[[], object], *, rais
         message = str(error) or code
         status = StepStatus(step, ERROR, started_at, datetime.now(), error_code=code, message=message, error=error)
     else:
-        status = StepStatus(step, SUCCESS, started_at, datetime.now(), *(getattr(result, name, 0) for name in _COUNTS))
+        counts = result.rows_inserted, result.rows_updated, result.rows_rejected
+        status = StepStatus(step, SUCCESS, started_at, datetime.now(), *counts)
 
     log.log(logging.ERROR if status.error else logging.INFO, "%s", status.to_json())
     name = f"{_RUN_LOG}/{started_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex}.json"
@@ -71,6 +86,23 @@ def run_step(warehouse: Warehouse, step: str, job: Callable[[], object], *, rais
     return status
 
 
+def run_chain(warehouse: Warehouse, jobs: Mapping[str, Callable[[], Counted]]) -> Iterator[StepStatus]:
+    """Run named jobs in order, yielding each one's status as it ends. The first failure ends the chain."""
+    for step, job in jobs.items():
+        status = run_step(warehouse, step, job, raise_errors=False)
+        yield status
+        if status.error:
+            return
+
+
+def completed(steps: Iterable[StepStatus]) -> list[StepStatus]:
+    """Run a chain to its end and return each step's status; a failure is raised."""
+    statuses = list(steps)
+    if statuses[-1].error:
+        raise statuses[-1].error
+    return statuses
+
+
 def read_run_log(warehouse: Warehouse) -> DataFrame:
     """One row per step ever run on the warehouse."""
     if not Folder(warehouse.spark, warehouse.root).names(_RUN_LOG):

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.measures import total_or_zero
+from erario.gold.aggregate import refresh_gold
+from erario.reports import layers
 from erario.reports.alerts import alert_changes
 from erario.reports.definitions import REPORTS
 from erario.reports.ministries import STAGE_RATIOS, monthly_stages
 from erario.reports.publish import publish, release, screen
 from erario.reports.scorecard import scorecard
 from erario.schemas import MINISTRY, MONTH
-from erario.session import small_frame
-from erario.silver.upsert import silver_after_merge
+from erario.session import concurrently, small_frame
+from erario.silver.upsert import merge_raw_rows, silver_after_merge
 from erario.sources import inputs
+from erario.sources.catalog import catalog_name
 from erario.warehouse import Warehouse
 
 
@@ -48,6 +51,26 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (_control_totals(name, rows) for name, rows in publish(warehouse, silver).items()))
 
 
+def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the two tables and four monthly views, and read them from another session before and after two merges."""
+    warehouse, now = Warehouse.sandbox(spark), datetime.now()
+    warehouse.import_silver(inputs.SILVER.read(spark, data_dir))
+
+    def read_by_name(reader: SparkSession, run_no: int, name: str) -> tuple:
+        rows = reader.table(catalog_name(warehouse, name))
+        return run_no, name, *rows.agg(F.count("*"), total_or_zero(layers.CONTROL_COLUMNS[name])).first()
+
+    records = []
+    for run_no in range(3):
+        if run_no:
+            merge_raw_rows(warehouse, inputs.BRONZE.read(spark, data_dir), now)
+        refresh_gold(warehouse, now)
+        layers.publish_layers(warehouse)
+        reader = spark.newSession()
+        records += concurrently(spark, [partial(read_by_name, reader, run_no, name) for name in layers.CONTROL_COLUMNS])
+    return small_frame(spark, records, "run_no int, object_name string, row_count long, control_total decimal(30,2)")
+
+
 def validated_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to release the ranking from the typed table as stored, then from the rows that pass every test."""
     warehouse, silver = Warehouse.sandbox(spark), inputs.SILVER.read(spark, data_dir)

@@ -60,11 +60,11 @@ def latest_rows(raw: DataFrame, *, count_as: str | None = None) -> DataFrame:
     return with_values(latest).select(*CLEAN_COLUMNS, *counts)
 
 
-def rejected_rows(raw: DataFrame) -> DataFrame:
+def rejected_rows(raw: DataFrame, *carried: str) -> DataFrame:
     """The rows that ``clean_rows`` drops, as stored, with the reason."""
     reason = (
         F.when(F.col(MONTH_TEXT).isNull(), "missing_month")
         .when(F.col(CODE).isNull(), "missing_code")
         .otherwise("bad_month")
     )
-    return raw.where(~has_key()).select(ROW_ID, reason.alias("reason"), MONTH_TEXT, CODE, SOURCE_FILE)
+    return raw.where(~has_key()).select(ROW_ID, reason.alias("reason"), MONTH_TEXT, CODE, SOURCE_FILE, *carried)

@@ -159,16 +159,22 @@ FROM (
 GROUP BY ALL
 """
 
-CLEAN_LEGACY_ROWS = f"""
-SELECT {month("mes_ano")} AS data_referencia, {trimmed("orgao_superior")} AS orgao_superior,
-    {trimmed("orgao_vinculado")} AS orgao_vinculado, {", ".join(f"{amount(name)} AS {name}" for name in LEGACY_AMOUNTS)}
-FROM despesas_bronze_legacy WHERE data_referencia IS NOT NULL
-"""
+
+def typed_legacy(raw: str = "despesas_bronze_legacy") -> str:
+    amounts = ", ".join(f"{amount(name)} AS {name}" for name in LEGACY_AMOUNTS)
+    return f"""
+    SELECT {month("mes_ano")} AS data_referencia, {trimmed("orgao_superior")} AS orgao_superior,
+        {trimmed("orgao_vinculado")} AS orgao_vinculado, {amounts}
+    FROM {raw} WHERE data_referencia IS NOT NULL"""
+
+
+CLEAN_LEGACY_ROWS = typed_legacy()
+
+LEGACY_TOTALS = f"""{total("valor_empenhado")} AS total_empenhado, {total("valor_liquidado")} AS total_liquidado,
+    {total("valor_pago")} AS total_pago, {total("valor_restos_pagar")} AS total_restos_pagar"""
 
 LEGACY_MONTHLY_TOTALS = f"""
-SELECT data_referencia, orgao_superior,
-    {total("valor_empenhado")} AS total_empenhado, {total("valor_liquidado")} AS total_liquidado,
-    {total("valor_pago")} AS total_pago, {total("valor_restos_pagar")} AS total_restos_pagar
+SELECT data_referencia, orgao_superior, {LEGACY_TOTALS}
 FROM ({CLEAN_LEGACY_ROWS}) WHERE orgao_superior IS NOT NULL GROUP BY ALL
 """
 

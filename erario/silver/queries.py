@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from erario.functions.times import wall_clock
 from erario.operators.merge import AmbiguousMergeError, upsert
 from erario.plans.steps import run_step
+from erario.schemas import LEGACY_LOADED_AT, LEGACY_UPDATED_AT
 from erario.session import cached, concurrently, small_frame
 from erario.silver import changes, clean, legacy
 from erario.silver.upsert import SILVER_RULE, merge_raw_rows
@@ -106,14 +107,14 @@ def file_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_bronze_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the rows of the older layout into a table with a load time, and return their typed values."""
     typed = legacy.clean_legacy(inputs.BRONZE_LEGACY.read(spark, data_dir))
-    stamped = typed.withColumn("data_carga", wall_clock(datetime.now()))
+    stamped = typed.withColumn(LEGACY_LOADED_AT, wall_clock(datetime.now()))
     return Warehouse.sandbox(spark).store("silver_legacy", stamped).select(typed.columns)
 
 
 def legacy_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the totals per month and ministry of the older layout with an update time, and return them."""
     totals = legacy.monthly_totals(legacy.clean_legacy(inputs.BRONZE_LEGACY.read(spark, data_dir)))
-    stamped = totals.withColumn("data_atualizacao", wall_clock(datetime.now()))
+    stamped = totals.withColumn(LEGACY_UPDATED_AT, wall_clock(datetime.now()))
     return Warehouse.sandbox(spark).store("gold_legacy", stamped).select(totals.columns)
 
 

@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from erario.operators.merge import MergeCounts, MergeRule, match, rows_after, upsert
-from erario.schemas import AMOUNTS, BODY, BUSINESS_KEY, MINISTRY, SILVER_LOADED_AT, SILVER_UPDATED_AT, SOURCE_FILE
-from erario.silver.clean import clean_rows, latest_rows
-from erario.warehouse import Warehouse
+from erario.schemas import (
+    AMOUNTS,
+    BODY,
+    BUSINESS_KEY,
+    MINISTRY,
+    ROW_ID,
+    SILVER_LOADED_AT,
+    SILVER_UPDATED_AT,
+    SOURCE_FILE,
+)
+from erario.session import cached, materialize_with_size
+from erario.silver.clean import clean_rows, latest_rows, rejected_rows
+from erario.sources.table import Changes
+from erario.warehouse import LOAD_NO, Warehouse
+
+# The load number under which rows that did not come through the raw table are quarantined.
+_NO_LOAD = -1
 
 # A stored row is rewritten only if an amount changed; new names alone are overlooked.
 SILVER_RULE = MergeRule(
@@ -26,29 +42,45 @@ EXACT_SILVER_RULE = SILVER_RULE.noticing((MINISTRY, BODY, *AMOUNTS))
 def merge_raw_rows(
     warehouse: Warehouse, raw: DataFrame, run_time: datetime, *, latest_only: bool = True, rule: MergeRule = SILVER_RULE
 ) -> MergeCounts:
-    """Clean ``raw`` and upsert it into the typed table.
+    """Clean ``raw`` and upsert it into the typed table. The rows that cleaning drops are quarantined and counted.
 
     By default the last row of each key wins. With ``latest_only=False`` every row is offered, and
     the merge is refused if two of them would update the same stored row.
     """
+    raw, partition = without_withdrawn(warehouse, raw), [str(_NO_LOAD)]
+    with cached(rejected_rows(raw).withColumn(LOAD_NO, F.lit(_NO_LOAD))) as dropped:
+        warehouse.rejected_rows.replace(warehouse.rejected_rows.read(partition).union(dropped).distinct(), partition)
+        rejected = dropped.count()
     source = latest_rows(raw) if latest_only else clean_rows(raw)
-    return upsert(warehouse.silver, source, rule, run_time, unique_keys=latest_only)
+    return replace(upsert(warehouse.silver, source, rule, run_time, unique_keys=latest_only), rows_rejected=rejected)
 
 
 def refresh_silver(warehouse: Warehouse, run_time: datetime, rule: MergeRule = SILVER_RULE) -> MergeCounts:
-    """Merge the loads that the typed table has not seen yet.
+    """Merge the loads that the typed table has not seen yet, and quarantine the rows that cleaning drops.
 
     Later loads hold later rows, so this gives what merging the whole raw table again would give.
     """
     unseen = warehouse.raw.changes_unseen_by(warehouse.silver)
     if unseen is None:
         return MergeCounts()
-    return upsert(warehouse.silver, latest_rows(unseen.rows), rule, run_time, marks=unseen.marks)
+    rejected = quarantine_loads(warehouse, unseen)
+    source = latest_rows(without_withdrawn(warehouse, unseen.rows))
+    return replace(upsert(warehouse.silver, source, rule, run_time, marks=unseen.marks), rows_rejected=rejected)
+
+
+def quarantine_loads(warehouse: Warehouse, loads: Changes) -> int:
+    """Store and count the rows of some loads that have no key. Each load has its partition, so a rerun doubles none."""
+    stored = warehouse.rejected_rows.replace(rejected_rows(loads.rows, LOAD_NO), loads.partitions)
+    return warehouse.rejected_rows.read(loads.partitions, stored).count()
+
+
+def without_withdrawn(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    return raw.join(warehouse.withdrawn_rows.read(), ROW_ID, "left_anti")
 
 
 def planned_merge(silver: DataFrame, raw: DataFrame) -> DataFrame:
-    """What merging ``raw`` into ``silver`` would do to each row, without writing anything."""
-    return match(silver, latest_rows(raw), SILVER_RULE)
+    """What merging ``raw`` into ``silver`` would do to each row, without changing a table."""
+    return match(silver, materialize_with_size(latest_rows(raw)), SILVER_RULE)
 
 
 def silver_after_merge(silver: DataFrame, raw: DataFrame, run_time: datetime) -> DataFrame:

@@ -6,6 +6,7 @@ import threading
 
 from pyspark.sql import DataFrame
 
+from erario.sources.table import StoredTable
 from erario.warehouse import Warehouse
 
 _catalog_lock = threading.Lock()
@@ -16,11 +17,37 @@ def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame
 
     The name moves to the new files only once they are complete, so readers never see a partial table.
     """
-    spark = warehouse.spark
     table = warehouse.table(name, rows.schema)
-    snapshot = table.replace(rows)
-    (location,) = table.locations(at=snapshot)
-    full_name = f"`{warehouse.database}`.`{name}`"
+    table.replace(rows)
+    return _named(warehouse, name, table)
+
+
+def publish_copy(warehouse: Warehouse, name: str, source: StoredTable) -> DataFrame:
+    """Like ``publish_table`` for the current rows of a stored table, which are copied only if they have changed."""
+    copy = warehouse.table(f"published_{name}", source.schema)
+    unseen = source.changes_unseen_by(copy)
+    if not copy.snapshot().version or (unseen and unseen.partitions):
+        copy.replace(source.read(), marks=unseen and unseen.marks)
+    return _named(warehouse, name, copy)
+
+
+def publish_view(warehouse: Warehouse, name: str, query: str) -> None:
+    """Define a lasting view on published tables, unless it is defined already."""
+    with _catalog_lock:
+        warehouse.spark.sql(f"CREATE VIEW IF NOT EXISTS {catalog_name(warehouse, name)} AS {query}")
+
+
+def published_table(warehouse: Warehouse, name: str) -> DataFrame:
+    return warehouse.spark.table(catalog_name(warehouse, name))
+
+
+def catalog_name(warehouse: Warehouse, name: str) -> str:
+    return f"`{warehouse.database}`.`{name}`"
+
+
+def _named(warehouse: Warehouse, name: str, table: StoredTable) -> DataFrame:
+    spark, snapshot, full_name = warehouse.spark, table.snapshot(), catalog_name(warehouse, name)
+    rows, (location,) = table.read(at=snapshot), table.locations(at=snapshot)
     with _catalog_lock:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.database}` LOCATION {_quoted(warehouse.root)}")
         if spark.catalog.tableExists(full_name):
@@ -32,11 +59,7 @@ def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame
         columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {full_name} ({columns}) USING parquet LOCATION {_quoted(location)}")
         spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_quoted(location)}")
-    return table.read(at=snapshot)
-
-
-def published_table(warehouse: Warehouse, name: str) -> DataFrame:
-    return warehouse.spark.table(f"`{warehouse.database}`.`{name}`")
+    return rows
 
 
 def _quoted(text: str) -> str:

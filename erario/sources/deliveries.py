@@ -1,33 +1,104 @@
-"""Delivered files as rows (file_id, arquivo, recebido_em, conteudo), and their lines."""
+"""Delivered files and their numbered lines, whether the files lie in a landing folder or as bytes in a table.
+
+A line ends at LF or the end of its file and loses one trailing CR. Lines are counted from 1, and empty ones are
+then left out. They are decoded as ISO-8859-1, which keeps every byte, so a reader can still choose another encoding.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from erario.functions.columns import let
+from erario.functions.text import without
+from erario.operators.lookup import join_lookup
+from erario.session import broadcast_if_small, materialize, materialize_with_size
+
 ENCODING = "ISO-8859-1"
 UTF8_BOM = b"\xef\xbb\xbf"
-LINES_PER_BLOCK = 2_000
+ARRIVAL = ("file_id", "arquivo", "recebido_em")
+PIECE_BYTES = 1 << 17
+
+
+class Opened(NamedTuple):
+    """Some deliveries: their ``ARRIVAL`` with size_bytes and checksum, and their (file_id, arquivo, line_no, line)."""
+
+    files: DataFrame
+    lines: DataFrame
+
+
+@dataclass(frozen=True)
+class DeliveryTable:
+    """Deliveries as rows of ``ARRIVAL`` and their bytes, ``conteudo``."""
+
+    rows: DataFrame
+
+    def arrivals(self) -> DataFrame:
+        return self.rows.select(*ARRIVAL)
 
+    def open(self, wanted: Column) -> Opened:
+        rows = self.rows.where(wanted)
+        return Opened(materialize(fingerprints(rows)), numbered_lines(rows.select("file_id", "arquivo", "conteudo")))
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files of a landing folder as deliveries. A file's modification time counts as its arrival."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return _as_deliveries(files)
 
+@dataclass(frozen=True)
+class LandingFolder:
+    """The non-empty files of a folder as deliveries. A file's modification time counts as its arrival."""
 
-def stream_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Like ``read_folder``, but as a stream that picks up each path once, oldest file first."""
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", pattern).load(folder)
-    return _as_deliveries(files)
+    spark: SparkSession
+    path: str
+    pattern: str = "*"
+
+    def arrivals(self) -> DataFrame:
+        return self._scan("binaryFile").select(*ARRIVAL)
+
+    def open(self, wanted: Column) -> Opened:
+        """Read the wanted files once, in splits, so that no size of file is too large for a task.
+
+        A line's number is its place in its split plus the lines of the splits before. The checksum combines the
+        hashes of the numbered lines, and so does not depend on how the file was split.
+        """
+        # Listed first, a file that arrives or changes in between is left to the next load rather than taken as empty.
+        listed, scan = self.arrivals(), self._scan("text").where(wanted)
+        line, place = F.decode(F.col("value").cast("binary"), ENCODING), F.monotonically_increasing_id()
+        read = materialize_with_size(scan.select(*ARRIVAL, "split", place.alias("place"), line.alias("line")))
+        splits = read.groupBy("file_id", "split").agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+        last_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
+        shifts = materialize_with_size(splits.select("file_id", "split", (last_no - F.col("last")).alias("shift")))
+        shifted = read.join(broadcast_if_small(shifts, shifts.count()), ["file_id", "split"])
+        lines = shifted.withColumn("line_no", F.col("place") + F.col("shift"))
+
+        halves = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in range(2))
+        contents = lines.groupBy("file_id").agg(
+            F.sum(F.length("line") + 1).alias("size_bytes"), F.format_string("%016x%016x", *halves).alias("checksum")
+        )
+        files = listed.where(wanted).join(contents, "file_id", "left").fillna({"size_bytes": 0, "checksum": ""})
+        return Opened(materialize(files), _tidied(lines.select("file_id", "arquivo", "line_no", "line")))
+
+    def _scan(self, file_format: str) -> DataFrame:
+        files = self.spark.read.load(self.path, file_format, pathGlobFilter=self.pattern, lineSep="\n")
+        # The name comes as in a URL, where a plus sign stands for itself.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        return files.select(
+            "*",
+            F.xxhash64(*(f"_metadata.file_{part}" for part in ("path", "modification_time", "size"))).alias("file_id"),
+            name.alias("arquivo"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("recebido_em"),
+            F.col("_metadata.file_block_start").alias("split"),
+        )
+
+
+Deliveries = DeliveryTable | LandingFolder
 
 
 def fingerprints(deliveries: DataFrame, *extra: Column) -> DataFrame:
     """Each delivery with its size and a checksum in place of its bytes."""
     size = F.length("conteudo").cast("long").alias("size_bytes")
     checksum = F.sha2("conteudo", 256).alias("checksum")
-    return deliveries.select("file_id", "arquivo", "recebido_em", size, checksum, *extra)
+    return deliveries.select(*ARRIVAL, size, checksum, *extra)
 
 
 def first_copies(files: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -44,52 +115,71 @@ def has_bom() -> Column:
     return F.substring("conteudo", 1, len(UTF8_BOM)) == F.lit(UTF8_BOM)
 
 
-def content_after_bom() -> Column:
-    return F.when(has_bom(), F.substr("conteudo", F.lit(len(UTF8_BOM) + 1))).otherwise(F.col("conteudo"))
-
+def without_bom(line: Column | str) -> Column:
+    return F.regexp_replace(line, f"^{UTF8_BOM.decode(ENCODING)}", "")
 
-def decoded(content: Column | str = "conteudo") -> Column:
-    return F.decode(content, ENCODING)
 
+def first_line() -> Column:
+    """The first line of ``conteudo``, after any byte-order mark. The rest is not decoded if the line ends soon."""
+    start = F.decode(F.substring("conteudo", 1, PIECE_BYTES), ENCODING)
+    text = F.when(start.contains("\n"), start).otherwise(F.decode("conteudo", ENCODING))
+    return without_bom(_without_cr(F.substring_index(text, "\n", 1)))
 
-def first_line(text: Column | str) -> Column:
-    return _without_cr(F.substring_index(text, "\n", 1))
 
+def numbered_lines(deliveries: DataFrame) -> DataFrame:
+    """One row (line_no, line) per line of the column ``conteudo``; other columns are carried along.
 
-def numbered_lines(texts: DataFrame) -> DataFrame:
-    """One row (line_no, line) per non-empty line of the column ``text``; other columns are carried along.
-
-    A line ends at LF or the end of the text and loses one trailing CR. Lines are shuffled in blocks,
-    so the parsing that follows is spread evenly however large a single delivery is.
+    The bytes are cut at line ends into pieces, which are spread before they are decoded. So the work
+    is even however large a single delivery is.
     """
-    carried = [column for column in texts.columns if column != "text"]
-    first_of_each_block = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
-    blocks = F.transform(
-        first_of_each_block,
-        lambda first: F.struct(first.alias("first_no"), F.slice("lines", first, LINES_PER_BLOCK).alias("block")),
-    )
-    return (
-        texts.select(*carried, F.split("text", "\n").alias("lines"))
-        .select(*carried, F.inline(blocks))
-        .repartition("file_id", "first_no")
-        .select(*carried, "first_no", F.posexplode("block").alias("offset", "line"))
-        .where(~F.col("line").isin("", "\r"))
-        .select(
-            *carried,
-            (F.col("first_no").cast("long") + F.col("offset")).alias("line_no"),
-            _without_cr(F.col("line")).alias("line"),
-        )
+    carried = [column for column in deliveries.columns if column != "conteudo"]
+    return _tidied(
+        deliveries.select(*carried, F.inline(let(F.col("conteudo"), _pieces)))
+        .repartition("file_id", "lines_before")
+        .select("*", F.posexplode(F.split(F.decode("piece", ENCODING), "\n")).alias("place", "line"))
+        .select(*carried, (F.col("lines_before").cast("long") + F.col("place") + 1).alias("line_no"), "line")
     )
 
 
-def _without_cr(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def with_file_values(lines: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Give each line the columns of its file's row in ``per_file``. The lines of other files are left out."""
+    return join_lookup(lines, materialize_with_size(per_file), ["file_id"])
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("arquivo"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("recebido_em"),
-        F.col("content").alias("conteudo"),
-    )
+def _pieces(content: Column) -> Column:
+    """An array of (lines_before, piece). Each stretch of PIECE_BYTES is cut after its last LF, if it has one."""
+
+    def cut(at: Column, lines: Column) -> Column:
+        return F.struct(at.alias("at"), lines.alias("lines"))
+
+    def last_cut_in(stretch: Column, start: Column) -> Column:
+        unfinished = F.length(F.substring_index(stretch, "\n", -1))
+        return cut(start + PIECE_BYTES - unfinished, PIECE_BYTES - F.length(without(stretch, "\n")))
+
+    def cut_from(start: Column) -> Column:
+        stretch = F.decode(F.substring(content, start + 1, PIECE_BYTES), ENCODING)
+        return let(stretch, lambda decoded: last_cut_in(decoded, start))
+
+    def with_all_lines_before(cuts: Column, following: Column) -> Column:
+        return F.array_append(cuts, cut(following["at"], F.element_at(cuts, -1)["lines"] + following["lines"]))
+
+    def between(cuts: Column) -> Column:
+        def piece(start: Column, index: Column) -> Column:
+            size = F.coalesce(F.get(cuts, index + 1)["at"], F.length(content)) - start["at"]
+            data = F.substring(content, start["at"] + 1, size)
+            return F.struct(start["lines"].alias("lines_before"), data.alias("piece"))
+
+        return F.transform(cuts, piece)
+
+    starts = F.sequence(F.lit(0), F.length(content), F.lit(PIECE_BYTES))
+    found = F.transform(F.filter(starts, lambda start: start < F.length(content) - PIECE_BYTES), cut_from)
+    usable = F.filter(found, lambda candidate: candidate["lines"] > 0)
+    return let(F.aggregate(usable, F.array(cut(F.lit(0), F.lit(0))), with_all_lines_before), between)
+
+
+def _tidied(lines: DataFrame) -> DataFrame:
+    return lines.where(~F.col("line").isin("", "\r")).withColumn("line", _without_cr(F.col("line")))
+
+
+def _without_cr(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -25,8 +25,10 @@ from erario.schemas import (
     TOTAL_OF,
     struct_of,
 )
+from erario.session import scratch_folder
 from erario.silver.clean import latest_rows
 from erario.silver.upsert import SILVER_RULE, refresh_silver
+from erario.sources.deliveries import Deliveries, DeliveryTable, LandingFolder
 from erario.sources.table import StoredTable
 from erario.streaming.batches import batch_writer, fold_batch
 from erario.warehouse import BY_MONTH, Warehouse
@@ -54,13 +56,19 @@ def ingest_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataStream
 
     Both steps take only what their table has not seen, so a replayed batch changes nothing.
     """
+    return batch_writer(warehouse, "deliveries", deliveries, lambda batch, _: _ingest(warehouse, DeliveryTable(batch)))
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        now = datetime.now()
-        load_deliveries(warehouse, batch, now)
-        refresh_silver(warehouse, now, LAST_LINE_RULE)
 
-    return batch_writer(warehouse, "deliveries", deliveries, apply)
+def watch_folder(warehouse: Warehouse, landing: LandingFolder) -> DataStreamWriter:
+    """Like ``ingest_deliveries``, for the files of a folder.
+
+    Spark's file stream takes each path once, and would miss a file that is overwritten. So the stream is only
+    a clock here, and at each trigger the warehouse's ledger tells which files are new.
+    """
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return ticks.writeStream.foreachBatch(lambda *_: _ingest(warehouse, landing)).option(
+        "checkpointLocation", scratch_folder(warehouse.spark)
+    )
 
 
 def keep_statements(warehouse: Warehouse, raw: DataFrame, *, with_totals: bool = False) -> DataStreamWriter:
@@ -86,6 +94,12 @@ def refresh_totals(warehouse: Warehouse) -> None:
         totals.replace(rows, unseen.partitions, marks=unseen.marks)
 
 
+def _ingest(warehouse: Warehouse, deliveries: Deliveries) -> None:
+    now = datetime.now()
+    load_deliveries(warehouse, deliveries, now)
+    refresh_silver(warehouse, now, LAST_LINE_RULE)
+
+
 def _latest_of(statements: DataFrame) -> DataFrame:
     latest = latest_per_key(statements, BUSINESS_KEY, ROW_ID, F.sum(DELIVERY_COUNT).alias("all_deliveries"))
     return latest.withColumn(DELIVERY_COUNT, F.col("all_deliveries"))

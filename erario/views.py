@@ -11,7 +11,17 @@ from erario.plans.steps import read_run_log
 from erario.reports.definitions import REPORTS
 from erario.warehouse import Warehouse
 
-TABLES = ("raw", "rejected_lines", "seen_deliveries", "silver", "gold")
+TABLES = (
+    "raw",
+    "silver",
+    "gold",
+    "seen_deliveries",
+    "rejected_lines",
+    "rejected_rows",
+    "withdrawn_rows",
+    "withdrawals",
+    "backfill_log",
+)
 MODELS = (*REPORTS, *MONTHLY_VIEWS)
 
 

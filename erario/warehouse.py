@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from erario import schemas
 from erario.schemas import MONTH, struct_of
 from erario.session import scratch_folder
-from erario.sources.table import Partitioning, StoredTable
+from erario.sources.table import Partitioning, Snapshot, StoredTable
 
 LOAD_NO = "load_no"
+LOAD_DAY = "load_day"
 SANDBOX_DATABASE = "erario_sandbox"
 
 BY_LOAD = Partitioning(LOAD_NO)
+BY_DAY = Partitioning(LOAD_DAY)
 BY_MONTH = Partitioning(MONTH)
 BY_YEAR = Partitioning(MONTH, F.year)
 
@@ -39,6 +43,67 @@ SEEN_DELIVERIES = struct_of(
         LOAD_NO: LongType(),
     }
 )
+REJECTED_ROWS = struct_of(
+    {
+        schemas.ROW_ID: LongType(),
+        **dict.fromkeys(("reason", schemas.MONTH_TEXT, schemas.CODE, schemas.SOURCE_FILE), StringType()),
+        LOAD_NO: LongType(),
+    }
+)
+WITHDRAWN_ROWS = StructType([*RAW, StructField(LOAD_DAY, DateType())])
+WITHDRAWALS = struct_of(
+    {
+        schemas.CODE: StringType(),
+        MONTH: DateType(),
+        **dict.fromkeys(("withdrawn_linha_id", "new_linha_id"), LongType()),
+        "action": StringType(),
+        **dict.fromkeys(("pago_antes", "pago_depois"), schemas.TOTAL_TYPE),
+        LOAD_DAY: DateType(),
+    }
+)
+BACKFILL_LOG = struct_of(
+    {
+        LOAD_DAY: DateType(),
+        **{f"rows_{fate}": LongType() for fate in ("read", "rejected", "superseded", "inserted", "updated")},
+        "table_rows": LongType(),
+        "total_pago": schemas.TOTAL_TYPE,
+        LOAD_NO: LongType(),
+    }
+)
+
+_PROVENANCE = [field for field in RAW if field.name not in schemas.CURRENT_LAYOUT.fields]
+LEGACY_RAW = StructType([*schemas.BRONZE_LEGACY, *_PROVENANCE])
+LEGACY_SILVER = struct_of(
+    {
+        schemas.LEGACY_MONTH: DateType(),
+        **dict.fromkeys((schemas.MINISTRY, schemas.LEGACY_BODY), StringType()),
+        **dict.fromkeys(schemas.LEGACY_AMOUNTS, schemas.AMOUNT_TYPE),
+        schemas.LEGACY_LOADED_AT: TimestampNTZType(),
+        **dict.fromkeys(("file_id", LOAD_NO), LongType()),
+    }
+)
+LEGACY_GOLD = struct_of(
+    {
+        schemas.LEGACY_MONTH: DateType(),
+        schemas.MINISTRY: StringType(),
+        **dict.fromkeys(schemas.LEGACY_TOTALS, schemas.TOTAL_TYPE),
+        **dict.fromkeys(("n_rows", "n_from_files"), LongType()),
+        schemas.LEGACY_UPDATED_AT: TimestampNTZType(),
+    }
+)
+
+_IMPORTED_VERSION = "imported_version"
+
+
+@dataclass(frozen=True)
+class LegacyTables:
+    """The tables of the older seven-column layout, named like their counterparts in a ``Warehouse``."""
+
+    seen_deliveries: StoredTable
+    rejected_lines: StoredTable
+    raw: StoredTable
+    silver: StoredTable
+    gold: StoredTable
 
 
 class Warehouse:
@@ -53,6 +118,17 @@ class Warehouse:
         self.raw = self.table("raw", RAW, BY_LOAD)
         self.silver = self.table("silver", schemas.SILVER, BY_MONTH)
         self.gold = self.table("gold", schemas.GOLD, BY_YEAR)
+        self.rejected_rows = self.table("rejected_rows", REJECTED_ROWS, BY_LOAD)
+        self.withdrawn_rows = self.table("withdrawn_rows", WITHDRAWN_ROWS, BY_DAY)
+        self.withdrawals = self.table("withdrawals", WITHDRAWALS, BY_DAY)
+        self.backfill_log = self.table("backfill_log", BACKFILL_LOG, BY_LOAD)
+        self.legacy = LegacyTables(
+            self.table("legacy_seen_deliveries", SEEN_DELIVERIES, BY_LOAD),
+            self.table("legacy_rejected_lines", REJECTED_LINES, BY_LOAD),
+            self.table("legacy_raw", LEGACY_RAW, BY_LOAD),
+            self.table("legacy_silver", LEGACY_SILVER, BY_LOAD),
+            self.table("legacy_gold", LEGACY_GOLD, Partitioning(schemas.LEGACY_MONTH)),
+        )
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Warehouse:
@@ -69,13 +145,26 @@ class Warehouse:
 
     def import_raw(self, bronze: DataFrame) -> None:
         """Start the raw table from rows that were loaded elsewhere; they become load 0."""
-        _require_empty(self.raw, "raw")
-        self.raw.replace(bronze.withColumns({"file_id": F.lit(None), LOAD_NO: F.lit(0)}), ["0"])
+        _import_as_load_zero(self.raw, bronze)
+
+    def import_legacy_raw(self, legacy: DataFrame) -> None:
+        """The same for the older layout, whose rows have neither an id nor a file."""
+        _import_as_load_zero(self.legacy.raw, legacy)
 
     def import_silver(self, silver: DataFrame) -> None:
         """Start the typed table from a copy of existing rows."""
         _require_empty(self.silver, "silver")
-        self.silver.replace(silver)
+        self.silver.replace(silver, marks={_IMPORTED_VERSION: self.silver.snapshot().version + 1})
+
+    def imported_silver(self) -> Snapshot:
+        """The version of the typed table that no raw row had touched. A rollback needs its files."""
+        return self.silver.snapshot(self.silver.snapshot().marks.get(_IMPORTED_VERSION, 0))
+
+
+def _import_as_load_zero(raw: StoredTable, rows: DataFrame) -> None:
+    _require_empty(raw, "raw")
+    unknown = {name: F.lit(None) for name in raw.schema.names if name not in rows.columns}
+    raw.replace(rows.withColumns({**unknown, LOAD_NO: F.lit(0)}), ["0"])
 
 
 def _require_empty(table: StoredTable, name: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from erario import schemas
 from erario.session import small_frame
+from erario.sources.deliveries import DeliveryTable, numbered_lines
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 EARLIER, TONIGHT, TOMORROW = (datetime(2026, 4, day, 2) for day in (1, 16, 17))
@@ -21,14 +22,39 @@ def month_number(number: int, first_year: int = 2022) -> date:
 
 
 def typed_row(
-    code="1", month=JANUARY, *, ministry="M", body="B", committed=100, verified=None, paid=None, carried=None
+    code="1",
+    month=JANUARY,
+    *,
+    ministry="M",
+    body="B",
+    committed=100,
+    verified=None,
+    paid=None,
+    carried=None,
+    carried_paid=None,
+    loaded=EARLIER,
 ) -> tuple:
-    amounts = [None if value is None else Decimal(value) for value in (committed, verified, paid, carried, None)]
-    return code, month, ministry, body, *amounts, EARLIER, EARLIER, "old.csv"
+    amounts = [None if value is None else Decimal(value) for value in (committed, verified, paid, carried, carried_paid)]
+    return code, month, ministry, body, *amounts, loaded, loaded, "old.csv"
+
+
+def raw_row(
+    row_id: int,
+    code="1",
+    month="jan/25",
+    *,
+    ministry="M",
+    body="B",
+    paid=None,
+    carried=None,
+    file="new.csv",
+    loaded=EARLIER,
+) -> tuple:
+    return row_id, month, ministry, code, body, "100,00", None, paid, carried, None, file, loaded
 
 
-def raw_row(row_id: int, code="1", month="jan/25", *, ministry="M", body="B", paid=None, carried=None) -> tuple:
-    return row_id, month, ministry, code, body, "100,00", None, paid, carried, None, "new.csv", EARLIER
+def legacy_row(month="jan/20", *, ministry="M", body="B", paid=None) -> tuple:
+    return month, ministry, body, "100,00", None, paid, None
 
 
 def line(code="1", month="jan/25", *, ministry="M", body="B", paid="50,00") -> str:
@@ -51,8 +77,13 @@ def raw_table(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return small_frame(spark, list(rows), schemas.BRONZE)
 
 
-def deliveries(spark: SparkSession, *rows: tuple) -> DataFrame:
-    return small_frame(spark, rows, schemas.DELIVERIES)
+def deliveries(spark: SparkSession, *rows: tuple) -> DeliveryTable:
+    return DeliveryTable(small_frame(spark, rows, schemas.DELIVERIES))
+
+
+def lines_of(spark: SparkSession, *contents: bytes) -> DataFrame:
+    """The numbered lines of some files, whose ids count from 1."""
+    return numbered_lines(deliveries(spark, *(delivery(n, data) for n, data in enumerate(contents, start=1))).rows)
 
 
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> dict:

@@ -6,8 +6,9 @@ import os
 import pytest
 
 from erario.cli import main, named_queries
+from erario.schemas import PAID
 from tests.support.compare import assert_same_rows
-from tests.support.rows import content, line, typed_row, typed_table
+from tests.support.rows import TONIGHT, content, line, raw_row, raw_table, typed_row, typed_table
 
 
 @pytest.fixture
@@ -54,13 +55,29 @@ def test_cancelled_commitments_can_be_made_a_warning(spark, warehouse, capsys):
     assert spark.table(f"{warehouse.database}.report_ranking").first().total_empenhado == 70
 
 
-def test_a_file_that_is_overwritten_loads_again(spark, warehouse, landing):
-    main(["nightly", warehouse.root, str(landing)])
+@pytest.mark.parametrize(("command", "table", "paid"), [("nightly", "gold", "total_pago"), ("watch", "silver", PAID)])
+def test_a_file_that_is_overwritten_or_stamped_back_loads(spark, warehouse, landing, command, table, paid):
+    main([command, warehouse.root, str(landing)])
     (file,) = landing.iterdir()
     file.write_bytes(content(line("a", ministry="Saúde", paid="60,00")))
     os.utime(file, (file.stat().st_atime, file.stat().st_mtime + 60))
-    main(["nightly", warehouse.root, str(landing)])
-    assert_same_rows(warehouse.gold.read().select("total_pago"), [(110,)])
+    (landing / "backfill.csv").write_bytes(content(line("c", ministry="Saúde", paid="1,00")))
+    os.utime(landing / "backfill.csv", (0, file.stat().st_mtime - 30 * 86400))
+    main([command, warehouse.root, str(landing)])
+    assert_same_rows(getattr(warehouse, table).read().groupBy().sum(paid), [(111,)])
+
+
+def test_audit_backfill_rollback_and_lasting_names(spark, warehouse, landing, capsys):
+    warehouse.import_silver(typed_table(spark, [typed_row(paid=1)]))
+    warehouse.import_raw(raw_table(spark, [raw_row(1, paid="2"), raw_row(2, paid="3", loaded=TONIGHT)]))
+    assert main(["audit", warehouse.root]) == 1
+    assert main(["backfill", warehouse.root]) == 0
+    assert main(["rollback", warehouse.root, str(TONIGHT.date())]) == 0
+    assert main(["legacy", warehouse.root, str(landing)]) == 0
+    assert main(["audit", warehouse.root]) == 0
+    assert "gold: 1 rows" in capsys.readouterr().out
+    assert main(["layers", warehouse.root, "--database", warehouse.database]) == 0
+    assert spark.table(f"{warehouse.database}.gold").first().total_pago == 2
 
 
 def test_watched_files_can_be_queried_in_sql(spark, warehouse, landing, tmp_path):

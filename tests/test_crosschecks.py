@@ -53,6 +53,8 @@ STATEMENTS = {
     silver.merge_error_capture: silver_sql.MERGE_STATUSES,
     gold.gold_aggregate: gold_sql.MONTHLY_AGGREGATE,
     gold.silver_to_gold: gold_sql.AGGREGATE_AFTER_TWO_RUNS,
+    gold.gold_load_audit: gold_sql.LOAD_CHECKS,
+    gold.gold_reconciliation: gold_sql.UNAGGREGATED_PAYMENTS,
     gold.gold_delta_refresh: gold_sql.CHANGED_GROUPS,
     gold.gold_stale_rows: gold_sql.STALE_ROWS,
     gold.gold_monthly_ranking: gold_sql.MONTHLY_RANKING,
@@ -63,13 +65,17 @@ STATEMENTS = {
     gold.gold_monthly_evolution: gold_sql.MONTHLY_EVOLUTION,
     gold.gold_top_five_recent: gold_sql.TOP_RECENT_PAYERS,
     plans.nightly_run: plans_sql.AGGREGATE_AFTER_ONE_NIGHT,
+    plans.nightly_run_exact: plans_sql.AGGREGATE_AFTER_AN_EXACT_NIGHT,
     plans.nightly_run_restart: plans_sql.RESTART_LOG,
+    plans.legacy_files_to_gold: plans_sql.LEGACY_AGGREGATE,
+    plans.load_rollback: plans_sql.WITHDRAWN_KEYS,
     plans.bronze_load_incremental: plans_sql.INCREMENTAL_LOADS,
     reports.report_ranking: reports_sql.PAYMENT_RANKING,
     reports.report_restos: reports_sql.CARRY_OVER_RISK,
     reports.report_execucao: reports_sql.BUDGET_EXECUTION,
     reports.report_alertas: reports_sql.CRITICAL_ALERTS,
     reports.publish_reports: reports_sql.CONTROL_TOTALS,
+    reports.publish_layers: gold_sql.LAYER_TOTALS,
     reports.validated_release: reports_sql.RELEASES,
     reports.ministry_scorecard: reports_sql.SCORECARD,
     reports.monthly_execution_ratios: reports_sql.STAGE_RATIOS,
@@ -77,7 +83,6 @@ STATEMENTS = {
     quality.dq_silver_suite: quality_sql.SILVER_OUTCOMES,
     quality.dq_report_suite: quality_sql.MONTHLY_VIEW_OUTCOMES,
     quality.dq_dashboard_suite: quality_sql.REPORT_OUTCOMES,
-    quality.gold_reconciliation: quality_sql.UNAGGREGATED_PAYMENTS,
     quality.dq_failing_rows: quality_sql.FAILING_ROWS,
     quality.dq_accepted_values: quality_sql.OFFENDING_GRADES,
     quality.dq_freshness: quality_sql.FRESHNESS,

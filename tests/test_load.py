@@ -1,14 +1,19 @@
 """Loading deliveries. The broken files are made up for these tests."""
 
+import os
+from random import Random
+
 import pytest
+from pyspark.sql import functions as F
 
 from erario.bronze.lines import read_lines
 from erario.bronze.load import LoadCounts, load_deliveries
 from erario.plans.drills import PlannedStop, stopping_at
 from erario.schemas import BODY_TEXT, CARRIED_PAID, CODE, LEGACY_LAYOUT, RAW_LOADED_AT, ROW_ID, SOURCE_FILE, VERIFIED
-from erario.sources.deliveries import LINES_PER_BLOCK
+from erario.sources.deliveries import PIECE_BYTES, UTF8_BOM, LandingFolder
+from erario.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
-from tests.support.rows import EARLIER, TOMORROW, TONIGHT, content, deliveries, delivery, line
+from tests.support.rows import EARLIER, TOMORROW, TONIGHT, content, deliveries, delivery, line, lines_of
 
 
 def codes_in_order(warehouse) -> list[str]:
@@ -56,7 +61,7 @@ def test_a_stopped_load_neither_loses_nor_doubles_lines(spark, warehouse, table_
 
 
 def test_row_ids_follow_arrival_and_line_through_a_large_file(spark, warehouse, many_partitions):
-    codes = [str(n) for n in range(2 * LINES_PER_BLOCK + 10)]
+    codes = [str(n) for n in range(3 * PIECE_BYTES // len(line()))]
     files = [delivery(n, content(line(code)), arrived=TONIGHT) for n, code in enumerate(codes[-8:])]
     load_deliveries(warehouse, deliveries(spark, *files, delivery(99, content(*map(line, codes[:-8])))), TONIGHT)
     assert codes_in_order(warehouse) == codes
@@ -64,5 +69,44 @@ def test_row_ids_follow_arrival_and_line_through_a_large_file(spark, warehouse,
 
 def test_files_of_the_older_layout_are_read_by_its_own_fields(spark):
     fields = ("jan/20", "M", "B", "1", "2", "3", "4")
-    lines = read_lines(deliveries(spark, delivery(1, content("\t".join(fields), line()))), LEGACY_LAYOUT)
+    lines = read_lines(lines_of(spark, content("\t".join(fields), line())), LEGACY_LAYOUT)
     assert_same_rows(lines.select(*LEGACY_LAYOUT.fields, "reason"), [(*fields, None), (*[None] * 7, "field_count")])
+
+
+def test_lines_are_numbered_alike_wherever_the_pieces_are_cut(spark):
+    full, longer = b"x" * (PIECE_BYTES - 1), b"\xe9" * (2 * PIECE_BYTES + 5)
+    files = [full + b"\n", full + b"\n\n" + full + b"\r\nlast", b"a\n" + longer + b"\nb\n" + longer]
+    expected = [
+        (file_id, line_no, text.removesuffix("\r"))
+        for file_id, data in enumerate(files, start=1)
+        for line_no, text in enumerate(data.decode("latin-1").split("\n"), start=1)
+        if text
+    ]
+    assert_same_rows(lines_of(spark, *files).select("file_id", "line_no", "line"), expected)
+
+
+def test_a_file_in_a_folder_is_split_over_tasks_and_loads_as_from_a_table(spark, warehouse, configure, tmp_path):
+    random, name = Random(1), "despesas + março 100%.csv"
+    kinds = [lambda n: line(str(n), body="São"), lambda n: line(str(n)) + "\r", lambda n: f"a\rb {n}", lambda n: ""]
+    data = content(*(random.choice(kinds)(n) for n in range(2000)), "x" * 20_000, line("last"))[:-1]
+    landing = LandingFolder(spark, str(tmp_path / "landing"))
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / name).write_bytes(data)
+    (tmp_path / "landing" / "no lines.csv").write_bytes(UTF8_BOM)
+    from_table = Warehouse(spark, str(tmp_path / "other"))
+    counts = load_deliveries(from_table, deliveries(spark, delivery(1, data, name), delivery(2, UTF8_BOM)), TONIGHT)
+    checksums_in_one_split = landing.open(F.lit(True)).files.collect()
+
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    assert spark.read.text(landing.path).rdd.getNumPartitions() > 10
+    assert_same_rows(landing.open(F.lit(True)).files, checksums_in_one_split)
+    assert load_deliveries(warehouse, landing, TONIGHT) == counts
+    assert codes_in_order(warehouse) == codes_in_order(from_table)
+    for table in ("raw", "rejected_lines"):
+        assert_same_rows(*(getattr(w, table).read().drop("file_id", ROW_ID) for w in (warehouse, from_table)))
+
+    os.utime(tmp_path / "landing" / name, (0, 10**9))
+    assert load_deliveries(warehouse, landing, TOMORROW) == LoadCounts()
+    ledger = warehouse.seen_deliveries.snapshot()
+    load_deliveries(warehouse, landing, TOMORROW)
+    assert warehouse.seen_deliveries.snapshot() == ledger

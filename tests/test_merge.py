@@ -38,7 +38,7 @@ def merge(spark, warehouse):
 
 def test_only_changed_amounts_update_a_row(warehouse, merge):
     counts = merge(OFFERED)
-    assert (counts.rows_inserted, counts.rows_updated) == (1, 2)
+    assert (counts.rows_inserted, counts.rows_updated, counts.rows_rejected) == (1, 2, 1)
     assert_same_rows(
         warehouse.silver.read().select(CODE, BODY, PAID, SILVER_LOADED_AT, SILVER_UPDATED_AT),
         [
@@ -62,6 +62,7 @@ def test_unchanged_months_and_repeated_merges_write_nothing(warehouse, merge):
     assert (counts.rows_inserted, counts.rows_updated) == (0, 0)
     assert warehouse.silver.snapshot() == after_first
     assert warehouse.silver.locations([str(FEBRUARY)]) == february
+    assert warehouse.rejected_rows.read().count() == 1
 
 
 def test_the_exact_rule_also_takes_names_and_zeros(merge):

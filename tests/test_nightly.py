@@ -48,6 +48,25 @@ def test_a_failure_ends_the_chain_and_the_next_run_completes_it(spark, warehouse
     assert_same_rows(totals(warehouse), [(JANUARY, 5, TOMORROW), (FEBRUARY, 4, TOMORROW)])
 
 
+@pytest.mark.parametrize("table_name", ["rejected_rows", "silver"])
+def test_a_night_of_unreadable_months_is_counted_and_quarantined_once(spark, warehouse, table_name):
+    files = deliveries(spark, delivery(1, content(line("a", "2025-01"), line("b", "2025-01"), line("NULL"))))
+    with pytest.raises(PlannedStop):
+        run_nightly(stopping_at(warehouse, table_name), files, TONIGHT)
+    _, clean, _ = run_nightly(warehouse, files, TONIGHT)
+    assert (clean.rows_inserted, clean.rows_rejected) == (0, 3)
+    assert [step.rows_rejected for step in run_nightly(warehouse, files, TOMORROW)] == [0, 0, 0]
+    assert_same_rows(warehouse.rejected_rows.read().select("reason"), [("bad_month",)] * 2 + [("missing_code",)])
+
+
+def test_an_exact_night_moves_a_body_and_deletes_the_group_it_left(spark, warehouse):
+    files = [delivery(1, content(line("a", ministry="Old"), line("a", "fev/25", ministry="Old")))]
+    run_nightly(warehouse, deliveries(spark, *files), TONIGHT, exact=True)
+    files.append(delivery(2, content(line("a", ministry="New")), arrived=TOMORROW))
+    run_nightly(warehouse, deliveries(spark, *files), TOMORROW, exact=True)
+    assert_same_rows(warehouse.gold.read().select(MONTH, "orgao_superior"), [(JANUARY, "New"), (FEBRUARY, "Old")])
+
+
 def test_a_spark_error_can_be_returned_as_a_status(spark, warehouse):
     status = run_step(warehouse, "divide", spark.range(1).selectExpr("1 / id").collect, raise_errors=False)
     record = json.loads(status.to_json())

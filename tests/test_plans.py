@@ -15,7 +15,7 @@ from erario.session import BROADCAST_ROW_LIMIT, broadcast_if_small, cached, mate
 from erario.silver.clean import clean_rows, latest_rows
 from erario.silver.queries import silver_clean
 from erario.silver.upsert import SILVER_RULE
-from tests.support.rows import EARLIER, FEBRUARY, raw_row, raw_table, typed_row, typed_table
+from tests.support.rows import EARLIER, FEBRUARY, TONIGHT, raw_row, raw_table, typed_row, typed_table
 
 
 @pytest.fixture
@@ -68,6 +68,14 @@ def test_a_hot_group_is_split_in_a_delta_refresh(spark, small_means_skewed, fina
     assert "skew=true" in final_plan(changed_groups(silver, EARLIER))
 
 
+def test_a_delta_refresh_scans_only_the_touched_months(spark, tmp_path, configure, final_plan):
+    configure({"spark.sql.maxMetadataStringLength": "500"})
+    typed_table(spark, [typed_row(), typed_row(month=FEBRUARY, loaded=TONIGHT)]).write.parquet(str(tmp_path / "silver"))
+    plan = final_plan(changed_groups(spark.read.parquet(str(tmp_path / "silver")), TONIGHT))
+    scans = [node for node in plan.splitlines() if "FileScan" in node and str(tmp_path) in node]
+    assert scans and all("EqualTo(mes_ano_dt,2025-02-01)" in scan for scan in scans)
+
+
 def test_cleaning_needs_neither_a_shuffle_nor_python(spark, sample_dir, final_plan):
     assert not re.search("Exchange|Python|Pandas", final_plan(silver_clean(spark, sample_dir)))
 

@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from erario import schemas
-from erario.bronze.records import RECORD, records_of_lines, typed_records
+from erario.bronze.records import RECORD, key_profile, records_of_lines, typed_records
 from erario.schemas import CARRIED, CODE, PAID
 from erario.session import small_frame
 from tests.support.rows import EARLIER, deliveries, delivery
@@ -24,6 +24,8 @@ def test_only_one_whole_object_without_repeated_keys_is_readable(spark):
 def test_numbers_count_at_face_value_and_texts_in_brazilian_notation(spark):
     expected = {"1234.56": "1234.56", '"1234.56"': "123456", "-1.005": "-1.01", "1.005e0": "1.01", "12e2": "1200"}
     expected |= {"999999999999999999.99": "999999999999999999.99", "1e18": None, "true": None, "[1]": None}
+    expected |= {"1234567890123456.78e0": "1234567890123456.78", "1.00499999999999999999e0": "1.00"}
+    expected |= {"1e999999999": None, "1e-999999999": "0"}
     paid = read(spark, PAID, [f'{{"valor_pago": {value}}}' for value in expected])
     assert paid == [value and Decimal(value) for value in expected.values()]
 
@@ -40,4 +42,18 @@ def test_an_older_key_counts_only_if_the_current_one_is_absent(spark):
 
 def test_a_landed_record_keeps_columns_that_nobody_expected(spark):
     files = deliveries(spark, delivery(1, "Função\tmes_ano\nSaúde\tNULL\n".encode("latin-1")))
-    assert records_of_lines(files).first()[RECORD].toPython() == {"função": "Saúde", "mes_ano": None}
+    assert records_of_lines(files.rows).first()[RECORD].toPython() == {"função": "Saúde", "mes_ano": None}
+
+
+def test_valid_records_beyond_the_limits_of_sparks_parser_are_readable(spark):
+    extras = [f'"{"k" * 50_001}": 1', f'"deep": {"[" * 20_000}{"]" * 20_000}', f'"long": {"9" * 1001}']
+    valid = [f'{{"valor_pago": 1.5{"0" * 1000}, {extra}}}' for extra in extras]
+    broken = [valid[1][:-2] + "}", valid[2][:-1] + ', "long": 1}', valid[2] + "{}", f"[{valid[2]}]"]
+    assert read(spark, PAID, valid + broken) == [Decimal("1.5")] * 3 + [None] * 4
+    landed = small_frame(spark, [(n, text, EARLIER) for n, text in enumerate(valid + broken)], schemas.BRONZE_JSON)
+    assert sorted(row[:3] for row in key_profile(landed).collect()) == [
+        ("deep", "array", 1),
+        ("k" * 50_001, "number", 1),
+        ("long", "number", 1),
+        ("valor_pago", "number", 3),
+    ]

@@ -1,16 +1,19 @@
 """Rows that are written in a changed format must read back as they were. All files are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from erario.bronze import queries
 from erario.bronze.repair import read_repaired_lines
-from erario.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT
+from erario.plans.nightly import run_nightly
+from erario.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT, PAID
 from erario.sources import inputs
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import write_table
-from tests.support.rows import deliveries, delivery
+from tests.support.rows import TONIGHT, deliveries, delivery, lines_of
 
 FIELDS = CURRENT_LAYOUT.fields
+RENAMED = tuple("vl_pago" if name == PAID else name for name in FIELDS)
 ROWS = [
     ("mar/25", "Saúde", "01", 'Fundação "A"; B\tC', "1.234,56", None, "1,00", "2,00", "3,00"),
     ("abr/25", "Educação", "02", "Agência", "5,00", "6,00", "7,00", "8,00", None),
@@ -39,6 +42,11 @@ def test_every_changed_format_reads_back(spark, tmp_path):
         ("no_header", written(ROWS)),
         ("columns", written([row[::-1] for row in table])),
         ("columns", written([("extra", *row) for row in table])),
+        ("columns", written([RENAMED, *ROWS])),
+        ("encoding", written(table, encoding="utf-8") + "mai/25\tSaú".encode()[:-1]),
+        ("late_header", written([["Despesas de mar/25"], *table])),
+        ("separator,late_header", written([[], *table], ";")),
+        ("separator,late_header", written([["Relatório", *[""] * 8], *table], ";")),
         ("encoding,separator,no_header", written(ROWS, ";", encoding="utf-8-sig")),
     ]
     sent = [delivery(n, data) for n, (_, data) in enumerate(files)]
@@ -51,17 +59,34 @@ def test_every_changed_format_reads_back(spark, tmp_path):
 
 def test_the_older_layout_loads_without_its_missing_columns(spark):
     row = ("jan/20", "M", "B", "1", "2", "3", "4")
-    files = deliveries(spark, delivery(1, written([LEGACY_LAYOUT.fields, row])), delivery(2, written([row])))
+    files = lines_of(spark, written([LEGACY_LAYOUT.fields, row]), written([row]))
     in_usual_layout = ("jan/20", "M", None, "B", "1", "2", "3", "4", None)
     assert_same_rows(read_repaired_lines(files).select(*FIELDS), [in_usual_layout] * 2)
 
 
 def test_lines_beyond_repair_are_still_rejected(spark):
     data = written([FIELDS, ("x" * 21, *ROWS[0][1:]), ROWS[0][:4]], ";") + b'"cut off'
-    reasons = read_repaired_lines(deliveries(spark, delivery(1, data))).select("line_no", "reason")
+    reasons = read_repaired_lines(lines_of(spark, data)).select("line_no", "reason")
     assert_same_rows(reasons, [(2, "too_long"), (3, "field_count"), (4, "bad_quote")])
 
 
+@pytest.mark.parametrize(
+    ("table", "reasons"),
+    [
+        ([RENAMED, *ROWS], []),
+        ([row[::-1] for row in [RENAMED, *ROWS]], ["missing_columns"] * 2),
+        ([row[:6] + row[7:] for row in [FIELDS, *ROWS]], ["missing_columns"] * 2),
+        ([["Título"], FIELDS, *ROWS], ["before_header"]),
+    ],
+    ids=["renamed", "renamed_and_moved", "left_out", "title"],
+)
+def test_no_header_erases_a_stored_amount(spark, warehouse, table, reasons):
+    files = deliveries(spark, delivery(1, written([FIELDS, *ROWS])), delivery(2, written(table)))
+    run_nightly(warehouse, files, TONIGHT, repair=True)
+    assert_same_rows(warehouse.gold.read().select("total_pago"), [(1,), (7,)])
+    assert [row.reason for row in warehouse.rejected_lines.read().collect()] == reasons
+
+
 def test_repair_recovers_lines_and_leaves_sound_files_as_they_load(spark, sample_dir):
     plain, repaired = queries.bronze_load(spark, sample_dir), queries.stage_format_repair(spark, sample_dir)
     untouched = repaired.where(F.col("repairs") == "")
