@@ -33,21 +33,28 @@ _INTERCEPT = -1
 _PRIOR_TEXTS = 5
 _SCREEN_BITS = 20
 
+# The distinct columns of a sparse example, their values, and its label.
+Example = tuple[np.ndarray, np.ndarray, int]
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """``alpha`` and ``beta`` shape the learning rates, ``l1`` and ``l2`` the penalties.
 
+    Each pass hides the share ``dropout`` of a text's features, so that no telling word is left unlearnt
+    because another already gives its text away.
+
     At most ``max_examples`` labelled documents are learnt from, in shards of about ``shard_bytes`` of text.
     A shard ignores features that fewer than ``min_texts`` of its texts have. The model holds the ``max_weights``
     largest weights, which bounds its broadcast; the L1 penalty normally leaves far fewer.
     """
 
-    alpha: float = 50.0
+    alpha: float = 25.0
     beta: float = 0.1
-    l1: float = 0.2
+    l1: float = 0.4
     l2: float = 0.0
-    epochs: int = 12
+    dropout: float = 0.3
+    epochs: int = 20
     min_texts: int = 2
     max_examples: int = 50_000
     shard_bytes: int = 8 << 20
@@ -107,7 +114,7 @@ def train_toxicity(
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
-    """Add the probability that the whole text is toxic, without a shuffle. A text without words gets the base rate."""
+    """Add the probability that the whole text is toxic, without a shuffle. Without words, only the intercept counts."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = in_slices(lambda texts: pa.array(shared.value.probabilities(texts)), whole_text(), "double")
     return docs.withColumn(name, score)
@@ -158,9 +165,9 @@ def _fit_shard(settings: TrainingSettings, batches: Iterable[pa.RecordBatch]) ->
     columns, values = Ragged(columns[kept], offsets), values[kept]
     scale = _log_count_ratios(columns, np.array(labels), len(frequent))
 
-    rows = zip(columns.rows(), Ragged(values * scale[columns.values], offsets).rows())
-    examples = [(np.append(row, len(frequent)), np.append(row_values, 1.0)) for row, row_values in rows]
-    weights = ftrl_proximal(examples, labels, len(frequent) + 1, settings) * np.append(scale, 1.0)
+    rows = list(zip(columns.rows(), Ragged(values * scale[columns.values], offsets).rows()))
+    weights = ftrl_proximal(_passes(rows, labels, len(frequent), settings), len(frequent) + 1, settings)
+    weights[:-1] *= scale
     features = np.append(frequent.astype(np.int64), _INTERCEPT)
     fitted = pa.record_batch({"feature": features, "weight": weights, "examples": np.full(len(weights), len(labels))})
     yield fitted.filter(weights != 0)
@@ -177,24 +184,31 @@ def _log_count_ratios(columns: Ragged, labels: np.ndarray, dimension: int) -> np
     return np.abs(np.log(rate / (1 - rate)) - np.log(base_rate / (1 - base_rate)))
 
 
-def ftrl_proximal(
-    examples: list[tuple[np.ndarray, np.ndarray]], labels: list[int], dimension: int, settings: TrainingSettings
-) -> np.ndarray:
-    """The weights after ``settings.epochs`` passes over sparse examples, each its distinct columns and their values."""
+def _passes(
+    rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], intercept: int, settings: TrainingSettings
+) -> Iterator[Example]:
+    chance = np.random.default_rng(0)
+    for _ in range(settings.epochs):
+        for (columns, values), label in zip(rows, labels):
+            shown = chance.random(len(columns)) >= settings.dropout
+            yield np.append(columns[shown], intercept), np.append(values[shown], 1.0), label
+
+
+def ftrl_proximal(examples: Iterable[Example], dimension: int, settings: TrainingSettings) -> np.ndarray:
+    """The weights after learning from each of the examples in turn."""
     pull, squares = np.zeros(dimension), np.zeros(dimension)
 
     def weights_at(columns: np.ndarray | slice) -> np.ndarray:
         shrunk = np.clip(pull[columns], -settings.l1, settings.l1) - pull[columns]
         return shrunk / ((settings.beta + np.sqrt(squares[columns])) / settings.alpha + settings.l2)
 
-    for _ in range(settings.epochs):
-        for (columns, values), label in zip(examples, labels):
-            weights = weights_at(columns)
-            gradient = (_sigmoid(weights @ values) - label) * values
-            before = squares[columns]
-            after = before + gradient**2
-            pull[columns] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
-            squares[columns] = after
+    for columns, values, label in examples:
+        weights = weights_at(columns)
+        gradient = (_sigmoid(weights @ values) - label) * values
+        before = squares[columns]
+        after = before + gradient**2
+        pull[columns] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
+        squares[columns] = after
     return weights_at(slice(None))
 
 

@@ -46,7 +46,7 @@ def test_skip_grams_are_learnt_in_shards_with_few_weights_whatever_the_partition
 
 
 def test_updates_equal_the_published_algorithm():
-    chance, settings = random.Random(1), TrainingSettings(alpha=0.5, beta=1, l1=0.8, l2=0.1, epochs=2)
+    chance, settings = random.Random(1), TrainingSettings(alpha=0.5, beta=1, l1=0.8, l2=0.1)
     examples = [{column: chance.random() for column in chance.sample(range(12), 4)} for _ in range(40)]
     labels = [int(0 in example or 1 in example) for example in examples]
     z, n = [0.0] * 12, [0.0] * 12
@@ -59,8 +59,8 @@ def test_updates_equal_the_published_algorithm():
         for i, x in example.items():
             z[i] += error * x - (math.sqrt(n[i] + (error * x) ** 2) - math.sqrt(n[i])) / 0.5 * weight(i)
             n[i] += (error * x) ** 2
-    arrays = [(np.array(list(example)), np.array(list(example.values()))) for example in examples]
-    weights = ftrl_proximal(arrays, labels, 12, settings)
+    arrays = [(np.array(list(x)), np.array(list(x.values())), label) for x, label in zip(examples, labels)]
+    weights = ftrl_proximal(arrays * 2, 12, settings)
     assert weights == pytest.approx([weight(i) for i in range(12)])
     assert 0 < np.count_nonzero(weights) < 12
 
