@@ -99,5 +99,6 @@ def test_names_that_are_all_near_each_other_take_linear_work(spark):
         wanted = [("x", f"unidade 0{tail}", None) for tail in tails]
         return [small_frame(spark, side, f"{TEXTS}, name string") for side in (wanted, known)]
 
-    assert candidates(*sides(2000), 3, 50).count() < 5 * candidates(*sides(500), 3, 50).count()
+    # Each wanted name lies within three edits of a thousand known ones.
+    assert candidates(*sides(2000), 3, 50).count() <= 5 * 2000
     assert_same_rows(nearest(*sides(2000), 3).select("distance", "name"), [(3, "Unidade 0000")] * 2000)
