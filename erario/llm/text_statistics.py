@@ -15,11 +15,12 @@ from erario.llm.columns import array_sum
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+# Windows are hashed by doubling, so their width is a power of two.
 REPEAT_WINDOW = 8
 
 
 def _characters(text: Column, character_class: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
+    return F.regexp_count(text, F.lit(f"[{character_class}]"))
 
 
 def _lines(text: Column) -> Column:
@@ -30,16 +31,25 @@ def _repeats(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _repeat_words(words: Column) -> Column:
-    """The words that lie in a window found twice or more. Hashes clear most texts; the others compare the words."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
+def _window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of each run of ``width`` words, from the hashes of its two halves."""
+    if width == 1:
+        return words
+
+    def paired(halves: Column) -> Column:
+        count = F.size(halves) - width // 2
+        first, second = (F.slice(halves, start, count) for start in (1, width // 2 + 1))
+        return F.zip_with(first, second, lambda left, right: F.xxhash64(left, right))
+
+    return let(_window_hashes(words, width // 2), paired)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
+
+def _repeat_words(words: Column) -> Column:
+    """The words that lie in a window found twice or more. Only a text that has such a window needs to sort them."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(this: Column, index: Column) -> Column:
-            return this["words"].isin(F.get(ordered, index - 1)["words"], F.get(ordered, index + 1)["words"])
+            return this["hash"].isin(F.get(ordered, index - 1)["hash"], F.get(ordered, index + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -47,14 +57,11 @@ def _repeat_words(words: Column) -> Column:
         gaps = F.transform(ascending, lambda start, index: start - F.get(ascending, index - 1))
         return array_sum(F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW))))
 
-    def spelled(start: Column) -> Column:
-        return F.struct(F.array_join(window(start), " ").alias("words"), start.alias("start"))
+    def counted(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))
+        return F.when(_repeats(hashes) > 0, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
 
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(let(F.transform(starts, lambda start: F.xxhash64(window(start))), _repeats) == 0, 0)
-        .otherwise(let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered))
-    )
+    return F.when(F.size(words) > REPEAT_WINDOW, let(_window_hashes(words, REPEAT_WINDOW), counted)).otherwise(0)
 
 
 # Each count, from a text and its words.
