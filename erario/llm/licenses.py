@@ -164,7 +164,7 @@ def _matches(
     starts = np.full((len(entry.phrases), len(anchors)), -1)
     for found, phrase in zip(starts, entry.phrases):
         for shift in [0] if entry.anchor in phrase else sorted(range(-slack, slack + 1), key=abs, reverse=True):
-            stands = np.all([word_at(origin + shift + position) == entry.words[position] for position in phrase], axis=0)
+            stands = np.all([word_at(origin + shift + place) == entry.words[place] for place in phrase], axis=0)
             if phrase is entry.phrases[-1]:
                 stands &= ~np.isin(word_at(origin + shift + phrase.stop), entry.not_before)
             found[stands] = origin[stands] + shift + phrase.start

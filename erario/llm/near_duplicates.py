@@ -98,7 +98,7 @@ def duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Keep exactly one row of each class of ``duplicate_classes``, the one with the smallest id, with all its columns."""
+    """Of each of the ``duplicate_classes``, keep exactly one row with the smallest id, with all its columns."""
     key, stays = unused_name(docs, "key"), unused_name(docs, "stays")
     linked = _classified(docs, settings).where(F.col("n_links") > 0)
     verdicts = materialize_with_size(

@@ -104,7 +104,7 @@ def pack(items: DataFrame, settings: PackingSettings = PackingSettings()) -> Dat
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

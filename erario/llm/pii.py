@@ -68,7 +68,8 @@ def _replacement(value: Column, cipher: Feistel, kinds: Sequence[Kind]) -> Colum
     """A struct of the ``text`` that stands for a candidate and its ``kind``, which is null if it is not valid."""
 
     def outcome(kind: Kind, pseudonym: Column) -> Column:
-        return F.struct(F.coalesce(pseudonym, value).alias("text"), F.when(pseudonym.isNotNull(), kind.name).alias("kind"))
+        found = F.when(pseudonym.isNotNull(), kind.name)
+        return F.struct(F.coalesce(pseudonym, value).alias("text"), found.alias("kind"))
 
     replacement = F.when(F.lit(False), None)
     for kind in kinds:

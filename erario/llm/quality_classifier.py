@@ -47,7 +47,7 @@ class GaussianClass:
         return np.linalg.cholesky(self.covariance)
 
     def log_density(self, features: Column) -> Column:
-        """The log of prior times density, but for a constant. The inverse factor turns distance into a sum of squares."""
+        """The log of prior times density, but for a constant. Under the inverse factor, distance is Euclidean."""
         inverse = np.linalg.inv(self.cholesky)
         distance = F.lit(0.0)
         for index, (row, centre) in enumerate(zip(inverse.tolist(), (inverse @ self.mean).tolist())):

@@ -70,7 +70,7 @@ class Tokenizer:
         return self._on_text(text, "binary", lambda codec, texts: as_binary(codec.encode(texts)))
 
     def round_trip(self, text: Column | str) -> Column:
-        """The packed ``ids`` and the text ``decoded`` from them, which shows whether a corpus tokenises without loss."""
+        """The packed ``ids`` and the text ``decoded`` from them, to show that nothing is lost."""
         return self._on_text(text, "ids binary, decoded string", _round_trip)
 
     def decode(self, ids: Column | str) -> Column:

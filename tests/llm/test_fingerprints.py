@@ -32,7 +32,7 @@ def test_unrelated_texts_of_one_shingle_are_never_alike_by_chance(spark):
 def test_the_whole_text_counts_and_texts_without_words_are_alike(spark):
     half_changed = LONG_TEXT[: len(LONG_TEXT) // 2] + prose(1, 30_000)
     pairs = [(LONG_TEXT, half_changed), (LONG_TEXT, LONG_TEXT), (None, " \n"), ("", "word")]
-    assert likenesses(spark, FingerprintScheme(), pairs) == [pytest.approx(1 / 3, abs=0.1), 1, 1, pytest.approx(0, abs=0.1)]
+    assert likenesses(spark, FingerprintScheme(), pairs) == pytest.approx([1 / 3, 1, 1, 0], abs=0.1)
 
 
 def test_a_fingerprint_depends_on_its_text_alone(spark, odd_docs):

@@ -88,7 +88,8 @@ def test_the_first_matching_rule_gives_the_reason_and_rejected_rows_go(odd_docs,
     assert (reasons[1], reasons[4], reasons[8]) == ("distinct_word_share <= 0.5", "words_per_line <= 1", None)
     kept = drop_low_quality(odd_docs, rules)
     assert kept.columns == odd_docs.columns
-    assert tally(kept.select("doc_id", "text", "kept").collect()) == tally((*row, "mine") for row in ODD_ROWS[7:] if row[1])
+    expected = [(doc_id, text, "mine") for doc_id, text in ODD_ROWS[7:] if text]
+    assert tally(kept.select("doc_id", "text", "kept").collect()) == tally(expected)
     assert drop_low_quality(no_docs, rules).collect() == []
 
 
@@ -105,7 +106,7 @@ def test_without_bad_examples_nothing_is_learnt(spark, odd_docs, no_docs, labels
 
 def test_the_discriminant_equals_the_ratio_of_two_gaussian_densities(spark):
     chance = np.random.default_rng(1)
-    classes = [chance.normal(size=(size, 3)) @ chance.normal(size=(3, 3)) + shift for size, shift in ((60, 0), (140, 1))]
+    classes = [chance.normal(size=(n, 3)) @ chance.normal(size=(3, 3)) + shift for n, shift in ((60, 0), (140, 1))]
     rows = [(point.tolist(), label) for label, points in enumerate(classes) for point in points]
     examples = small_frame(spark, rows, "features array<double>, label int")
     model = fit_discriminant(examples, 3, pooling=0.2, shrinkage=0.3)
