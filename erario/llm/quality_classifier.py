@@ -19,17 +19,7 @@ from erario.llm.labels import labelled_texts
 from erario.llm.text_statistics import RATIOS, text_counts
 
 # The counts of ten ordinary words. Added to every text, they keep the ratios of a short one from being extreme.
-_PRIOR_COUNTS = {
-    "n_words": 10,
-    "word_chars": 50,
-    "n_distinct_words": 8,
-    "n_repeat_words": 0,
-    "n_lines": 1,
-    "n_dup_lines": 0,
-    "n_symbols": 0,
-    "n_capitals": 1,
-    "n_exclamations": 0,
-}
+_PRIOR_COUNTS = {"n_words": 10, "word_chars": 50, "n_lines": 1, "n_capitals": 1}
 
 # Below this a ratio is as good as zero, and its logarithm levels off.
 _SMALL_RATIO = 0.05
@@ -69,7 +59,7 @@ def quality_features(counts: Column) -> Column:
     """The smoothed, log-transformed ``RATIOS`` of a text's counts, as an array."""
 
     def smoothed(name: str) -> Column:
-        return counts[name] + _PRIOR_COUNTS[name]
+        return counts[name] + _PRIOR_COUNTS.get(name, 0)
 
     return F.array(*(F.log1p(smoothed(above) / smoothed(below) / _SMALL_RATIO) for above, below in RATIOS.values()))
 

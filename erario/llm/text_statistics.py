@@ -1,6 +1,7 @@
 """Counts and shares that describe a whole text, in Spark's built-in functions and without a shuffle.
 
-A word is a run of anything but ASCII white space. All figures are 0 for a null, empty or blank text.
+A word is a run of anything but ASCII white space, and an echo is a word equal to the one before it.
+All figures are 0 for a null, empty or blank text.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def _repeat_words(words: Column) -> Column:
 COUNTS: dict[str, Callable[[Column, Column], Column]] = {
     "n_words": lambda text, words: F.size(words),
     "word_chars": lambda text, words: F.length(F.array_join(words, "")),
-    "n_distinct_words": lambda text, words: F.size(F.array_distinct(words)),
+    "n_echo_words": lambda text, words: F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
     "n_repeat_words": lambda text, words: _repeat_words(words),
     "n_lines": lambda text, words: F.size(_lines(text)),
     "n_dup_lines": lambda text, words: let(_lines(text), _repeats),
@@ -77,12 +78,12 @@ COUNTS: dict[str, Callable[[Column, Column], Column]] = {
     "n_exclamations": lambda text, words: F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
 }
 
-# Each ratio, as the counts above and below the line.
+# Each ratio, as the counts above and below the line. None drifts with the length of a text.
 RATIOS = {
     "symbol_share": ("n_symbols", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),
     "exclamations_per_word": ("n_exclamations", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "echo_word_share": ("n_echo_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "mean_word_length": ("word_chars", "n_words"),

@@ -14,10 +14,10 @@ from erario.llm.quality_rules import (
     learn_rules,
     with_quality_verdict,
 )
-from erario.llm.queries import quality_scores, quality_verdicts
+from erario.llm.queries import quality_rules, quality_scores, quality_verdicts
 from erario.llm.tables import LABELS
 from erario.session import small_frame
-from tests.llm.support import ODD_ROWS, WORD, assert_native_without_shuffle, documents, prose, tally
+from tests.llm.support import LONG_TEXT, ODD_ROWS, WORD, assert_native_without_shuffle, documents, prose, tally
 
 LABEL_SCHEMA = "doc_id long, quality int"
 
@@ -82,10 +82,14 @@ def test_covering_finds_a_conjunction_and_a_second_rule(spark):
     assert all(row.kept == examples[row.doc_id][1] for row in unseen)
 
 
+def test_learnt_rules_keep_a_clean_text_far_longer_than_any_example(spark, large_sample_dir):
+    assert drop_low_quality(documents(spark, [(1, LONG_TEXT)]), quality_rules(spark, large_sample_dir)).count() == 1
+
+
 def test_the_first_matching_rule_gives_the_reason_and_rejected_rows_go(odd_docs, no_docs):
-    rules = DecisionList(((Threshold("distinct_word_share", False, 0.5),), (Threshold("words_per_line", False, 1),)))
+    rules = DecisionList(((Threshold("mean_word_length", False, 0.5),), (Threshold("words_per_line", False, 1),)))
     reasons = dict(with_quality_verdict(odd_docs, rules).select("doc_id", "rejected_by").collect())
-    assert (reasons[1], reasons[4], reasons[8]) == ("distinct_word_share <= 0.5", "words_per_line <= 1", None)
+    assert (reasons[1], reasons[4], reasons[8]) == ("mean_word_length <= 0.5", "words_per_line <= 1", None)
     kept = drop_low_quality(odd_docs, rules)
     assert kept.columns == odd_docs.columns
     expected = [(doc_id, text, "mine") for doc_id, text in ODD_ROWS[7:] if text]
