@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -45,5 +47,16 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} already exists")
+        try:
+            if not self._claim(draft, target):
+                raise FileExistsError(f"{self.path}/{name} already exists")
+        finally:
+            self._files.delete(draft, False)
+
+    def _claim(self, draft, target) -> bool:
+        """A rename on a local disk would replace what another writer has just put there; a link does not."""
+        if self._files.getUri().getScheme() == "file":
+            with suppress(OSError):
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+                return True
+        return not self._files.exists(target) and self._files.rename(draft, target)

@@ -1,3 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -77,3 +80,18 @@ def test_a_consumer_sees_each_change_once(warehouse, table, rows):
     second = table.changes_unseen_by(consumer)
     assert second.partitions == ["2025-01-01", "2025-02-01"]
     assert_same_rows(second.rows, [(JANUARY, 9)])
+
+
+def test_of_racing_writers_exactly_one_wins(table):
+    start = Barrier(6)
+
+    def commit(snapshot):
+        start.wait()
+        return table.commit(snapshot)
+
+    with ThreadPoolExecutor(start.parties) as pool:
+        for _ in range(20):
+            now = table.snapshot()
+            attempts = [pool.submit(commit, now.followed_by(now.folders, {"writer": n})) for n in range(start.parties)]
+            won = [attempt for attempt in attempts if not isinstance(attempt.exception(), ConcurrentWriteError)]
+            assert [attempt.result() for attempt in won] == [table.snapshot()]
