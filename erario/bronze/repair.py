@@ -80,7 +80,7 @@ def _decoded(lines: DataFrame) -> DataFrame:
 
 
 def _formats(lines: DataFrame) -> DataFrame:
-    """Each file's separator, header line (0 for none), number of fields and the place of each usual field among them."""
+    """Each file's separator, header line (0 for none), number of fields and the place of each usual field."""
     line, names, columns = F.col("line"), F.col("names"), F.col("columns")
     is_telling = _separator(line).isNotNull() & (line.rlike(_LIKE_DATA) | line.rlike(_LIKE_A_HEADER))
     files = (

@@ -75,5 +75,6 @@ class Ladder:
     def sql(self, column: str) -> str:
         """``grade`` as Spark SQL, for labels without quotes."""
         passes = ">=" if self.inclusive else ">"
-        steps = (f"WHEN {column} {passes} {step} THEN '{self.steps[step]}'" for step in sorted(self.steps, reverse=True))
+        highest_first = sorted(self.steps.items(), reverse=True)
+        steps = (f"WHEN {column} {passes} {step} THEN '{label}'" for step, label in highest_first)
         return f"CASE {' '.join(steps)} ELSE '{self.otherwise}' END"

@@ -110,7 +110,8 @@ def changed_groups(silver: DataFrame, since: datetime) -> DataFrame:
     For a typed table that is kept elsewhere, so that only its update times tell what changed.
     The touched months, which the calendar bounds, become a filter on its scan.
     """
-    touched = materialize_with_size(silver.where(changed_since(since) & present(*GOLD_KEY)).select(*GOLD_KEY).distinct())
+    changed = silver.where(changed_since(since) & present(*GOLD_KEY))
+    touched = materialize_with_size(changed.select(*GOLD_KEY).distinct())
     months = [month for (month,) in touched.select(MONTH).distinct().collect()]
     rows = join_lookup(silver.where(F.col(MONTH).isin(months)), touched, GOLD_KEY, "left_semi")
     return monthly_aggregate(rows, {"changed_rows": F.count_if(changed_since(since))})

@@ -35,8 +35,9 @@ def legacy_steps(warehouse: Warehouse, deliveries: Deliveries, run_time: datetim
 
 def _read_legacy_files(lines: DataFrame) -> DataFrame:
     """Read the files whose header lists exactly the seven columns, and no others."""
-    is_legacy_header = (F.col("line_no") == 1) & (header_names(without_bom("line")) == F.lit(list(LEGACY_LAYOUT.fields)))
-    return read_lines(with_file_values(lines, lines.where(is_legacy_header).select("file_id")), LEGACY_LAYOUT)
+    headers = lines.where(F.col("line_no") == 1)
+    files = headers.where(header_names(without_bom("line")) == F.lit(list(LEGACY_LAYOUT.fields))).select("file_id")
+    return read_lines(with_file_values(lines, files), LEGACY_LAYOUT)
 
 
 def _clean(warehouse: Warehouse, run_time: datetime) -> RowCounts:

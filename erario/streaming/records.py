@@ -63,7 +63,7 @@ def _id_range(snapshot: Snapshot, slot: str) -> tuple[int, int]:
 
 
 def _slot_of(batches: int, snapshot: Snapshot) -> tuple[int, list[str]]:
-    """The partition for the lowest non-zero digit of the count of batches, and those of the digits that carry into it."""
+    """The partition of the lowest non-zero digit of the count of batches, and those that carry into it."""
     level = 0
     while batches % FAN_IN == 0:
         batches, level = batches // FAN_IN, level + 1

@@ -41,7 +41,7 @@ def test_a_body_in_two_ministries_counts_once_and_null_groups_are_no_subtotals(r
 
 def test_shares_of_the_top_five_bodies_include_those_cut_off(run):
     carried = {"a": 40, "b": 20, "c": 10, "d": 10, "10": 10, "9": 10, "none": -50}
-    silver = [typed_row(code, carried=amount, carried_paid=50 if code == "a" else None) for code, amount in carried.items()]
+    silver = [typed_row(code, carried=carried[code], carried_paid=50 if code == "a" else None) for code in carried]
     assert_same_rows(
         run(queries.restos_top_bodies, silver=silver).drop(MINISTRY),
         [

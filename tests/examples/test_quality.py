@@ -38,7 +38,8 @@ def test_every_grade_of_the_execution_report_offends_the_documented_classes(run)
 
 
 def test_raw_values_are_trimmed_and_then_compared_exactly(run):
-    raw = [raw_row(1, " 1 "), raw_row(5, "01", "bad month"), raw_row(3, "01 ", ministry=None), raw_row(4, None, ministry=" ")]
+    raw = [raw_row(1, " 1 "), raw_row(5, "01", "bad month")]
+    raw += [raw_row(3, "01 ", ministry=None), raw_row(4, None, ministry=" ")]
     assert_same_rows(
         run(queries.dq_relationships, raw=raw, silver=[typed_row(), typed_row(None, ministry=" ")]),
         [("code", "01", 2, 3), ("ministry", "", 1, 4)],
@@ -55,7 +56,8 @@ def test_repeated_keys_and_what_they_add_to_payments(run):
 
 
 def test_gaps_lie_between_reports_and_run_across_years(run):
-    silver = [typed_row(month=month_number(n)) for n in (3, 4, 4, 6, 7, 8, 9, 13)] + [typed_row("once"), typed_row(month=None)]
+    silver = [typed_row(month=month_number(n)) for n in (3, 4, 4, 6, 7, 8, 9, 13)]
+    silver += [typed_row("once"), typed_row(month=None)]
     assert_same_rows(
         run(queries.reporting_gaps, silver=silver),
         [("1", month_number(5), month_number(5), 1), ("1", month_number(10), month_number(12), 3)],

@@ -20,7 +20,8 @@ def test_the_scorecard_keeps_ministries_that_a_report_leaves_out(run):
 
 def test_ratios_divide_sums_and_are_null_only_where_undefined(run):
     silver = [typed_row(committed=100, verified=30, paid=20), typed_row(committed=200, paid=25)]
-    silver += [typed_row(ministry=None, committed=-50, verified=0, paid=10, carried=0), typed_row(month=None, committed=0, paid=1)]
+    silver += [typed_row(ministry=None, committed=-50, verified=0, paid=10, carried=0)]
+    silver += [typed_row(month=None, committed=0, paid=1)]
     assert_same_rows(
         run(queries.monthly_execution_ratios, silver=silver),
         [("M", JANUARY, 15, 10, 150, None), (None, JANUARY, -20, 0, None, 0), ("M", None, None, None, None, None)],
@@ -28,7 +29,8 @@ def test_ratios_divide_sums_and_are_null_only_where_undefined(run):
 
 
 def test_an_alert_changes_only_with_its_presence_or_level(run):
-    carried = {"opened": (25, "25,01"), "closed": (26, "25"), "raised": (50, "51"), "lowered": (101, "100"), "same": (51, "100")}
+    carried = {"opened": (25, "25,01"), "closed": (26, "25")}
+    carried |= {"raised": (50, "51"), "lowered": (101, "100"), "same": (51, "100")}
     silver = [typed_row(name, body=name, carried=before) for name, (before, _) in carried.items()]
     raw = [raw_row(n, name, body=name, carried=after) for n, (name, (_, after)) in enumerate(carried.items())]
     assert_same_rows(

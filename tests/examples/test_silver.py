@@ -102,7 +102,8 @@ def test_the_earliest_code_is_backfilled_and_ties_go_to_the_smallest(run):
     silver = [typed_row("9"), typed_row("10"), typed_row("0", None), typed_row("1", FEBRUARY), typed_row("")]
     legacy = [legacy_row(), legacy_row("unreadable", body=" B"), legacy_row(body="b"), legacy_row(body=None)]
     assert_same_rows(
-        run(queries.legacy_code_backfill, legacy=legacy, silver=silver), [("M", "B", 2, 4, "10"), ("M", "b", 1, 0, None)]
+        run(queries.legacy_code_backfill, legacy=legacy, silver=silver),
+        [("M", "B", 2, 4, "10"), ("M", "b", 1, 0, None)],
     )
 
 

@@ -8,7 +8,8 @@ from tests.support.rows import EARLIER, TONIGHT, raw_row
 
 
 def test_a_late_row_is_counted_but_overwrites_nothing(run):
-    raw = [raw_row(9, "a", body="New"), raw_row(2, " a", "01/25", paid="5"), raw_row(3, " ", paid="1"), raw_row(4, None)]
+    raw = [raw_row(9, "a", body="New"), raw_row(2, " a", "01/25", paid="5")]
+    raw += [raw_row(3, " ", paid="1"), raw_row(4, None)]
     assert_same_rows(
         run(queries.stream_silver_upsert, raw=raw).select(CODE, BODY, PAID, ROW_ID, "n_deliveries"),
         [("a", "New", None, 9, 2), ("", "B", 1, 3, 1)],

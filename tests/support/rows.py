@@ -34,7 +34,8 @@ def typed_row(
     carried_paid=None,
     loaded=EARLIER,
 ) -> tuple:
-    amounts = [None if value is None else Decimal(value) for value in (committed, verified, paid, carried, carried_paid)]
+    stated = committed, verified, paid, carried, carried_paid
+    amounts = [None if value is None else Decimal(value) for value in stated]
     return code, month, ministry, body, *amounts, loaded, loaded, "old.csv"
 
 
