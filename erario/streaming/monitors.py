@@ -112,4 +112,5 @@ def _stretches(periods: DataFrame) -> DataFrame:
             F.max(F.when(after_silence, seconds_between("load_before", "first_load"))).alias("silence_seconds"),
         )
         .withColumn("silence_status", F.when(silence > ERROR_AFTER_SECONDS, "error").when(silence.isNotNull(), "warn"))
+        .drop("stretch")
     )
