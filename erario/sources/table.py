@@ -12,6 +12,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,8 +77,15 @@ class StoredTable:
         self.spark = spark
         self.schema = schema
         self.partitioning = partitioning
-        self._root = Folder(spark, path)
-        self.path = self._root.path
+        self._given_path = path
+
+    @cached_property
+    def _root(self) -> Folder:
+        return Folder(self.spark, self._given_path)
+
+    @property
+    def path(self) -> str:
+        return self._root.path
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the newest. Version 0 is the empty table."""
