@@ -1,19 +1,12 @@
 """The input tables of a corpus."""
 
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType
 
+from erario.schemas import struct_of
 from erario.sources.inputs import InputTable
 
 DOCUMENTS = InputTable(
     "documents",
-    StructType()
-    .add("doc_id", LongType())
-    .add("text", StringType())
-    .add("lang", StringType())
-    .add("source", StringType())
-    .add("n_chars", LongType()),
-)
-
-LABELS = InputTable(
-    "labels", StructType().add("doc_id", LongType()).add("quality", IntegerType()).add("toxic", IntegerType())
+    struct_of({"doc_id": LongType(), **dict.fromkeys(("text", "lang", "source"), StringType()), "n_chars": LongType()}),
 )
+LABELS = InputTable("labels", struct_of(dict.fromkeys(("doc_id", "quality", "toxic"), LongType())))
