@@ -6,16 +6,19 @@ labelled documents in ``sf_dir``. All stages but the last return the columns tha
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm import queries
+from erario.llm.columns import whole_text
 from erario.llm.near_duplicates import drop_near_duplicates
 from erario.llm.pii import pseudonymise
 from erario.llm.quality_rules import drop_low_quality
 from erario.llm.tables import DOCUMENTS
 from erario.llm.toxicity import drop_toxic
-from erario.session import materialize_with_size
+from erario.session import build_session, materialize_with_size
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +37,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms for personal data and count ``n_chars`` anew. Every row stays, and a null text stays null."""
-    return pseudonymise(docs, queries.pseudonym_secret(spark)).withColumn("n_chars", F.length("text").cast("long"))
+    """Put pseudonyms for personal data. Every row stays, a null text stays null, and ``n_chars`` follows the text."""
+    n_chars, length = F.col("n_chars"), F.length(whole_text())
+    rewritten = pseudonymise(docs.withColumn("n_chars", n_chars - length), queries.pseudonym_secret(spark))
+    return rewritten.withColumn("n_chars", n_chars + length)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_with_size(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, pseudonymise and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
