@@ -17,6 +17,8 @@ from erario.session import share_library
 # Working arrays are some twenty times the size of their text, so a task takes its batch in slices of this size.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
 
 class Ragged(NamedTuple):
     """Many arrays laid end to end. Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -94,12 +96,12 @@ def in_slices(
     """Apply ``transform`` to a text or array column without nulls, about ``size`` bytes or elements at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             lengths = pc.list_value_length(batch) if pa.types.is_list(batch.type) else pc.binary_length(batch)
             for start, stop in spans(offsets_of(lengths.to_numpy()), size):
                 yield transform(batch[start:stop])
 
-    share_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(apply, result_type)(column)
 
 
@@ -108,8 +110,8 @@ def map_batches(
     transform: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
-    share_library(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _releasing_memory(transform(batches)), schema)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -123,3 +125,18 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         unfinished.append(batch[last_start:])
     if unfinished:
         yield pa.concat_batches(unfinished)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep batches small: the JVM and the worker each hold several copies of one."""
+    share_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _releasing_memory[T](batches: Iterable[T]) -> Iterator[T]:
+    """Hand freed memory back after each batch. A worker outlives its task, and its allocators would keep their peak."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()

@@ -24,7 +24,7 @@ from erario.llm.vocabulary import Vocabulary
 ID_BYTES = 4
 
 # Larger than other slices, because the share of distinct pieces falls with size.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 class Codec:

@@ -148,24 +148,14 @@ def _features(texts: pa.Array, screen: np.ndarray | None = None) -> _Features:
 
 
 def _fit_shard(settings: TrainingSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts, labels = [], []
-    for batch in batches:
-        labels += batch["label"].to_pylist()
-        for start, stop in spans(bytes_of(batch["text"]).offsets, SLICE_BYTES):
-            found = _features(batch["text"][start:stop])
-            parts.append((np.bincount(found.text, minlength=stop - start), found.feature, found.value))
-    if not labels:
+    batches = list(filter(len, batches))
+    if not batches:
         return
-    lengths, hashes, values = map(np.concatenate, zip(*parts))
-    ascending, reach = np.sort(hashes), settings.min_texts - 1
-    frequent = np.unique(ascending[reach:][ascending[reach:] == ascending[: max(len(ascending) - reach, 0)]])
-    columns = pc.index_in(hashes, pa.array(frequent)).fill_null(-1).to_numpy()
-    kept = np.flatnonzero(columns >= 0)
-    offsets = np.searchsorted(kept, offsets_of(lengths))
-    columns, values = Ragged(columns[kept], offsets), values[kept]
+    labels = [label for batch in batches for label in batch["label"].to_pylist()]
+    frequent, columns, values = _frequent_features([batch["text"] for batch in batches], settings.min_texts)
     scale = _log_count_ratios(columns, np.array(labels), len(frequent))
 
-    rows = list(zip(columns.rows(), Ragged(values * scale[columns.values], offsets).rows()))
+    rows = list(zip(columns.rows(), Ragged(values * scale[columns.values], columns.offsets).rows()))
     weights = ftrl_proximal(_passes(rows, labels, len(frequent), settings), len(frequent) + 1, settings)
     weights[:-1] *= scale
     features = np.append(frequent.astype(np.int64), _INTERCEPT)
@@ -173,6 +163,28 @@ def _fit_shard(settings: TrainingSettings, batches: Iterable[pa.RecordBatch]) ->
     yield fitted.filter(weights != 0)
 
 
+def _frequent_features(batches: list[pa.Array], min_texts: int) -> tuple[np.ndarray, Ragged, np.ndarray]:
+    """The features that enough texts have, each text's as numbers among those, and their values.
+
+    Most features are too rare. Finding them twice takes much less memory than keeping them all in between.
+    """
+    slices = [texts[start:stop] for texts in batches for start, stop in spans(bytes_of(texts).offsets, SLICE_BYTES)]
+    ascending = np.concatenate([_features(texts).feature for texts in slices])
+    ascending.sort()
+    later = ascending[min_texts - 1 :]
+    frequent = np.unique(later[later == ascending[: len(later)]])
+    del ascending, later
+
+    def kept(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = _features(texts)
+        numbers = pc.index_in(found.feature, pa.array(frequent)).fill_null(-1).to_numpy()
+        known = numbers >= 0
+        return np.bincount(found.text[known], minlength=len(texts)), numbers[known], found.value[known]
+
+    lengths, columns, values = map(np.concatenate, zip(*map(kept, slices)))
+    return frequent, Ragged(columns, offsets_of(lengths)), values
+
+
 def _log_count_ratios(columns: Ragged, labels: np.ndarray, dimension: int) -> np.ndarray:
     """How far each feature alone moves the odds. Scaled by this, telling words pass the L1 penalty before common ones.
 

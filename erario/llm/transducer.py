@@ -9,8 +9,11 @@ as they agree on it. The merges bound how far that lags behind the input. Only t
 
 from __future__ import annotations
 
+import marshal
 import math
 from array import array
+from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 
@@ -23,8 +26,10 @@ Guess = tuple[bytes, *tuple[int, ...]]
 # The symbol after a piece's last byte. Its arc writes what was held back.
 END = 256
 
+_START = ((b"",),)
 _SYMBOL_BITS = 9
 _SLOTS = 4_194_301
+_FREE = -1
 _BLOCK_BYTES = 1 << 17
 _LONGEST_IN_LOCKSTEP = 64
 
@@ -33,6 +38,8 @@ class Transducer:
     """The part of the deterministic transducer built so far. It starts afresh once it has ``max_arcs`` arcs."""
 
     def __init__(self, vocabulary: Vocabulary, max_arcs: int = 500_000):
+        if max_arcs > _SLOTS // 2:
+            raise ValueError(f"the table of arcs holds at most {_SLOTS // 2}")
         self._max_arcs = max_arcs
         self._halves = vocabulary.halves
         self._merged = {pair: token for token, pair in vocabulary.halves.items()}
@@ -52,17 +59,17 @@ class Transducer:
             if stop - start > 1:
                 blocks.append(self._encode_block(Ragged(pieces.values, pieces.offsets[start : stop + 1])))
             else:
-                ids = self.read([*pieces.values[pieces.offsets[start] : pieces.offsets[stop]].tobytes(), END])
+                ids = self.read(chain(pieces.values[pieces.offsets[start] : pieces.offsets[stop]].tobytes(), [END]))
                 blocks.append(Ragged(_view(ids), np.array([0, len(ids)])))
         lengths = np.concatenate([block.lengths for block in blocks])
         return Ragged(np.concatenate([block.values for block in blocks]), offsets_of(lengths))
 
-    def read(self, symbols: bytes | list[int]) -> array:
+    def read(self, symbols: Iterable[int]) -> array:
         """The ids written while reading ``symbols`` from the start. Nothing that follows can change them."""
         state, written = 0, array("i")
         for symbol in symbols:
             if self.arc_count >= self._max_arcs:
-                state = self._start_afresh(self._guesses[state])
+                state = self._start_afresh(self._guesses(state))
             arc = self._arc(state << _SYMBOL_BITS | symbol)
             written += self._written[self._written_offsets[arc] : self._written_offsets[arc + 1]]
             state = self._targets[arc]
@@ -93,21 +100,22 @@ class Transducer:
         return Ragged(ids, offsets_of(counts)[paths.offsets])
 
     def _arcs(self, keys: np.ndarray) -> np.ndarray:
-        """``_arc`` for many keys, through a table that remembers the last arc of each slot."""
-        arcs = self._recent[keys % _SLOTS]
+        """``_arc`` for many keys, most of which lie in the first slot that they try."""
+        arcs = _view(self._slots)[keys % _SLOTS]
         missed = np.flatnonzero(_view(self._keys)[arcs] != keys)
-        if len(missed):
-            distinct, which = np.unique(keys[missed], return_inverse=True)
-            found = np.array([self._arc(key) for key in distinct.tolist()])
-            self._recent[distinct % _SLOTS], arcs[missed] = found, found[which]
+        distinct, which = np.unique(keys[missed], return_inverse=True)
+        arcs[missed] = np.array([self._arc(key) for key in distinct.tolist()], np.int32)[which]
         return arcs
 
     def _arc(self, key: int) -> int:
         """The number of the arc for a state and a symbol, which is built when it is first taken."""
-        arc = self._arc_numbers.setdefault(key, len(self._keys))
-        if arc == len(self._keys):
+        slot = key % _SLOTS
+        while (arc := self._slots[slot]) != _FREE and self._keys[arc] != key:
+            slot = (slot + 1) % _SLOTS
+        if arc == _FREE:
+            arc = self._slots[slot] = self.arc_count
             state, symbol = divmod(key, 1 << _SYMBOL_BITS)
-            before = self._guesses[state]
+            before = self._guesses(state)
             guesses = before[-1:] if symbol == END else self._advanced(before, bytes([symbol]))
             agreed = _agreed_tokens(guesses)
             if agreed:
@@ -119,17 +127,22 @@ class Transducer:
         return arc
 
     def _state_of(self, guesses: tuple[Guess, ...]) -> int:
-        state = self._state_numbers.setdefault(guesses, len(self._guesses))
-        if state == len(self._guesses):
-            self._guesses.append(guesses)
+        """States are kept as bytes, in a quarter of the memory. Format 2 gives equal values equal bytes."""
+        packed = marshal.dumps(guesses, 2)
+        state = self._state_numbers.setdefault(packed, len(self._states))
+        if state == len(self._states):
+            self._states.append(packed)
         return state
 
-    def _start_afresh(self, current: tuple[Guess, ...] = ((b"",),)) -> int:
+    def _guesses(self, state: int) -> tuple[Guess, ...]:
+        return marshal.loads(self._states[state])
+
+    def _start_afresh(self, current: tuple[Guess, ...] = _START) -> int:
         """Forget all but the start state and the ``current`` one, whose new number is returned."""
-        self._guesses, self._state_numbers, self._arc_numbers = [], {}, {}
+        self._states, self._state_numbers = [], {}
         self._keys, self._targets, self._written = array("i"), array("i"), array("i")
-        self._written_offsets = array("i", [0])
-        self._recent = np.full(_SLOTS, self._arc(self._state_of(((b"",),)) << _SYMBOL_BITS | END), np.int32)
+        self._slots, self._written_offsets = array("i", [_FREE]) * _SLOTS, array("i", [0])
+        self._arc(self._state_of(_START) << _SYMBOL_BITS | END)
         return self._state_of(current)
 
     def _advanced(self, guesses: tuple[Guess, ...], byte: bytes) -> list[Guess]:
