@@ -199,10 +199,12 @@ def _log_count_ratios(columns: Ragged, labels: np.ndarray, dimension: int) -> np
 def _passes(
     rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], intercept: int, settings: TrainingSettings
 ) -> Iterator[Example]:
+    """The examples of all epochs. Where dropout leaves no strong feature, the rest would be blamed, so it is undone."""
     chance = np.random.default_rng(0)
     for _ in range(settings.epochs):
         for (columns, values), label in zip(rows, labels):
             shown = chance.random(len(columns)) >= settings.dropout
+            shown |= 2 * values[shown].max(initial=0) < values.max(initial=0)
             yield np.append(columns[shown], intercept), np.append(values[shown], 1.0), label
 
 
