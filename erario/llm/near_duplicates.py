@@ -3,7 +3,8 @@
 The method is BayesLSH-Lite (Satuluri and Parthasarathy, "Bayesian locality sensitive hashing", 2012):
 
 1. Documents with equal shingle sets become one *node*, so copies cost nothing further.
-2. Nodes that agree in a band of their MinHash signature share a *bucket*.
+2. Nodes that agree in a band of their MinHash signature share a *bucket*. Linked nodes agree in many bands, so a
+   node with only a few shared buckets leaves. That thins out the buckets that a common passage fills.
 3. Pairs in a bucket compare their signatures a few values at a time. A pair is dropped as soon as the posterior
    probability that it reaches the threshold falls below the tolerance.
 4. The pairs that remain are verified on their whole shingle sets, so no link is false.
@@ -15,14 +16,16 @@ Pairs exist only inside a task: what leaves a tile is one row per node. No bucke
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, cached_property, partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.llm.batches import (
@@ -53,14 +56,16 @@ _PAIRS_AT_ONCE = 100_000
 class JoinSettings:
     """What counts as a link, and how the work is cut up.
 
-    ``tolerance`` bounds both the chance that a pair right at the threshold shares no bucket and the posterior at
-    which a pair is pruned. A block holds about ``block_nodes`` nodes or ``block_shingles`` shingles, whichever is less.
+    ``tolerance`` is the posterior below which a pair is pruned. It also sets the number of bands: it bounds the
+    chance that a pair right at the threshold agrees in fewer than ``min_shared_bands``. A block holds about
+    ``block_nodes`` nodes or ``block_shingles`` shingles, whichever is less.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     tolerance: float = 1e-7
     band_size: int = 5
+    min_shared_bands: int = 4
     block_nodes: int = 256
     block_shingles: int = 500_000
 
@@ -68,9 +73,10 @@ class JoinSettings:
         if not (0 < self.threshold < 1 and 0 < self.tolerance < 1):
             raise ValueError("threshold and tolerance must lie strictly between 0 and 1")
 
-    @property
+    @cached_property
     def bands(self) -> int:
-        return math.ceil(math.log(self.tolerance) / math.log1p(-(self.threshold**self.band_size)))
+        too_few, chance = self.min_shared_bands - 1, self.threshold**self.band_size
+        return next(n for n in count(self.min_shared_bands) if _at_most(too_few, n, chance) < self.tolerance)
 
     @property
     def hashes(self) -> int:
@@ -136,13 +142,13 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
     With a uniform prior, the similarity after m matches of n is Beta(m + 1, n - m + 1). Its mass above the threshold
     equals the chance of at most m successes in n + 1 trials at the threshold.
     """
-    posterior, trials = 0.0, compared + 1
-    for matches in range(compared):
-        log_chance = matches * math.log(threshold) + (trials - matches) * math.log1p(-threshold)
-        posterior += math.exp(math.log(math.comb(trials, matches)) + log_chance)
-        if posterior >= tolerance:
-            return matches
-    return compared
+    return bisect_left(range(compared), tolerance, key=lambda matches: _at_most(matches, compared + 1, threshold))
+
+
+def _at_most(successes: int, trials: int, chance: float) -> float:
+    """The binomial distribution function."""
+    hit, miss = math.log(chance), math.log1p(-chance)
+    return sum(math.exp(math.log(math.comb(trials, n)) + n * hit + (trials - n) * miss) for n in range(successes + 1))
 
 
 def _row_key() -> Column:
@@ -167,20 +173,27 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return materialize_with_size(distinct_sets.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _tiles(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each node, with its signature, in every tile that it takes part in. Signatures skip the buckets of one."""
+def _bucket_members(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Rows (node, band, bucket, shingles) for the shared buckets of the nodes that have enough of them."""
     band_bytes = 2 * settings.band_size
     band_values = F.substring("signature", F.col("band") * band_bytes + 1, band_bytes)
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1))))
-    banded = banded.withColumn("bucket", F.xxhash64("band", band_values))
+    banded = banded.select("node", "band", F.xxhash64("band", band_values).alias("bucket"))
+    shared = materialize_with_size(banded.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
+    sharing = banded.join(shared, "bucket").withColumn("shared", F.count("*").over(Window.partitionBy("node")))
+    promising = sharing.where(F.col("shared") >= settings.min_shared_bands).drop("shared")
+    return materialize_with_size(promising.join(nodes.select("node", "shingles"), "node"))
+
 
+def _tiles(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each node, with its signature, in every tile that it takes part in."""
+    members = _bucket_members(nodes, settings)
     blocks = F.ceil(F.greatest(F.count("*") / settings.block_nodes, F.sum("shingles") / settings.block_shingles))
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("members"), blocks.alias("blocks"))
-    shared = sizes.where(F.col("members") > 1).select("bucket", F.least("blocks", "members").alias("blocks"))
-    members = banded.select("node", "band", "bucket").join(materialize_with_size(shared), "bucket")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"), blocks.alias("blocks"))
+    cut = sizes.where(F.col("members") > 1).select("bucket", F.least("blocks", "members").alias("blocks"))
 
     own, other = F.pmod(F.xxhash64("node", "band"), F.col("blocks")), F.col("other")
-    signed = members.join(nodes.select("node", "signature"), "node")
+    signed = join_lookup(members, cut, ["bucket"]).join(nodes.select("node", "signature"), "node")
     return signed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.xxhash64("bucket", "band", F.least(own, other), F.greatest(own, other)).alias("tile"),
         F.signum(own - other).cast("byte").alias("side"),
