@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.bronze.lines import read_lines
@@ -23,6 +23,7 @@ from erario.warehouse import LOAD_NO, LegacyTables, Warehouse
 MIN_BYTES_PER_TASK = 2**20
 
 _ARRIVAL = list(ARRIVAL)
+_NAMED_IN_FILTER = 1_000
 
 
 @dataclass(frozen=True)
@@ -43,19 +44,16 @@ def load_deliveries(
 
     A load has a number, under which it writes one partition of each table. Its deliveries are entered
     as seen last, so a load that is stopped midway runs again under the same number and replaces its
-    own partitions. The bytes of what arrived before the first unseen delivery are not looked at again.
+    own partitions. The bytes of earlier deliveries are not looked at again.
     """
     ledger = warehouse.seen_deliveries.snapshot()
     load_no = ledger.version + 1
     seen = warehouse.seen_deliveries.read(at=ledger)
-    is_recent = F.lit(True)
-    if ledger.version:
-        (first_unseen,) = deliveries.arrivals().join(seen, _ARRIVAL, "left_anti").agg(F.min("recebido_em")).first()
-        if first_unseen is None:
-            return LoadCounts()
-        is_recent = F.col("recebido_em") >= wall_clock(first_unseen)
-
-    recent = deliveries.open(is_recent)
+    wanted = _covering(deliveries.arrivals().join(seen, _ARRIVAL, "left_anti")) if ledger.version else F.lit(True)
+    if wanted is None:
+        return LoadCounts()
+
+    recent = deliveries.open(wanted)
     new_files = _with_id_ranges(first_copies(recent.files, seen))
     files_taken, new_bytes = new_files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
     id_ranges = broadcast_if_small(new_files.select("file_id", "ids_before"), files_taken)
@@ -67,6 +65,17 @@ def load_deliveries(
     return LoadCounts(files_taken, rows_inserted, rows_rejected)
 
 
+def _covering(unseen: DataFrame) -> Column | None:
+    """A filter for the scan that lets all ``unseen`` deliveries through, and few others; None if there are none."""
+    earliest = unseen.orderBy("recebido_em").limit(_NAMED_IN_FILTER + 1).collect()
+    if not earliest:
+        return None
+    since = F.col("recebido_em") >= wall_clock(earliest[0].recebido_em)
+    if len(earliest) > _NAMED_IN_FILTER:
+        return since
+    return since & F.col("file_id").isin([delivery.file_id for delivery in earliest])
+
+
 def _with_id_ranges(files: DataFrame) -> DataFrame:
     """Reserve row ids for each file in order of arrival. A file has no more lines than bytes."""
     by_arrival = {"recebido_em": F.asc, "file_id": F.asc}

@@ -1,5 +1,6 @@
 """Loading deliveries. The broken files are made up for these tests."""
 
+import gzip
 import os
 from random import Random
 
@@ -110,3 +111,19 @@ def test_a_file_in_a_folder_is_split_over_tasks_and_loads_as_from_a_table(spark,
     ledger = warehouse.seen_deliveries.snapshot()
     load_deliveries(warehouse, landing, TOMORROW)
     assert warehouse.seen_deliveries.snapshot() == ledger
+
+
+def test_a_backdated_file_does_not_make_the_load_read_the_others_again(spark, warehouse, tmp_path):
+    first, older = tmp_path / "landing" / "first.csv.gz", tmp_path / "landing" / "older.csv"
+    landing = LandingFolder(spark, str(first.parent))
+    first.parent.mkdir()
+    first.write_bytes(gzip.compress(content(line("a"))))
+    load_deliveries(warehouse, landing, TONIGHT)
+    # Spoiled under its old size and time, the file would fail any further read.
+    loaded = first.stat()
+    first.write_bytes(bytes(loaded.st_size))
+    os.utime(first, ns=(0, loaded.st_mtime_ns))
+    older.write_bytes(content(line("b")))
+    os.utime(older, (0, 10**9))
+    load_deliveries(warehouse, landing, TOMORROW)
+    assert codes_in_order(warehouse) == ["a", "b"]
