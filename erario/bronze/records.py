@@ -67,15 +67,23 @@ def typed_records(landed: DataFrame) -> DataFrame:
         field: F.coalesce(*(F.try_element_at(entries, F.lit(key)) for key in (field, LEGACY_NAME_OF.get(field, field))))
         for field in CURRENT_LAYOUT.fields
     }
-    records = _distinct_records(landed).withColumn("entries", json_entries("linha")).withColumns(values)
-    return records.select(
-        RECORD_ID,
-        entries.isNotNull().alias("readable"),
+    # Behind a generator, a costly value is computed once rather than copied into each of its uses.
+    records = _distinct_records(landed).withColumn("entries", F.explode(F.array(json_entries("linha"))))
+    texts = F.struct(
         F.coalesce(_text(CODE), _integer_digits(CODE)).alias(CODE),
-        parse_month(_text(MONTH_TEXT)).alias(MONTH),
-        _text(MINISTRY_TEXT).alias(MINISTRY),
-        _text(BODY_TEXT).alias(BODY),
-        *(_amount(amount).alias(amount) for amount in AMOUNTS),
+        *(_text(field).alias(field) for field in (MONTH_TEXT, MINISTRY_TEXT, BODY_TEXT)),
+        *(_amount_text(amount).alias(amount) for amount in AMOUNTS),
+    )
+    readable = entries.isNotNull().alias("readable")
+    read = records.withColumns(values).select(RECORD_ID, readable, F.inline(F.array(texts)))
+    return read.select(
+        RECORD_ID,
+        "readable",
+        CODE,
+        parse_month(MONTH_TEXT).alias(MONTH),
+        F.col(MINISTRY_TEXT).alias(MINISTRY),
+        F.col(BODY_TEXT).alias(BODY),
+        *(parse_amount(amount).alias(amount) for amount in AMOUNTS),
     )
 
 
@@ -108,6 +116,7 @@ def _integer_digits(value: str) -> Column:
     return F.when(digits == "-0", "0").otherwise(digits)
 
 
-def _amount(value: str) -> Column:
+def _amount_text(value: str) -> Column:
+    """An amount in the publisher's notation, into which a number's own digits are put."""
     with_comma = F.replace(_written(value, "number"), F.lit("."), F.lit(","))
-    return parse_amount(F.coalesce(_written(value, "string"), with_comma))
+    return F.coalesce(_written(value, "string"), with_comma)
