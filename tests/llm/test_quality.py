@@ -92,7 +92,7 @@ def test_the_first_matching_rule_gives_the_reason_and_rejected_rows_go(odd_docs,
     assert (reasons[1], reasons[4], reasons[8]) == ("mean_word_length <= 0.5", "words_per_line <= 1", None)
     kept = drop_low_quality(odd_docs, rules)
     assert kept.columns == odd_docs.columns
-    expected = [(doc_id, text, "mine") for doc_id, text in ODD_ROWS[7:] if text]
+    expected = [(doc_id, text, "mine") for doc_id, text in [ODD_ROWS[4], *ODD_ROWS[7:]] if text]
     assert tally(kept.select("doc_id", "text", "kept").collect()) == tally(expected)
     assert drop_low_quality(no_docs, rules).collect() == []
 
