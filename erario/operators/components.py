@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from erario.session import materialize, materialize_with_size
 
+_PASSES_PER_HASH = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each node of ``links`` (columns ``a``, ``b``) with a ``component``, which is one of its nodes.
 
     Nodes linked only to themselves are left out. The graph is contracted until no link is left:
-    each node moves into the neighbour with the smallest hash, and the hash changes with every pass.
-    An expected constant share of the nodes goes each time, so even a long chain takes a logarithmic
-    number of passes, over ever fewer links (Bögeholz, Brand and Todor, "In-database connected
+    each node moves into the neighbour with the smallest hash. One hash serves a few passes, in which a
+    star collapses whole. With each new hash an expected constant share of the nodes goes, so even a long chain
+    takes a logarithmic number of passes, over ever fewer links (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020). A hub's neighbours are only ever aggregated, never gathered or paired.
     """
     moves = []
     links = _simplified(links)
     while not links.isEmpty():
-        move = materialize(_best_neighbours(links, seed=len(moves)))
+        move = materialize(_best_neighbours(links, seed=len(moves) // _PASSES_PER_HASH))
         moves.append(move)
         for end in ("a", "b"):
             links = links.join(move.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
