@@ -11,6 +11,9 @@ The method is BayesLSH-Lite (Satuluri and Parthasarathy, "Bayesian locality sens
 
 A large bucket is cut into blocks, and each two blocks form a *tile* of bounded size that any task can take.
 Pairs exist only inside a task: what leaves a tile is one row per node. No bucket, partner list or text is capped.
+
+A crowd of near copies would still cost the square of its size. So each node of a large bucket is first verified
+against one central node, and those near enough to it form a *core*. No pair within a core needs to be looked at.
 """
 
 from __future__ import annotations
@@ -82,6 +85,15 @@ class JoinSettings:
     def hashes(self) -> int:
         return self.bands * self.band_size
 
+    @property
+    def clique_similarity(self) -> float:
+        """Jaccard distance obeys the triangle inequality, so two sets this similar to a third are always linked."""
+        return (1 + self.threshold) / 2
+
+    def blocks(self, nodes: Column, shingles: Column) -> Column:
+        """The number of blocks that so many nodes with so many shingles are cut into."""
+        return F.least(nodes, F.ceil(F.greatest(nodes / self.block_nodes, shingles / self.block_shingles)))
+
 
 class _Links(NamedTuple):
     """Verified pairs, as row numbers of a batch."""
@@ -100,13 +112,17 @@ def duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     words than a shingle is linked only to the same words, and null, empty and blank texts to one another.
     Repeated rows are copies like any other. A null id names a class only if the class has no other.
     """
-    return _classified(docs, settings).select("doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links")
+    classified = _classified(docs, settings, settings.clique_similarity)
+    return classified.select("doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Of each of the ``duplicate_classes``, keep exactly one row with the smallest id, with all its columns."""
+    """Of each of the ``duplicate_classes``, keep exactly one row with the smallest id, with all its columns.
+
+    Links need no counting here, so a core takes in every node that is linked to its centre.
+    """
     key, stays = unused_name(docs, "key"), unused_name(docs, "stays")
-    linked = _classified(docs, settings).where(F.col("n_links") > 0)
+    linked = _classified(docs, settings, settings.threshold).where(F.col("n_links") > 0)
     verdicts = materialize_with_size(
         linked.select(F.col("key").alias(key), (F.col("key") == F.col("keeper.key")).alias(stays)).distinct()
     )
@@ -124,7 +140,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> t
     """
     sketches = _sketches(docs, settings)
     nodes = _nodes(sketches)
-    pairs = _verified(docs, nodes, settings, _as_pairs, "a long, b long, jaccard double")
+    without_cores = _bucket_members(nodes, settings).withColumn("core", F.lit(None).cast("long"))
+    pairs = _verified(docs, nodes, without_cores, settings, _as_pairs, "a long, b long, jaccard double")
     for end in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("first.doc_id").alias(f"id_{end}")), end)
     ids = F.sort_array(F.array("id_a", "id_b"))
@@ -185,20 +202,72 @@ def _bucket_members(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     return materialize_with_size(promising.join(nodes.select("node", "shingles"), "node"))
 
 
-def _tiles(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each node, with its signature, in every tile that it takes part in."""
-    members = _bucket_members(nodes, settings)
-    blocks = F.ceil(F.greatest(F.count("*") / settings.block_nodes, F.sum("shingles") / settings.block_shingles))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"), blocks.alias("blocks"))
-    cut = sizes.where(F.col("members") > 1).select("bucket", F.least("blocks", "members").alias("blocks"))
-
-    own, other = F.pmod(F.xxhash64("node", "band"), F.col("blocks")), F.col("other")
-    signed = join_lookup(members, cut, ["bucket"]).join(nodes.select("node", "signature"), "node")
-    return signed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.xxhash64("bucket", "band", F.least(own, other), F.greatest(own, other)).alias("tile"),
-        F.signum(own - other).cast("byte").alias("side"),
+def _texts(docs: DataFrame, nodes: DataFrame, named: DataFrame) -> DataFrame:
+    """One ``text``, and the number of ``copies``, for each ``node`` that is named at least once."""
+    wanted = materialize_with_size(nodes.join(named.distinct(), "node").select("first.key", "node", "copies"))
+    texts = docs.select(_row_key().alias("key"), whole_text().alias("text"))
+    return texts.join(broadcast_if_small(wanted, wanted.count()), "key").drop("key").dropDuplicates(["node"])
+
+
+def _proposed_cores(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """For nodes of buckets larger than a block, as ``core``, the most central node that they share enough of them with.
+
+    A node is the more central, the fuller its buckets are. Of a text and its edited copies, that is the text itself.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("shingles").alias("shingles"))
+    large = sizes.where(settings.blocks(F.col("size"), F.col("shingles")) > 1).select("bucket", "size")
+    crowd = materialize_with_size(
+        join_lookup(members, large, ["bucket"]).select(
+            "node", "bucket", F.sum("size").over(Window.partitionBy("node")).alias("centrality")
+        )
+    )
+    centres = crowd.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
+    met = join_lookup(crowd, centres, ["bucket"]).groupBy("node", "centre").count()
+    often = met.where(F.col("count") >= settings.min_shared_bands)
+    return materialize_with_size(often.groupBy("node").agg(F.max("centre")["node"].alias("core")))
+
+
+def _cores(docs: DataFrame, nodes: DataFrame, members: DataFrame, settings: JoinSettings, least: float) -> DataFrame:
+    """Rows (node, core, copies) for the nodes whose exact similarity to their proposed centre is at least ``least``."""
+    proposed = _proposed_cores(members, settings)
+    named = proposed.select(F.explode(F.array("node", "core")).alias("node"))
+    texts = materialize_with_size(_texts(docs, nodes, named))
+    centres = texts.select(F.col("node").alias("core"), F.col("text").alias("centre"))
+    centres = centres.join(proposed.select("core").distinct(), "core")
+    paired = join_lookup(proposed.join(texts, "node"), centres, ["core"])
+    compared = map_batches(paired, partial(_near_their_centre, settings, least), "node long, core long, copies long")
+    return materialize_with_size(compared)
+
+
+def _bucket_cuts(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per bucket with pairs to compare: its ``main`` core, and the number of blocks for it and for all other nodes."""
+    totals = F.sum("size").alias("size"), F.sum("shingles").alias("shingles")
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("size", "shingles", "core"))).alias("largest")
+    per_core = members.withColumn("size", F.lit(1)).groupBy("bucket", "core").agg(*totals)
+    size, shingles = F.zeroifnull("largest.size"), F.zeroifnull("largest.shingles")
+    per_bucket = per_core.groupBy("bucket").agg(*totals, largest).where(F.col("size") > F.greatest(size, F.lit(1)))
+    return per_bucket.select(
+        "bucket",
+        F.col("largest.core").alias("main"),
+        settings.blocks(size, shingles).alias("main_blocks"),
+        settings.blocks(F.col("size") - size, F.col("shingles") - shingles).alias("other_blocks"),
+    )
+
+
+def _tiles(nodes: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each node, with its signature, in every tile that it takes part in. Two blocks of the main core form no tile."""
+    in_main, main_blocks, other_blocks = F.col("core") == F.col("main"), F.col("main_blocks"), F.col("other_blocks")
+    lot, partner = F.xxhash64("node", "band"), F.col("partner")
+    own = F.when(in_main, other_blocks + F.pmod(lot, main_blocks)).otherwise(F.pmod(lot, other_blocks))
+    partners = F.sequence(F.lit(0), other_blocks + F.when(in_main, 0).otherwise(main_blocks) - 1)
+    cut = join_lookup(members, _bucket_cuts(members, settings), ["bucket"])
+    signed = cut.join(nodes.select("node", "signature"), "node")
+    return signed.withColumn("partner", F.explode(partners)).select(
+        F.xxhash64("bucket", "band", F.least(own, partner), F.greatest(own, partner)).alias("tile"),
+        F.signum(own - partner).cast("byte").alias("side"),
         "band",
         "node",
+        F.coalesce("core", F.bitwise_not("node")).alias("core"),
         "signature",
     )
 
@@ -206,29 +275,40 @@ def _tiles(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
 def _verified(
     docs: DataFrame,
     nodes: DataFrame,
+    members: DataFrame,
     settings: JoinSettings,
     report: Callable[[pa.RecordBatch, _Links], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
     """Prune each tile's pairs, fetch the texts of the nodes that keep one, and ``report`` the true links."""
-    tiles = _tiles(nodes, settings).repartition("tile").sortWithinPartitions("tile", "side", "node")
+    tiles = _tiles(nodes, members, settings).repartition("tile").sortWithinPartitions("tile", "side", "node")
     candidates = materialize_with_size(
         map_batches(tiles, partial(_prune_tiles, settings), "tile long, seat int, node long, partners array<int>")
     )
-    wanted = materialize_with_size(
-        nodes.join(candidates.select("node").distinct(), "node").select("first.key", "node", "copies")
-    )
-    texts = docs.select(_row_key().alias("key"), whole_text().alias("text"))
-    texts = texts.join(broadcast_if_small(wanted, wanted.count()), "key").drop("key").dropDuplicates(["node"])
+    texts = _texts(docs, nodes, candidates.select("node"))
     filled = candidates.join(texts, "node").repartition("tile").sortWithinPartitions("tile", "seat")
     return map_batches(filled, partial(_verify_tiles, settings, report), schema)
 
 
-def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each document's ``doc_id``, ``key`` and ``n_links``, and as ``keeper`` the first document of its class."""
+def _stars(docs: DataFrame, nodes: DataFrame, settings: JoinSettings, core_similarity: float) -> DataFrame:
+    """Rows (node, hub, linked) from the cores and the tiles: a node of the same class, and so many linked documents."""
+    members = _bucket_members(nodes, settings)
+    cores = _cores(docs, nodes, members, settings, core_similarity)
+    sized = join_lookup(cores, cores.groupBy("core").agg(F.sum("copies").alias("documents")), ["core"])
+    within = sized.select("node", F.col("core").alias("hub"), (F.col("documents") - F.col("copies")).alias("linked"))
+    members = members.join(cores.select("node", "core"), "node", "left")
+    between = _verified(docs, nodes, members, settings, _as_stars, "node long, hub long, linked long")
+    return materialize_with_size(between.union(within))
+
+
+def _classified(docs: DataFrame, settings: JoinSettings, core_similarity: float) -> DataFrame:
+    """Each document's ``doc_id``, ``key`` and ``n_links``, and as ``keeper`` the first document of its class.
+
+    All documents of a core count as linked, which they are if ``core_similarity`` is that of a clique.
+    """
     sketches = _sketches(docs, settings)
     nodes = _nodes(sketches)
-    stars = materialize_with_size(_verified(docs, nodes, settings, _as_stars, "node long, hub long, linked long"))
+    stars = _stars(docs, nodes, settings, core_similarity)
     components = connected_components(stars.select(F.col("node").alias("a"), F.col("hub").alias("b")))
     degrees = stars.groupBy("node").agg(F.sum("linked").alias("linked"))
     linked = materialize_with_size(degrees.join(components, "node").join(nodes.select("node", "first"), "node"))
@@ -258,10 +338,26 @@ def _sketch(settings: JoinSettings, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["digest", "shingles", "signature"])
 
 
+def _near_their_centre(
+    settings: JoinSettings, least: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        for start, stop in spans(bytes_of(batch["text"]).offsets, SLICE_BYTES):
+            rows = batch[start:stop]
+            _, firsts, centre_of = np.unique(rows["core"].to_numpy(), return_index=True, return_inverse=True)
+            own = shingle_sets(rows["text"], settings.shingle_words)
+            centres = shingle_sets(rows["centre"].take(firsts), settings.shingle_words)
+            pairs = zip(own.rows(), map(centres.rows().__getitem__, centre_of))
+            common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
+            similarity = common / (own.lengths + centres.lengths[centre_of] - common)
+            yield rows.select(["node", "core", "copies"]).filter(similarity >= least)
+
+
 def _prune_tiles(settings: JoinSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node that keeps a pair in a tile: its seat there, and the later seats that it may be linked to."""
     for batch in whole_groups(batches, "tile"):
-        side, band, rows = batch["side"].to_numpy(), batch["band"].to_numpy(), np.arange(len(batch))
+        side, band, core = (batch[name].to_numpy() for name in ("side", "band", "core"))
+        rows = np.arange(len(batch))
         signatures = bytes_of(batch["signature"]).values.view(np.uint16).reshape(len(batch), settings.bands, -1)
         bounds = run_offsets(batch["tile"].to_numpy())
         tile = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -273,8 +369,9 @@ def _prune_tiles(settings: JoinSettings, batches: Iterable[pa.RecordBatch]) -> I
 
         survivors = []
         for low, high in spans(offsets_of(counts), _PAIRS_AT_ONCE):
-            pairs = np.repeat(rows[low:high], counts[low:high]), ranges(first_partner[low:high], counts[low:high])
-            survivors.append(_prune_pairs(settings, signatures, band, *pairs))
+            left, right = np.repeat(rows[low:high], counts[low:high]), ranges(first_partner[low:high], counts[low:high])
+            apart = core[left] != core[right]
+            survivors.append(_prune_pairs(settings, signatures, band, left[apart], right[apart]))
         left, right = map(np.concatenate, zip(*survivors))
         seats = (rows - start).astype(np.int32)
         partners = as_lists(Ragged(seats[right], offsets_of(np.bincount(left, minlength=len(batch)))))

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from erario.llm import near_duplicates
 from erario.llm.near_duplicates import (
     JoinSettings,
     drop_near_duplicates,
@@ -47,6 +48,22 @@ def test_buckets_cut_into_tiles_lose_and_double_no_link(spark, many_partitions,
     assert tally(found.collect()) == classes_by_brute_force(rows)
 
 
+def test_cores_of_a_crowd_lose_and_merge_no_class(spark):
+    rows = crowded_corpus()
+    kept = drop_near_duplicates(documents(spark, rows), JoinSettings(block_nodes=8))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[1] for row in classes_by_brute_force(rows)})
+
+
+def test_a_crowd_of_near_copies_is_counted_without_forming_its_pairs(spark, monkeypatch):
+    base, crowd, tiled = prose(1, 150), 3000, []
+    texts = [base, base, *(with_words_changed(base, seed, 1) for seed in range(crowd - 2)), prose(2, 150)]
+    tiles = near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *arguments: tiled.append(tiles(*arguments)) or tiled[-1])
+    found = duplicate_classes(documents(spark, enumerate(texts))).collect()
+    assert sorted(found) == [*((doc_id, 0, crowd - 1) for doc_id in range(crowd)), (crowd, crowd, 0)]
+    assert tiled[0].count() < crowd
+
+
 def test_pairs_hold_each_link_once_with_its_exact_similarity(spark):
     words = prose(4, 104).split()
     at_threshold, just_below = " ".join(words[:84]), " ".join(words[21:])
