@@ -21,16 +21,21 @@ from pyspark.sql import functions as F
 from erario.llm.batches import SLICE_BYTES, Ragged, bytes_of, in_slices, map_batches, offsets_of, spans
 from erario.llm.columns import unused_name, whole_text
 from erario.llm.labels import labelled_texts
-from erario.llm.words import ALPHANUMERIC, GOLDEN, word_hashes
+from erario.llm.words import ALPHANUMERIC, GOLDEN, Words
 from erario.session import materialize_with_size
 
 # The words of a feature, by distance from its first: unigrams, bigrams, and pairs that skip one or two words.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
 
+# Unigrams also count cut to so many bytes, so that what is learnt of a word carries over to its other forms.
+STEM_BYTES = (5, 7)
+
 # Latin-1, general and CJK punctuation and spaces, which separate words as their ASCII kin do.
 _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _INTERCEPT = -1
 _PRIOR_TEXTS = 5
+_PRIOR_WORDS = 100
+_RATE_POWER, _RATE_SCALE = 0.75, 5
 _SCREEN_BITS = 20
 
 # The distinct columns of a sparse example, their values, and its label.
@@ -51,7 +56,7 @@ class TrainingSettings:
 
     alpha: float = 25.0
     beta: float = 0.1
-    l1: float = 0.4
+    l1: float = 1.0
     l2: float = 0.0
     dropout: float = 0.3
     epochs: int = 20
@@ -127,24 +132,33 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _features(texts: pa.Array, screen: np.ndarray | None = None) -> _Features:
-    """Each text's features, worth the square root of their count per word, so that length does not drown them."""
-    words = word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), ALPHANUMERIC)
-    owners = words.owners()
-    keys = []
-    for kind, gram in enumerate(GRAMS):
-        count = max(len(owners) - gram[-1], 0)
-        hashes = np.full(count, kind, np.uint64)
-        for distance in gram:
-            hashes += words.values[distance : distance + count]
-            hashes *= GOLDEN
-        hashes = (hashes >> 32).view(np.int64)
-        wanted = owners[:count] == owners[gram[-1] :]
-        if screen is not None:
-            wanted &= screen[hashes >> (32 - _SCREEN_BITS)]
-        keys.append(owners[:count][wanted] << 32 | hashes[wanted])
+    """Each text's features, worth a root of their count per word, so that length neither drowns nor inflates them.
+
+    Every text counts as somewhat longer than it is, so that one chance word cannot condemn a short one.
+    """
+    words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), ALPHANUMERIC)
+    whole = words.hashes()
+    kinds = [*((whole, gram) for gram in GRAMS), *((words.stems(size), (0,)) for size in STEM_BYTES)]
+    keys = [_gram_keys(terms, gram, kind, screen) for kind, (terms, gram) in enumerate(kinds)]
     distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
     text = distinct >> 32
-    return _Features(text, distinct.astype(np.uint32), np.sqrt(counts / words.lengths[text], dtype=np.float32))
+    rates = np.divide(counts, whole.lengths[text] + _PRIOR_WORDS, dtype=np.float32)
+    return _Features(text, distinct.astype(np.uint32), _RATE_SCALE * rates**_RATE_POWER)
+
+
+def _gram_keys(terms: Ragged, gram: tuple[int, ...], kind: int, screen: np.ndarray | None) -> np.ndarray:
+    """For each place where the gram fits into a text: the text's number above the 32 bits of the feature."""
+    owners = terms.owners()
+    count = max(len(owners) - gram[-1], 0)
+    hashes = np.full(count, kind, np.uint64)
+    for distance in gram:
+        hashes += terms.values[distance : distance + count]
+        hashes *= GOLDEN
+    hashes = (hashes >> 32).view(np.int64)
+    wanted = owners[:count] == owners[gram[-1] :]
+    if screen is not None:
+        wanted &= screen[hashes >> (32 - _SCREEN_BITS)]
+    return owners[:count][wanted] << 32 | hashes[wanted]
 
 
 def _fit_shard(settings: TrainingSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,22 +37,38 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+class Words:
+    """The words of many texts, found once and hashed whole or by their beginnings."""
+
+    def __init__(self, texts: pa.Array, alphabet: bytes):
+        data, bounds = bytes_of(texts)
+        letters = np.insert(data, bounds[:-1], ord(" ")).tobytes().translate(alphabet) + bytes(8)
+        in_word = np.frombuffer(letters, np.uint8) != 0
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        self._starts, self._lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+        self._offsets = np.searchsorted(self._starts, bounds + np.arange(len(bounds)))
+        self._eight_from = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))
+
+    def hashes(self) -> Ragged:
+        starts, lengths = self._starts, self._lengths
+        hashes = mix(self._eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        long_words = np.flatnonzero(lengths > 8)
+        further = (lengths[long_words] - 1) // 8
+        word, skipped = np.repeat(long_words, further), 8 * ranges(1, further)
+        blocks = self._eight_from[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        np.add.at(hashes, word, mix(mix(blocks) + skipped.astype(np.uint64)))
+        return Ragged(hashes, self._offsets)
+
+    def stems(self, size: int) -> Ragged:
+        """The hash of the first ``size`` bytes, at most 8, of every word that has so many."""
+        kept = np.flatnonzero(self._lengths >= size)
+        beginnings = self._eight_from[self._starts[kept]] & _LOW_BYTES[size]
+        return Ragged(mix(beginnings), np.searchsorted(kept, self._offsets))
+
+
 def word_hashes(texts: pa.Array, alphabet: bytes) -> Ragged:
     """The hash of every word of every text, in order."""
-    data, bounds = bytes_of(texts)
-    letters = np.insert(data, bounds[:-1], ord(" ")).tobytes().translate(alphabet) + bytes(8)
-    in_word = np.frombuffer(letters, np.uint8) != 0
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-
-    eight_from = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))
-    hashes = mix(eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-    long_words = np.flatnonzero(lengths > 8)
-    further = (lengths[long_words] - 1) // 8
-    word, skipped = np.repeat(long_words, further), 8 * ranges(1, further)
-    blocks = eight_from[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-    np.add.at(hashes, word, mix(mix(blocks) + skipped.astype(np.uint64)))
-    return Ragged(hashes, np.searchsorted(starts, bounds + np.arange(len(bounds))))
+    return Words(texts, alphabet).hashes()
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> Ragged:

@@ -10,7 +10,7 @@ from erario.llm.queries import toxicity_scores
 from erario.llm.tables import LABELS
 from erario.llm.toxicity import TrainingSettings, drop_toxic, ftrl_proximal, train_toxicity, with_toxicity
 from erario.session import small_frame
-from tests.llm.support import ODD_ROWS, documents, plan_of, prose, tally
+from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, plan_of, prose, tally
 
 LABEL_SCHEMA = "doc_id long, toxic int"
 
@@ -31,7 +31,7 @@ def test_toxicity_of_held_out_documents_is_predicted(spark, large_sample_dir):
     rows = toxicity_scores(spark, large_sample_dir).join(LABELS.read(spark, large_sample_dir), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(row.predicted == (row.score >= 0.7) and 0 <= row.score <= 1 for row in rows)
-    assert np.mean([row.predicted for row in rows if row.held_out and row.toxic]) > 0.85
+    assert np.mean([row.predicted for row in rows if row.held_out and row.toxic]) > 0.9
     assert np.mean([row.predicted for row in rows if row.held_out and not row.toxic]) < 0.01
 
 
@@ -45,6 +45,16 @@ def test_skip_grams_are_learnt_in_shards_with_few_weights_whatever_the_partition
     assert (again.weights.tolist(), again.intercept) == (model.weights.tolist(), model.intercept)
 
 
+def test_unseen_forms_of_a_learnt_word_are_caught_and_long_clean_texts_spared(spark):
+    def remark(seed: int) -> str:
+        """Odd seeds are 'toxic' by a made-up insult, whose ending no two texts share."""
+        return prose(seed, 60) + f" dunderhead{seed}" * (seed % 2) * 2
+
+    docs = documents(spark, [*((seed, remark(seed)) for seed in range(200)), (200, LONG_TEXT)])
+    model = train_toxicity(docs, small_frame(spark, [(seed, seed % 2) for seed in range(100)], LABEL_SCHEMA))
+    assert all((row.toxicity >= 0.7) == row.doc_id % 2 for row in with_toxicity(docs, model).collect())
+
+
 def test_updates_equal_the_published_algorithm():
     chance, settings = random.Random(1), TrainingSettings(alpha=0.5, beta=1, l1=0.8, l2=0.1)
     examples = [{column: chance.random() for column in chance.sample(range(12), 4)} for _ in range(40)]
