@@ -4,13 +4,8 @@ from itertools import combinations
 import pytest
 
 from erario.llm import near_duplicates
-from erario.llm.near_duplicates import (
-    JoinSettings,
-    drop_near_duplicates,
-    duplicate_classes,
-    least_matches,
-    similar_pairs,
-)
+from erario.llm.bayes_lsh import JoinSettings, least_matches
+from erario.llm.near_duplicates import drop_near_duplicates, duplicate_classes, similar_pairs
 from erario.llm.queries import near_duplicate_classes
 from tests.llm.support import (
     LONG_TEXT,
