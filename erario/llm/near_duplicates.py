@@ -37,7 +37,9 @@ from erario.llm.bayes_lsh import (
 from erario.llm.columns import unused_name, whole_text
 from erario.operators.components import connected_components
 from erario.operators.lookup import join_lookup
-from erario.session import broadcast_if_small, materialize_with_size
+from erario.session import broadcast_if_small, materialize_with_size, small_frame
+
+_CORES = "node long, core long, copies long"
 
 
 def duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -77,8 +79,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> t
     """
     sketches = _sketches(docs, settings)
     nodes = _nodes(sketches)
-    without_cores = _bucket_members(nodes, settings).withColumn("core", F.lit(None).cast("long"))
-    pairs = _verified(docs, nodes, without_cores, settings, as_pairs, "a long, b long, jaccard double")
+    tiles = _tiles(nodes, _bucket_members(nodes, settings), small_frame(docs.sparkSession, [], _CORES), settings)
+    pairs = _verified(docs, nodes, tiles, settings, as_pairs, "a long, b long, jaccard double")
     for end in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("first.doc_id").alias(f"id_{end}")), end)
     ids = F.sort_array(F.array("id_a", "id_b"))
@@ -156,18 +158,21 @@ def _cores(docs: DataFrame, nodes: DataFrame, members: DataFrame, settings: Join
     centres = texts.select(F.col("node").alias("core"), F.col("text").alias("centre"))
     centres = centres.join(proposed.select("core").distinct(), "core")
     paired = join_lookup(proposed.join(texts, "node"), centres, ["core"])
-    compared = map_batches(paired, partial(near_their_centre, settings, least), "node long, core long, copies long")
-    return materialize_with_size(compared)
+    return materialize_with_size(map_batches(paired, partial(near_their_centre, settings, least), _CORES))
 
 
-def _bucket_cuts(members: DataFrame, settings: JoinSettings) -> DataFrame:
+def _bucket_cuts(members: DataFrame, cores: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per bucket with pairs to compare: its ``main`` core, and the number of blocks for it and for all other nodes."""
-    totals = F.sum("size").alias("size"), F.sum("shingles").alias("shingles")
-    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("size", "shingles", "core"))).alias("largest")
-    per_core = members.withColumn("size", F.lit(1)).groupBy("bucket", "core").agg(*totals)
+    # Under the null core stands the whole bucket, so its figures are the greatest.
+    counted = members.unionByName(members.join(cores, "node"), allowMissingColumns=True)
+    per_core = counted.groupBy("bucket", "core").agg(F.count("*").alias("size"), F.sum("shingles").alias("shingles"))
+    per_bucket = per_core.groupBy("bucket").agg(
+        F.max("size").alias("size"),
+        F.max("shingles").alias("shingles"),
+        F.max(F.when(F.col("core").isNotNull(), F.struct("size", "shingles", "core"))).alias("largest"),
+    )
     size, shingles = F.zeroifnull("largest.size"), F.zeroifnull("largest.shingles")
-    per_bucket = per_core.groupBy("bucket").agg(*totals, largest).where(F.col("size") > F.greatest(size, F.lit(1)))
-    return per_bucket.select(
+    return per_bucket.where(F.col("size") > F.greatest(size, F.lit(1))).select(
         "bucket",
         F.col("largest.core").alias("main"),
         settings.blocks(size, shingles).alias("main_blocks"),
@@ -175,14 +180,14 @@ def _bucket_cuts(members: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _tiles(nodes: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+def _tiles(nodes: DataFrame, members: DataFrame, cores: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each node, with its signature, in every tile that it takes part in. Two blocks of the main core form no tile."""
     in_main, main_blocks, other_blocks = F.col("core") == F.col("main"), F.col("main_blocks"), F.col("other_blocks")
     lot, partner = F.xxhash64("node", "band"), F.col("partner")
     own = F.when(in_main, other_blocks + F.pmod(lot, main_blocks)).otherwise(F.pmod(lot, other_blocks))
     partners = F.sequence(F.lit(0), other_blocks + F.when(in_main, 0).otherwise(main_blocks) - 1)
-    cut = join_lookup(members, _bucket_cuts(members, settings), ["bucket"])
-    signed = cut.join(nodes.select("node", "signature"), "node")
+    cut = join_lookup(members, _bucket_cuts(members, cores, settings), ["bucket"])
+    signed = cut.join(nodes.join(cores, "node", "left").select("node", "core", "signature"), "node")
     return signed.withColumn("partner", F.explode(partners)).select(
         F.xxhash64("bucket", "band", F.least(own, partner), F.greatest(own, partner)).alias("tile"),
         F.signum(own - partner).cast("byte").alias("side"),
@@ -194,12 +199,12 @@ def _tiles(nodes: DataFrame, members: DataFrame, settings: JoinSettings) -> Data
 
 
 def _verified(
-    docs: DataFrame, nodes: DataFrame, members: DataFrame, settings: JoinSettings, report: Report, schema: str
+    docs: DataFrame, nodes: DataFrame, tiles: DataFrame, settings: JoinSettings, report: Report, schema: str
 ) -> DataFrame:
     """Prune each tile's pairs, fetch the texts of the nodes that keep one, and ``report`` the true links."""
-    tiles = _tiles(nodes, members, settings).repartition("tile").sortWithinPartitions("tile", "side", "node")
+    dealt = tiles.repartition("tile").sortWithinPartitions("tile", "side", "node")
     candidates = materialize_with_size(
-        map_batches(tiles, partial(prune_tiles, settings), "tile long, seat int, node long, partners array<int>")
+        map_batches(dealt, partial(prune_tiles, settings), "tile long, seat int, node long, partners array<int>")
     )
     texts = _texts(docs, nodes, candidates.select("node"))
     filled = candidates.join(texts, "node").repartition("tile").sortWithinPartitions("tile", "seat")
@@ -212,8 +217,8 @@ def _stars(docs: DataFrame, nodes: DataFrame, settings: JoinSettings, core_simil
     cores = _cores(docs, nodes, members, settings, core_similarity)
     sized = join_lookup(cores, cores.groupBy("core").agg(F.sum("copies").alias("documents")), ["core"])
     within = sized.select("node", F.col("core").alias("hub"), (F.col("documents") - F.col("copies")).alias("linked"))
-    members = members.join(cores.select("node", "core"), "node", "left")
-    between = _verified(docs, nodes, members, settings, as_stars, "node long, hub long, linked long")
+    tiles = _tiles(nodes, members, cores, settings)
+    between = _verified(docs, nodes, tiles, settings, as_stars, "node long, hub long, linked long")
     return materialize_with_size(between.union(within))
 
 
