@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from erario.functions.times import wall_clock
 from erario.operators.lookup import join_lookup
 from erario.session import cached, materialize_with_size, small_frame
-from erario.sources.table import Partitioning, StoredTable, partition_label
+from erario.sources.places import PLACE
+from erario.sources.table import Partitioning, Snapshot, StoredTable, partition_label
 
 ACTION = "action"
 INSERTED = "inserted"
@@ -24,6 +25,7 @@ AMBIGUOUS = "ambiguous"
 DELETED = "deleted"
 
 _RIVALS = "_rivals"
+_DECISION = "_decision"
 
 
 def incoming(column: str) -> str:
@@ -154,35 +156,46 @@ def upsert(
         reached = staged.select(column)
         if complete_for:
             reached = reached.union(small_frame(table.spark, [(value,) for value in complete_for], reached.schema))
-        target = table.read(table.partitions_of(reached) if before.folders else [], before)
-        decisions = materialize_with_size(
-            match(target, staged, rule, unique_keys=unique_keys)
-            .where((action != UNMATCHED) | F.col(column).isin(list(complete_for)))
-            .select(
-                *rule.keys,
-                F.when(action == UNMATCHED, DELETED).otherwise(action).alias(ACTION),
-                *(F.when(action != UNCHANGED, F.col(name)).alias(name) for name in map(incoming, rule.updated)),
-            )
-        )
+        target = table.read_with_places(table.partitions_of(reached) if before.folders else [], before)
+        matched = match(target, staged, rule, unique_keys=unique_keys)
+        affected = matched.where((action != UNMATCHED) | F.col(column).isin(list(complete_for)))
+        decided = affected.withColumn(ACTION, F.when(action == UNMATCHED, DELETED).otherwise(action))
+        decisions = store_decisions(table, decided, rule, run_time)
     counts = _count_actions(decisions, table.partitioning)
     if counts.of(AMBIGUOUS):
         raise AmbiguousMergeError(counts.of(AMBIGUOUS))
     if changed := counts.changed_partitions:
-        rewritten = rows_after(_with_decisions(table.read(changed, before), decisions, rule), rule, run_time)
-        table.replace(rewritten, changed, after=before, marks=marks)
+        apply_decisions(table, decisions, changed, before, marks)
     else:
         table.mark(before, marks or {})
     return counts
 
 
-def _with_decisions(stored: DataFrame, decisions: DataFrame, rule: MergeRule) -> DataFrame:
-    """The rows that stay and the new ones, as ``match`` shows them. Only the keys that change take part in the join."""
-    action = F.col(ACTION)
-    changes = decisions.where(action.isin(UPDATED, DELETED)).distinct()
-    staying = join_lookup(stored, changes, rule.keys, "left").where(~action.eqNullSafe(DELETED))
-    # Of the stored rows that share a key, only those that differ are updated.
-    judged = staying.withColumn(ACTION, F.when(rule.fingerprint() != rule.fingerprint(of_source=True), action))
-    return judged.unionByName(decisions.where(action == INSERTED), allowMissingColumns=True)
+def store_decisions(table: StoredTable, matched: DataFrame, rule: MergeRule, run_time: datetime) -> DataFrame:
+    """Compute a ``match`` with ``read_with_places`` once: each action, the place it empties and the row it writes.
+
+    Stored values that an update overwrites are not read, unless the rule compares them.
+    """
+    decision, partition = F.col(_DECISION), table.partitioning.column
+    overwritten = {column: F.col(incoming(column)) for column in rule.updated}
+    rows = rows_after(matched.withColumns({**overwritten, _DECISION: F.col(ACTION)}), rule, run_time)
+    values = [name for name in table.schema.names if name != partition]
+    return materialize_with_size(
+        rows.select(
+            partition,
+            decision.alias(ACTION),
+            *(F.when(decision.isin(UPDATED, DELETED), F.col(name)).alias(name) for name in PLACE),
+            *(F.when(decision.isin(UPDATED, INSERTED), F.col(name)).alias(name) for name in values),
+        )
+    )
+
+
+def apply_decisions(
+    table: StoredTable, decisions: DataFrame, partitions: list[str], after: Snapshot, marks: Mapping[str, int] | None
+) -> None:
+    """Make the ``store_decisions`` on version ``after`` take effect; ``partitions`` must cover all that they change."""
+    removed, added = (decisions.where(F.col(ACTION).isin(UPDATED, other)) for other in (DELETED, INSERTED))
+    table.amend(removed, added, partitions, after=after, marks=marks)
 
 
 def _count_actions(matched: DataFrame, partitioning: Partitioning) -> MergeCounts:

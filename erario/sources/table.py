@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from erario.session import BROADCAST_ROW_LIMIT
 from erario.sources.folders import Folder
+from erario.sources.places import PLACE, masks_of, places, without_masked
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
@@ -102,13 +104,13 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None, at: Snapshot | None = None) -> DataFrame:
         """The table, or some of its partitions. Later writes do not affect the returned frame."""
+        return self._scan(self.locations(partitions, at)).select(self.schema.names)
+
+    def read_with_places(self, partitions: Collection[str], at: Snapshot) -> DataFrame:
+        """Like ``read``, with the ``PLACE`` columns by which ``amend`` finds each row again."""
         locations = self.locations(partitions, at)
-        if not locations:
-            nothing = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)
-            return self.spark.sql(f"SELECT {', '.join(nothing)} LIMIT 0")
-        schema = StructType([*self.schema, StructField(_WRITE_ID, StringType())])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*locations).select(self.schema.names)
+        where = places() if locations else [F.lit(None).cast("long").alias(name) for name in PLACE]
+        return self._scan(locations).select(*self.schema.names, *where)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: months, years or load numbers, so the calendar bounds the list."""
@@ -136,13 +138,26 @@ class StoredTable:
         ``after`` is the version that ``rows`` were derived from; the write is refused if the table has moved on.
         """
         after = after or self.snapshot()
-        written = self._write(rows, several_partitions=partitions is None or len(partitions) > 1)
-        kept = {}
-        if partitions is not None:
-            if stray := written.keys() - set(partitions):
-                raise ValueError(f"rows fall outside the partitions being replaced: {sorted(stray)}")
-            kept = {label: folder for label, folder in after.folders.items() if label not in partitions}
-        return self.commit(after.followed_by({**kept, **written}, marks or {}))
+        return self._store(self._laid_out(rows, gather=_several(partitions)), partitions, after, marks)
+
+    def amend(
+        self,
+        removed: DataFrame,
+        added: DataFrame,
+        partitions: Collection[str],
+        *,
+        after: Snapshot,
+        marks: Mapping[str, int] | None = None,
+    ) -> Snapshot:
+        """Rewrite ``partitions`` without the rows at the ``removed`` places of version ``after``, and with ``added``.
+
+        The rows that stay go from file to file. They are shuffled only if a bit for each is too much to broadcast.
+        """
+        masks = masks_of(removed)
+        in_place = masks.count() <= BROADCAST_ROW_LIMIT
+        staying = without_masked(self.read_with_places(partitions, after), F.broadcast(masks) if in_place else masks)
+        rows = self._laid_out(staying, gather=not in_place).union(self._laid_out(added, gather=_several(partitions)))
+        return self._store(rows, partitions, after, marks)
 
     def mark(self, after: Snapshot, marks: Mapping[str, int]) -> Snapshot:
         """Record progress that changed no row."""
@@ -168,20 +183,44 @@ class StoredTable:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._root.exists(_note(n))) - 1
 
-    def _write(self, rows: DataFrame, several_partitions: bool) -> dict[str, str]:
+    def _scan(self, locations: list[str]) -> DataFrame:
+        if not locations:
+            nothing = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)
+            return self.spark.sql(f"SELECT {', '.join(nothing)} LIMIT 0")
+        schema = StructType([*self.schema, StructField(_WRITE_ID, StringType())])
+        return self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*locations)
+
+    def _laid_out(self, rows: DataFrame, gather: bool) -> DataFrame:
+        rows = rows.select([F.col(column.name).cast(column.dataType.simpleString()) for column in self.schema])
+        if self.partitioning is None:
+            return rows
+        rows = rows.withColumn(self.partitioning.name, self.partitioning.value())
+        # Gathers each partition into full-sized files, and splits a large one over many tasks.
+        return rows.hint("rebalance", self.partitioning.name) if gather else rows
+
+    def _store(
+        self, rows: DataFrame, partitions: Collection[str] | None, after: Snapshot, marks: Mapping[str, int] | None
+    ) -> Snapshot:
+        written, kept = self._write(rows), {}
+        if partitions is not None:
+            if stray := written.keys() - set(partitions):
+                raise ValueError(f"rows fall outside the partitions being replaced: {sorted(stray)}")
+            kept = {label: folder for label, folder in after.folders.items() if label not in partitions}
+        return self.commit(after.followed_by({**kept, **written}, marks or {}))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
         target = f"{self.path}/data/{folder}"
-        rows = rows.select([F.col(column.name).cast(column.dataType.simpleString()) for column in self.schema])
         if self.partitioning is None:
             rows.write.parquet(target)
             return {_WHOLE_TABLE: folder}
-        rows = rows.withColumn(self.partitioning.name, self.partitioning.value())
-        if several_partitions:
-            # Gathers each partition into full-sized files, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", self.partitioning.name)
         rows.write.partitionBy(self.partitioning.name).parquet(target)
         return {name.split("=", 1)[1]: f"{folder}/{name}" for name in self._root.names(f"data/{folder}")}
 
 
+def _several(partitions: Collection[str] | None) -> bool:
+    return partitions is None or len(partitions) > 1
+
+
 def _note(version: int) -> str:
     return f"versions/{version}.json"

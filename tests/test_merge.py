@@ -87,6 +87,13 @@ def test_repeats_are_harmless_while_only_one_differs(warehouse, merge, rival):
     assert_same_rows(warehouse.silver.read().where(f"{CODE} = 'changed'").select(PAID), [(rival,)])
 
 
+def test_stored_rows_of_one_key_each_take_their_own_rival(warehouse, merge):
+    counts = merge([raw_row(n, "twice", paid=str(n)) for n in (1, 2)], latest_only=False)
+    assert counts.rows_updated == 2
+    stored = warehouse.silver.read().where(f"{CODE} = 'twice'")
+    assert_same_rows(stored.select(PAID, SILVER_UPDATED_AT), [(1, TONIGHT), (2, TONIGHT)])
+
+
 def test_an_import_never_overwrites_a_table(spark, warehouse, merge):
     with pytest.raises(ValueError, match="already has rows"):
         warehouse.import_silver(typed_table(spark, []))

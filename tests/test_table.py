@@ -95,3 +95,15 @@ def test_of_racing_writers_exactly_one_wins(table):
             attempts = [pool.submit(commit, now.followed_by(now.folders, {"writer": n})) for n in range(start.parties)]
             won = [attempt for attempt in attempts if not isinstance(attempt.exception(), ConcurrentWriteError)]
             assert [attempt.result() for attempt in won] == [table.snapshot()]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_amending_removes_exactly_the_rows_at_the_given_places(table, rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("erario.sources.table.BROADCAST_ROW_LIMIT", broadcast_limit)
+    records = [(month, n) for month in (JANUARY, FEBRUARY, None) for n in range(1100)]
+    before = table.replace(rows(*records))
+    labels = list(before.folders)
+    removed = table.read_with_places(labels, before).where("n % 3 = 0 AND (month IS NULL OR month(month) = 1)")
+    table.amend(removed, rows((FEBRUARY, -1)), labels, after=before)
+    staying = [(month, n) for month, n in records if n % 3 or month == FEBRUARY]
+    assert_same_rows(table.read(), [*staying, (FEBRUARY, -1)])
