@@ -148,6 +148,7 @@ def upsert(
     are stored, counted, and applied to just the partitions that they change. So repeating a merge writes no rows,
     and a refused or failed one leaves the table as it was. ``complete_for`` lists values of the partitioning
     column for which the source has every key: other stored rows with such a value are deleted.
+    A source that may repeat keys is first checked for ambiguity, in a pass of its own.
     """
     if table.partitioning is None or table.partitioning.column not in rule.keys:
         raise ValueError(f"the table must be partitioned by one of {rule.keys}")
@@ -158,12 +159,13 @@ def upsert(
             reached = reached.union(small_frame(table.spark, [(value,) for value in complete_for], reached.schema))
         target = table.read_with_places(table.partitions_of(reached) if before.folders else [], before)
         matched = match(target, staged, rule, unique_keys=unique_keys)
+        # Counting needs only keys and figures, so a merge is refused before any whole row is moved.
+        if not unique_keys and (ambiguous := matched.where(action == AMBIGUOUS).count()):
+            raise AmbiguousMergeError(ambiguous)
         affected = matched.where((action != UNMATCHED) | F.col(column).isin(list(complete_for)))
         decided = affected.withColumn(ACTION, F.when(action == UNMATCHED, DELETED).otherwise(action))
         decisions = store_decisions(table, decided, rule, run_time)
     counts = _count_actions(decisions, table.partitioning)
-    if counts.of(AMBIGUOUS):
-        raise AmbiguousMergeError(counts.of(AMBIGUOUS))
     if changed := counts.changed_partitions:
         apply_decisions(table, decisions, changed, before, marks)
     else:

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.schemas import BODY, CODE, PAID
+from erario.operators.merge import AmbiguousMergeError
+from erario.schemas import BODY, BODY_TEXT, CODE, PAID
 from erario.session import materialize
 from erario.silver.upsert import merge_raw_rows
 from tests.support.compare import assert_same_rows
@@ -41,3 +42,12 @@ def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, warehouse, typed):
         merge_raw_rows(warehouse, raw_table(spark, RESTATED), TONIGHT)
     assert_same_rows(payments(warehouse), [(1, ROWS - 2), (2, 2)])
     assert moved["shuffled"] < NAME_BYTES / 4
+
+
+def test_a_merge_is_refused_before_whole_rows_are_moved(spark, warehouse, typed):
+    warehouse.import_silver(typed)
+    rivals = for_each_body(raw_table(spark, [raw_row(1, paid="2"), raw_row(2, paid="3")]), BODY_TEXT)
+    with traffic(spark) as moved, pytest.raises(AmbiguousMergeError) as refusal:
+        merge_raw_rows(warehouse, rivals, TONIGHT, latest_only=False)
+    assert refusal.value.ambiguous_rows == BODIES
+    assert moved["shuffled"] + moved["written"] < NAME_BYTES / 4
