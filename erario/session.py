@@ -39,6 +39,9 @@ DEFAULT_SETTINGS = {
 
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Named at each write, so that tables are as small in a session that was built elsewhere.
+PARQUET_CODEC = "zstd"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for. Without ``master``, spark-submit decides."""
@@ -81,7 +84,7 @@ def materialize_with_size(rows: DataFrame) -> DataFrame:
     until computing with their digits takes longer than the job.
     """
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from erario.session import BROADCAST_ROW_LIMIT
+from erario.session import BROADCAST_ROW_LIMIT, PARQUET_CODEC
 from erario.sources.folders import Folder
 from erario.sources.places import PLACE, masks_of, places, without_masked
 
@@ -212,9 +212,9 @@ class StoredTable:
         folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
         target = f"{self.path}/data/{folder}"
         if self.partitioning is None:
-            rows.write.parquet(target)
+            rows.write.parquet(target, compression=PARQUET_CODEC)
             return {_WHOLE_TABLE: folder}
-        rows.write.partitionBy(self.partitioning.name).parquet(target)
+        rows.write.partitionBy(self.partitioning.name).parquet(target, compression=PARQUET_CODEC)
         return {name.split("=", 1)[1]: f"{folder}/{name}" for name in self._root.names(f"data/{folder}")}
 
 

@@ -8,6 +8,7 @@ from erario.operators.merge import AmbiguousMergeError
 from erario.schemas import BODY, BODY_TEXT, CODE, PAID
 from erario.session import materialize
 from erario.silver.upsert import merge_raw_rows
+from erario.sources.catalog import publish_copy
 from tests.support.compare import assert_same_rows
 from tests.support.rows import FEBRUARY, TONIGHT, raw_row, raw_table, typed_row, typed_table
 from tests.support.traffic import traffic
@@ -21,7 +22,7 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 def for_each_body(rows: DataFrame, name_column: str) -> DataFrame:
-    # Names made up for the test: 512 characters that hardly compress, so that moving them shows.
+    # Names made up for the test: 512 random hex digits, so that moving them shows.
     name = F.concat(*(F.sha2(F.rand(1000 * seed).cast("string"), 512) for seed in range(4)))
     coded = rows.withColumn(CODE, F.explode(F.sequence(F.lit(1), F.lit(BODIES)).cast("array<string>")))
     return materialize(coded.withColumn(name_column, name))
@@ -51,3 +52,11 @@ def test_a_merge_is_refused_before_whole_rows_are_moved(spark, warehouse, typed)
         merge_raw_rows(warehouse, rivals, TONIGHT, latest_only=False)
     assert refusal.value.ambiguous_rows == BODIES
     assert moved["shuffled"] + moved["written"] < NAME_BYTES / 4
+
+
+def test_stored_and_published_rows_are_compressed(spark, warehouse, typed):
+    with traffic(spark) as moved:
+        warehouse.import_silver(typed)
+        published = publish_copy(warehouse, "silver", warehouse.silver)
+    assert_same_rows(published, typed)
+    assert moved["written"] < 2 * NAME_BYTES * 0.7
