@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
@@ -24,6 +24,9 @@ UNMATCHED = "unmatched"
 AMBIGUOUS = "ambiguous"
 DELETED = "deleted"
 
+# Up to this many stored rows of one key are no burden for a single task.
+HOT_KEY_ROWS = 100_000
+
 _RIVALS = "_rivals"
 _DECISION = "_decision"
 
@@ -99,22 +102,26 @@ class AmbiguousMergeError(RuntimeError):
         self.ambiguous_rows = ambiguous_rows
 
 
-def match(target: DataFrame, source: DataFrame, rule: MergeRule, *, unique_keys: bool = True) -> DataFrame:
+def match(
+    target: DataFrame, source: DataFrame, rule: MergeRule, *, unique_keys: bool = True, hot_keys: bool = True
+) -> DataFrame:
     """Decide what a merge would do: one row per stored row and per source row whose key is new.
 
     Stored values keep their names, the source's are named by ``incoming``, and ``action`` holds the
     decision. Stored rows sharing a key are judged separately. Pass ``unique_keys=False`` if the source
     may repeat a key: a stored row that several source rows would update is then 'ambiguous'.
+    Being ready to split a hot stored key costs one more shuffle of the source; ``hot_keys=False`` saves it.
     """
     keys = list(rule.keys)
     offered = source.select(*keys, *(F.col(column).alias(incoming(column)) for column in rule.updated))
     stored_keys = target.select(keys).distinct()
+    join = join_lookup if hot_keys else _join_in_place
     # A left join and an anti join instead of one full join: Spark can split a hot key only in the former.
     if unique_keys:
-        paired = _pair_with_only_offer(target, offered, rule)
+        paired = _pair_with_only_offer(target, offered, rule, join)
         new = offered.join(stored_keys, keys, "left_anti")
     else:
-        paired = _pair_with_competing_offers(target, offered, rule)
+        paired = _pair_with_competing_offers(target, offered, rule, join)
         new = join_lookup(offered, stored_keys, keys, "left_anti")
     rivals = F.col(_RIVALS)
     action = F.when(rivals.isNull(), UNMATCHED).when(rivals == 0, UNCHANGED).when(rivals == 1, UPDATED)
@@ -122,6 +129,12 @@ def match(target: DataFrame, source: DataFrame, rule: MergeRule, *, unique_keys:
     return stored.unionByName(new.withColumn(ACTION, F.lit(INSERTED)), allowMissingColumns=True)
 
 
+def has_hot_key(target: DataFrame, rule: MergeRule) -> bool:
+    """Whether so many stored rows share a key that ``match`` should split them over several tasks."""
+    largest = target.groupBy(*rule.keys).count().agg(F.zeroifnull(F.max("count"))).first()[0]
+    return largest > HOT_KEY_ROWS
+
+
 def rows_after(matched: DataFrame, rule: MergeRule, run_time: datetime) -> DataFrame:
     """The table as it stands once the decisions of ``match`` are applied."""
     now = wall_clock(run_time)
@@ -158,7 +171,7 @@ def upsert(
         if complete_for:
             reached = reached.union(small_frame(table.spark, [(value,) for value in complete_for], reached.schema))
         target = table.read_with_places(table.partitions_of(reached) if before.folders else [], before)
-        matched = match(target, staged, rule, unique_keys=unique_keys)
+        matched = match(target, staged, rule, unique_keys=unique_keys, hot_keys=has_hot_key(target, rule))
         # Counting needs only keys and figures, so a merge is refused before any whole row is moved.
         if not unique_keys and (ambiguous := matched.where(action == AMBIGUOUS).count()):
             raise AmbiguousMergeError(ambiguous)
@@ -207,13 +220,18 @@ def _count_actions(matched: DataFrame, partitioning: Partitioning) -> MergeCount
     return MergeCounts(counts)
 
 
-def _pair_with_only_offer(target: DataFrame, offered: DataFrame, rule: MergeRule) -> DataFrame:
-    paired = join_lookup(target, offered.withColumn(_RIVALS, F.lit(1)), rule.keys, "left")
+def _join_in_place(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Unlike ``join_lookup``, this leaves a lookup that is already partitioned by its key where it is."""
+    return rows.join(lookup, list(keys), how)
+
+
+def _pair_with_only_offer(target: DataFrame, offered: DataFrame, rule: MergeRule, join: Callable) -> DataFrame:
+    paired = join(target, offered.withColumn(_RIVALS, F.lit(1)), rule.keys, "left")
     would_update = rule.fingerprint() != rule.fingerprint(of_source=True)
     return paired.withColumn(_RIVALS, F.col(_RIVALS) * would_update.cast("int"))
 
 
-def _pair_with_competing_offers(target: DataFrame, offered: DataFrame, rule: MergeRule) -> DataFrame:
+def _pair_with_competing_offers(target: DataFrame, offered: DataFrame, rule: MergeRule, join: Callable) -> DataFrame:
     """Count the source rows that differ from each stored row, without pairing them all up.
 
     Keeping a key's lowest and highest version is enough: a stored row that equals neither has at
@@ -235,7 +253,7 @@ def _pair_with_competing_offers(target: DataFrame, offered: DataFrame, rule: Mer
     equal_offers = F.when(equals_low, F.col("_low.copies")).when(equals_high, F.col("_high.copies")).otherwise(0)
     rival = F.when(equals_low, F.col("_high_values")).otherwise(F.col("_low_values"))
     return (
-        join_lookup(target, offers, rule.keys, "left")
+        join(target, offers, rule.keys, "left")
         .withColumns({_RIVALS: F.col("_offers") - equal_offers, "_rival": rival})
         .select(*target.columns, "_rival.*", _RIVALS)
     )

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.merge import AmbiguousMergeError
+from erario.operators.merge import AmbiguousMergeError, upsert
 from erario.schemas import BODY, BODY_TEXT, CODE, PAID
 from erario.session import materialize
-from erario.silver.upsert import merge_raw_rows
+from erario.silver.clean import latest_rows
+from erario.silver.upsert import EXACT_SILVER_RULE, merge_raw_rows
 from erario.sources.catalog import publish_copy
 from tests.support.compare import assert_same_rows
 from tests.support.rows import FEBRUARY, TONIGHT, raw_row, raw_table, typed_row, typed_table
@@ -60,3 +61,14 @@ def test_stored_and_published_rows_are_compressed(spark, warehouse, typed):
         published = publish_copy(warehouse, "silver", warehouse.silver)
     assert_same_rows(published, typed)
     assert moved["written"] < 2 * NAME_BYTES * 0.7
+
+
+@pytest.mark.parametrize(("stored_copies", "shuffles"), [(2, 1), (3, 2)])
+def test_a_source_is_shuffled_again_only_for_a_hot_stored_key(spark, warehouse, monkeypatch, stored_copies, shuffles):
+    monkeypatch.setattr("erario.operators.merge.HOT_KEY_ROWS", 2)
+    warehouse.import_silver(typed_table(spark, [typed_row()] * stored_copies))
+    raw = for_each_body(raw_table(spark, [raw_row(1)]), BODY_TEXT)
+    with traffic(spark) as moved:
+        counts = upsert(warehouse.silver, latest_rows(raw), EXACT_SILVER_RULE, TONIGHT)
+    assert (counts.rows_inserted, counts.rows_updated) == (BODIES - 1, stored_copies)
+    assert round(moved["shuffled"] / (NAME_BYTES / 2)) == shuffles
