@@ -16,6 +16,7 @@ from erario.schemas import BUSINESS_KEY, PAID, RAW_LOADED_AT, ROW_ID
 from erario.session import materialize_with_size
 from erario.silver.clean import latest_rows, usable_rows
 from erario.silver.upsert import SILVER_RULE, without_withdrawn
+from erario.sources.places import PLACE
 from erario.warehouse import LOAD_DAY, Warehouse
 
 _KEY = list(BUSINESS_KEY)
@@ -37,15 +38,15 @@ def withdraw_night(warehouse: Warehouse, day: date, run_time: datetime) -> DataF
 
         lost = materialize_with_size(_keys_won_by(warehouse, warehouse.withdrawn_rows.read(night)))
         months, keys = warehouse.silver.partitions_of(lost), lost.select(_KEY)
-        current = warehouse.silver.read(months, before)
+        current = warehouse.silver.read_with_places(months, before).select(*_KEY, PAID, *PLACE)
+        outdated = materialize_with_size(join_lookup(current, keys, _KEY, "left_semi"))
         imported = join_lookup(warehouse.silver.read(months, warehouse.imported_silver()), keys, _KEY, "left_semi")
         merged_anew = match(imported, lost.where(F.col(ROW_ID).isNotNull()), SILVER_RULE)
         rebuilt = materialize_with_size(rows_after(merged_anew, SILVER_RULE, run_time))
 
-        report = _report(lost, join_lookup(current, keys, _KEY, "left_semi"), rebuilt)
+        report = _report(lost, outdated, rebuilt)
         warehouse.withdrawals.replace(report.withColumn(LOAD_DAY, F.lit(day)), night)
-        untouched = join_lookup(current, keys, _KEY, "left_anti")
-        warehouse.silver.replace(untouched.unionByName(rebuilt), months, after=before, marks={done: 1})
+        warehouse.silver.amend(outdated, rebuilt, months, after=before, marks={done: 1})
     refresh_gold(warehouse, run_time, exact=True)
     return warehouse.withdrawals.read(night).drop(LOAD_DAY)
 

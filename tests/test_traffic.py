@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.merge import AmbiguousMergeError, upsert
+from erario.plans.rollback import withdraw_night
 from erario.schemas import BODY, BODY_TEXT, CODE, PAID
 from erario.session import materialize
 from erario.silver.clean import latest_rows
-from erario.silver.upsert import EXACT_SILVER_RULE, merge_raw_rows
+from erario.silver.upsert import EXACT_SILVER_RULE, merge_raw_rows, refresh_silver
 from erario.sources.catalog import publish_copy
 from tests.support.compare import assert_same_rows
-from tests.support.rows import FEBRUARY, TONIGHT, raw_row, raw_table, typed_row, typed_table
+from tests.support.rows import EARLIER, FEBRUARY, TONIGHT, raw_row, raw_table, typed_row, typed_table
 from tests.support.traffic import traffic
 
 BODIES = 1500
@@ -72,3 +73,14 @@ def test_a_source_is_shuffled_again_only_for_a_hot_stored_key(spark, warehouse,
         counts = upsert(warehouse.silver, latest_rows(raw), EXACT_SILVER_RULE, TONIGHT)
     assert (counts.rows_inserted, counts.rows_updated) == (BODIES - 1, stored_copies)
     assert round(moved["shuffled"] / (NAME_BYTES / 2)) == shuffles
+
+
+def test_a_rollback_does_not_shuffle_the_current_rows_that_stay(spark, warehouse, typed):
+    warehouse.import_silver(typed)
+    warehouse.import_raw(raw_table(spark, RESTATED))
+    refresh_silver(warehouse, TONIGHT)
+    with traffic(spark) as moved:
+        withdraw_night(warehouse, EARLIER.date(), TONIGHT)
+    assert_same_rows(warehouse.silver.read(), typed)
+    # The imported rows are shuffled once, to find those to restore.
+    assert moved["shuffled"] < NAME_BYTES * 1.5
