@@ -23,6 +23,8 @@ from erario.sources.folders import Folder
 from erario.sources.places import PLACE, masks_of, places, without_masked
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Files with fewer rows than this on average are worth a shuffle that joins them.
+MIN_ROWS_PER_FILE = 10_000
 _WHOLE_TABLE = ""
 _WRITE_ID = "write_id"
 
@@ -116,6 +118,13 @@ class StoredTable:
         """The partitions that ``rows`` fall into: months, years or load numbers, so the calendar bounds the list."""
         return [partition_label(value) for (value,) in rows.select(self.partitioning.value()).distinct().collect()]
 
+    def is_scattered(self, rows: DataFrame) -> bool:
+        """Whether writing ``rows`` from the tasks that have them would cut the partitions into many small files."""
+        files = rows.select(self.partitioning.value().alias("value"), F.spark_partition_id().alias("task"))
+        sizes = files.groupBy("value", "task").count().groupBy("value").agg(F.count("*"), F.sum("count")).collect()
+        file_count, row_count = (sum(size[column] for size in sizes) for column in (1, 2))
+        return file_count > max(2 * len(sizes), row_count // MIN_ROWS_PER_FILE)
+
     def changes_unseen_by(self, consumer: StoredTable) -> Changes | None:
         """What was written here since ``consumer`` last caught up with this table; None if nothing was."""
         mark = f"{self.path.rsplit('/', 1)[-1]}_version"
@@ -132,13 +141,15 @@ class StoredTable:
         *,
         after: Snapshot | None = None,
         marks: Mapping[str, int] | None = None,
+        gather: bool = True,
     ) -> Snapshot:
         """Make ``rows`` the content of ``partitions``, by default of the whole table.
 
         ``after`` is the version that ``rows`` were derived from; the write is refused if the table has moved on.
+        Without ``gather``, each task writes the rows that it has, and none is shuffled.
         """
         after = after or self.snapshot()
-        return self._store(self._laid_out(rows, gather=_several(partitions)), partitions, after, marks)
+        return self._store(self._laid_out(rows, gather and _several(partitions)), partitions, after, marks)
 
     def amend(
         self,

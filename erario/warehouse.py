@@ -154,7 +154,8 @@ class Warehouse:
     def import_silver(self, silver: DataFrame) -> None:
         """Start the typed table from a copy of existing rows."""
         _require_empty(self.silver, "silver")
-        self.silver.replace(silver, marks={_IMPORTED_VERSION: self.silver.snapshot().version + 1})
+        marks = {_IMPORTED_VERSION: self.silver.snapshot().version + 1}
+        self.silver.replace(silver, marks=marks, gather=self.silver.is_scattered(silver))
 
     def imported_silver(self) -> Snapshot:
         """The version of the typed table that no raw row had touched. A rollback needs its files."""

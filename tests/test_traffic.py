@@ -84,3 +84,15 @@ def test_a_rollback_does_not_shuffle_the_current_rows_that_stay(spark, warehouse
     assert_same_rows(warehouse.silver.read(), typed)
     # The imported rows are shuffled once, to find those to restore.
     assert moved["shuffled"] < NAME_BYTES * 1.5
+
+
+def test_an_import_does_not_shuffle_rows_that_lie_together(spark, warehouse, typed):
+    with traffic(spark) as moved:
+        warehouse.import_silver(typed)
+    assert_same_rows(warehouse.silver.read(), typed)
+    assert moved["rows_shuffled"] < ROWS / 100
+
+
+def test_an_import_gathers_scattered_rows_into_few_files(warehouse, typed):
+    warehouse.import_silver(typed.repartition(8))
+    assert len(warehouse.silver.read().inputFiles()) == 2
