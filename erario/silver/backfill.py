@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 from erario.functions.measures import as_total, total_or_zero
 from erario.operators.latest import latest_per_key
 from erario.operators.lookup import join_lookup
-from erario.operators.merge import ACTION, UNCHANGED, UPDATED, figures, incoming, match, rows_after
+from erario.operators.merge import (
+    ACTION,
+    UNCHANGED,
+    UPDATED,
+    apply_decisions,
+    figures,
+    has_hot_key,
+    incoming,
+    match,
+    store_decisions,
+)
 from erario.plans.steps import RowCounts
 from erario.schemas import AMOUNTS, BODY_TEXT, BUSINESS_KEY, MINISTRY_TEXT, PAID, RAW_LOADED_AT, ROW_ID, SOURCE_FILE
 from erario.session import concurrently, materialize_with_size
@@ -41,11 +51,12 @@ def catch_up(warehouse: Warehouse, run_time: datetime) -> RowCounts:
         warehouse.spark, [lambda: quarantine_loads(warehouse, unseen), lambda: _daily_winners(raw)]
     )
     months = warehouse.silver.partitions_of(winners)
-    stored, run = warehouse.silver.read(months, before), [str(before.version)]
+    stored, run = warehouse.silver.read_with_places(months, before), [str(before.version)]
 
     log = _daily_log(raw, _effects(stored, winners), warehouse.silver.read(at=before))
     warehouse.backfill_log.replace(log.withColumn(LOAD_NO, F.lit(before.version)), run)
-    warehouse.silver.replace(_final_rows(stored, winners, run_time), months, after=before, marks=unseen.marks)
+    decisions = store_decisions(warehouse.silver, _final_changes(stored, winners), SILVER_RULE, run_time)
+    apply_decisions(warehouse.silver, decisions, months, before, unseen.marks)
     return RowCounts(*warehouse.backfill_log.read(run).agg(*(F.zeroifnull(F.sum(name)) for name in _COUNTS)).first())
 
 
@@ -108,10 +119,10 @@ def _daily_log(raw: DataFrame, effects: DataFrame, whole_table: DataFrame) -> Da
     )
 
 
-def _final_rows(stored: DataFrame, winners: DataFrame, run_time: datetime) -> DataFrame:
+def _final_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Each key ends with its last winner that changed an amount, even if that returned to the stored amounts."""
     last_changes = latest_per_key(winners.where(~F.col("restates").eqNullSafe(False)), _KEY, LOAD_DAY)
-    matched = match(stored, last_changes, replace(SILVER_RULE, updated=(*SILVER_RULE.updated, "restates")))
+    rule = replace(SILVER_RULE, updated=(*SILVER_RULE.updated, "restates"))
+    matched = match(stored, last_changes, rule, hot_keys=has_hot_key(stored, rule))
     returned = (F.col(ACTION) == UNCHANGED) & F.col(incoming("restates"))
-    decided = matched.withColumn(ACTION, F.when(returned, UPDATED).otherwise(F.col(ACTION)))
-    return rows_after(decided, SILVER_RULE, run_time)
+    return matched.withColumn(ACTION, F.when(returned, UPDATED).otherwise(F.col(ACTION)))

@@ -8,6 +8,7 @@ from erario.operators.merge import AmbiguousMergeError, upsert
 from erario.plans.rollback import withdraw_night
 from erario.schemas import BODY, BODY_TEXT, CODE, PAID
 from erario.session import materialize
+from erario.silver.backfill import catch_up
 from erario.silver.clean import latest_rows
 from erario.silver.upsert import EXACT_SILVER_RULE, merge_raw_rows, refresh_silver
 from erario.sources.catalog import publish_copy
@@ -96,3 +97,12 @@ def test_an_import_does_not_shuffle_rows_that_lie_together(spark, warehouse, typ
 def test_an_import_gathers_scattered_rows_into_few_files(warehouse, typed):
     warehouse.import_silver(typed.repartition(8))
     assert len(warehouse.silver.read().inputFiles()) == 2
+
+
+def test_a_backfill_does_not_shuffle_the_rows_that_stay(spark, warehouse, typed):
+    warehouse.import_silver(typed)
+    warehouse.import_raw(raw_table(spark, RESTATED))
+    with traffic(spark) as moved:
+        catch_up(warehouse, TONIGHT)
+    assert_same_rows(payments(warehouse), [(1, ROWS - 2), (2, 2)])
+    assert moved["shuffled"] < NAME_BYTES / 4
