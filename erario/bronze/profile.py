@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from erario.functions.parsing import amount_issue, is_well_formed_amount, parse_amount, parse_month
 from erario.schemas import AMOUNTS, CURRENT_LAYOUT, MONTH, MONTH_TEXT, RAW_LOADED_AT, ROW_ID
 
+ROWS_PER_TASK = 100_000
 
-def column_profile(raw: DataFrame) -> DataFrame:
+
+def column_profile(raw: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Nulls, blanks, padded values, exact distinct count and greatest length per load day and text column."""
-    days = raw.withColumn("load_day", F.col(RAW_LOADED_AT).cast("date"))
-    values = days.unpivot("load_day", list(CURRENT_LAYOUT.fields), "column_name", "value")
     value, trimmed = F.col("value"), F.trim("value")
     kinds = {"n_null": value.isNull(), "n_blank": trimmed == "", "n_padded": (trimmed != "") & (trimmed != value)}
     return (
-        values.groupBy("load_day", "column_name", "value")
-        .count()
+        value_counts(raw, rows_per_task)
         .groupBy("load_day", "column_name")
         .agg(
             F.sum("count").alias("n_rows"),
@@ -28,6 +27,29 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def value_counts(raw: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """How often each value stands in each text column on each load day.
+
+    A task holds every distinct value that it meets, and most amounts are distinct. So the tasks grow in number
+    with the table, not in size. Values are first counted in slices of rows, which leaves one row per slice of a
+    frequent value; then the slices' counts are added up.
+    """
+    tasks = max(raw.count() // rows_per_task + 1, raw.sparkSession.sparkContext.defaultParallelism)
+    fields, group = CURRENT_LAYOUT.fields, ("load_day", "column_name", "value")
+    day, slice_no = F.col(RAW_LOADED_AT).cast("date"), F.pmod(F.xxhash64(*raw.columns), F.lit(tasks))
+    cells = F.array(*(F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")) for name in fields))
+    return (
+        raw.select(day.alias("load_day"), slice_no.alias("slice"), *fields)
+        .repartition(tasks, "load_day", "slice")
+        .select("load_day", "slice", F.inline(cells))
+        .groupBy("slice", *group)
+        .count()
+        .repartition(tasks, *group)
+        .groupBy(*group)
+        .agg(F.sum("count").alias("count"))
+    )
+
+
 def month_spellings(raw: DataFrame) -> DataFrame:
     """Every month text with its number of rows, read leniently and by the strict numeric mask."""
     spellings = raw.groupBy(MONTH_TEXT).agg(F.count("*").alias("n_rows"))
